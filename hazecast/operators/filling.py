@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.operators.grid import BLOCK_ROWS, Timelines, is_known, locate
+from hazecast.session import parallelism
 from hazecast.settings import Keys
 
 _AXIS = ("start", "step", "n_rows")
@@ -45,6 +46,8 @@ def _with_neighbours(known: DataFrame, lines: Timelines, keys: Keys, block_rows:
     is_long = f"n_rows > {block_rows}"
     if not lines.axes.where(is_long).isEmpty():
         rows = rows.unionByName(_anchors(rows.where(is_long), keys, block_rows))
+        # Two anchors can stand for a whole block of rows, so partitions must not be merged by size.
+        rows = rows.repartition(parallelism(rows.sparkSession), *keys, "block")
     in_block = f"OVER (PARTITION BY {', '.join(keys)}, block ORDER BY idx)"
     return rows.selectExpr(
         *keys,

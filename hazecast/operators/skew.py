@@ -113,7 +113,7 @@ def number_rows(rows: DataFrame, keys: Keys, order: Order, name: str, count: str
 def running_min(rows: DataFrame, keys: Keys, order: Order, value: Column, name: str) -> DataFrame:
     """Add the smallest non-null ``value`` of the group up to and including each row."""
     scanned = _running(rows, keys, order, value, F.min, F.least)
-    return scanned.select(*rows.columns, F.col("_running").alias(name))
+    return scanned.withColumn(name, F.col("_running")).drop("_running", "_total")
 
 
 def first_rows(rows: DataFrame, keys: Keys, order: Order, n: int, name: str) -> DataFrame:

@@ -96,12 +96,15 @@ class ReadingsStore:
         return parsed
 
 
+def object_quarantine(spark: SparkSession, dest: str) -> Table:
+    folder = Folder(spark, dest) / "unreadable_objects"
+    return Table.bucketed(folder, "object_key string, status string, reason string", "object_key")
+
+
 def validate_objects(objects: DataFrame, dest: str) -> DataFrame:
     """A verdict on every archive object. The unreadable ones are listed in ``<dest>/unreadable_objects``."""
     verdicts = materialize(inspect_files(objects.select("object_key", "content")))
-    folder = Folder(objects.sparkSession, dest) / "unreadable_objects"
-    quarantine = Table.bucketed(folder, "object_key string, status string, reason string", "object_key")
-    quarantine.upsert(verdicts.where("status != 'ok'"), ["object_key"], verdicts)
+    object_quarantine(objects.sparkSession, dest).upsert(verdicts.where("status != 'ok'"), ["object_key"], verdicts)
     return verdicts
 
 

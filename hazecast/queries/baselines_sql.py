@@ -32,6 +32,8 @@ def _compared_by(keys: str, rows: str) -> str:
 
 _FORECASTS = SERIES + _forecasts()
 
+BASELINE_FORECASTS = f"{_FORECASTS} SELECT city, model, ts, actual, prediction FROM forecasts"
+
 PERSISTENCE_FORECAST = f"{_FORECASTS} SELECT city, ts, actual, prediction FROM forecasts WHERE model = 'PERSISTENCE'"
 
 MOVING_AVERAGE_FORECAST = f"{_FORECASTS} SELECT city, model, ts, actual, prediction FROM forecasts WHERE model LIKE 'MA%'"

@@ -36,6 +36,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Jobs share most of their stages, so their generated code is worth keeping compiled.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.codegen.useIdInClassName": "false",
             **(conf or {}),
         }
     )

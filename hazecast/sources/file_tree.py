@@ -100,7 +100,11 @@ def _descend(filesystem: fs.FileSystem, root: str, to_the_end: bool, path: str,
         yield path, False, *rest
         return
     selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True, recursive=to_the_end)
-    for entry in filesystem.get_file_info(selector):
+    try:
+        entries = filesystem.get_file_info(selector)
+    except NotADirectoryError:
+        return
+    for entry in entries:
         if entry.is_file:
             yield entry.path[len(root) + 1 :], False, entry.size, entry.mtime_ns // 1_000
         elif entry.type == fs.FileType.Directory and not to_the_end:

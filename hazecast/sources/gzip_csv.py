@@ -30,9 +30,9 @@ REQUIRED_COLUMNS = ("datetime", "parameter", "value")
 _VERDICT = "status string, reason string, header array<string>, n_records bigint, n_short bigint"
 # A large file leaves its task in parts of this many records.
 _PART_RECORDS = 10_000
-# The csv module would end a line at a lone carriage return, so those are escaped, with a
-# surrogate that no UTF-8 text can hold.
-_ESCAPE = "\ud800"
+# The csv module would end a line at a lone carriage return. So while a file is split, a surrogate
+# that no UTF-8 text can hold stands in for those.
+_STAND_IN = "\ud800"
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 
 
@@ -40,11 +40,13 @@ def _records(content: bytes) -> Iterator[list[str]]:
     """A file's non-empty records, header first, without holding its whole text."""
     csv.field_size_limit(2**31 - 1)
     text = io.TextIOWrapper(gzip.GzipFile(fileobj=io.BytesIO(content)), encoding="utf-8", newline="\n")
-    lines = (_LONE_RETURN.sub(_ESCAPE + "\r", line) if "\r" in line else line for line in text)
+    lines = (_LONE_RETURN.sub(_STAND_IN, line) if "\r" in line else line for line in text)
     record: list[str] = []
-    # Blank lines added at the end come out as empty records, unless an open quote swallows them.
-    for record in csv.reader(chain(lines, ["\n", "\n"]), escapechar=_ESCAPE):
-        if record:
+    # A blank line added at the end comes out as an empty record, unless an open quote swallows it.
+    for record in csv.reader(chain(lines, ["\n"])):
+        if _STAND_IN in "".join(record):
+            yield [field.replace(_STAND_IN, "\r") for field in record]
+        elif record:
             yield record
     if record:
         raise csv.Error("the text ends inside a quoted field")

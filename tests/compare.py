@@ -53,3 +53,19 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
         expected = connection.sql(sql)
         assert frame.columns == expected.columns
         assert_same_rows(frame, expected.fetchall())
+
+
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    with duck(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def files_under(folder: Path) -> dict[str, bytes]:
+    """Every file's content by relative path. Spark names each file it writes anew, so a rewrite shows."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it was really run."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
