@@ -36,6 +36,7 @@ def _add_settings(parser: ArgumentParser, settings: type) -> None:
 
 def _archive_options(parser: ArgumentParser) -> None:
     parser.add_argument("--archive", required=True, help="folder or bucket that holds records/csv.gz")
+    parser.add_argument("--anonymous", action="store_true", help="read an s3:// archive without credentials")
     parser.add_argument("--catalog", required=True, help="Parquet table or .csv file of city and sensor_id")
     parser.add_argument("--first-year", type=int, default=FIRST_YEAR)
     parser.add_argument("--last-year", type=int, default=LAST_YEAR)
@@ -99,8 +100,8 @@ def _from_archive(spark: SparkSession, args: Namespace) -> tuple:
         catalog = reader.csv(args.catalog, header=True, enforceSchema=False, mode="FAILFAST")
     else:
         catalog = reader.parquet(args.catalog)
-    archive = FolderArchive(FileTree(spark, args.archive))
-    return archive, catalog, args.dest, args.cities, args.first_year, args.last_year
+    tree = FileTree.in_public_bucket(spark, args.archive) if args.anonymous else FileTree(spark, args.archive)
+    return FolderArchive(tree), catalog, args.dest, args.cities, args.first_year, args.last_year
 
 
 def _download(spark: SparkSession, args: Namespace) -> DataFrame:

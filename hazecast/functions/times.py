@@ -12,7 +12,7 @@ DAY = "INTERVAL '1 00:00:00' DAY TO SECOND"
 
 # An ISO 8601 date and time with seconds, up to six decimals and an offset of at most 18 hours.
 _ISO_TIME = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+    r"\A(?!0000)(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
     r"(?:[+-](?:0\d|1[0-7]):[0-5]\d|Z|[+-]18:00)?\z"
 )
 
@@ -21,13 +21,13 @@ def parse_utc(text: Column) -> Column:
     """The UTC instant that an ISO time text names, or null. No offset means UTC.
 
     Spark's own cast also takes bare dates, padding and zone names, so the shape is checked first.
-    The cast then rejects days that the calendar lacks, and ignores the offset.
+    The cast then rejects days that the calendar lacks.
     """
     sign = F.substring(text, -6, 1)
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
     offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
-    local = text.try_cast("timestamp_ntz")
-    return F.when(text.rlike(_ISO_TIME), local - offset * F.expr("INTERVAL '1' MINUTE"))
+    local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    return local - offset * F.expr("INTERVAL '1' MINUTE")
 
 
 def start_of_hour(ts: Column) -> Column:

@@ -7,39 +7,60 @@ is relayed from shard to shard, so no task holds more than one, while all series
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.models.epochs import Chunks, validate_shard
 from hazecast.models.learners import LSTM, Spec
-from hazecast.models.passes import Samples, training_pass, validation_pass
-from hazecast.models.shards import consecutive, longest_first, pack_shards, shard_totals
+from hazecast.models.passes import Samples, training_pass
+from hazecast.models.shards import batch_mean, consecutive, longest_first, pack_shards, shard_totals, shards_of
+from hazecast.models.training import spec_column
 from hazecast.operators.dataset import Dataset
 from hazecast.operators.sequences import CHUNK_SIZE
-from hazecast.session import materialize, parallelism
+from hazecast.session import materialize
 from hazecast.settings import DEFAULT_TRAINING, TrainingSettings
 from hazecast.tasks import expand_rows
 
 
-def _tune_shard(settings: dict, train: list, weights: np.ndarray, state: np.ndarray, n_updates: int, total: float) -> Iterator[tuple]:
+def _tune_shard(
+    settings: dict, train: Chunks, weights: np.ndarray, state: np.ndarray, n_updates: int, total_loss: float
+) -> Iterator[tuple]:
     spec, weights = Spec(**settings), weights.copy()
     state = state.copy() if len(state) else LSTM.optimizer(spec).initial_state(weights)
     samples = Samples(train, spec.sequence_length, spec.n_inputs)
-    losses = training_pass(LSTM, spec, weights, state, samples, np.arange(len(samples)), None)
-    yield weights, state, n_updates + len(losses), total + sum(losses)
+    losses = training_pass(LSTM, spec, weights, state, samples, np.arange(len(samples)), rng=None)
+    yield weights, state, n_updates + len(losses), total_loss + sum(losses)
 
 
-def _validate_shard(settings: dict, val: list, before: np.ndarray, after: np.ndarray) -> Iterator[tuple]:
-    spec = Spec(**settings)
-    samples = Samples(val, spec.sequence_length, spec.n_inputs)
-    first, final = (validation_pass(LSTM, spec, weights.astype(np.float64), samples) for weights in (before, after))
-    yield len(first), sum(first), sum(final)
+def _relay(starts: DataFrame, shards: DataFrame, keys: list[str]) -> DataFrame:
+    """Hand each model's weights and optimizer state through its training shards, in order."""
+    state = starts.selectExpr("*", "CAST(array() AS array<double>) AS state", "0L AS n_updates", "0D AS total_loss")
+    is_through, through = "n_updates * spec.batch_size >= n_train", []
+    last_shard = shards.where("n_train > 0").agg(F.max("shard")).first()[0] or 0
+    for shard in range(last_shard + 1):
+        work = state.join(shards.where(F.col("shard") == shard).select(*keys, "train"), keys)
+        passed = expand_rows(
+            longest_first(work, keys),
+            _tune_shard,
+            reads=["spec", "train", "weights", "state", "n_updates", "total_loss"],
+            keeps=[*keys, "spec", "n_train"],
+            adds="weights array<double>, state array<double>, n_updates bigint, total_loss double",
+        )
+        passed = materialize(passed)
+        through.append(passed.where(is_through))
+        state = passed.where(f"NOT {is_through}")
+    return reduce(DataFrame.union, through).drop("state")
 
 
 def fine_tune(
-    dataset: Dataset, networks: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING, scaler: DataFrame | None = None
+    dataset: Dataset,
+    networks: DataFrame,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    scaler: DataFrame | None = None,
 ) -> DataFrame:
     """Each network's new ``weights`` and settings, its ``n_updates``, ``train_loss`` and validation losses.
 
@@ -49,41 +70,23 @@ def fine_tune(
         raise ValueError(f"the batch size must divide {CHUNK_SIZE}, so that no batch straddles two shards")
     keys, chunks = list(dataset.keys), dataset.chunks("train", "val", scaler=scaler)
     shards = materialize(pack_shards(chunks, keys, keys, consecutive(settings.shard_size)))
-    spec = f"""named_struct(
-        'n_inputs', n_inputs, 'sequence_length', {dataset.settings.sequence_length}, 'hidden_size', hidden_size,
-        'num_layers', num_layers, 'dropout', 0D, 'learning_rate', {float(settings.learning_rate)!r}D,
-        'max_epochs', 1, 'patience', 1, 'batch_size', {settings.batch_size}, 'seed', 0L) AS spec"""
-    relayed = ["weights", "state", "n_updates", "total_loss"]
-    state = shard_totals(shards, keys).join(networks.drop("n_inputs", "n_train"), keys).selectExpr(
-        *keys,
-        spec,
-        "n_train",
-        "CAST(weights AS array<double>) AS weights",
-        "CAST(array() AS array<double>) AS state",
-        "0L AS n_updates",
-        "0D AS total_loss",
-    )
 
-    finished, is_finished = [], "n_updates * spec.batch_size >= n_train"
-    last_shard = shards.where("n_train > 0").agg(F.max("shard")).first()[0] or 0
-    for shard in range(last_shard + 1):
-        work = longest_first(state.join(shards.where(F.col("shard") == shard).select(*keys, "train"), keys), keys)
-        adds = "weights array<double>, state array<double>, n_updates bigint, total_loss double"
-        state = materialize(expand_rows(work, _tune_shard, ["spec", "train", *relayed], [*keys, "spec", "n_train"], adds))
-        finished.append(state.where(is_finished))
-        state = state.where(f"NOT {is_finished}")
-    tuned = reduce(DataFrame.union, finished)
+    one_pass = replace(settings, dropout=0.0, max_epochs=1, city_batch_sizes={})
+    spec = spec_column(one_pass, keys, dataset.settings.sequence_length)
+    own_sizes = spec.withField("hidden_size", F.col("hidden_size")).withField("num_layers", F.col("num_layers"))
+    saved = networks.selectExpr(*keys, "hidden_size", "num_layers", "CAST(weights AS array<double>) AS weights")
+    starts = shard_totals(shards, keys).join(saved, keys).select(*keys, own_sizes.alias("spec"), "n_train", "weights")
+    tuned = _relay(starts, shards, keys)
 
-    both = tuned.join(networks.select(*keys, F.col("weights").alias("before")), keys)
-    work = shards.where("n_val > 0").select(*keys, "shard", "val").join(both, keys)
     checks = expand_rows(
-        work.repartition(parallelism(work.sparkSession), *keys, "shard"),
-        _validate_shard,
-        reads=["spec", "val", "before", "weights"],
+        shards_of(tuned.join(saved.withColumnRenamed("weights", "saved_weights"), keys), shards, keys, "val"),
+        partial(validate_shard, LSTM),
+        reads=["spec", "val", "saved_weights", "weights"],
         keeps=keys,
-        adds="n_batches bigint, first double, final double",
+        adds="n_batches bigint, before double, after double",
     )
     losses = checks.groupBy(*keys).agg(
-        F.expr("sum(first) / sum(n_batches) AS val_loss_before"), F.expr("sum(final) / sum(n_batches) AS val_loss_after")
+        batch_mean("before").alias("val_loss_before"), batch_mean("after").alias("val_loss_after")
     )
-    return tuned.selectExpr(*keys, "spec.*", "weights", "n_updates", "total_loss / n_updates AS train_loss").join(losses, keys)
+    outcome = tuned.selectExpr(*keys, "spec.*", "weights", "n_updates", "total_loss / n_updates AS train_loss")
+    return outcome.join(losses, keys)

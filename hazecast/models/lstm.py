@@ -98,13 +98,14 @@ def _run_layer(x: np.ndarray, w_ih: np.ndarray, w_hh: np.ndarray, b_ih: np.ndarr
     o, i, f, g = gates.reshape(steps, 4, size, batch).swapaxes(0, 1)
     kept, squashed = np.empty((2, steps, size, batch), dtype)
     cell, half = np.zeros((size, batch), dtype), np.array(0.5, dtype)
-    for t in range(steps):
-        z = np.dot(halved, stacked[t], gates[t])
-        sigmoids = np.tanh(z, z)[: 3 * size]
+    for inputs, z, sigmoids, o_t, i_t, f_t, g_t, kept_t, squashed_t, hidden_t in zip(
+        stacked, gates, gates[:, : 3 * size], o, i, f, g, kept, squashed, hidden
+    ):
+        np.tanh(halved.dot(inputs, z), z)
         sigmoids *= half
         sigmoids += half
-        cell = np.multiply(f[t], cell, kept[t]) + i[t] * g[t]
-        np.multiply(o[t], np.tanh(cell, squashed[t]), hidden[t])
+        cell = np.multiply(f_t, cell, kept_t) + i_t * g_t
+        np.multiply(o_t, np.tanh(cell, squashed_t), hidden_t)
 
     def unroll(d_hidden: np.ndarray):
         """Backpropagation through time: gradients by the layer's input and by its four tensors."""
@@ -112,16 +113,18 @@ def _run_layer(x: np.ndarray, w_ih: np.ndarray, w_hh: np.ndarray, b_ih: np.ndarr
         added = i * g
         # Local derivatives of i, f and g (by the cell) and of o (by the hidden state).
         d_gates = np.stack([added - added * i, kept - kept * f, i - added * g, hidden - hidden * o], axis=1)
-        by_cell, by_hidden, d_z = d_gates[:, :3], d_gates[:, 3], d_gates.reshape(gates.shape)
-        d_stacked = np.zeros_like(stacked)
-        d_later, d_carried, transposed = d_stacked[1:, width:-1], 0, matrix.T
-        for t in reversed(range(steps)):
-            d_h = d_hidden[t] + d_later[t]
-            d_cell = d_h * to_cell[t] + d_carried
-            np.multiply(row := by_cell[t], d_cell, row)
-            np.multiply(row := by_hidden[t], d_h, row)
-            np.dot(transposed, d_z[t], d_stacked[t])
-            d_carried = d_cell * f[t]
+        d_z, d_stacked = d_gates.reshape(gates.shape), np.zeros_like(stacked)
+        along = (d_hidden, d_stacked[1:, width:-1], to_cell, *d_gates.swapaxes(0, 1), d_z, d_stacked[:-1], f)
+        d_carried, transposed = 0, np.ascontiguousarray(matrix.T)
+        for d_above, d_later, to_cell_t, d_i, d_f, d_g, d_o, d_z_t, d_inputs, f_t in zip(*[a[::-1] for a in along]):
+            d_h = d_above + d_later
+            d_cell = d_h * to_cell_t + d_carried
+            d_i *= d_cell
+            d_f *= d_cell
+            d_g *= d_cell
+            d_o *= d_h
+            transposed.dot(d_z_t, d_inputs)
+            d_carried = d_cell * f_t
         d_matrix = np.tensordot(d_z, stacked[:-1], axes=([0, 2], [0, 2]))
         d_bias = d_matrix[:, -1]
         return d_stacked[:-1, :width], d_matrix[:, :width], d_matrix[:, width:-1], d_bias, d_bias

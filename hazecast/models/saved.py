@@ -115,4 +115,6 @@ def _named_tensors(n_inputs: int, hidden_size: int, num_layers: int, weights: np
 def as_tensors(networks: DataFrame, keeps: Sequence[str]) -> DataFrame:
     """The reverse of :func:`as_networks`: one row per named tensor."""
     reads = ["n_inputs", "hidden_size", "num_layers", "weights"]
-    return expand_rows(networks, _named_tensors, reads, keeps, "tensor_name string, shape array<int>, weights array<float>")
+    return expand_rows(
+        networks, _named_tensors, reads, keeps, "tensor_name string, shape array<int>, weights array<float>"
+    )

@@ -48,7 +48,13 @@ def lstm_predict(
     reads = [*_NETWORK, "n_inputs", "length", "rows"]
     scored = expand_rows(work, _score_chunk, reads, carried, "y array<double>, y_hat array<double>")
     return scored.selectExpr("*", "posexplode(y_hat) AS (i, output)").selectExpr(
-        *keys, "first_ts + i * step AS ts", "split", "first_sample + i AS sample_idx", *keeps, "y[i] AS y", "output AS y_hat"
+        *keys,
+        "first_ts + i * step AS ts",
+        "split",
+        "first_sample + i AS sample_idx",
+        *keeps,
+        "y[i] AS y",
+        "output AS y_hat",
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators.features import chronological_split
-from hazecast.operators.metrics import error_metrics
+from hazecast.operators.metrics import PERSISTENCE, error_metrics
 from hazecast.operators.skew import attach, overlapping_blocks
 from hazecast.settings import CITY, DEFAULT_DATASET, TOLERANCE, DatasetSettings, Keys
 
@@ -28,6 +28,7 @@ _FROM_TEST_AFTER_TRAIN = "CASE split WHEN 'train' THEN idx - val_start WHEN 'tes
 
 # The first and last row that a forecast averages, relative to its target.
 Frame = tuple[int, int]
+_PREVIOUS_ROW = {PERSISTENCE: (-1, -1)}
 
 
 def _frame_means(series: DataFrame, keys: Keys, position: str, frames: Mapping[str, Frame]) -> DataFrame:
@@ -65,7 +66,7 @@ def _averages(windows: Sequence[int], causal: bool) -> dict[str, Frame]:
 
 def persistence_forecast(series: DataFrame, keys: Keys = CITY) -> DataFrame:
     """``PERSISTENCE``: the previous test value. A series' first test row gets no forecast."""
-    return _as_forecasts(_frame_means(series.where("split = 'test'"), keys, _FROM_TEST, {"PERSISTENCE": (-1, -1)}), keys)
+    return _as_forecasts(_frame_means(series.where("split = 'test'"), keys, _FROM_TEST, _PREVIOUS_ROW), keys)
 
 
 def moving_average_forecast(
@@ -96,8 +97,8 @@ def stack_predictions(*forecasts: DataFrame) -> DataFrame:
 
 def baseline_forecasts(series: DataFrame, keys: Keys = CITY) -> DataFrame:
     """The four standard baselines. Persistence rides on the moving averages' window pass."""
-    frames = {"PERSISTENCE": (-1, -1), **_averages(WINDOWS, causal=False)}
-    windowed = _frame_means(series, keys, _FROM_TEST_AFTER_TRAIN, frames).where("position > 0 OR model != 'PERSISTENCE'")
+    means = _frame_means(series, keys, _FROM_TEST_AFTER_TRAIN, _PREVIOUS_ROW | _averages(WINDOWS, causal=False))
+    windowed = means.where(f"position > 0 OR model != '{PERSISTENCE}'")
     return stack_predictions(_as_forecasts(windowed, keys), mean_forecast(series, keys))
 
 

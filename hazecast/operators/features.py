@@ -87,4 +87,6 @@ def original_units(rows: DataFrame, scaler: DataFrame, keys: Keys = CITY, **colu
 
 def select_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Gather the features that a series has, in order, in the array column ``features``."""
-    return rows.withColumn("features", F.array_compact(F.array(*features)))
+    # Only covariates can be missing, and dropping nulls would take the row out of generated code.
+    gathered = F.array(*features)
+    return rows.withColumn("features", gathered if set(features) <= set(FEATURES) else F.array_compact(gathered))

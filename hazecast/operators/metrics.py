@@ -117,7 +117,9 @@ def comparison_table(metrics: DataFrame, keys: Keys = CITY, r2_digits: int = 4)
     )
 
 
-def model_verdict(metrics: DataFrame, keys: Keys = CITY, model: str = NETWORK, baseline: str = PERSISTENCE) -> DataFrame:
+def model_verdict(
+    metrics: DataFrame, keys: Keys = CITY, model: str = NETWORK, baseline: str = PERSISTENCE
+) -> DataFrame:
     """One model's errors and whether its MAE is below the baseline's; null without a baseline."""
     compared = improvement_over_baseline(metrics, keys, baseline).where(F.col("model") == model)
     beats = (F.col("mae") < F.col("baseline_mae")).alias(f"beats_{baseline.lower()}")

@@ -17,6 +17,7 @@ from hazecast.session import materialize
 from hazecast.settings import CITY, ERROR_CODE_CEILING, FINE_DUST, POLLUTANTS, Keys
 
 SENSOR: Keys = ("city", "sensor_id")
+QUALITIES = ("other_parameter", "bad_time", "no_value", "error_code", "good")
 SMALL_TEST_BELOW = 10
 LATE_AFTER_HOURS = 72
 
@@ -50,10 +51,7 @@ def classify_readings(readings: DataFrame, parameter: str = FINE_DUST) -> DataFr
 
 def sensor_quality(classified: DataFrame) -> DataFrame:
     """Account for every reading of each sensor, and count the timed ones that are repeated or late."""
-    counts = {
-        "n_rows": "true",
-        **{f"n_{name}": f"quality = '{name}'" for name in ("other_parameter", "bad_time", "no_value", "error_code", "good")},
-    }
+    counts = {"n_rows": "true"} | {f"n_{name}": f"quality = '{name}'" for name in QUALITIES}
     instants = classified.groupBy(*SENSOR, "ts").agg(
         *[F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()],
         F.expr("greatest(count(ts) - 1, 0) AS n_repeats"),
@@ -117,7 +115,9 @@ def off_grid_losses(dataset: Dataset) -> DataFrame:
     """How many instants and values each grid loses because they fall between its times."""
     coverage = grid_coverage(dataset.lines).where(dataset.lines.passes_gate())
     lost_share = F.try_divide("n_values_lost", "n_values").alias("lost_share")
-    return coverage.select(*dataset.keys, frequency(), "n_instants", "n_off_grid", "n_values", "n_values_lost", lost_share)
+    return coverage.select(
+        *dataset.keys, frequency(), "n_instants", "n_off_grid", "n_values", "n_values_lost", lost_share
+    )
 
 
 def split_summary(series: DataFrame, keys: Keys = CITY) -> DataFrame:

@@ -65,7 +65,9 @@ class CheckpointStore:
         """Store each city's latest run, if it is newer than the one held, in place of the whole checkpoint."""
         held = self.runs.read().selectExpr("city", "run_id AS replaced_run_id", "saved_at AS held_at")
         is_newer = "held_at IS NULL OR saved_at > held_at OR (saved_at = held_at AND run_id > replaced_run_id)"
-        runs = saved.runs if "scaler" in saved.runs.columns else saved.runs.withColumn("scaler", F.lit(None).cast(SCALER_TYPE))
+        runs = saved.runs
+        if "scaler" not in runs.columns:
+            runs = runs.withColumn("scaler", F.lit(None).cast(SCALER_TYPE))
         newer = materialize(latest_runs(runs).join(held, "city", "left").where(is_newer))
         if newer.isEmpty():
             return

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,22 +26,30 @@ _MANIFEST = f"{_FILE}, object_key string, sha256 string, status string, n_record
 _QUARANTINE = f"{_FILE}, object_key string, status string, reason string"
 
 
-def _with_digest(files: DataFrame) -> DataFrame:
-    return files.withColumn("sha256", F.sha2("content", 256))
+@dataclass(frozen=True)
+class FileSet:
+    """A ``listing`` of sensor files, and how to ``fetch`` the content of some of its rows.
+
+    With the two kept apart, files are chosen by joins on narrow rows, and their bytes are not shuffled.
+    """
+
+    listing: DataFrame
+    fetch: Callable[[DataFrame], DataFrame]
+
+    def contents(self, rows: DataFrame | None = None) -> DataFrame:
+        """The given rows of the listing, or all, with ``content`` and its ``sha256``."""
+        return self.fetch(self.listing if rows is None else rows).withColumn("sha256", F.sha2("content", 256))
 
 
 def landed_files(
     tree: FileTree, cities: Collection[str] | None = None, years: tuple[int, int] | None = None
-) -> DataFrame:
-    """The data files of a landing tree with their content. Other cities and years are not read."""
-    if cities is None:
-        listing = tree.list()
-    else:
-        listing = tree.list(city_frame(tree.spark, cities), fan_out=1)
+) -> FileSet:
+    """The data files of a landing tree. Other cities' folders are not opened."""
+    listing = tree.list() if cities is None else tree.list(city_frame(tree.spark, cities), fan_out=1)
     data_files = with_path_fields(listing.select("file_path")).where("city IS NOT NULL")
     if years:
         data_files = data_files.where(F.col("year").between(*years))
-    return tree.read(data_files).withColumn("object_key", F.lit(None).cast("string"))
+    return FileSet(data_files.withColumn("object_key", F.lit(None).cast("string")), tree.read)
 
 
 def archive_files(
@@ -49,10 +58,10 @@ def archive_files(
     cities: Collection[str] | None = None,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
-) -> DataFrame:
-    """The files that a download would land, with their content, straight from the archive."""
+) -> FileSet:
+    """The files that a download would land, straight from the archive."""
     catalog = filter_cities(catalog, cities)
-    return archive.fetch(download_plan(archive.listing(catalog), catalog, first_year, last_year))
+    return FileSet(download_plan(archive.listing(catalog), catalog, first_year, last_year), archive.fetch)
 
 
 class ReadingsStore:
@@ -75,22 +84,26 @@ class ReadingsStore:
         )
         self.files.upsert(parsed.files, on)
 
-    def load(self, files: DataFrame) -> ParsedFiles:
+    def load(self, files: FileSet) -> ParsedFiles:
         """Replace the sensor-years that ``files`` fall in, and leave all others alone."""
-        parsed = parse_files(_with_digest(files))
+        parsed = parse_files(files.contents())
         self._store(parsed, SENSOR_YEAR, lambda: self.readings.replace(parsed.records, parsed.files))
         return parsed
 
-    def merge(self, files: DataFrame) -> ParsedFiles:
+    def merge(self, files: FileSet) -> ParsedFiles:
         """Merge file by file: one that is new or has other bytes replaces the rows of its path.
 
         Only those files are unpacked, and only their sensor-years are rewritten. Returns them.
         """
-        return self.replace_files(_with_digest(files).join(self.files.read(), [*FILE_KEY, "sha256"], "anti"))
+        held = self.files.read().selectExpr(*FILE_KEY, "sha256 AS held_sha256")
+        listing = materialize(files.listing.join(held, list(FILE_KEY), "left"))
+        same = files.contents(listing.where("held_sha256 IS NOT NULL")).where("sha256 = held_sha256")
+        changed = listing.join(same.select("file_path"), "file_path", "anti").drop("held_sha256")
+        return self.replace_files(FileSet(changed, files.fetch))
 
-    def replace_files(self, files: DataFrame) -> ParsedFiles:
+    def replace_files(self, files: FileSet) -> ParsedFiles:
         """Put the records of ``files`` in place of whatever their paths had given before."""
-        parsed = parse_files(_with_digest(files))
+        parsed = parse_files(files.contents())
         if not parsed.files.isEmpty():
             self._store(parsed, FILE_KEY, lambda: self.readings.upsert(parsed.records, FILE_KEY, parsed.files))
         return parsed
@@ -108,12 +121,18 @@ def validate_objects(objects: DataFrame, dest: str) -> DataFrame:
     return verdicts
 
 
-def readings_scan(spark: SparkSession, root: str, dest: str, cities: Collection[str] | None = None) -> ParsedFiles:
+def readings_scan(
+    spark: SparkSession,
+    root: str,
+    dest: str,
+    cities: Collection[str] | None = None,
+    text_columns: Sequence[str] = TEXT_COLUMNS,
+) -> ParsedFiles:
     """Read a landing tree's files, whatever their headers, into one frame of ``records``.
 
     Unreadable files give no rows and are listed in ``<dest>/quarantine``.
     """
-    parsed = parse_files(landed_files(FileTree(spark, root), cities))
+    parsed = parse_files(landed_files(FileTree(spark, root), cities).contents().drop("sha256"), text_columns)
     ReadingsStore(spark, dest).quarantine.replace(parsed.unreadable(), parsed.files)
     return parsed
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazecast.folders import Folder
-from hazecast.operators.cleaning import filter_cities, filter_parameter
+from hazecast.operators.cleaning import filter_parameter
 from hazecast.operators.dataset import Dataset
-from hazecast.operators.features import scaler_rows
+from hazecast.operators.features import SPLITS, scaler_rows
 from hazecast.operators.profiles import classify_readings, history_status, sensor_quality
-from hazecast.operators.sequences import sliding_sequences
 from hazecast.session import materialize, run_together
 from hazecast.settings import DEFAULT_DATASET, FINE_DUST, DatasetSettings
-from hazecast.sources.store import Table, write_tables
+from hazecast.sources.store import Table, write_tables, write_together
 
 
 def audit_readings(readings: DataFrame, dest: str, parameter: str = FINE_DUST) -> DataFrame:
@@ -35,21 +35,21 @@ def prepare_dataset(
 ) -> dict[str, Table]:
     """Write each city's ``series``, ``scaler`` and ``sequences`` under ``dest``, and return the tables.
 
-    Cities that cannot be forecast are listed in ``rejected`` with the reason, and stop no other.
+    The sequences are stored by city and split in their packed form, a twenty-fourth of the size;
+    :func:`~hazecast.operators.sequences.sliding_sequences` reads them as one row each. Cities that
+    cannot be forecast are listed in ``rejected`` with the reason, and stop no other.
     """
     folder = Folder(readings.sparkSession, dest)
-    dataset = Dataset(filter_cities(readings, cities), settings=settings)
-    frames = {
+    dataset = Dataset(readings, settings=settings).for_cities(cities)
+    by_city = {
         "series": dataset.series.select("city", "ts", "idx", "value", "imputed", "split"),
         "scaler": scaler_rows(dataset.scaler),
         "rejected": history_status(dataset).where("status != 'ok'"),
     }
-    tables = write_tables(folder, frames, dataset.members)
-
-    # The chunks are shuffled into place before they grow 24-fold, not the samples afterwards.
-    by_split = ("city", "split")
-    samples = sliding_sequences(dataset.chunks().hint("rebalance", *by_split))
-    splits = dataset.members.selectExpr("city", "explode(array('train', 'val', 'test')) AS split")
-    tables["sequences"] = Table(folder / "sequences", samples.schema, by_split)
-    tables["sequences"].replace(samples, splits, arranged=True)
-    return tables
+    splits = dataset.members.withColumn("split", F.explode(F.lit(list(SPLITS))))
+    tables, sequences = write_together(
+        folder.spark,
+        lambda: write_tables(folder, by_city, dataset.members),
+        lambda: write_tables(folder, {"sequences": dataset.chunks()}, splits, splits.columns),
+    )
+    return tables | sequences

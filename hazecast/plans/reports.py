@@ -47,7 +47,8 @@ def report_write(
     Those cities' earlier reports are replaced, also where the latest run has nothing to show.
     """
     runs = materialize(latest_runs(filter_cities(saved.runs, cities)))
-    reports = build_reports(of_runs(saved.epochs, runs, "train_samples"), materialize(of_runs(saved.forecasts, runs)), CITY_RUN)
+    forecasts = materialize(of_runs(saved.forecasts, runs))
+    reports = build_reports(of_runs(saved.epochs, runs, "train_samples"), forecasts, CITY_RUN)
     if file_format == "csv":
         reports["residual_boxplot"] = reports["residual_boxplot"].withColumn("outliers", F.to_json("outliers"))
     return write_tables(Folder(runs.sparkSession, dest), reports, runs, file_format=file_format)
@@ -56,10 +57,7 @@ def report_write(
 def run_summary(forecasts: DataFrame, keys: Keys) -> DataFrame:
     """One row per run: its best models, and its network's errors, verdict and residual statistics."""
     scores = materialize(metrics.error_metrics(forecasts, keys))
-    best = (
-        metrics.best_model(scores, keys)
-        .groupBy(*keys)
-        .agg(*[F.expr(f"max(IF(metric = '{name}', model, NULL)) AS best_{name.lower()}_model") for name in ("MAE", "RMSE")])
-    )
+    winners = [f"max(IF(metric = '{name}', model, NULL)) AS best_{name.lower()}_model" for name in ("MAE", "RMSE")]
+    best = metrics.best_model(scores, keys).groupBy(*keys).agg(*map(F.expr, winners))
     spread = residuals.residual_stats(forecasts.where(F.col("model") == metrics.NETWORK), keys).drop("model")
     return metrics.model_verdict(scores, keys).join(best, list(keys)).join(spread, list(keys))

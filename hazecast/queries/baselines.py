@@ -80,4 +80,6 @@ def baseline_metrics_observed_only(spark: SparkSession, folder: str) -> DataFram
 
 def baseline_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The comparison repeated at five points of each city's history, to see whether it is stable."""
-    return baselines.backtest(fine_dust(spark, folder).series).select("city", "fold", "model", "last_ts", "n", "mae", "rmse")
+    return baselines.backtest(fine_dust(spark, folder).series).select(
+        "city", "fold", "model", "last_ts", "n", "mae", "rmse"
+    )

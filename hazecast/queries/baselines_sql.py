@@ -27,7 +27,9 @@ forecasts AS (SELECT * FROM (
 
 def _compared_by(keys: str, rows: str) -> str:
     means = f"SELECT {keys}, ts, avg(value) AS value, 0 AS n_values FROM {rows} GROUP BY {keys}, ts"
-    return f"{series_steps(keys, means)} {_forecasts(keys)} SELECT {keys}, model, {ERRORS} FROM forecasts GROUP BY {keys}, model"
+    return f"""{series_steps(keys, means)} {_forecasts(keys)}
+SELECT {keys}, model, {ERRORS} FROM forecasts GROUP BY {keys}, model
+"""
 
 
 _FORECASTS = SERIES + _forecasts()
@@ -36,7 +38,7 @@ BASELINE_FORECASTS = f"{_FORECASTS} SELECT city, model, ts, actual, prediction F
 
 PERSISTENCE_FORECAST = f"{_FORECASTS} SELECT city, ts, actual, prediction FROM forecasts WHERE model = 'PERSISTENCE'"
 
-MOVING_AVERAGE_FORECAST = f"{_FORECASTS} SELECT city, model, ts, actual, prediction FROM forecasts WHERE model LIKE 'MA%'"
+MOVING_AVERAGE_FORECAST = f"{BASELINE_FORECASTS} WHERE model LIKE 'MA%'"
 
 MEAN_FORECAST = f"{_FORECASTS} SELECT city, ts, actual, prediction FROM forecasts WHERE model = 'SMM'"
 
@@ -75,7 +77,8 @@ scores AS (
            avg(abs(actual - prediction)) FILTER (split = 'val') AS val_mae,
            avg(abs(actual - prediction)) FILTER (split = 'test') AS test_mae
     FROM ({_SEARCHED}) WHERE idx >= 30 GROUP BY ALL HAVING n_val > 0)
-SELECT * EXCLUDE (lowest), window_rows = min(window_rows) FILTER (val_mae <= lowest + 1e-9) OVER (PARTITION BY city) AS chosen
+SELECT * EXCLUDE (lowest),
+       window_rows = min(window_rows) FILTER (val_mae <= lowest + 1e-9) OVER (PARTITION BY city) AS chosen
 FROM (SELECT *, min(val_mae) OVER (PARTITION BY city) AS lowest FROM scores)
 """
 
@@ -92,5 +95,6 @@ folds AS (
            {split_of("(n_rows * fold // 5)")} AS split
     FROM (SELECT *, unnest(range(1, 6))::INT AS fold FROM series) WHERE idx < n_rows * fold // 5)
 {_forecasts("city, fold, last_ts", "folds")}
-SELECT * EXCLUDE (r2) FROM (SELECT city, fold, model, last_ts, {ERRORS} FROM forecasts GROUP BY city, fold, model, last_ts)
+SELECT * EXCLUDE (r2)
+FROM (SELECT city, fold, model, last_ts, {ERRORS} FROM forecasts GROUP BY city, fold, model, last_ts)
 """

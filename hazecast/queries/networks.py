@@ -30,7 +30,9 @@ def _dataset_and_networks(spark: SparkSession, folder: str) -> tuple[Dataset, Da
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved network checked against its architecture, and the one that each city should use."""
     summary = saved.model_summary(*_runs_and_tensors(spark, folder))
-    return summary.select("run_id", "city", "hidden_size", "num_layers", "n_tensors", "n_parameters", "loadable", "is_current")
+    return summary.select(
+        "run_id", "city", "hidden_size", "num_layers", "n_tensors", "n_parameters", "loadable", "is_current"
+    )
 
 
 def lstm_score(spark: SparkSession, folder: str) -> DataFrame:

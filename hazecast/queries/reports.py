@@ -41,7 +41,9 @@ def training_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's loss curves, with training speed and the best validation loss so far."""
     runs = _runs(spark, folder).select("run_id", "city", "train_samples")
     history = losses.training_history(attach(read_table(spark, folder, "saved_epochs"), runs, RUN, "left"), RUN)
-    return history.select("run_id", "epoch", "city", "train_loss", "val_loss", "seconds", "samples_per_second", "best_val_loss")
+    return history.select(
+        "run_id", "epoch", "city", "train_loss", "val_loss", "seconds", "samples_per_second", "best_val_loss"
+    )
 
 
 def error_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +152,9 @@ def report_export(spark: SparkSession, folder: str, dest: str | None = None, fil
     labelled = [rows.select("city", F.lit(name).alias("report")) for name, rows in zip(tables, stored)]
     counts = reduce(DataFrame.union, labelled).groupBy("city", "report").count()
     expected = latest_runs(saved.runs).withColumn("report", F.explode(F.lit(list(tables))))
-    return expected.join(counts, ["city", "report"], "left").selectExpr("city", "report", "run_id", "coalesce(count, 0) AS n_rows")
+    return expected.join(counts, ["city", "report"], "left").selectExpr(
+        "city", "report", "run_id", "coalesce(count, 0) AS n_rows"
+    )
 
 
 def checkpoint_save(spark: SparkSession, folder: str, dest: str | None = None, cutoff: str = "2025-01-01") -> DataFrame:

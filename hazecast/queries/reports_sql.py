@@ -28,9 +28,11 @@ stats AS (
            min(residual) AS min_residual, max(residual) AS max_residual, median(abs(residual)) AS median_abs_residual
     FROM usable GROUP BY ALL),
 overlaid AS (
-    SELECT usable.* FROM usable JOIN (SELECT run_id, least(min(n), 1000) AS shown FROM metrics GROUP BY run_id) USING (run_id)
+    SELECT usable.* FROM usable
+    JOIN (SELECT run_id, least(min(n), 1000) AS shown FROM metrics GROUP BY run_id) USING (run_id)
     WHERE step < shown),
-latest AS (SELECT * FROM saved_runs QUALIFY row_number() OVER (PARTITION BY city ORDER BY saved_at DESC, run_id DESC) = 1)
+latest AS (
+    SELECT * FROM saved_runs QUALIFY row_number() OVER (PARTITION BY city ORDER BY saved_at DESC, run_id DESC) = 1)
 """
 
 _LINE = "min(actual) OVER (PARTITION BY run_id) AS line_lo, max(actual) OVER (PARTITION BY run_id) AS line_hi"
@@ -39,12 +41,14 @@ _LINE = "min(actual) OVER (PARTITION BY run_id) AS line_lo, max(actual) OVER (PA
 def _histogram(source: str) -> str:
     return f"""{_SCORED},
 ranges AS (
-    SELECT run_id, model, IF(min(residual) = max(residual), 0.5, 0) AS pad, min(residual) - pad AS lo, max(residual) + pad AS hi
+    SELECT run_id, model, IF(min(residual) = max(residual), 0.5, 0) AS pad,
+           min(residual) - pad AS lo, max(residual) + pad AS hi
     FROM {source} GROUP BY run_id, model),
 hits AS (
     SELECT run_id, model, least(floor((residual - lo) / (hi - lo) * 30) + 1, 30)::INT AS bin, count(*) AS n
     FROM {source} JOIN ranges USING (run_id, model) GROUP BY ALL)
-SELECT run_id, model, bin, lo + (bin - 1) * (hi - lo) / 30 AS bin_lo, lo + bin * (hi - lo) / 30 AS bin_hi, coalesce(n, 0) AS n
+SELECT run_id, model, bin, lo + (bin - 1) * (hi - lo) / 30 AS bin_lo, lo + bin * (hi - lo) / 30 AS bin_hi,
+       coalesce(n, 0) AS n
 FROM (SELECT *, unnest(range(1, 31))::INT AS bin FROM ranges) LEFT JOIN hits USING (run_id, model, bin)
 """
 
@@ -72,7 +76,8 @@ FROM boxed GROUP BY ALL
 
 
 TRAINING_HISTORY = """
-SELECT run_id, epoch, city, train_loss, val_loss, seconds, IF(seconds > 0, train_samples / seconds, NULL) AS samples_per_second,
+SELECT run_id, epoch, city, train_loss, val_loss, seconds,
+       IF(seconds > 0, train_samples / seconds, NULL) AS samples_per_second,
        min(val_loss) OVER (PARTITION BY run_id ORDER BY epoch) AS best_val_loss
 FROM (SELECT run_id, epoch, IF(isfinite(train_loss), train_loss, NULL) AS train_loss,
              IF(isfinite(val_loss), val_loss, NULL) AS val_loss, IF(isfinite(seconds), seconds, NULL) AS seconds
@@ -86,8 +91,10 @@ WITH marked AS (
         PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'inf'), false) AS improves
     FROM saved_epochs),
 stops AS (
-    SELECT run_id, coalesce(min(epoch) FILTER (stale = 15), max(epoch)) AS stop_epoch, bool_or(stale = 15) AS stopped_early
-    FROM (SELECT *, count_if(NOT improves) OVER (PARTITION BY run_id ORDER BY epoch ROWS 14 PRECEDING) AS stale FROM marked)
+    SELECT run_id, coalesce(min(epoch) FILTER (stale = 15), max(epoch)) AS stop_epoch,
+           bool_or(stale = 15) AS stopped_early
+    FROM (SELECT *, count_if(NOT improves) OVER (PARTITION BY run_id ORDER BY epoch ROWS 14 PRECEDING) AS stale
+          FROM marked)
     GROUP BY run_id)
 SELECT run_id, max(epoch) FILTER (improves AND epoch <= stop_epoch) AS best_epoch,
        min(val_loss) FILTER (improves AND epoch <= stop_epoch) AS best_val_loss,
@@ -126,7 +133,9 @@ FROM gains JOIN stats USING (run_id, model) WHERE model = 'LSTM'
 """
 
 MODEL_LEADERBOARD = f"""{_SCORED},
-wins AS (SELECT run_id, model, bool_or(metric = 'MAE') AS by_mae, bool_or(metric = 'RMSE') AS by_rmse FROM best GROUP BY ALL)
+wins AS (
+    SELECT run_id, model, bool_or(metric = 'MAE') AS by_mae, bool_or(metric = 'RMSE') AS by_rmse
+    FROM best GROUP BY ALL)
 SELECT model, count(*) AS n_cities, count(*) FILTER (by_mae) AS mae_wins, count(*) FILTER (by_rmse) AS rmse_wins,
        count(*) FILTER (mae_gain_pct > 0) AS n_beats_persistence,
        median(mae_gain_pct) FILTER (model != 'PERSISTENCE') AS median_mae_gain_pct
@@ -174,9 +183,10 @@ _REPORTS = {
     "residual_boxplot": RESIDUAL_BOXPLOT,
     "improvement_over_persistence": IMPROVEMENT_OVER_PERSISTENCE,
 }
+_REPORT_ROWS = [f"SELECT '{name}' AS report, run_id, 1 AS one FROM ({sql})" for name, sql in _REPORTS.items()]
 
 REPORT_EXPORT = f"""{_SCORED},
-written AS ({" UNION ALL ".join(f"SELECT '{name}' AS report, run_id, 1 AS one FROM ({sql})" for name, sql in _REPORTS.items())})
+written AS ({" UNION ALL ".join(_REPORT_ROWS)})
 SELECT city, report, run_id, count(one) AS n_rows
 FROM (SELECT city, run_id, unnest({list(_REPORTS)}) AS report FROM latest) LEFT JOIN written USING (report, run_id)
 GROUP BY ALL

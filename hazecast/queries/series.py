@@ -48,7 +48,9 @@ def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """A first look at each city's data: its earliest ``n`` clean readings."""
-    return first_rows(clean_readings(spark, folder), CITY, ["ts", "sensor_id", F.asc_nulls_last("value")], n, "position")
+    return first_rows(
+        clean_readings(spark, folder), CITY, ["ts", "sensor_id", F.asc_nulls_last("value")], n, "position"
+    )
 
 
 def city_instant_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +75,9 @@ def detect_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's means on its complete grid, showing the gaps before they are filled."""
-    return grid.align_to_grid(fine_dust(spark, folder).lines).select("city", "ts", grid.frequency(), "has_instant", "value")
+    return grid.align_to_grid(fine_dust(spark, folder).lines).select(
+        "city", "ts", grid.frequency(), "has_instant", "value"
+    )
 
 
 def regular_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +103,9 @@ def gap_runs(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_bucket_series(spark: SparkSession, folder: str) -> DataFrame:
     """Series of hourly means, which use the readings between full hours instead of losing them."""
     lines = grid.min_history_gate(resampling.hourly_timelines(cleaning.filter_parameter(_readings(spark, folder))))
-    counted = filling.regular_series(lines).join(lines.instants.select("city", "ts", "n_values"), ["city", "ts"], "left")
+    counted = filling.regular_series(lines).join(
+        lines.instants.select("city", "ts", "n_values"), ["city", "ts"], "left"
+    )
     return counted.selectExpr("city", "ts", "value", "imputed", "coalesce(n_values, 0) AS n_values")
 
 
@@ -149,7 +155,7 @@ def batch_assignment(spark: SparkSession, folder: str, epochs: int = 2) -> DataF
 def prepare_dataset(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Store every city's split series, scaler and samples, and report their sizes as stored."""
     tables = preparation.prepare_dataset(_readings(spark, folder), dest or scratch_path(spark, "dataset"))
-    return profiles.sequence_summary(tables["series"].read(), tables["sequences"].read())
+    return profiles.sequence_summary(tables["series"].read(), sequences.sliding_sequences(tables["sequences"].read()))
 
 
 def incremental_series_refresh(

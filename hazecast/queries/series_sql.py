@@ -34,7 +34,9 @@ def _filled(keys: str, source: str) -> str:
           WINDOW earlier AS (PARTITION BY {keys} ORDER BY idx), later AS (PARTITION BY {keys} ORDER BY idx DESC))"""
 
 
-def series_steps(keys: str = "city", means: str = INSTANT_MEANS, step_hours: str = "IF(median_gap < 7200, 1, 24)") -> str:
+def series_steps(
+    keys: str = "city", means: str = INSTANT_MEANS, step_hours: str = "IF(median_gap < 7200, 1, 24)"
+) -> str:
     """A WITH clause that leads from readings over ``means``, ``axes`` and ``aligned`` to split ``series``."""
     return f"""{CLEAN},
 means AS ({means}),
@@ -65,14 +67,16 @@ _SCALED = f"""{SERIES},
 features AS (
     SELECT city, ts, split, imputed, ln(1 + value) AS log_value,
            sin(2 * pi() * month(ts) / 12) AS month_sin, cos(2 * pi() * month(ts) / 12) AS month_cos,
-           sin(2 * pi() * (isodow(ts) - 1) / 7) AS day_of_week_sin, cos(2 * pi() * (isodow(ts) - 1) / 7) AS day_of_week_cos
+           sin(2 * pi() * (isodow(ts) - 1) / 7) AS day_of_week_sin,
+           cos(2 * pi() * (isodow(ts) - 1) / 7) AS day_of_week_cos
     FROM series),
 long AS (UNPIVOT features ON {", ".join(_FEATURES)} INTO NAME feature VALUE x),
 scaler AS (
     SELECT city, feature, count(*) AS n, avg(x) AS mean, IF(stddev_pop(x) < 1e-12, 1, stddev_pop(x)) AS scale
     FROM long WHERE split = 'train' GROUP BY ALL),
 scaled AS (
-    SELECT city, ts, split, {", ".join(f"max((x - mean) / scale) FILTER (feature = '{name}') AS {name}" for name in _FEATURES)}
+    SELECT city, ts, split,
+           {", ".join(f"max((x - mean) / scale) FILTER (feature = '{name}') AS {name}" for name in _FEATURES)}
     FROM long JOIN scaler USING (city, feature) GROUP BY ALL),
 sequences AS (
     SELECT city, ts, split, list([{", ".join(_FEATURES)}]) OVER past AS x, log_value AS y

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from hazecast.streaming.runner import replay
 def stream_file_ingest(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
     """Load archive files as they appear; the winning object and stored rows of each file name."""
     dest, catalog = scratch_path(spark, "stream"), read_table(spark, folder, "city_sensors")
-    replay(spark, folder, "archive_objects", "modified_at", lambda new: files.keep_readings_store(new, catalog, dest), deliveries)
+    job = partial(files.keep_readings_store, catalog=catalog, dest=dest)
+    replay(spark, folder, "archive_objects", "modified_at", job, deliveries)
     store = ReadingsStore(spark, dest)
     rows = store.readings.read().groupBy(*FILE_KEY).agg(
         F.expr("count(*) AS n_rows"), F.expr("count_if(parameter = 'pm25') AS n_pm25")

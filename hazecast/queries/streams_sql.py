@@ -23,7 +23,9 @@ FROM (SELECT city, max(ts) AS last_ts, list(mean ORDER BY ts DESC) AS means
 
 STREAM_ERROR_METRICS = """
 SELECT run_id, model, count(residual) AS n, count(*) - count(residual) AS n_skipped, avg(abs(residual)) AS mae,
-       sqrt(avg(residual ** 2)) AS rmse, avg(residual) AS mean_residual, max(ts) FILTER (residual IS NOT NULL) AS last_ts
-FROM (SELECT *, IF(isfinite(actual) AND isfinite(prediction), actual - prediction, NULL) AS residual FROM saved_forecasts)
+       sqrt(avg(residual ** 2)) AS rmse, avg(residual) AS mean_residual,
+       max(ts) FILTER (residual IS NOT NULL) AS last_ts
+FROM (SELECT *, IF(isfinite(actual) AND isfinite(prediction), actual - prediction, NULL) AS residual
+      FROM saved_forecasts)
 GROUP BY ALL
 """

@@ -89,6 +89,12 @@ def defaults_applied(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[N
             spark.conf.unset(name)
 
 
+def write_parquet(frame: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a plain Parquet folder, on all cores even if the input is small."""
+    with defaults_applied(frame.sparkSession, _SMALL_TASKS):
+        frame.write.parquet(path, mode)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in the scratch space, and read that instead.
 
@@ -98,8 +104,7 @@ def materialize(frame: DataFrame) -> DataFrame:
         return frame
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    with defaults_applied(spark, _SMALL_TASKS):
-        frame.write.parquet(path)
+    write_parquet(frame, path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _materialized[stored] = Folder(spark, path)
     return stored

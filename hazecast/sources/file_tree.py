@@ -27,8 +27,7 @@ _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
 class FileTree:
     """The files below ``root``. Every ``file_path`` is relative to it.
 
-    Pass a PyArrow ``filesystem`` where the address alone is not enough, for example
-    ``S3FileSystem(anonymous=True)`` with ``root`` as ``bucket/prefix`` for a public bucket.
+    Where the address alone is not enough, pass a PyArrow ``filesystem`` and a ``root`` within it.
     """
 
     def __init__(self, spark: SparkSession, root: str, filesystem: fs.FileSystem | None = None):
@@ -36,6 +35,12 @@ class FileTree:
             filesystem, root = fs.FileSystem.from_uri(Folder(spark, root).uri().replace("s3a://", "s3://", 1))
         self.spark, self.filesystem, self.root = spark, filesystem, root.rstrip("/")
 
+    @classmethod
+    def in_public_bucket(cls, spark: SparkSession, address: str) -> FileTree:
+        """The tree at ``s3://bucket/prefix``, read with unsigned requests."""
+        root = address.removeprefix("s3://")
+        return cls(spark, root, fs.S3FileSystem(anonymous=True, region=fs.resolve_s3_region(root.split("/")[0])))
+
     def exists(self) -> bool:
         return self.filesystem.get_file_info(self.root).type == fs.FileType.Directory
 
@@ -95,7 +100,9 @@ class FileTree:
         return self
 
 
-def _descend(filesystem: fs.FileSystem, root: str, to_the_end: bool, path: str, is_folder: bool, *rest) -> Iterator[tuple]:
+def _descend(
+    filesystem: fs.FileSystem, root: str, to_the_end: bool, path: str, is_folder: bool, *rest
+) -> Iterator[tuple]:
     if not is_folder:
         yield path, False, *rest
         return

@@ -12,7 +12,7 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice
@@ -119,23 +119,23 @@ class ParsedFiles:
         return self.files.where("status != 'ok'")
 
 
-def parse_files(files: DataFrame) -> ParsedFiles:
+def parse_files(files: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> ParsedFiles:
     """Unpack each file's ``content`` once. Its other columns are kept on both outputs.
 
-    Fields are matched by exact header name; of a repeated name the first counts. An absent column,
-    a field that a short record lacks and an empty field are null.
+    ``text_columns`` and the number ``value`` are matched by exact header name; of a repeated name the
+    first counts. An absent column, a field that a short record lacks and an empty field are null.
     """
     keeps = _other_columns(files)
     adds = f"{_VERDICT}, is_first_part boolean, records array<array<string>>"
     parts = materialize(expand_rows(files, partial(_unpack, True), ["content"], keeps, adds))
 
-    columns = (*TEXT_COLUMNS, "value")
-    places = [f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in columns]
-    fields = [f"nullif(get(record, {name}_at), '') AS {name}" for name in columns]
+    columns = (*text_columns, "value")
+    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
+    fields = [F.expr(f"nullif(get(record, places[{at}]), '')").alias(name) for at, name in enumerate(columns)]
     records = (
-        parts.selectExpr(*keeps, *places, "records")
-        .selectExpr("*", "explode(records) AS record")
-        .selectExpr(*keeps, *fields)
+        parts.select(*keeps, places.alias("places"), "records")
+        .select(*keeps, "places", F.explode("records").alias("record"))
+        .select(*keeps, *fields)
         .withColumn("value", parse_decimal(F.col("value")))
     )
     return ParsedFiles(parts.where("is_first_part").drop("is_first_part", "records"), records)

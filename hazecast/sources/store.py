@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.folders import Folder, OwnFolder
-from hazecast.session import defaults_applied, materialize, parallelism, run_together
+from hazecast.session import defaults_applied, materialize, parallelism, run_together, write_parquet
 from hazecast.settings import CITY, Keys
 
 DEFAULT_BUCKETS = 16
@@ -85,7 +85,9 @@ class Table:
 
     def _scan(self, scope: DataFrame | None) -> DataFrame:
         if not self.folder.exists():
-            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._stored_struct]
+            nulls = [
+                f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._stored_struct
+            ]
             return self._spark.range(1).selectExpr(*nulls).limit(0)
         reader = self._spark.read.schema(self._stored_struct).options(**_FORMAT_OPTIONS.get(self.file_format, {}))
         listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(self._spark))}
@@ -136,11 +138,11 @@ class Table:
 
         partitions, stored = list(self.partition_by), self._scan(scope)
         pending = OwnFolder.inside(self.folder / "_pending", "change")
-        self._conform(revise(stored.select(*self._struct.names))).write.parquet(pending.path)
+        write_parquet(self._conform(revise(stored.select(*self._struct.names))), pending.path)
         if may_empty:
             filled = self._read_pending(pending).select(*partitions).distinct()
             emptied = stored.select(*partitions).distinct().join(filled, partitions, "anti")
-            emptied.write.mode("append").parquet(pending.path)
+            write_parquet(emptied, pending.path, "append")
         pending.mark("_READY")
         self._publish(self._read_pending(pending))
         pending.mark("_PUBLISHED")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.operators.catalog import download_plan
-from hazecast.plans.ingest import FILE_KEY, ReadingsStore
+from hazecast.plans.ingest import FILE_KEY, FileSet, ReadingsStore
 from hazecast.session import materialize
 from hazecast.settings import FIRST_YEAR, LAST_YEAR
 from hazecast.sources.archive import TableArchive
@@ -32,6 +32,6 @@ def keep_readings_store(
         plan = materialize(download_plan(archive.listing(catalog), catalog, first_year, last_year))
         held = store.files.read(plan).selectExpr(*FILE_KEY, "object_key AS held_key")
         winners = plan.join(held, list(FILE_KEY), "left").where("held_key IS NULL OR object_key >= held_key")
-        store.replace_files(archive.fetch(winners.drop("held_key")))
+        store.replace_files(FileSet(winners.drop("held_key"), archive.fetch))
 
     return start(objects, merge_batch, f"{dest}/_progress", every)

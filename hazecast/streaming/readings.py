@@ -125,7 +125,9 @@ def keep_next_baselines(
 
     def merge(stored: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
         unseen = news.join(stored.where(F.col("batch_id") >= batch_id), "city", "anti")
-        averages = [f"IF(count(*) >= {size}, avg(IF(age < {size}, total / n, NULL)), NULL) AS ma{size}" for size in WINDOWS]
+        averages = [
+            f"IF(count(*) >= {size}, avg(IF(age < {size}, total / n, NULL)), NULL) AS ma{size}" for size in WINDOWS
+        ]
         forecasts = latest(stored.select("city", F.inline("recent")).unionByName(unseen)).groupBy("city").agg(
             F.expr("max(ts) AS last_ts"),
             F.expr("count(*) AS n_recent"),

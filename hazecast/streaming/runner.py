@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast.session import scratch_path
+from hazecast.session import scratch_path, write_parquet
 from hazecast.sources.tables import SCHEMAS, read_table
 
 
@@ -46,5 +46,5 @@ def replay(
     cuts = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01) if shares else []
     delivery = sum(((day > cut).cast("int") for cut in cuts), F.lit(0))
     for number in range(len(cuts) + 1):
-        rows.where(delivery == number).write.mode("append").parquet(inbox)
+        write_parquet(rows.where(delivery == number), inbox, "append")
         start_job(read_stream(spark, inbox, table)).awaitTermination()

@@ -104,7 +104,9 @@ def lstm(tensors: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
 
     signal = list(np.swapaxes(x, 0, 1))
     for k in range(len(tensors) // 4):
-        w_ih, w_hh, b_ih, b_hh = (tensors[f"lstm.{kind}_l{k}"] for kind in ("weight_ih", "weight_hh", "bias_ih", "bias_hh"))
+        w_ih, w_hh, b_ih, b_hh = (
+            tensors[f"lstm.{kind}_l{k}"] for kind in ("weight_ih", "weight_hh", "bias_ih", "bias_hh")
+        )
         h = c = np.zeros((len(x), w_hh.shape[1]))
         for step, inputs in enumerate(signal):
             i, f, g, o = np.split(inputs @ w_ih.T + b_ih + h @ w_hh.T + b_hh, 4, axis=1)

@@ -13,9 +13,10 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # A zone with summer time and a half-hour offset, so that any reliance on UTC shows.
+    # A failed task is tried once more, as on a cluster. The zone has summer time and a half-hour
+    # offset, so that any reliance on UTC shows.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -112,7 +112,9 @@ def archive_rows(objects: dict[str, bytes]) -> list[tuple]:
     return [(name, len(content), START + 30 * at * HOUR, content) for at, (name, content) in enumerate(objects.items())]
 
 
-_QUOTED = packed('"value","remark",site,value,parameter\r\n1.25e1,"a, ""b""\r\nc","",9,pm25\r\n\r\n n/a\r\nNaN,, x \r\n')
+_QUOTED = packed(
+    '"value","remark",site,value,parameter\r\n1.25e1,"a, ""b""\r\nc","",9,pm25\r\n\r\n n/a\r\nNaN,, x \r\n'
+)
 
 _ARCHIVE = {
     key(1, 2024, "v2/twice.csv.gz"): b"a later, unreadable copy",
@@ -162,7 +164,9 @@ def tensors(run_id: int, hidden: int, layers: int, inputs: int = 5) -> list[tupl
     return [(run_id, name, shape, rng.uniform(-1, 1, math.prod(shape)).tolist()) for name, shape in shapes.items()]
 
 
-def run(run_id: int, city: str, year: int = 2024, hidden: int = 2, layers: int = 2, batch_size=32, samples=100) -> tuple:
+def run(
+    run_id: int, city: str, year: int = 2024, hidden: int = 2, layers: int = 2, batch_size=32, samples=100
+) -> tuple:
     return run_id, city, datetime(year, 6, 1), hidden, layers, 0.4, batch_size, 0.001, 200, samples
 
 
@@ -219,7 +223,9 @@ def _odd_epochs() -> list[tuple]:
     }
     seconds = [2.0, None, 0.0, NAN, -1.0]
     return [
-        (run_id, 2 * at + 1, loss, loss, seconds[at % 5]) for run_id, curve in curves.items() for at, loss in enumerate(curve)
+        (run_id, 2 * at + 1, loss, loss, seconds[at % 5])
+        for run_id, curve in curves.items()
+        for at, loss in enumerate(curve)
     ]
 
 

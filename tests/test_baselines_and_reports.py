@@ -17,7 +17,9 @@ RUN = ["run_id"]
 
 def split_series(spark, values, train_ratio, val_ratio):
     rows = [("A", START + idx * HOUR, idx, float(value), False, len(values)) for idx, value in enumerate(values)]
-    series = frame(spark, "city string, ts timestamp_ntz, idx bigint, value double, imputed boolean, n_rows bigint", rows)
+    series = frame(
+        spark, "city string, ts timestamp_ntz, idx bigint, value double, imputed boolean, n_rows bigint", rows
+    )
     return chronological_split(series, DatasetSettings(train_ratio=train_ratio, val_ratio=val_ratio))
 
 
@@ -32,8 +34,12 @@ def with_residuals(spark, values):
 def test_baselines_by_hand(spark):
     series = split_series(spark, [1, 2, 3, 4, 100, 100, 10, 20, 30], 0.45, 0.25)
     assert predictions(baselines.persistence_forecast(series)) == [10, 20]
-    assert predictions(baselines.moving_average_forecast(series, windows=[3, 30])) == pytest.approx([17 / 3, 34 / 3, 20])
-    assert predictions(baselines.moving_average_forecast(series, windows=[3], causal=True)) == pytest.approx([68, 70, 130 / 3])
+    assert predictions(baselines.moving_average_forecast(series, windows=[3, 30])) == pytest.approx(
+        [17 / 3, 34 / 3, 20]
+    )
+    assert predictions(baselines.moving_average_forecast(series, windows=[3], causal=True)) == pytest.approx(
+        [68, 70, 130 / 3]
+    )
     assert_same_rows(
         metrics.error_metrics(baselines.baseline_forecasts(series)).drop("city"),
         [("PERSISTENCE", 2, 10.0, 10.0, -3.0), ("MA7", 1, 20.0, 20.0, None), ("SMM", 3, 17.5, 19.3110503771, -4.59375)],
@@ -51,12 +57,18 @@ def test_windows_reach_across_blocks(spark):
 
 def test_r2_of_constant_actuals_and_of_one_row(spark):
     rows = forecasts(1, "exact", [2.0, 2.0], [2.0, 2.0]) + forecasts(1, "off", [2.0, 2.0], [2.0, 3.0])
-    scores = metrics.error_metrics(frame(spark, "saved_forecasts", rows + forecasts(1, "one", [1.0, NAN], [2.0, 2.0])), RUN)
+    scores = metrics.error_metrics(
+        frame(spark, "saved_forecasts", rows + forecasts(1, "one", [1.0, NAN], [2.0, 2.0])), RUN
+    )
     assert_same_rows(scores.select("model", "r2"), [("exact", 1.0), ("off", 0.0), ("one", None)])
 
 
 def test_the_comparison_as_text_and_ties(spark):
-    rows = [("A", "SMM", 1234.5, 0.5, -1e-6), ("A", "PERSISTENCE", 1234.49, 0.5 + 1e-10, None), ("A", "Own", 0.004, 0.5, 1.0)]
+    rows = [
+        ("A", "SMM", 1234.5, 0.5, -1e-6),
+        ("A", "PERSISTENCE", 1234.49, 0.5 + 1e-10, None),
+        ("A", "Own", 0.004, 0.5, 1.0),
+    ]
     scores = frame(spark, "city string, model string, mae double, rmse double, r2 double", rows)
     expected = [
         ("SMM", 5, "1234.50", "0.50", "-0.0000", "-0.00%"),
@@ -71,7 +83,9 @@ def test_residual_summaries_by_hand(spark):
     rows = with_residuals(spark, [-2, -1, 0, 1, 2, 28])
     deviation = math.sqrt(794 / 6 - (28 / 6) ** 2)
     assert_same_rows(residuals.residual_stats(rows, RUN), [(1, "LSTM", 6, 28 / 6, deviation, -2.0, 28.0, 1.5)])
-    assert_same_rows(residuals.residual_boxplot(rows, RUN), [(1, "LSTM", 6, 28 / 6, -0.75, 0.5, 1.75, -2.0, 2.0, 1, [28.0])])
+    assert_same_rows(
+        residuals.residual_boxplot(rows, RUN), [(1, "LSTM", 6, 28 / 6, -0.75, 0.5, 1.75, -2.0, 2.0, 1, [28.0])]
+    )
     counts = [row.n for row in residuals.residual_histogram(rows, RUN).orderBy("bin").collect()]
     assert counts == [1] * 5 + [0] * 24 + [1]
 

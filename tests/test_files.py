@@ -48,6 +48,12 @@ def test_a_large_file_comes_through_whole_or_not_at_all(spark, n):
     assert sorted(row.value for row in parsed.records.collect()) == list(range(n))
 
 
+def test_other_columns_can_be_kept(spark):
+    files = frame(spark, FILES, [("a", packed("lat,value,o'clock\n1.5,2,x\n")), ("b", packed("value\n3\n"))])
+    records = gzip_csv.parse_files(files, ["lat", "o'clock"]).records
+    assert_same_rows(records, [("a", "1.5", "x", 2.0), ("b", None, None, 3.0)])
+
+
 def test_a_tree_gives_back_exactly_what_was_put_in(spark, tmp_path):
     names = ["top", "_a/.b", "L'Été 50%/x: [1]*/2024/a.gz", "a/b/c/d/e/f"]
     files = {name: name.encode() for name in names} | {"a/empty": b""}

@@ -92,7 +92,9 @@ def test_a_reload_replaces_only_its_own_sensor_years(spark, tmp_path):
     store = ingest.archive_land(table_archive(spark, second), catalog, dest, ["A"], 2023, 2024)
 
     kept = [("B", year, float(year)) for year in (2022, 2023, 2024)]
-    assert_same_rows(store.readings.read().select("city", "year", "value"), [("A", 2022, 2022.0), ("A", 2024, 0.0), *kept])
+    assert_same_rows(
+        store.readings.read().select("city", "year", "value"), [("A", 2022, 2022.0), ("A", 2024, 0.0), *kept]
+    )
     assert_same_rows(store.quarantine.read().select("file_path"), [("A/Sensor_1/2023/a",)])
 
 
@@ -104,7 +106,9 @@ def test_refreshing_the_readings_table(spark, odd_folder, tmp_path):
     dust = defaultdict(list)
     for row in consolidate(old | new):
         dust[row[:3]] += [row[VALUE]] if row[PARAMETER] == "pm25" and row[VALUE] is not None else []
-    expected = [(*at, *[count[at] for count in counts], fmean(dust[at]) if dust[at] else None) for at in counts[0] | counts[3]]
+    expected = [
+        (*at, *[count[at] for count in counts], fmean(dust[at]) if dust[at] else None) for at in counts[0] | counts[3]
+    ]
     assert_same_rows(queries.readings_table_refresh(spark, odd_folder, str(tmp_path)), expected)
 
     store, before = ingest.ReadingsStore(spark, str(tmp_path)), files_under(tmp_path)
@@ -116,7 +120,11 @@ def test_refreshing_the_readings_table(spark, odd_folder, tmp_path):
 
 def test_a_stopped_merge_is_completed_and_spares_other_sensor_years(spark, tmp_path, monkeypatch):
     catalog, store = sensor_catalog(spark, {"A": [1]}), ingest.ReadingsStore(spark, str(tmp_path))
-    objects = {key(1, 2023, "a"): sensor_file([1]), key(1, 2024, "a"): sensor_file([2]), key(1, 2024, "b"): sensor_file([3])}
+    objects = {
+        key(1, 2023, "a"): sensor_file([1]),
+        key(1, 2024, "a"): sensor_file([2]),
+        key(1, 2024, "b"): sensor_file([3]),
+    }
     store.merge(ingest.archive_files(table_archive(spark, objects), catalog))
     spared = files_under(tmp_path / "readings/city=A/sensor_id=1/year=2023")
     delivery = ingest.archive_files(table_archive(spark, objects | {key(1, 2024, "b"): sensor_file([4, 5])}), catalog)
@@ -146,7 +154,9 @@ def test_streamed_files_end_up_as_downloaded_ones(spark, odd_folder):
 
 def test_a_failed_sensor_year_is_reported_and_stops_no_other(spark, tmp_path):
     objects = {key(1, 2023, "a"): b"1", key(1, 2024, "m/b"): b"2", key(2, 2022, "c"): b"3", key(3, 2024, "d"): b"4"}
-    source = FileTree(spark, str(tmp_path / "archive")).unpack(frame(spark, "file_path string, content binary", objects.items()))
+    source = FileTree(spark, str(tmp_path / "archive")).unpack(
+        frame(spark, "file_path string, content binary", objects.items())
+    )
     dest = tmp_path / "dest"
     (dest / "landing/A/Sensor_1").mkdir(parents=True)
     (dest / "landing/A/Sensor_1/2023").write_bytes(b"in the way")

@@ -49,7 +49,8 @@ class City:
         return {ts: (self.level(y), self.level(y_hat)) for ts, y, y_hat in self.scored("test")}
 
     def ahead(self, steps):
-        table, ts, step = [list(row[2:]) for row in self.rows[-24:]], self.rows[-1][0], self.rows[1][0] - self.rows[0][0]
+        table = [list(row[2:]) for row in self.rows[-24:]]
+        ts, step = self.rows[-1][0], self.rows[1][0] - self.rows[0][0]
         for _ in range(steps):
             ts += step
             z = brute_force.lstm(self.tensors, np.array([table[-24:]]))[0]
@@ -150,7 +151,11 @@ def test_forecasts_beyond_the_end(spark, odd_folder, cities):
     assert len(long_enough) < len(cities)
     assert_same_rows(
         queries.recursive_forecast(spark, odd_folder),
-        [(city.name, at, ts, city.run_id, level) for city in long_enough for at, (ts, level) in enumerate(city.ahead(24), 1)],
+        [
+            (city.name, at, ts, city.run_id, level)
+            for city in long_enough
+            for at, (ts, level) in enumerate(city.ahead(24), 1)
+        ],
     )
     assert_same_rows(
         queries.next_step_forecast(spark, odd_folder),

@@ -67,7 +67,8 @@ def plain_series(means: dict[int, float | None]) -> list[tuple]:
 
 
 STEPS = st.tuples(
-    st.sampled_from([30, 60, 60, 60, 120, 180, 1440, 1440, 14_400]), st.sampled_from([None, -999.0, -1.0, -0.5, 3.0, 8.5])
+    st.sampled_from([30, 60, 60, 60, 120, 180, 1440, 1440, 14_400]),
+    st.sampled_from([None, -999.0, -1.0, -0.5, 3.0, 8.5]),
 )
 
 
@@ -120,7 +121,9 @@ def test_samples_do_not_depend_on_the_chunk_size(odd_dataset, odd_folder, chunk_
 
 
 def test_other_settings(spark):
-    dataset = Dataset(frame(spark, "readings", regular("A", wave(40), parameter="o3")), settings=DatasetSettings("o3", 4, 0.5, 0.25))
+    dataset = Dataset(
+        frame(spark, "readings", regular("A", wave(40), parameter="o3")), settings=DatasetSettings("o3", 4, 0.5, 0.25)
+    )
     summary = profiles.sequence_summary(dataset.series, sequences.sliding_sequences(dataset.chunks()))
     expected = [("train", 20, 16, False), ("val", 10, 6, False), ("test", 10, 6, True)]
     assert_same_rows(summary.select("split", "n_rows", "n_sequences", "small_test"), expected)

@@ -14,16 +14,26 @@ from tests.compare import assert_matches_sql
 JOBS = {
     "means": ("readings", readings.city_means_table, readings.keep_city_means, streams_sql.STREAM_CITY_MEANS),
     "gate": ("readings", readings.history_gate_table, readings.keep_history_gate, streams_sql.STREAM_HISTORY_GATE),
-    "baselines": ("readings", readings.next_baselines_table, readings.keep_next_baselines, streams_sql.STREAM_NEXT_BASELINES),
-    "errors": ("saved_forecasts", errors.running_errors_table, errors.keep_running_errors, streams_sql.STREAM_ERROR_METRICS),
+    "baselines": (
+        "readings",
+        readings.next_baselines_table,
+        readings.keep_next_baselines,
+        streams_sql.STREAM_NEXT_BASELINES,
+    ),
+    "errors": (
+        "saved_forecasts",
+        errors.running_errors_table,
+        errors.keep_running_errors,
+        streams_sql.STREAM_ERROR_METRICS,
+    ),
 }
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_scrambled_batches_with_a_stop_between_storing_and_committing(spark, odd_folder, tmp_path, monkeypatch, job):
     source, make_table, keep, sql = JOBS[job]
-    rows, inbox, table = read_table(spark, odd_folder, source), str(tmp_path / "inbox"), make_table(spark, str(tmp_path))
-    rows.repartition(3, F.rand(seed=1)).write.parquet(inbox)
+    inbox, table = str(tmp_path / "inbox"), make_table(spark, str(tmp_path))
+    read_table(spark, odd_folder, source).repartition(3, F.rand(seed=1)).write.parquet(inbox)
     update, calls = Table.update, []
 
     def stop_after_the_second_batch(*arguments, **options):
