@@ -66,6 +66,10 @@ def _delivery_option(parser: ArgumentParser) -> None:
     parser.add_argument("--delivery", required=True, help="a name for these readings; merging it again replaces them")
 
 
+def _packed_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--packed", action="store_true", help="store samples in chunks, without their overlap")
+
+
 def _name_option(parser: ArgumentParser) -> None:
     parser.add_argument("--name", help="a model or a metric; default: all entries")
 
@@ -130,7 +134,7 @@ def _baselines(spark: SparkSession, args: Namespace) -> DataFrame:
 def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store each city's split series, scaler and samples."""
     dataset = _dataset(spark, args)
-    tables = preparation.prepare_dataset(dataset.readings, args.dest, settings=dataset.settings)
+    tables = preparation.prepare_dataset(dataset.readings, args.dest, settings=dataset.settings, packed=args.packed)
     return split_summary(tables["series"].read()).orderBy("city", "first_ts")
 
 
@@ -188,7 +192,7 @@ _JOBS: dict[str, tuple[Job, tuple[Callable[[ArgumentParser], None], ...]]] = {
     "load": (_load, (_archive_options, _dest_option)),
     "consolidate": (_consolidate, (_root_option, _dest_option)),
     "baselines": (_baselines, (_archive_options, _dest_option, _dataset_options)),
-    "prepare": (_prepare, _ON_READINGS),
+    "prepare": (_prepare, (*_ON_READINGS, _packed_option)),
     "refresh-series": (_refresh_series, (*_ON_READINGS, _delivery_option)),
     "train": (_train, (*_ON_READINGS, _training_options)),
     "compare": (_compare, (*_ON_READINGS, _training_options)),

@@ -22,12 +22,15 @@ from hazecast.sources.tables import SCHEMAS, read_table
 
 CITY_RUN: Keys = ("city", "run_id")
 
+# How a run's inputs were prepared. Runs made elsewhere may not say.
+_PREPARATION = {"parameter": "string", "sequence_length": "int", "scaler": SCALER_TYPE}
+_RUNS = ", ".join([SCHEMAS["saved_runs"], *map(" ".join, _PREPARATION.items()), "replaced_run_id bigint"])
 _METRICS = "city string, run_id bigint, model string, n bigint, mae double, rmse double, r2 double"
 
 
 @dataclass(frozen=True)
 class Runs:
-    """Training runs and what they produced, tied together by ``run_id``. ``runs`` may have a ``scaler``."""
+    """Training runs and what they produced, tied together by ``run_id``."""
 
     runs: DataFrame
     tensors: DataFrame
@@ -55,7 +58,7 @@ class CheckpointStore:
 
     def __init__(self, spark: SparkSession, dest: str):
         self._spark, folder = spark, Folder(spark, dest)
-        self.runs = Table(folder / "runs", f"{SCHEMAS['saved_runs']}, scaler {SCALER_TYPE}, replaced_run_id bigint")
+        self.runs = Table(folder / "runs", _RUNS)
         self.weights = Table(folder / "weights", f"city string, {SCHEMAS['saved_weights']}")
         self.history = Table(folder / "history", f"city string, {SCHEMAS['saved_epochs']}")
         self.forecasts = Table(folder / "forecasts", f"city string, {SCHEMAS['saved_forecasts']}")
@@ -65,9 +68,8 @@ class CheckpointStore:
         """Store each city's latest run, if it is newer than the one held, in place of the whole checkpoint."""
         held = self.runs.read().selectExpr("city", "run_id AS replaced_run_id", "saved_at AS held_at")
         is_newer = "held_at IS NULL OR saved_at > held_at OR (saved_at = held_at AND run_id > replaced_run_id)"
-        runs = saved.runs
-        if "scaler" not in runs.columns:
-            runs = runs.withColumn("scaler", F.lit(None).cast(SCALER_TYPE))
+        absent = {name: F.lit(None).cast(kind) for name, kind in _PREPARATION.items() if name not in saved.runs.columns}
+        runs = saved.runs.withColumns(absent)
         newer = materialize(latest_runs(runs).join(held, "city", "left").where(is_newer))
         if newer.isEmpty():
             return

@@ -29,14 +29,16 @@ class FullRun:
     untrained: Table
 
 
-def as_runs(comparison: Comparison, saved_at: datetime) -> Runs:
+def as_runs(comparison: Comparison, parameter: str, saved_at: datetime) -> Runs:
     """Each city's outcome as a run of its own, in the form in which earlier runs are kept."""
     stamp = F.lit(saved_at.astimezone(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     run_id = F.xxhash64("city", stamp).bitwiseAND(2**63 - 1)
-    models = comparison.models.withColumns({"run_id": run_id, "saved_at": stamp, "train_samples": F.col("n_train")})
+    models = comparison.models.withColumns(
+        {"run_id": run_id, "saved_at": stamp, "train_samples": F.col("n_train"), "parameter": F.lit(parameter)}
+    )
     settings = ("hidden_size", "num_layers", "dropout", "batch_size", "learning_rate", "max_epochs", "train_samples")
     return Runs(
-        runs=models.select(*CITY_RUN, "saved_at", *settings, "scaler"),
+        runs=models.select(*CITY_RUN, "saved_at", *settings, "parameter", "sequence_length", "scaler"),
         tensors=as_tensors(models, ["run_id"]),
         epochs=comparison.history.withColumn("run_id", run_id),
         forecasts=comparison.forecasts.withColumn("run_id", run_id),
@@ -60,7 +62,7 @@ def train_report_and_save(
     folder = Folder(spark, dest)
     dataset = Dataset(readings_scan(spark, root, dest, cities).records, settings=settings)
     comparison = train_and_score(dataset, dest, training)
-    runs = as_runs(comparison, datetime.now(UTC))
+    runs = as_runs(comparison, settings.parameter, datetime.now(UTC))
     checkpoints = CheckpointStore(spark, (folder / "checkpoints").path)
     _, reports, summary, untrained = write_together(
         spark,

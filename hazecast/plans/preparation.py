@@ -12,6 +12,7 @@ from hazecast.operators.cleaning import filter_parameter
 from hazecast.operators.dataset import Dataset
 from hazecast.operators.features import SPLITS, scaler_rows
 from hazecast.operators.profiles import classify_readings, history_status, sensor_quality
+from hazecast.operators.sequences import sliding_sequences
 from hazecast.session import materialize, run_together
 from hazecast.settings import DEFAULT_DATASET, FINE_DUST, DatasetSettings
 from hazecast.sources.store import Table, write_tables, write_together
@@ -31,12 +32,16 @@ def audit_readings(readings: DataFrame, dest: str, parameter: str = FINE_DUST) -
 
 
 def prepare_dataset(
-    readings: DataFrame, dest: str, cities: Collection[str] | None = None, settings: DatasetSettings = DEFAULT_DATASET
+    readings: DataFrame,
+    dest: str,
+    cities: Collection[str] | None = None,
+    settings: DatasetSettings = DEFAULT_DATASET,
+    packed: bool = False,
 ) -> dict[str, Table]:
     """Write each city's ``series``, ``scaler`` and ``sequences`` under ``dest``, and return the tables.
 
-    The sequences are stored by city and split in their packed form, a twenty-fourth of the size;
-    :func:`~hazecast.operators.sequences.sliding_sequences` reads them as one row each. Cities that
+    With ``packed``, ``sequence_chunks`` takes the place of ``sequences``: the same samples without
+    their overlap, which :func:`~hazecast.operators.sequences.sliding_sequences` unpacks. Cities that
     cannot be forecast are listed in ``rejected`` with the reason, and stop no other.
     """
     folder = Folder(readings.sparkSession, dest)
@@ -46,10 +51,15 @@ def prepare_dataset(
         "scaler": scaler_rows(dataset.scaler),
         "rejected": history_status(dataset).where("status != 'ok'"),
     }
+
+    # The chunks are shuffled into place before they grow 24-fold, not the samples afterwards.
     splits = dataset.members.withColumn("split", F.explode(F.lit(list(SPLITS))))
-    tables, sequences = write_together(
+    chunks = dataset.chunks().hint("rebalance", *splits.columns)
+    name, samples = ("sequence_chunks", chunks) if packed else ("sequences", sliding_sequences(chunks))
+    by_split = Table(folder / name, samples.schema, splits.columns)
+    tables, _ = write_together(
         folder.spark,
         lambda: write_tables(folder, by_city, dataset.members),
-        lambda: write_tables(folder, {"sequences": dataset.chunks()}, splits, splits.columns),
+        lambda: by_split.replace(samples, splits, arranged=True),
     )
-    return tables | sequences
+    return tables | {name: by_split}

@@ -53,6 +53,8 @@ class FileTree:
         The folders found on each of the first ``fan_out`` levels are dealt out to all tasks again,
         so one large folder is not walked by one task.
         """
+        if not self.exists():
+            raise FileNotFoundError(f"there is no folder {self.root}")
         if folders is None:
             entries = self.spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file_path"))
         else:
@@ -85,6 +87,7 @@ class FileTree:
         A file is written beside the tree and then moved in, so a lost task leaves no half-written
         file in it. Rows that already carry an ``error`` are passed on unwritten.
         """
+        self.filesystem.create_dir(self.root)
         earlier = F.col("error") if "error" in files.columns else F.lit(None)
         refusal = F.when(F.col("file_path").rlike(_UNSAFE_PATH), "not a path inside the tree")
         checked = files.withColumn("error", F.coalesce(earlier, refusal))
