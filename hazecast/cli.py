@@ -9,20 +9,30 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.folders import Folder
+from hazecast.operators.cleaning import filter_cities
 from hazecast.operators.dataset import Dataset
 from hazecast.operators.metrics import comparison_table
 from hazecast.operators.profiles import split_summary
 from hazecast.plans import baseline_run, download, full_run, ingest, preparation, reports, saved_networks, training
 from hazecast.plans.checkpoints import CheckpointStore
 from hazecast.plans.series_store import SeriesStore
+from hazecast.queries.index import all_queries
 from hazecast.session import build_session, remove_scratch
 from hazecast.settings import FIRST_YEAR, LAST_YEAR, DatasetSettings, TrainingSettings
 from hazecast.sources.archive import FolderArchive
 from hazecast.sources.file_tree import FileTree
 from hazecast.sources.tables import SCHEMAS
+from hazecast.streaming import readings as live
+from hazecast.streaming.runner import read_stream
 
 Job = Callable[[SparkSession, Namespace], DataFrame]
 
+_VIEWS = {
+    "city-means": (live.city_means_table, live.keep_city_means),
+    "history-gate": (live.history_gate_table, live.keep_history_gate),
+    "next-baselines": (live.next_baselines_table, live.keep_next_baselines),
+}
+
 
 def _plain_fields(settings: type) -> dict[str, object]:
     return {field.name: field.default for field in fields(settings) if isinstance(field.default, (int, float, str))}
@@ -74,6 +84,18 @@ def _name_option(parser: ArgumentParser) -> None:
     parser.add_argument("--name", help="a model or a metric; default: all entries")
 
 
+def _watch_options(parser: ArgumentParser) -> None:
+    parser.add_argument("view", choices=_VIEWS)
+    parser.add_argument("--inbox", required=True, help="folder in which Parquet files of readings appear")
+    parser.add_argument("--every", help='such as "5 minutes"; default: catch up once and stop')
+
+
+def _query_options(parser: ArgumentParser) -> None:
+    parser.add_argument("query", choices=all_queries(), metavar="query", help="one of: %(choices)s")
+    parser.add_argument("--tables", required=True, help="folder of the input tables")
+    parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
+
 def _dataset_options(parser: ArgumentParser) -> None:
     _add_settings(parser, DatasetSettings)
 
@@ -186,6 +208,25 @@ def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     return CheckpointStore(spark, args.checkpoints).model_lookup(args.cities, args.name)
 
 
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a live view of the readings that appear in an inbox folder."""
+    make_table, keep = _VIEWS[args.view]
+    table = make_table(spark, args.dest)
+    arriving = filter_cities(read_stream(spark, args.inbox, "readings"), args.cities)
+    keep(arriving, table, every=args.every).awaitTermination()
+    return table.read().drop(*live.STATE_COLUMNS)
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of input tables."""
+    result = all_queries()[args.query](spark, args.tables)
+    result = filter_cities(result, args.cities)
+    if args.output:
+        result.write.parquet(args.output)
+        return spark.read.parquet(args.output)
+    return result
+
+
 _ON_READINGS = (_readings_option, _dest_option, _dataset_options)
 _JOBS: dict[str, tuple[Job, tuple[Callable[[ArgumentParser], None], ...]]] = {
     "download": (_download, (_archive_options, _dest_option)),
@@ -201,6 +242,8 @@ _JOBS: dict[str, tuple[Job, tuple[Callable[[ArgumentParser], None], ...]]] = {
     "forecast": (_forecast, (_checkpoints_option, *_ON_READINGS)),
     "export": (_export, (_checkpoints_option, _dest_option, _format_option)),
     "lookup": (_lookup, (_checkpoints_option, _name_option)),
+    "watch": (_watch, (_watch_options, _dest_option)),
+    "query": (_query, (_query_options,)),
 }
 
 

@@ -32,21 +32,21 @@ def stream_city_means(spark: SparkSession, folder: str, deliveries: int = 3) ->
     """Each city's mean per instant, kept up to date as readings arrive, late ones included."""
     table = readings.city_means_table(spark, scratch_path(spark, "stream"))
     replay(spark, folder, "readings", "arrived_at", lambda new: readings.keep_city_means(new, table), deliveries)
-    return table.read().drop("total", "batch_id")
+    return table.read().drop(*readings.STATE_COLUMNS)
 
 
 def stream_history_gate(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
     """When each city first had enough history to be trained."""
     table = readings.history_gate_table(spark, scratch_path(spark, "stream"))
     replay(spark, folder, "readings", "arrived_at", lambda new: readings.keep_history_gate(new, table), deliveries)
-    return table.read().drop("earliest")
+    return table.read().drop(*readings.STATE_COLUMNS)
 
 
 def stream_next_baselines(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
     """A live persistence and moving-average forecast of each city's next value."""
     table = readings.next_baselines_table(spark, scratch_path(spark, "stream"))
     replay(spark, folder, "readings", "arrived_at", lambda new: readings.keep_next_baselines(new, table), deliveries)
-    return table.read().drop("recent", "batch_id")
+    return table.read().drop(*readings.STATE_COLUMNS)
 
 
 def stream_error_metrics(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:

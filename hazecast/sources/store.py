@@ -164,7 +164,8 @@ class Table:
         writer = rows.write.partitionBy(*self.partition_by)
         writer = writer.options(partitionOverwriteMode="dynamic", **_FORMAT_OPTIONS.get(self.file_format, {}))
         with defaults_applied(rows.sparkSession, _MANY_WRITERS):
-            writer.save(self.folder.path, self.file_format, "overwrite")
+            # A new table has nothing to swap out, and is moved into place by whole subtrees.
+            writer.save(self.folder.path, self.file_format, "overwrite" if self.folder.exists() else "append")
 
 
 def write_together(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:

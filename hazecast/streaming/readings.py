@@ -30,6 +30,8 @@ _GATE = """city string, ready boolean, ready_at timestamp_ntz, instants_missing
 _BASELINES = f"""city string, last_ts timestamp_ntz, n_recent int, persistence double,
                  {", ".join(f"ma{size} double" for size in WINDOWS)},
                  recent array<struct<ts: timestamp_ntz, total: double, n: bigint>>, batch_id bigint"""
+# What the three tables hold only for the sake of the next merge.
+STATE_COLUMNS = ("total", "earliest", "recent", "batch_id")
 
 
 def city_means_table(spark: SparkSession, dest: str) -> Table:

@@ -4,7 +4,7 @@ import pytest
 
 from hazecast.cli import parse_arguments
 from tests.compare import files_under
-from tests.made_up import HOUR, START, key, sensor_file, wave
+from tests.made_up import HOUR, START, key, regular, sensor_file, wave, write_tables
 
 ARCHIVE = "--archive @/archive --catalog @/sensors.csv"
 READINGS = "--readings @/data/readings"
@@ -84,3 +84,14 @@ def test_other_jobs_on_one_city(hazecast, consolidated, tmp_path, line, n_rows):
 def test_a_mistyped_source_is_an_error_and_not_an_empty_result(hazecast, tmp_path, line):
     with pytest.raises(FileNotFoundError, match="typo"):
         hazecast(f"{line} --dest {tmp_path}")
+
+
+def test_watching_an_inbox(hazecast, tmp_path):
+    inbox = write_tables(tmp_path / "inbox", {"readings": regular("A", [1.0, 2.0]) + regular("B", [3.0])})
+    (row,) = hazecast(f"watch next-baselines --inbox {inbox} --dest {tmp_path} --cities A")
+    assert tuple(row) == ("A", START + HOUR, 2, 2.0, None, None)
+
+
+def test_running_a_ready_made_query(spark, hazecast, odd_folder, tmp_path):
+    rows = hazecast(f"query catalog_entries --tables {odd_folder} --output {tmp_path}/result")
+    assert len(rows) == spark.read.parquet(f"{tmp_path}/result").count() == 7

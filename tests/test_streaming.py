@@ -47,4 +47,4 @@ def test_scrambled_batches_with_a_stop_between_storing_and_committing(spark, odd
         keep(read_stream(spark, inbox, source, files_per_batch=1), table).awaitTermination()
     keep(read_stream(spark, inbox, source, files_per_batch=1), table).awaitTermination()
     assert len(calls) == 4
-    assert_matches_sql(table.read().drop("total", "batch_id", "earliest", "recent"), odd_folder, sql)
+    assert_matches_sql(table.read().drop(*readings.STATE_COLUMNS), odd_folder, sql)
