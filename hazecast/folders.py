@@ -60,6 +60,10 @@ class OwnFolder(Folder):
     def inside(cls, parent: Folder, label: str) -> OwnFolder:
         return cls(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").path)
 
+    def unmark(self, name: str) -> None:
+        filesystem, path = (self / name)._open()
+        filesystem.delete(path, False)
+
     def remove(self) -> None:
         filesystem, path = self._open()
         filesystem.delete(path, True)

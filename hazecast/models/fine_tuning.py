@@ -20,9 +20,8 @@ from hazecast.models.passes import Samples, training_pass
 from hazecast.models.shards import batch_mean, consecutive, longest_first, pack_shards, shard_totals, shards_of
 from hazecast.models.training import spec_column
 from hazecast.operators.dataset import Dataset
-from hazecast.operators.sequences import CHUNK_SIZE
 from hazecast.session import materialize
-from hazecast.settings import DEFAULT_TRAINING, TrainingSettings
+from hazecast.settings import CHUNK_SIZE, DEFAULT_TRAINING, TrainingSettings
 from hazecast.tasks import expand_rows
 
 

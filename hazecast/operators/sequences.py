@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from hazecast.operators.features import FEATURES, select_features
 from hazecast.operators.skew import number_rows, overlapping_blocks
-from hazecast.settings import CITY, DEFAULT_DATASET, DEFAULT_TRAINING, Keys
-
-CHUNK_SIZE = 1_024
+from hazecast.settings import CHUNK_SIZE, CITY, DEFAULT_DATASET, DEFAULT_TRAINING, Keys
 
 
 def sequence_chunks(

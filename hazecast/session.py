@@ -7,6 +7,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -26,6 +27,7 @@ _SMALL_TASKS = {
 
 _scratch_lock = threading.Lock()
 _scratch_roots: WeakKeyDictionary[SparkContext, OwnFolder] = WeakKeyDictionary()
+_block_scratch: ContextVar[Folder | None] = ContextVar("block_scratch", default=None)
 _materialized: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
@@ -61,12 +63,28 @@ def _shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, "file://" + tempfile.gettempdir())
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path below the shared folder named by ``spark.checkpoint.dir``."""
+def _scratch_root(spark: SparkSession) -> Folder:
     with _scratch_lock:
         if spark.sparkContext not in _scratch_roots:
             _scratch_roots[spark.sparkContext] = OwnFolder.inside(_shared_folder(spark), "hazecast")
-        return OwnFolder.inside(_scratch_roots[spark.sparkContext], label).path
+        return _scratch_roots[spark.sparkContext]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path below the shared folder named by ``spark.checkpoint.dir``."""
+    return OwnFolder.inside(_block_scratch.get() or _scratch_root(spark), label).path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so that an endless job stays small."""
+    folder = OwnFolder.inside(_scratch_root(spark), "block")
+    token = _block_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _block_scratch.reset(token)
+        folder.remove()
 
 
 def remove_scratch(spark: SparkSession) -> None:
@@ -118,5 +136,5 @@ def stored_bytes(frame: DataFrame) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -19,6 +19,9 @@ ERROR_CODE_CEILING = -1.0
 # Errors, and spans of values, closer together than this are treated as equal.
 TOLERANCE = 1e-9
 
+# Samples travel in chunks of this many, and a shard is made of whole chunks.
+CHUNK_SIZE = 1_024
+
 
 @dataclass(frozen=True)
 class DatasetSettings:
@@ -50,8 +53,8 @@ class TrainingSettings:
 
     ``city_batch_sizes`` overrides ``batch_size`` for the cities it names. With ``restore_best``
     the weights of the best epoch are kept, otherwise those of the last. Progress is saved every
-    ``epochs_per_save`` epochs. No task holds more than ``shard_size`` training sequences of one
-    model; the default has room for ten hourly years.
+    ``epochs_per_save`` epochs. A model with more than ``shard_size`` training samples is
+    split over several tasks; the default has room for ten hourly years.
     """
 
     hidden_size: int = 128
@@ -68,8 +71,9 @@ class TrainingSettings:
     shard_size: int = 65_536
 
     def __post_init__(self) -> None:
-        counts = "hidden_size num_layers max_epochs patience batch_size epochs_per_save shard_size"
-        for name in counts.split():
+        if self.shard_size < CHUNK_SIZE:
+            raise ValueError(f"shard_size must be at least {CHUNK_SIZE}")
+        for name in ("hidden_size", "num_layers", "max_epochs", "patience", "batch_size", "epochs_per_save"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
         if any(size < 1 for size in self.city_batch_sizes.values()):

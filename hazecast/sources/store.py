@@ -112,7 +112,7 @@ class Table:
         if scope is not None and self.folder.exists():
             self.update(scope, lambda stored: rows, may_empty=True)
         else:
-            self._finish_pending()
+            self.recover()
             self._publish(self._conform(rows), arranged)
 
     def upsert(self, rows: DataFrame, on: Keys, scope: DataFrame | None = None) -> None:
@@ -131,7 +131,7 @@ class Table:
         So the new content is first written aside in full. If the swap is cut short, the next write
         to the table finishes it from there.
         """
-        self._finish_pending()
+        self.recover()
         if not self.folder.exists():
             self._publish(self._conform(revise(self.read())))
             return
@@ -145,13 +145,14 @@ class Table:
             write_parquet(emptied, pending.path, "append")
         pending.mark("_READY")
         self._publish(self._read_pending(pending))
-        pending.mark("_PUBLISHED")
+        pending.unmark("_READY")
         pending.remove()
 
     def _read_pending(self, pending: Folder) -> DataFrame:
         return self._spark.read.schema(self._stored_struct).parquet(pending.path)
 
-    def _finish_pending(self) -> None:
+    def recover(self) -> None:
+        """Finish a swap that an earlier run left half done. Every write does this first."""
         for name in (self.folder / "_pending").names():
             pending = self.folder / "_pending" / name
             if pending.has("_READY") and not pending.has("_PUBLISHED"):

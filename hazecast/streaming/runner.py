@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast.session import scratch_path, write_parquet
+from hazecast.session import scratch_path, temporary_scratch, write_parquet
 from hazecast.sources.tables import SCHEMAS, read_table
 
 
@@ -22,8 +22,13 @@ def start(
     stream: DataFrame, merge_batch: Callable[[DataFrame, int], None], progress: str, every: str | None
 ) -> StreamingQuery:
     """Run a batch ``every`` interval, such as ``"5 minutes"``, or else catch up once and stop."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            merge_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 

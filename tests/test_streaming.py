@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from hazecast.folders import Folder
 from hazecast.queries import streams_sql
+from hazecast.session import scratch_path
 from hazecast.sources.store import Table
 from hazecast.sources.tables import read_table
 from hazecast.streaming import errors, readings
@@ -35,6 +37,8 @@ def test_scrambled_batches_with_a_stop_between_storing_and_committing(spark, odd
     inbox, table = str(tmp_path / "inbox"), make_table(spark, str(tmp_path))
     read_table(spark, odd_folder, source).repartition(3, F.rand(seed=1)).write.parquet(inbox)
     update, calls = Table.update, []
+    scratch = Folder(spark, scratch_path(spark, "probe").rpartition("/")[0])
+    scratch_before = scratch.names()
 
     def stop_after_the_second_batch(*arguments, **options):
         update(*arguments, **options)
@@ -47,4 +51,5 @@ def test_scrambled_batches_with_a_stop_between_storing_and_committing(spark, odd
         keep(read_stream(spark, inbox, source, files_per_batch=1), table).awaitTermination()
     keep(read_stream(spark, inbox, source, files_per_batch=1), table).awaitTermination()
     assert len(calls) == 4
+    assert scratch.names() == scratch_before
     assert_matches_sql(table.read().drop(*readings.STATE_COLUMNS), odd_folder, sql)
