@@ -22,6 +22,8 @@ from hazecast.tasks import expand_rows
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 # A path with an empty part, "." or ".." names no file inside the tree.
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
+# These show a file only once it is complete, and have no folders to create.
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 
 
 class FileTree:
@@ -84,15 +86,17 @@ class FileTree:
     def write(self, files: DataFrame) -> DataFrame:
         """Write each row's ``content`` now, and return the rows with an ``error`` text, null on success.
 
-        A file is written beside the tree and then moved in, so a lost task leaves no half-written
-        file in it. Rows that already carry an ``error`` are passed on unwritten.
+        Where it could be seen half written, a file is written beside the tree and then moved in, so
+        a lost task damages nothing. Rows that already carry an ``error`` are passed on unwritten.
         """
-        self.filesystem.create_dir(self.root)
+        drafts = None if self.filesystem.type_name in _OBJECT_STORES else f"{self.root}.partial"
+        for folder in filter(None, (self.root, drafts)):
+            self.filesystem.create_dir(folder)
         earlier = F.col("error") if "error" in files.columns else F.lit(None)
         refusal = F.when(F.col("file_path").rlike(_UNSAFE_PATH), "not a path inside the tree")
         checked = files.withColumn("error", F.coalesce(earlier, refusal))
         keeps = [name for name in files.columns if name not in ("content", "error")]
-        write = partial(_write, self.filesystem, self.root)
+        write = partial(_write, self.filesystem, self.root, drafts)
         return materialize(expand_rows(checked, write, ["file_path", "content", "error"], keeps, "error string"))
 
     def unpack(self, files: DataFrame) -> FileTree:
@@ -131,15 +135,24 @@ def _read(filesystem: fs.FileSystem, root: str, keep_errors: bool, path: str) ->
         yield None, str(error)
 
 
-def _write(filesystem: fs.FileSystem, root: str, path: str, content: bytes, error: str | None) -> Iterator[tuple]:
+def _put(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
+    with filesystem.open_output_stream(path, compression=None) as stream:
+        stream.write(content)
+
+
+def _write(
+    filesystem: fs.FileSystem, root: str, drafts: str | None, path: str, content: bytes, error: str | None
+) -> Iterator[tuple]:
     if error is None:
-        draft, target = f"{root}.partial/{uuid.uuid4().hex}", f"{root}/{path}"
+        target = f"{root}/{path}"
         try:
-            filesystem.create_dir(posixpath.dirname(draft))
-            with filesystem.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
-            filesystem.create_dir(posixpath.dirname(target))
-            filesystem.move(draft, target)
+            if drafts is None:
+                _put(filesystem, target, content)
+            else:
+                draft = f"{drafts}/{uuid.uuid4().hex}"
+                _put(filesystem, draft, content)
+                filesystem.create_dir(posixpath.dirname(target))
+                filesystem.move(draft, target)
         except (OSError, ValueError) as failure:
             error = str(failure)
     yield (error,)
