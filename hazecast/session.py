@@ -13,6 +13,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType
 
 from hazecast.folders import Folder, OwnFolder
 
@@ -25,6 +26,9 @@ _SMALL_TASKS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# One row of weights or samples can be megabytes, and a reader may unpack a whole row group at once.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024), "parquet.page.size.row.check.min": "1"}
+
 _scratch_lock = threading.Lock()
 _scratch_roots: WeakKeyDictionary[SparkContext, OwnFolder] = WeakKeyDictionary()
 _block_scratch: ContextVar[Folder | None] = ContextVar("block_scratch", default=None)
@@ -107,10 +111,15 @@ def defaults_applied(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[N
             spark.conf.unset(name)
 
 
+def parquet_options(frame: DataFrame) -> dict[str, str]:
+    """Writer options that keep a table with array columns readable in little memory."""
+    return _SMALL_ROW_GROUPS if any(isinstance(field.dataType, ArrayType) for field in frame.schema) else {}
+
+
 def write_parquet(frame: DataFrame, path: str, mode: str = "error") -> None:
     """Write a plain Parquet folder, on all cores even if the input is small."""
     with defaults_applied(frame.sparkSession, _SMALL_TASKS):
-        frame.write.parquet(path, mode)
+        frame.write.options(**parquet_options(frame)).parquet(path, mode)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import batched, chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,10 @@ TEXT_COLUMNS = ("site", "datetime", "parameter", "units", "remark")
 REQUIRED_COLUMNS = ("datetime", "parameter", "value")
 
 _VERDICT = "status string, reason string, header array<string>, n_records bigint, n_short bigint"
-# A large file leaves its task in parts of this many records.
-_PART_RECORDS = 10_000
+# While a file is checked, this many records are held. Any further ones are read again once it has passed.
+_HELD_RECORDS = 10_000
+# Records leave their task in parts of this many.
+_PART_RECORDS = 1_000
 # The csv module would end a line at a lone carriage return. So while a file is split, a surrogate
 # that no UTF-8 text can hold stands in for those.
 _STAND_IN = "\ud800"
@@ -63,8 +65,8 @@ def _gzip_fault(content: bytes) -> str | None:
 
 
 def _inspect(content: bytes) -> tuple[tuple, list[list[str]]]:
-    """A file's verdict and its first part of records."""
-    first_part, n_records, n_short = [], 0, 0
+    """A file's verdict and its first records."""
+    held, n_records, n_short = [], 0, 0
     try:
         records = _records(content)
         if (header := next(records, None)) is None:
@@ -73,25 +75,25 @@ def _inspect(content: bytes) -> tuple[tuple, list[list[str]]]:
             if len(record) > len(header):
                 raise csv.Error(f"record {n_records} has {len(record)} fields, but the header has {len(header)}")
             n_short += len(record) < len(header)
-            if n_records <= _PART_RECORDS:
-                first_part.append(record)
+            if n_records <= _HELD_RECORDS:
+                held.append(record)
     except (OSError, EOFError, zlib.error, UnicodeDecodeError, csv.Error) as error:
         # Damaged compression can surface as bad text before its checksum is reached.
         fault = _gzip_fault(content)
         return ("bad_gzip" if fault else "bad_csv", fault or str(error), None, None, None), []
-    return ("ok", None, header, n_records, n_short), first_part
+    return ("ok", None, header, n_records, n_short), held
 
 
 def _unpack(with_records: bool, content: bytes) -> Iterator[tuple]:
-    verdict, first_part = _inspect(content)
+    verdict, held = _inspect(content)
     if not with_records:
         yield verdict
         return
-    yield *verdict, True, first_part
-    if len(first_part) == _PART_RECORDS:
-        rest = islice(_records(content), 1 + _PART_RECORDS, None)
-        while part := list(islice(rest, _PART_RECORDS)):
-            yield *verdict, False, part
+    rest = islice(_records(content), 1 + len(held), None) if len(held) == _HELD_RECORDS else ()
+    parts = map(list, batched(chain(held, rest), _PART_RECORDS))
+    yield *verdict, True, next(parts, [])
+    for part in parts:
+        yield *verdict, False, part
 
 
 def _other_columns(files: DataFrame) -> list[str]:

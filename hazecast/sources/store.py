@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.folders import Folder, OwnFolder
-from hazecast.session import defaults_applied, materialize, parallelism, run_together, write_parquet
+from hazecast.session import defaults_applied, materialize, parallelism, parquet_options, run_together, write_parquet
 from hazecast.settings import CITY, Keys
 
 DEFAULT_BUCKETS = 16
@@ -162,7 +162,7 @@ class Table:
     def _publish(self, rows: DataFrame, arranged: bool = False) -> None:
         # Rebalancing gives a small partition one file, and splits a large one over many tasks.
         rows = rows if arranged else rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.partitionBy(*self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by).options(**parquet_options(rows))
         writer = writer.options(partitionOverwriteMode="dynamic", **_FORMAT_OPTIONS.get(self.file_format, {}))
         with defaults_applied(rows.sparkSession, _MANY_WRITERS):
             # A new table has nothing to swap out, and is moved into place by whole subtrees.
