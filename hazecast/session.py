@@ -13,7 +13,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from hazecast.folders import Folder, OwnFolder
 
@@ -112,8 +112,9 @@ def defaults_applied(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[N
 
 
 def parquet_options(frame: DataFrame) -> dict[str, str]:
-    """Writer options that keep a table with array columns readable in little memory."""
-    return _SMALL_ROW_GROUPS if any(isinstance(field.dataType, ArrayType) for field in frame.schema) else {}
+    """Writer options that keep a table with array or binary columns readable in little memory."""
+    has_wide_rows = any(isinstance(field.dataType, (ArrayType, BinaryType)) for field in frame.schema)
+    return _SMALL_ROW_GROUPS if has_wide_rows else {}
 
 
 def write_parquet(frame: DataFrame, path: str, mode: str = "error") -> None:
