@@ -36,7 +36,7 @@ def _with_kind_and_layer(tensors: DataFrame) -> DataFrame:
 
 
 def _tensor_totals(tensors: DataFrame, n_inputs: int) -> DataFrame:
-    """Judge each tensor by the hidden size that its own shape implies, then sum up each run.
+    """Check each tensor against the hidden size that its own shape implies, then sum up each run.
 
     This way the weights are reduced to a few numbers per run before anything is shuffled or joined.
     """

@@ -66,9 +66,9 @@ def archive_scan(
     """
     objects = _data_objects(listing, first_year, last_year)
     names = objects.groupBy(*_FILE).agg(F.max("object_key").alias("winner"), F.count("*").alias("copies"))
-    judged = attach(objects, names.where("copies > 1"), _FILE, "left")
+    marked = attach(objects, names.where("copies > 1"), _FILE, "left")
     overwritten = F.expr("coalesce(object_key < winner, false) AS overwritten")
-    return attach(judged.select(*objects.columns, overwritten), _pairs(catalog), ["sensor_id"])
+    return attach(marked.select(*objects.columns, overwritten), _pairs(catalog), ["sensor_id"])
 
 
 def download_plan(
