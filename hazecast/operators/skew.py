@@ -36,32 +36,42 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
 
 
-def attach(
+def salted_join(
     rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "inner", rows_per_task: int | None = None
 ) -> DataFrame:
-    """Join ``facts`` about each key onto that key's many ``rows`` (inner, left, semi or anti).
+    """A shuffle join in which the largest keys of ``rows`` are spread over several tasks.
 
-    The facts are computed once and measured. Small ones are broadcast. Otherwise the largest keys
-    are salted in proportion to their rows, and their facts repeated for each salt. Callers whose
-    rows are heavy say through ``rows_per_task`` how few of them fill a task.
+    Those keys are salted in proportion to their rows, and their facts repeated for each salt.
+    ``rows`` is read once more to find them. Callers whose rows are heavy say through
+    ``rows_per_task`` how few of them fill a task.
     """
     keys = list(keys)
-    facts = materialize(facts)
-    if stored_bytes(facts) <= _limit(rows, BROADCAST_BYTES):
-        return rows.join(F.broadcast(facts), keys, how)
-
     wanted = F.ceil(F.col("count") / (rows_per_task or _limit(rows, GROUP_ROWS)))
-    largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(_SALTED_KEYS)
-    salts = largest.select(*keys, F.least(wanted, F.lit(parallelism(rows.sparkSession))).alias("_salts"))
-    salts = F.broadcast(materialize(salts))
+    largest = rows.groupBy(*keys).count().where(wanted > 1).orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    salts = largest.select(*keys, F.least(wanted, F.lit(parallelism(rows.sparkSession))).alias("_salts")).toArrow()
+    if not salts.num_rows:
+        return rows.join(facts, keys, how)
+
+    salts = F.broadcast(rows.sparkSession.createDataFrame(salts))
     n_salts = F.coalesce("_salts", F.lit(1))
     salted_rows = rows.join(salts, keys, "left").withColumn("_salt", F.pmod(_row_hash(rows), n_salts))
-    salted_facts = facts.join(salts, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
-    )
+    salted_facts = facts.join(salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(salted_facts.drop("_salts"), [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
+def attach(
+    rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "inner", rows_per_task: int | None = None
+) -> DataFrame:
+    """Join ``facts`` about each key onto that key's many ``rows`` (inner, left, semi or anti).
+
+    The facts are computed once and measured. Small ones are broadcast, others take :func:`salted_join`.
+    """
+    facts = materialize(facts)
+    if stored_bytes(facts) <= _limit(rows, BROADCAST_BYTES):
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return salted_join(rows, facts, keys, how, rows_per_task)
+
+
 def _has_large_group(rows: DataFrame, keys: Keys) -> bool:
     largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
     return (largest or 0) > _limit(rows, GROUP_ROWS)

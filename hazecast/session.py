@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 from collections.abc import Callable, Iterator, Mapping
@@ -51,11 +52,18 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks to use where the work per row, not the number of bytes, is what counts."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, which the operator of a cluster sizes to the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def parallelism(spark: SparkSession, work: float = 0) -> int:
+    """How many tasks to use where the work per row, not the number of bytes, is what counts.
+
+    That is a few per core, or more if ``work``, measured in full tasks, needs them.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(shuffle_partitions, 4 * cores))
+    return max(cores, min(shuffle_partitions(spark), 4 * cores), math.ceil(work))
 
 
 def _shared_folder(spark: SparkSession) -> Folder:
