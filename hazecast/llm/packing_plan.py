@@ -70,8 +70,9 @@ def solve_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -
     This is the revised simplex method with column generation (Gilmore and Gomory, 1961).
     """
     basis = np.diag(capacity // sizes).astype(np.float64)
+    # The inverse is only ever updated: OpenBLAS can deadlock in a fresh inversion once the process has forked.
+    inverse = np.diag(1 / (capacity // sizes))
     for _ in range(_MAX_PRICINGS):
-        inverse = np.linalg.inv(basis.T)
         uses, prices = inverse @ demand, inverse.sum(axis=0)
         pool = _best_configurations(sizes, prices, capacity)
         bound = max(uses.sum() / (pool @ prices).max(), sizes @ demand / capacity)
@@ -91,7 +92,7 @@ def solve_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -
             uses -= direction * step
             prices -= (worth.max() - 1) * row
             basis[leaving] = entering
-    return basis.astype(np.int64), np.linalg.solve(basis.T, demand)
+    return basis.astype(np.int64), inverse @ demand
 
 
 def _fill_slot(layout: Layout, room: int, stock: list[list[int]]) -> Iterator[Layout]:

@@ -1,7 +1,10 @@
 import math
 import os
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +47,7 @@ def assert_gapless(rows, capacity):
     return len(filled)
 
 
-FRAGMENTS = [*" \n\t\r\x1c\u00a0\u0085\u2003\u3000", "  ", "a", "é", "漢", "—", "7", "'s", "'", "!", "<", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\u00a0\u0085\u2003\u3000", *"aé漢—7'!<", "  ", "'s", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
@@ -56,7 +59,8 @@ def test_wordwise_ids_are_the_tokenizers_own(tokenizer, encoder, texts):
 
 def test_another_kind_of_tokenizer_gets_whole_texts():
     other, text = load("word_bpe_49k.json"), "Two  Words é"
-    assert WordwiseEncoder(other).encode(pa.array([text]))[0].tolist() == other.encode(text, add_special_tokens=False).ids
+    (ids,) = WordwiseEncoder(other).encode(pa.array([text]))
+    assert ids.tolist() == other.encode(text, add_special_tokens=False).ids
 
 
 def test_lengths_are_rounded_up_in_groups_of_equal_cardinality():
@@ -90,6 +94,16 @@ def test_configurations_reach_the_optimum_where_best_fit_does_not():
     assert n_sequences(packing_plan.plan_layouts(histogram, 100, 10, 1 / 8)) == 9_000
 
 
+def test_planning_ends_in_a_process_that_has_forked_as_one_that_starts_spark_does():
+    script = """
+import os
+from hazecast.llm.packing_plan import plan_layouts
+os.wait() if os.fork() else os._exit(0)
+plan_layouts(dict.fromkeys(range(600, 2000), 3), 2048, 128, 1 / 4)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=120)
+
+
 def test_the_query_covers_all_tokens_in_nearly_the_fewest_sequences(spark, medium_folder, tokenizer):
     rows = queries.packed_pieces(spark, medium_folder).collect()
     assert assert_gapless(rows, 2_048) <= math.ceil(sum(row.length for row in rows) / 2_048) + 1
@@ -105,15 +119,16 @@ def test_the_query_covers_all_tokens_in_nearly_the_fewest_sequences(spark, mediu
 
 def test_odd_and_repeated_documents_come_back_from_the_sequences(spark, tokenizer):
     texts = [*ODD_TEXTS, " a" * 15, " a" * 16, " a" * 31, prose(1)]
-    docs = table(spark, "documents", list(map(document, [None, *range(1, 99)], texts)) * 2).withColumn("piece", F.lit(9))
-    pieces = packing.cut_pieces(docs, capacity=16).withColumns({"offset": F.lit(-1), "_rank": F.lit(0)})
-    placed = packing.pack_pieces(pieces, capacity=16)
+    docs = table(spark, "documents", list(map(document, [None, *range(1, 99)], texts)) * 2)
+    pieces = packing.cut_pieces(docs.withColumn("piece", F.lit(9)), capacity=16)
+    placed = packing.pack_pieces(pieces.withColumns({"offset": F.lit(-1), "_rank": F.lit(0)}), capacity=16)
     rows, sequences = placed.collect(), {row.sequence_id: row for row in packing.assemble_sequences(placed).collect()}
     assert assert_gapless(rows, 16) == len(sequences)
     restored = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.start):
         assert row.offset in sequences[row.sequence_id].offsets
-        restored[row.doc_id or 0].append(np.frombuffer(sequences[row.sequence_id].ids, "<u4")[row.offset :][: row.length])
+        sequence = np.frombuffer(sequences[row.sequence_id].ids, "<u4")
+        restored[row.doc_id or 0].append(sequence[row.offset : row.offset + row.length])
     for doc_id, text in enumerate(texts):
         for copy in (0, 1):
             ids = np.concatenate(restored[doc_id][copy::2]).tolist()
