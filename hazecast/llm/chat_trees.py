@@ -11,9 +11,9 @@ then adds only the turns that follow what it shares with its predecessor.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from hazecast.llm.batches import whole_text
-from hazecast.llm.tokens import shared_tokenizer
+from hazecast.llm.tokens import WordwiseEncoder, shared_tokenizer
 from hazecast.operators.skew import number_rows
 
 TRAINED_ROLE = "assistant"
@@ -33,6 +33,7 @@ _TURN_START, _TEXT_START, _TURN_END = "<turn>", "<text>", "</turn>\n"
 _TO_ESCAPE = re.compile(r"\\|<(?=/?turn>|text>)")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _RENDERED_TURN = re.compile(f"{_TURN_START}(.*?){_TEXT_START}(.*?){_TURN_END}", re.DOTALL)
+_ENCODED_AT_ONCE = 1_024
 _ROWS_AT_ONCE = 64
 
 _TREE = (
@@ -64,14 +65,15 @@ class _EncodedTurn:
     ids: np.ndarray
     trained: np.ndarray
 
-    @classmethod
-    def of(cls, turn: Turn, tokenizer: Tokenizer) -> _EncodedTurn:
-        """The text is encoded apart from its markers, so that no token straddles the edge of the loss mask."""
-        role, text = turn
-        parts = (_TURN_START + escape(role) + _TEXT_START, escape(text), _TURN_END)
-        head, body, tail = (tokenizer.encode(part, add_special_tokens=False).ids for part in parts)
-        trained = np.repeat([False, role == TRAINED_ROLE, False], [len(head), len(body), len(tail)])
-        return cls(turn, np.array(head + body + tail, np.int32), trained)
+
+def _encoded(turns: Sequence[Turn], encoder: WordwiseEncoder) -> dict[Turn, _EncodedTurn]:
+    """A text is encoded apart from its markers, so that no token straddles the edge of the loss mask."""
+    rendered = ((_TURN_START + escape(role) + _TEXT_START, escape(text), _TURN_END) for role, text in turns)
+    parts, encoded = list(chain.from_iterable(rendered)), {}
+    for turn, ids in zip(turns, batched(encoder.encode(pa.array(parts)), 3)):
+        trained = np.repeat([False, turn[0] == TRAINED_ROLE, False], list(map(len, ids)))
+        encoded[turn] = _EncodedTurn(turn, np.concatenate(ids).astype(np.int32), trained)
+    return encoded
 
 
 @dataclass
@@ -101,13 +103,20 @@ class _Tree:
     path: list[_Node] = field(default_factory=list)
     members: list[tuple] = field(default_factory=list)
 
-    def shared_turns(self, turns: Sequence[Turn]) -> int:
-        differing = (depth for depth, (node, turn) in enumerate(zip(self.path, turns)) if node.encoded.turn != turn)
+    def _n_shared(self, turns: Sequence[_EncodedTurn]) -> int:
+        pairs = enumerate(zip(self.path, turns))
+        differing = (depth for depth, (node, own) in pairs if node.encoded.turn != own.turn)
         return next(differing, min(len(self.path), len(turns)))
 
-    def add(self, member: tuple, shared: int, further: Sequence[_EncodedTurn]) -> None:
-        del self.path[shared:]
-        for encoded in further:
+    def has_room(self, turns: Sequence[_EncodedTurn], max_tokens: int) -> bool:
+        """Whether a conversation starts like this tree, and what it would add fits."""
+        shared = self._n_shared(turns)
+        added = sum(len(turn.ids) for turn in turns[shared:])
+        return shared > 0 and (added == 0 or self.nodes[-1].end + added <= max_tokens)
+
+    def add(self, member: tuple, turns: Sequence[_EncodedTurn]) -> None:
+        del self.path[self._n_shared(turns) :]
+        for encoded in turns[len(self.path) :]:
             if self.path:
                 node = self.path[-1].child(encoded, len(self.nodes), self.nodes[-1].end)
             else:
@@ -144,10 +153,19 @@ def _segments(turns: DataFrame, max_turns: int) -> DataFrame:
     return grouped.select("key.conv_id", "segment", "segments", roles, texts, path.alias("path"))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _conversations(
+    batches: Iterator[pa.RecordBatch], load: Callable[[], Tokenizer]
+) -> Iterator[tuple[tuple, list[_EncodedTurn]]]:
+    """Each segment's identity and encoded turns. Turns that neighbours share are encoded once."""
+    encoder = None
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+        encoder = encoder or WordwiseEncoder(load())
+        for start in range(0, batch.num_rows, _ENCODED_AT_ONCE):
+            rows = batch.slice(start, _ENCODED_AT_ONCE).to_pylist()
+            turns = [list(zip(row["roles"], row["texts"])) for row in rows]
+            encoded = _encoded(list(set(chain.from_iterable(turns))), encoder)
+            for row, own in zip(rows, turns):
+                yield (row["conv_id"], row["segment"], row["segments"]), [encoded[turn] for turn in own]
 
 
 def _batches(rows: Iterator[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
@@ -177,25 +195,17 @@ def format_trees(
     Turns are ordered by ``turn`` with nulls last, then by role and text; repeated rows are separate turns.
     Null roles and texts are empty, and rows without ``conv_id`` form one conversation.
     """
-    load = shared_tokenizer(turns.sparkSession, vocabulary)
+    load = shared_tokenizer(turns.sparkSession, vocabulary, special_tokens_as_text=True)
     segments = _segments(turns, max_turns)
     schema = StructType.fromDDL(_TREE.format(id_type=dict(segments.dtypes)["conv_id"]))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tokenizer, tree = None, _Tree()
-        for row in _rows(batches):
-            if not tokenizer:
-                tokenizer = load()
-                tokenizer.encode_special_tokens = True
-            own = list(zip(row["roles"], row["texts"]))
-            shared = tree.shared_turns(own)
-            further = [_EncodedTurn.of(turn, tokenizer) for turn in own[shared:]]
-            if tree.members:
-                is_full = further and tree.nodes[-1].end + sum(len(turn.ids) for turn in further) > max_tokens
-                if not shared or is_full or len(tree.members) >= max_members:
-                    yield tree.row()
-                    tree, shared, further = _Tree(), 0, [node.encoded for node in tree.path[:shared]] + further
-            tree.add((row["conv_id"], row["segment"], row["segments"]), shared, further)
+        tree = _Tree()
+        for member, own in _conversations(batches, load):
+            if tree.members and not (len(tree.members) < max_members and tree.has_room(own, max_tokens)):
+                yield tree.row()
+                tree = _Tree()
+            tree.add(member, own)
         if tree.members:
             yield tree.row()
 

@@ -179,7 +179,8 @@ def _searched(
     by_text = reduce(DataFrame.union, hits).groupBy(digest).agg(F.collect_list(own).alias(further))
     parts = F.coalesce(F.array_append(further, F.col(own)), F.array(own))
     merged = [F.array_distinct(F.flatten(parts[name])).alias(name) for name in ("hit_words", "item_ids")]
-    return searched.join(materialize(by_text), digest, "left"), F.struct(F.col(own)["n_words"].alias("n_words"), *merged)
+    found = F.struct(F.col(own)["n_words"].alias("n_words"), *merged)
+    return searched.join(materialize(by_text), digest, "left"), found
 
 
 def find_contamination(

@@ -174,7 +174,8 @@ class LanguageIdentifier:
     ) -> DataFrame:
         """The unchanged rows that are in one of ``languages`` (by default any learned one) with that score."""
         predicted = self.prediction(text)
-        wanted = predicted["lang_pred"] != UNDETERMINED if languages is None else predicted["lang_pred"].isin(*languages)
+        lang = predicted["lang_pred"]
+        wanted = lang != UNDETERMINED if languages is None else lang.isin(*languages)
         return docs.where(wanted & (predicted["score"] >= min_score))
 
 

@@ -5,14 +5,16 @@ with texts as materialized (
     select row_number() over () as row, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') as words
-    from (select false as is_item, doc_id as id, text from documents union all select true, item_id, text from benchmark)
+    from (select false as is_item, doc_id as id, text from documents
+          union all select true, item_id, text from benchmark)
 ), words as (
     select row, is_item, id, len(words) as n, generate_subscripts(words, 1) as place, unnest(words) as word from texts
 ), ahead as materialized (
     select *, list(word) over (partition by row order by place rows between current row and 9 following) as next
     from words
 ), windows as (
-    select distinct id as item_id, next as words, len(next) as size from ahead where is_item and len(next) = least(n, 10)
+    select distinct id as item_id, next as words, len(next) as size
+    from ahead where is_item and len(next) = least(n, 10)
 ), occurrences as (
     select row, item_id, unnest(range(place, place + windows.size)) as hit
     from ahead, (select distinct size from windows) as sizes, windows

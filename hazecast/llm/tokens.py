@@ -23,7 +23,9 @@ _WORDS_AT_ONCE = 256
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 
-def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[], Tokenizer]:
+def shared_tokenizer(
+    spark: SparkSession, path: str | None = None, special_tokens_as_text: bool = False
+) -> Callable[[], Tokenizer]:
     """Send the vocabulary at ``path`` to the executors. By default it lies in the folder ``TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     definition = shared(spark, file.read_text(encoding="utf-8"))
@@ -32,6 +34,7 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[
         tokenizer = Tokenizer.from_str(definition())
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = special_tokens_as_text
         return tokenizer
 
     return load
@@ -57,6 +60,7 @@ class WordwiseEncoder:
         )
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())]] = False
+        self._cut_leads = pa.array([bytes([32, byte]) for byte in np.flatnonzero(self._starts_word)], pa.large_binary())
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
         sizes |= {number: len(token.content.encode()) for number, token in added.items()}
         self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
@@ -68,9 +72,8 @@ class WordwiseEncoder:
 
     def _learn(self, words: pa.Array) -> None:
         """Words that begin at a cut are encoded many at once, and their ids told apart by token sizes."""
-        leads = as_bytes(pc.binary_slice(words.cast(pa.large_binary()), 0, 2))
-        at_cut = np.array([len(lead) == 2 and lead[0] == 32 and self._starts_word[lead[1]] for lead in leads], bool)
-        inner, others = words.filter(at_cut), words.filter(~at_cut)
+        at_cut = pc.is_in(pc.binary_slice(words.cast(pa.large_binary()), 0, 2), self._cut_leads)
+        inner, others = words.filter(at_cut), words.filter(pc.invert(at_cut))
         runs = ("".join(inner[at : at + _WORDS_AT_ONCE].to_pylist()) for at in range(0, len(inner), _WORDS_AT_ONCE))
         ids = np.fromiter(chain.from_iterable(map(self._encode, runs)), np.uint32)
         word_ends = np.cumsum(pc.binary_length(inner).to_numpy())

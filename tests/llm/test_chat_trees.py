@@ -1,6 +1,5 @@
 """All chat turns here are made up for the test."""
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -82,6 +81,6 @@ def test_odd_texts_roles_and_ids_come_back(spark):
 
 
 def test_tied_repeated_and_unnumbered_turns_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, "system", "z")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 0, "system", "z")]
     read = chat_trees.read_trees(chat_trees.format_trees(table(spark, "conversations", rows)))
     assert_same_rows(read.select("turns.text"), [(["z", "a", "a", "b", "last"],)])

@@ -32,7 +32,8 @@ def test_held_out_accuracy(spark, medium_folder):
     rows = queries.quality_scores(spark, medium_folder).collect()
     assert len(rows) == 1_000 and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        right = [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean(right) > 0.9
 
 
 def test_held_out_labels_and_metadata_do_not_reach_a_score(spark, tmp_path_factory):
@@ -47,7 +48,8 @@ def test_held_out_labels_and_metadata_do_not_reach_a_score(spark, tmp_path_facto
 
 
 def test_own_preferences_order_unseen_texts(spark):
-    pairs = frame(spark, "winner bigint, loser bigint", [(at, at + 1) for at in range(0, 60, 4)] + [(999, 1), (None, 1)])
+    preferences = [(at, at + 1) for at in range(0, 60, 4)]
+    pairs = frame(spark, "winner bigint, loser bigint", [*preferences, (999, 1), (None, 1)])
     docs = table(spark, "documents", DOCS)
     ranked = docs.select("doc_id", quality.fit_ranker(docs, pairs).strength("text").alias("strength"))
     assert {row.doc_id % 4 for row in ranked.orderBy(F.desc("strength")).take(30)} == {0}

@@ -31,7 +31,7 @@ def test_the_curve_visits_every_cell_in_single_steps(spark, axes, bits):
 
 
 def test_a_filter_on_either_skewed_dimension_skips_most_files(spark, tmp_path):
-    rows = spark.range(4_096).selectExpr("id as doc_id", "exp(id % 64) as x", "date_add('2020-01-01', int(id / 64)) as y")
+    rows = spark.range(4_096).selectExpr("id as doc_id", "exp(id % 64) as x", "date_from_unix_date(id div 64) as y")
     sharded = sharding.assign_shards(rows, ["x", "y"], 16, rows_per_run=100)
     plan = final_plan(sharded)
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|SinglePartition|from_json", plan)
@@ -45,7 +45,8 @@ def test_a_filter_on_either_skewed_dimension_skips_most_files(spark, tmp_path):
 
 
 def test_repeated_rows_nulls_and_clashing_columns_are_dealt_evenly(spark):
-    rows = [document(1, "same")] * 50 + [document(None, None, None, None)] * 9 + [document(at, "x" * at) for at in range(20)]
+    rows = [document(1, "same")] * 50 + [document(None, None, None, None)] * 9
+    rows += [document(at, "x" * at) for at in range(20)]
     extra = {"shard": F.lit("old"), "_rank": F.lit(1), "_run_start": F.lit(2), "a.b": F.create_map(F.lit(1), F.lit(2))}
     sharded = sharding.assign_shards(table(spark, "documents", rows).withColumns(extra), queries.SHARD_DIMENSIONS, 7)
     found = sharded.collect()

@@ -81,6 +81,7 @@ def test_the_querys_rules_match_sql_and_its_model_decides_both_ways(spark, mediu
 def test_held_out_accuracy_and_calibration(spark, large_folder, max_grams):
     rejected = url_filter.rule_match("url", queries.URL_RULES)["verdict"] == "block"
     labelled = read_table(spark, large_folder, "pages").withColumn("rejected", rejected).dropna()
-    model = url_filter.fit_url_model(labelled.where("page_id % 3 > 0"), max_grams=max_grams)
-    truth, chance = np.array(labelled.where("page_id % 3 = 0").select("rejected", model.block_chance("url")).collect()).T
+    held_out = F.crc32("url") % 3 == 0
+    model = url_filter.fit_url_model(labelled.where(~held_out), max_grams=max_grams)
+    truth, chance = np.array(labelled.where(held_out).select("rejected", model.block_chance("url")).collect()).T
     assert np.mean((chance > 0.5) == truth) > 0.95 and chance.mean() == pytest.approx(truth.mean(), abs=0.03)
