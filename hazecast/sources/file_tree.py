@@ -2,11 +2,16 @@
 
 Spark has no sink for raw bytes, and its ``binaryFile`` source passes over empty files and names
 that start with a dot or an underscore, all of which have to be accounted for here.
+
+Keys of an object store may be paths that no file system can hold. A part that is empty, ``.`` or ``..`` is
+therefore stored with ``%-`` appended, and a file that is also a folder as ``%=`` inside that folder.
+Listings undo both, and all other names stay as they are.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -16,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.folders import Folder
+from hazecast.operators.skew import attach
 from hazecast.session import materialize, parallelism
 from hazecast.tasks import expand_rows
 
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
-# A path with an empty part, "." or ".." names no file inside the tree.
-_UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
+_FILLER, _OWN_FILE = "%-", "/%="
+_RESERVED_PART = re.compile(r"(?<![^/])(?:\.{0,2}|%=)(?:%-)*(?![^/])")
 # These show a file only once it is complete, and have no folders to create.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
@@ -58,9 +64,9 @@ class FileTree:
         if not self.exists():
             raise FileNotFoundError(f"there is no folder {self.root}")
         if folders is None:
-            entries = self.spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file_path"))
+            entries = self.spark.range(0, 1, numPartitions=1).select(F.lit(None).cast("string").alias("file_path"))
         else:
-            entries = self._spread(folders.toDF("file_path")).distinct()
+            entries = self._spread(folders.toDF("file_path").dropna()).distinct()
         entries = entries.selectExpr("file_path", "true AS is_folder", "0L AS size_bytes", "0L AS modified_at")
         for level in range(fan_out + 1):
             entries = self._spread(entries) if level else entries
@@ -92,43 +98,65 @@ class FileTree:
         drafts = None if self.filesystem.type_name in _OBJECT_STORES else f"{self.root}.partial"
         for folder in filter(None, (self.root, drafts)):
             self.filesystem.create_dir(folder)
-        earlier = F.col("error") if "error" in files.columns else F.lit(None)
-        refusal = F.when(F.col("file_path").rlike(_UNSAFE_PATH), "not a path inside the tree")
-        checked = files.withColumn("error", F.coalesce(earlier, refusal))
-        keeps = [name for name in files.columns if name not in ("content", "error")]
+        absent = {"error": F.lit(None).cast("string"), "is_folder": F.lit(False)}
+        filled = files.withColumns({name: value for name, value in absent.items() if name not in files.columns})
+        keeps = [name for name in files.columns if name not in ("content", *absent)]
         write = partial(_write, self.filesystem, self.root, drafts)
-        return materialize(expand_rows(checked, write, ["file_path", "content", "error"], keeps, "error string"))
+        return materialize(expand_rows(filled, write, ["file_path", "content", *absent], keeps, "error string"))
 
     def unpack(self, files: DataFrame) -> FileTree:
-        """Lay out a table of ``(file_path, content)``, passing over folder markers and the like."""
-        real_files = files.where(~F.col("file_path").rlike(_UNSAFE_PATH)).select("file_path", "content")
-        if failure := self.write(real_files).where("error IS NOT NULL").first():
+        """Lay out every row of a table of ``(file_path, content)``, or fail."""
+        depths = F.sequence(F.lit(1), F.size(F.split("file_path", "/")) - 1, F.lit(1))
+        above = files.where(F.col("file_path").contains("/")).select("file_path", F.explode(depths).alias("depth"))
+        folders = above.selectExpr("substring_index(file_path, '/', depth) AS file_path").distinct()
+        both = folders.join(files, "file_path", "semi").withColumn("is_folder", F.lit(True))
+        marked = attach(files.select("file_path", "content"), both, ["file_path"], "left")
+        if failure := self.write(marked).where("error IS NOT NULL").first():
             raise OSError(f"cannot write {failure.file_path}: {failure.error}")
         return self
 
 
+def _stored_path(root: str, path: str) -> str:
+    return f"{root}/{_RESERVED_PART.sub(lambda part: part[0] + _FILLER, path)}"
+
+
+def _listed_path(root: str, stored: str) -> str:
+    path = stored[len(root) + 1 :].removesuffix(_OWN_FILE)
+    return _RESERVED_PART.sub(lambda part: part[0].removesuffix(_FILLER), path)
+
+
 def _descend(
     filesystem: fs.FileSystem, root: str, to_the_end: bool, path: str, is_folder: bool, *rest
 ) -> Iterator[tuple]:
     if not is_folder:
         yield path, False, *rest
         return
-    selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True, recursive=to_the_end)
+    folder = root if path is None else _stored_path(root, path)
+    selector = fs.FileSelector(folder, allow_not_found=True, recursive=to_the_end)
     try:
         entries = filesystem.get_file_info(selector)
     except NotADirectoryError:
         return
     for entry in entries:
         if entry.is_file:
-            yield entry.path[len(root) + 1 :], False, entry.size, entry.mtime_ns // 1_000
+            yield _listed_path(root, entry.path), False, entry.size, entry.mtime_ns // 1_000
         elif entry.type == fs.FileType.Directory and not to_the_end:
-            yield entry.path[len(root) + 1 :], True, None, None
+            yield _listed_path(root, entry.path), True, None, None
+
+
+def _get(filesystem: fs.FileSystem, path: str) -> bytes:
+    try:
+        with filesystem.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except OSError:
+        if not filesystem.get_file_info(path + _OWN_FILE).is_file:
+            raise
+    return _get(filesystem, path + _OWN_FILE)
 
 
 def _read(filesystem: fs.FileSystem, root: str, keep_errors: bool, path: str) -> Iterator[tuple]:
     try:
-        with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
-            yield stream.read(), None
+        yield _get(filesystem, _stored_path(root, path)), None
     except OSError as error:
         if not keep_errors:
             raise
@@ -141,10 +169,16 @@ def _put(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
 
 
 def _write(
-    filesystem: fs.FileSystem, root: str, drafts: str | None, path: str, content: bytes, error: str | None
+    filesystem: fs.FileSystem,
+    root: str,
+    drafts: str | None,
+    path: str,
+    content: bytes,
+    error: str | None,
+    is_folder: bool | None,
 ) -> Iterator[tuple]:
     if error is None:
-        target = f"{root}/{path}"
+        target = _stored_path(root, path) + (_OWN_FILE if is_folder else "")
         try:
             if drafts is None:
                 _put(filesystem, target, content)

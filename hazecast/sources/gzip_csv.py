@@ -1,103 +1,135 @@
 """Sensor files: gzip CSV whose header differs from file to file.
 
 Spark's CSV source picks the codec by suffix, binds columns by position, and keeps the first half
-of a file that is cut off. Here a task only unpacks each file into lists of fields, all or nothing.
-Matching columns by name and typing the values is left to Spark.
+of a file that is cut off. Here each file is checked and counts all or nothing, and the records of many
+files are then split at once. Only the wanted columns leave the task; Spark types the values.
 """
 
 from __future__ import annotations
 
-import csv
 import gzip
-import io
-import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain, islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from hazecast.functions.numbers import parse_decimal
 from hazecast.session import materialize
-from hazecast.tasks import expand_rows
+from hazecast.sources.csv_text import split_records, well_formed
 
 TEXT_COLUMNS = ("site", "datetime", "parameter", "units", "remark")
 REQUIRED_COLUMNS = ("datetime", "parameter", "value")
 
 _VERDICT = "status string, reason string, header array<string>, n_records bigint, n_short bigint"
-# While a file is checked, this many records are held. Any further ones are read again once it has passed.
-_HELD_RECORDS = 10_000
-# Records leave their task in parts of this many.
-_PART_RECORDS = 1_000
-# The csv module would end a line at a lone carriage return. So while a file is split, a surrogate
-# that no UTF-8 text can hold stands in for those.
-_STAND_IN = "\ud800"
-_LONE_RETURN = re.compile(r"\r(?!\n)")
-
-
-def _records(content: bytes) -> Iterator[list[str]]:
-    """A file's non-empty records, header first, without holding its whole text."""
-    csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(gzip.GzipFile(fileobj=io.BytesIO(content)), encoding="utf-8", newline="\n")
-    lines = (_LONE_RETURN.sub(_STAND_IN, line) if "\r" in line else line for line in text)
-    record: list[str] = []
-    # A blank line added at the end comes out as an empty record, unless an open quote swallows it.
-    for record in csv.reader(chain(lines, ["\n"])):
-        if _STAND_IN in "".join(record):
-            yield [field.replace(_STAND_IN, "\r") for field in record]
-        elif record:
-            yield record
-    if record:
-        raise csv.Error("the text ends inside a quoted field")
-
-
-def _gzip_fault(content: bytes) -> str | None:
-    try:
-        with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
-            while stream.read(1 << 20):
-                pass
-    except (OSError, EOFError, zlib.error) as error:
-        return str(error)
-    return None if content else "the file is empty"
+_TEXT_AT_ONCE = 4 << 20
+# Records leave their task in parts of at most this many.
+_PART_RECORDS = 10_000
 
+# A file's status, the reason if it is not "ok", and its text.
+Unpacked = tuple[str, str | None, bytes]
 
-def _inspect(content: bytes) -> tuple[tuple, list[list[str]]]:
-    """A file's verdict and its first records."""
-    held, n_records, n_short = [], 0, 0
+
+def _unpack(content: bytes) -> Unpacked:
+    if not content:
+        return "bad_gzip", "the file is empty", b""
     try:
-        records = _records(content)
-        if (header := next(records, None)) is None:
-            raise csv.Error("there is no header")
-        for n_records, record in enumerate(records, start=1):
-            if len(record) > len(header):
-                raise csv.Error(f"record {n_records} has {len(record)} fields, but the header has {len(header)}")
-            n_short += len(record) < len(header)
-            if n_records <= _HELD_RECORDS:
-                held.append(record)
-    except (OSError, EOFError, zlib.error, UnicodeDecodeError, csv.Error) as error:
-        # Damaged compression can surface as bad text before its checksum is reached.
-        fault = _gzip_fault(content)
-        return ("bad_gzip" if fault else "bad_csv", fault or str(error), None, None, None), []
-    return ("ok", None, header, n_records, n_short), held
-
-
-def _unpack(with_records: bool, content: bytes) -> Iterator[tuple]:
-    verdict, held = _inspect(content)
-    if not with_records:
-        yield verdict
-        return
-    rest = islice(_records(content), 1 + len(held), None) if len(held) == _HELD_RECORDS else ()
-    parts = map(list, batched(chain(held, rest), _PART_RECORDS))
-    yield *verdict, True, next(parts, [])
-    for part in parts:
-        yield *verdict, False, part
-
-
-def _other_columns(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name != "content"]
+        return "ok", None, well_formed(gzip.decompress(content))
+    except (OSError, EOFError, zlib.error) as error:
+        return "bad_gzip", str(error), b""
+    except ValueError as error:
+        return "bad_csv", str(error), b""
+
+
+def _groups(contents: Iterable[bytes]) -> Iterator[list[Unpacked]]:
+    group, size = [], 0
+    for file in map(_unpack, contents):
+        group.append(file)
+        size += len(file[2])
+        if size >= _TEXT_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+class _Files:
+    """The verdicts on some files, and the records of those that pass."""
+
+    def __init__(self, files: Sequence[Unpacked]):
+        statuses, reasons, texts = map(list, zip(*files))
+        self._records, bounds = split_records(texts)
+        self._first, n_lines = bounds[:-1], np.diff(bounds)
+        self._starts = self._records.offsets.to_numpy()
+        self._widths, owner = np.diff(self._starts), np.repeat(np.arange(len(files)), n_lines)
+        expected = self._widths[self._first[owner]]
+
+        faults = dict.fromkeys(np.flatnonzero(n_lines == 0), "there is no header")
+        too_wide = np.flatnonzero(self._widths > expected)
+        for line in too_wide[np.unique(owner[too_wide], return_index=True)[1]]:
+            found = f"record {line - self._first[owner[line]]} has {self._widths[line]} fields"
+            faults[owner[line]] = f"{found}, but the header has {expected[line]}"
+        for file, fault in faults.items():
+            if statuses[file] == "ok":
+                statuses[file], reasons[file] = "bad_csv", fault
+
+        is_bad = np.array(statuses) != "ok"
+        self._n_records = np.where(is_bad, 0, n_lines - 1)
+        self._headers = self._records.take(pa.array(self._first, mask=is_bad))
+        n_short = np.bincount(owner[self._widths < expected], minlength=len(files))
+        counts = [pa.array(count, mask=is_bad) for count in (self._n_records, n_short)]
+        self.verdicts = [pa.array(statuses), pa.array(reasons, pa.string()), self._headers, *counts]
+
+    def _column(self, name: str, owner: np.ndarray, line: np.ndarray) -> pa.Array:
+        names, files = self._headers.flatten(), self._headers.value_parent_indices().to_numpy()
+        matches = np.flatnonzero(pc.equal(names, name))
+        having, first = np.unique(files[matches], return_index=True)
+        places = np.full(len(self._headers), np.iinfo(np.int32).max)
+        places[having] = matches[first] - np.searchsorted(files, having)
+        place = places[owner]
+        return self._records.values.take(pa.array(self._starts[line] + place, mask=place >= self._widths[line]))
+
+    def parts(self, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """For one or more parts per file: the file, whether it is its first part, and the records' ``columns``."""
+        owner, number = _numbered(self._n_records)
+        fields = [self._column(name, owner, self._first[owner] + 1 + number) for name in columns]
+        file, part = _numbered(np.maximum(-(-self._n_records // _PART_RECORDS), 1))
+        offsets = np.r_[np.searchsorted(owner, file) + part * _PART_RECORDS, len(owner)].astype(np.int32)
+        return file, part == 0, pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, columns))
+
+
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position repeated by its count, and the repeats numbered from 0."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+
+
+def _read(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``content`` replaced by the verdict and, if ``columns`` are wanted, by parts with their ``records``."""
+    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_VERDICT)])
+    if columns:
+        record = StructType([StructField(name, StringType()) for name in columns])
+        schema = schema.add("is_first_part", "boolean").add("records", ArrayType(record))
+    target = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch.drop_columns("content")
+            for group in _groups(content.as_py() for content in batch["content"]):
+                unpacked = _Files(group)
+                cells, others = [*others[: len(group)].columns, *unpacked.verdicts], others[len(group) :]
+                if columns:
+                    file, *part = unpacked.parts(columns)
+                    cells = [*(column.take(file) for column in cells), *part]
+                yield pa.record_batch(cells, names=target.names).cast(target)
+
+    return files.mapInArrow(read, schema)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -106,8 +138,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``bad_gzip`` or ``bad_csv``, the latter two with a ``reason``. A readable
     file has its ``header``, its ``missing_columns`` and counts of all and of short records.
     """
-    verdicts = expand_rows(files, partial(_unpack, False), ["content"], _other_columns(files), _VERDICT)
-    return verdicts.withColumn("missing_columns", F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header"))
+    return _read(files, ()).withColumn("missing_columns", F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header"))
 
 
 @dataclass(frozen=True)
@@ -127,17 +158,11 @@ def parse_files(files: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) ->
     ``text_columns`` and the number ``value`` are matched by exact header name; of a repeated name the
     first counts. An absent column, a field that a short record lacks and an empty field are null.
     """
-    keeps = _other_columns(files)
-    adds = f"{_VERDICT}, is_first_part boolean, records array<array<string>>"
-    parts = materialize(expand_rows(files, partial(_unpack, True), ["content"], keeps, adds))
-
-    columns = (*text_columns, "value")
-    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
-    fields = [F.expr(f"nullif(get(record, places[{at}]), '')").alias(name) for at, name in enumerate(columns)]
-    records = (
-        parts.select(*keeps, places.alias("places"), "records")
-        .select(*keeps, "places", F.explode("records").alias("record"))
-        .select(*keeps, *fields)
-        .withColumn("value", parse_decimal(F.col("value")))
+    keeps, parts = files.drop("content").columns, materialize(_read(files, (*text_columns, "value")))
+    record = F.col("record")
+    records = parts.select(*keeps, F.explode("records").alias("record")).select(
+        *keeps,
+        *[F.nullif(record[name], F.lit("")).alias(name) for name in text_columns],
+        parse_decimal(record["value"]).alias("value"),
     )
     return ParsedFiles(parts.where("is_first_part").drop("is_first_part", "records"), records)

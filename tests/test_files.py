@@ -1,25 +1,39 @@
 """Reading sensor files and file trees. The damaged files are made up for these tests."""
 
+from itertools import zip_longest
+from unittest.mock import patch
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazecast.sources import gzip_csv
+from hazecast.sources import csv_text, gzip_csv
 from hazecast.sources.file_tree import FileTree
 from tests import brute_force
 from tests.compare import assert_same_rows, files_under
 from tests.made_up import frame, packed, sensor_file
 
+HEADERS = st.sampled_from(["a,b,c\n", 'c,"a",a\r\n', ""])
+TEXTS = st.text(alphabet='aé ,,""\n\n\r\0\\', max_size=16)
 FILES = "file_path string, content binary"
 
 
 @settings(max_examples=2000, deadline=None, database=None, derandomize=True)
-@given(st.text(alphabet='aé ,,""\n\n\r\0\\', max_size=16))
-def test_any_text_is_split_as_by_hand(text):
-    content = packed("a,b,c\n" + text)
-    (status, *_), records = gzip_csv._inspect(content)
-    expected_status, _, expected_records = brute_force.read_file(content)
-    assert (status, records) == (expected_status, expected_records)
+@given(st.lists(st.tuples(HEADERS, TEXTS), min_size=1, max_size=3), st.booleans())
+def test_any_text_is_split_as_by_hand(texts, in_tiny_blocks):
+    contents = [packed(header + text) for header, text in texts]
+    with patch.object(csv_text, "_BLOCK_BYTES", 3 if in_tiny_blocks else 1 << 20):
+        files = gzip_csv._Files(list(map(gzip_csv._unpack, contents)))
+    for content, status, records in zip(contents, files.verdicts[0], files.parts("abc")[2], strict=True):
+        expected_status, header, expected = brute_force.read_file(content)
+        by_name = [dict(reversed(list(zip_longest(header, record)))) for record in expected]
+        assert status.as_py() == expected_status
+        assert records.as_py() == [{name: fields.get(name) for name in "abc"} for fields in by_name]
+
+
+def test_well_formed_files_never_meet_the_csv_module(monkeypatch):
+    monkeypatch.setattr(csv_text, "csv", None)
+    assert gzip_csv._unpack(packed('a,"b"\r\n"x,""y""\n",é\n\n""'))[0] == "ok"
 
 
 def test_verdicts(spark):
@@ -58,7 +72,7 @@ def test_a_tree_gives_back_exactly_what_was_put_in(spark, tmp_path):
     names = ["top", "_a/.b", "L'Été 50%/x: [1]*/2024/a.gz", "a/b/c/d/e/f"]
     files = {name: name.encode() for name in names} | {"a/empty": b""}
     root = tmp_path / "Größe 100%"
-    tree = FileTree(spark, str(root)).unpack(frame(spark, FILES, [*files.items(), ("marker/", b"")]))
+    tree = FileTree(spark, str(root)).unpack(frame(spark, FILES, files.items()))
     assert files_under(root) == files
     assert_same_rows(
         tree.read(tree.list()).drop("modified_at"), [(name, len(content), content) for name, content in files.items()]
@@ -67,7 +81,9 @@ def test_a_tree_gives_back_exactly_what_was_put_in(spark, tmp_path):
     assert_same_rows(some.select("file_path"), [("a/empty",), ("a/b/c/d/e/f",)])
 
 
-def test_nothing_is_written_outside_the_tree(spark, tmp_path):
-    written = FileTree(spark, str(tmp_path / "tree")).write(frame(spark, FILES, [("../outside", b"x"), ("/abs", b"x")]))
-    assert written.where("error IS NULL").count() == 0
-    assert files_under(tmp_path) == {}
+def test_paths_that_no_file_system_can_hold_come_back_and_stay_inside_the_tree(spark, tmp_path):
+    names = ["../outside", "/abs", "marker/", "a//b", "a/./b", "a", "a/%=", "a/%-/b", "a/.%-", ""]
+    files = [(name, name.encode()) for name in names]
+    tree = FileTree(spark, str(tmp_path / "tree")).unpack(frame(spark, FILES, files))
+    assert_same_rows(tree.read(tree.list()).select("file_path", "content"), files)
+    assert all(path.startswith("tree/") for path in files_under(tmp_path))
