@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,18 +38,22 @@ def prediction_head(forecasts: DataFrame, keys: Keys = CITY, n: int = CHART_STEP
     return actual_range(head.select(*keys, "step", "ts", "actual", "prediction"), keys)
 
 
-def common_prediction_head(
-    forecasts: DataFrame, keys: Keys = CITY, n: int = CHART_STEPS, align: Literal["position", "time"] = "position"
-) -> DataFrame:
+def predictions_at_shared_times(forecasts: DataFrame, keys: Keys = CITY) -> DataFrame:
+    """All times that every model of a series forecast, numbered by ``step``, with the range of their actuals."""
+    usable = forecasts.where(is_usable())
+    n_models = usable.groupBy(*keys).agg(F.count_distinct("model").alias("n_models"))
+    shared = materialize(shared_times(attach(usable, n_models, keys), keys, F.col("n_models")))
+    ends = shared.groupBy(*keys).agg(F.min("actual").alias("line_lo"), F.max("actual").alias("line_hi"))
+    numbered = number_rows(shared, [*keys, "model"], ["ts"], "step")
+    return attach(numbered.select(*keys, "model", "step", "ts", "actual", "prediction"), ends, keys)
+
+
+def common_prediction_head(forecasts: DataFrame, keys: Keys = CITY, n: int = CHART_STEPS) -> DataFrame:
     """All models cut to the length of the shortest, at most ``n``, for drawing them together.
 
-    Models start at different times, so by position one ``step`` may mean different times. With
-    ``align="time"`` only the times that all of a series' models forecast are kept.
+    Models start at different times, so one ``step`` may mean different times.
     """
     usable = forecasts.where(is_usable())
-    if align == "time":
-        n_models = usable.groupBy(*keys).agg(F.count_distinct("model").alias("n_models"))
-        usable = shared_times(attach(usable, n_models, keys), keys, F.col("n_models"))
     heads = first_rows(usable, [*keys, "model"], ["ts"], n, "step")
     common = (
         heads.withColumn("own", F.count("*").over(Window.partitionBy(*keys, "model")))

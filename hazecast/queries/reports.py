@@ -100,8 +100,8 @@ def prediction_overlay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prediction_overlay_by_time(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`prediction_overlay`, but a step is the same time in every model."""
-    return residuals.common_prediction_head(_forecasts(spark, folder), RUN, align="time")
+    """All models of a run at every time that they share, so that a step is the same time in each."""
+    return residuals.predictions_at_shared_times(_forecasts(spark, folder), RUN)
 
 
 def residual_series(spark: SparkSession, folder: str) -> DataFrame:

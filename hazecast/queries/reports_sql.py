@@ -153,7 +153,7 @@ shared AS (
     SELECT * EXCLUDE (step) FROM usable
     QUALIFY count(*) OVER (PARTITION BY run_id, ts) = count(DISTINCT model) OVER (PARTITION BY run_id))
 SELECT run_id, model, step, ts, actual, prediction, {_LINE}
-FROM (SELECT *, dense_rank() OVER (PARTITION BY run_id ORDER BY ts) - 1 AS step FROM shared) WHERE step < 1000
+FROM (SELECT *, dense_rank() OVER (PARTITION BY run_id ORDER BY ts) - 1 AS step FROM shared)
 """
 
 RESIDUAL_SERIES = f"{_SCORED} SELECT run_id, model, ts, step, prediction, residual FROM usable"
