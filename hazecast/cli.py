@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -13,8 +14,10 @@ from hazecast.operators.cleaning import filter_cities
 from hazecast.operators.dataset import Dataset
 from hazecast.operators.metrics import comparison_table
 from hazecast.operators.profiles import split_summary
-from hazecast.plans import baseline_run, download, full_run, ingest, preparation, reports, saved_networks, training
+from hazecast.plans import baseline_run, download, full_run, ingest, preparation, reports, serving, training
 from hazecast.plans.checkpoints import CheckpointStore
+from hazecast.plans.forecast_run import ForecastRun
+from hazecast.plans.saved_networks import evaluate_model
 from hazecast.plans.series_store import SeriesStore
 from hazecast.queries.index import all_queries
 from hazecast.session import build_session, remove_scratch
@@ -76,6 +79,10 @@ def _delivery_option(parser: ArgumentParser) -> None:
     parser.add_argument("--delivery", required=True, help="a name for these readings; merging it again replaces them")
 
 
+def _number_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--number", type=int, required=True, help="of this pass; recorded with its forecasts")
+
+
 def _packed_option(parser: ArgumentParser) -> None:
     parser.add_argument("--packed", action="store_true", help="store samples in chunks, without their overlap")
 
@@ -188,13 +195,32 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score each city's checkpoint on the test period of the readings."""
     saved = CheckpointStore(spark, args.checkpoints).load(args.cities)
-    return saved_networks.evaluate_model(_dataset(spark, args), saved.runs, saved.tensors, args.dest)["metrics"].read()
+    return evaluate_model(_dataset(spark, args), saved.runs, saved.tensors, args.dest)["metrics"].read()
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast each city's next value with its checkpoint."""
+    store = CheckpointStore(spark, args.checkpoints)
+    return serving.forecast_from_checkpoints(_dataset(spark, args), store, args.dest, args.cities)
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show each checkpoint's errors and drift on the readings since it was saved."""
     saved = CheckpointStore(spark, args.checkpoints).load(args.cities)
-    return saved_networks.forecast_next_step(_dataset(spark, args), saved.runs, saved.tensors, args.dest).read()
+    return serving.backfill_forecasts(_dataset(spark, args), saved, args.dest)
+
+
+def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fine-tune the checkpoints, and replace those whose validation error falls. Use a new --dest per round."""
+    return serving.promote_retrained(_dataset(spark, args), CheckpointStore(spark, args.checkpoints), args.dest)
+
+
+def _refresh_forecasts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch new files, update the series, forecast from the checkpoints, and add actuals to earlier forecasts."""
+    archive, catalog, dest, *scope = _from_archive(spark, args)
+    run = ForecastRun(spark, dest, args.checkpoints, _dataset_settings(args))
+    run.from_archive(archive, catalog, args.number, *scope)
+    return filter_cities(run.forecasts.read(), args.cities)
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -218,9 +244,10 @@ def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[args.query](spark, args.tables)
-    result = filter_cities(result, args.cities)
+    """Run a ready-made query on a folder of input tables. Training settings apply to those that train."""
+    query = all_queries()[args.query]
+    settings = {"settings": _training_settings(args)} if "settings" in inspect.signature(query).parameters else {}
+    result = filter_cities(query(spark, args.tables, **settings), args.cities)
     if args.output:
         result.write.parquet(args.output)
         return spark.read.parquet(args.output)
@@ -240,10 +267,16 @@ _JOBS: dict[str, tuple[Job, tuple[Callable[[ArgumentParser], None], ...]]] = {
     "run": (_run, (_root_option, _dest_option, _format_option, _dataset_options, _training_options)),
     "evaluate": (_evaluate, (_checkpoints_option, *_ON_READINGS)),
     "forecast": (_forecast, (_checkpoints_option, *_ON_READINGS)),
+    "monitor": (_monitor, (_checkpoints_option, *_ON_READINGS)),
+    "promote": (_promote, (_checkpoints_option, *_ON_READINGS)),
+    "refresh-forecasts": (
+        _refresh_forecasts,
+        (_archive_options, _checkpoints_option, _dest_option, _number_option, _dataset_options),
+    ),
     "export": (_export, (_checkpoints_option, _dest_option, _format_option)),
     "lookup": (_lookup, (_checkpoints_option, _name_option)),
     "watch": (_watch, (_watch_options, _dest_option)),
-    "query": (_query, (_query_options,)),
+    "query": (_query, (_query_options, _training_options)),
 }
 
 

@@ -64,6 +64,12 @@ class OwnFolder(Folder):
         filesystem, path = (self / name)._open()
         filesystem.delete(path, False)
 
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move an entry of this folder to ``target``."""
+        (filesystem, source), (_, path) = (self / name)._open(), target._open()
+        if not (filesystem.mkdirs(path.getParent()) and filesystem.rename(source, path)):
+            raise OSError(f"cannot move {name} to {target.path}")
+
     def remove(self) -> None:
         filesystem, path = self._open()
         filesystem.delete(path, True)

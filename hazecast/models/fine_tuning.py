@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.models.epochs import Chunks, validate_shard
 from hazecast.models.learners import LSTM, Spec
-from hazecast.models.passes import Samples, training_pass
+from hazecast.models.passes import Chunks, Samples, training_pass, validation_pass
 from hazecast.models.shards import batch_mean, consecutive, longest_first, pack_shards, shard_totals, shards_of
 from hazecast.models.training import spec_column
 from hazecast.operators.dataset import Dataset
@@ -30,11 +30,19 @@ def _tune_shard(
 ) -> Iterator[tuple]:
     spec, weights = Spec(**settings), weights.copy()
     state = state.copy() if len(state) else LSTM.optimizer(spec).initial_state(weights)
-    samples = Samples(train, spec.sequence_length, spec.n_inputs)
-    losses = training_pass(LSTM, spec, weights, state, samples, np.arange(len(samples)), rng=None)
+    samples = Samples.of_chunks(train, spec.sequence_length, spec.n_inputs)
+    losses = training_pass(LSTM, spec, weights, state, samples, repeat(None))
     yield weights, state, n_updates + len(losses), total_loss + sum(losses)
 
 
+def _validate_shard(settings: dict, val: Chunks, *weight_sets: np.ndarray) -> Iterator[tuple]:
+    """A shard's number of validation batches, and their mean loss under each set of weights."""
+    spec = Spec(**settings)
+    samples = Samples.of_chunks(val, spec.sequence_length, spec.n_inputs)
+    losses = [validation_pass(LSTM, spec, weights, samples) for weights in weight_sets]
+    yield len(losses[0]), *map(np.mean, losses)
+
+
 def _relay(starts: DataFrame, shards: DataFrame, keys: list[str]) -> DataFrame:
     """Hand each model's weights and optimizer state through its training shards, in order."""
     state = starts.selectExpr("*", "CAST(array() AS array<double>) AS state", "0L AS n_updates", "0D AS total_loss")
@@ -77,9 +85,10 @@ def fine_tune(
     starts = shard_totals(shards, keys).join(saved, keys).select(*keys, own_sizes.alias("spec"), "n_train", "weights")
     tuned = _relay(starts, shards, keys)
 
+    both = tuned.join(saved.withColumnRenamed("weights", "saved_weights"), keys)
     checks = expand_rows(
-        shards_of(tuned.join(saved.withColumnRenamed("weights", "saved_weights"), keys), shards, keys, "val"),
-        partial(validate_shard, LSTM),
+        shards_of(both, shards.where("n_val > 0").select(*keys, "shard", "val"), keys),
+        _validate_shard,
         reads=["spec", "val", "saved_weights", "weights"],
         keeps=keys,
         adds="n_batches bigint, before double, after double",
@@ -87,5 +96,5 @@ def fine_tune(
     losses = checks.groupBy(*keys).agg(
         batch_mean("before").alias("val_loss_before"), batch_mean("after").alias("val_loss_after")
     )
-    outcome = tuned.selectExpr(*keys, "spec.*", "weights", "n_updates", "total_loss / n_updates AS train_loss")
-    return outcome.join(losses, keys)
+    train_loss = "total_loss / n_updates AS train_loss"
+    return tuned.selectExpr(*keys, "spec.*", "n_train", "weights", "n_updates", train_loss).join(losses, keys)

@@ -1,49 +1,67 @@
-"""What a task does with the chunks that Spark has handed it: one pass over their samples."""
+"""What a task does with the samples that Spark has handed it: one pass over them."""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from hazecast.functions.shuffling import shuffled_places
 from hazecast.models.learners import Learner, Model, Spec
 
 # Enough samples to make NumPy's call overhead small, few enough to stay in the processor's cache.
 _SCORED_AT_ONCE = 128
 
+Chunks = Sequence[np.ndarray]
 
+
+@dataclass(frozen=True)
 class Samples:
-    """The samples of some flattened chunks, as overlapping views of their feature rows."""
+    """The ``chosen`` ones of some ``windows``, each the feature rows of a sample's inputs and of its target."""
+
+    windows: np.ndarray
+    chosen: np.ndarray
 
-    def __init__(self, chunks: Sequence[np.ndarray], length: int, n_inputs: int):
+    @classmethod
+    def of_chunks(cls, chunks: Chunks, length: int, n_inputs: int) -> Samples:
+        """The samples of flattened chunks, as overlapping views of their rows."""
         rows = np.concatenate(chunks).reshape(-1, n_inputs)
         bounds = np.cumsum([0] + [len(chunk) // n_inputs for chunk in chunks])
-        self._starts = np.concatenate([np.arange(start, end - length) for start, end in zip(bounds, bounds[1:])])
-        self._windows = sliding_window_view(rows, length, axis=0).swapaxes(1, 2)
-        self.targets = rows[self._starts + length, 0]
+        starts = np.concatenate([np.arange(start, end - length) for start, end in zip(bounds, bounds[1:])])
+        return cls(sliding_window_view(rows, length + 1, axis=0).swapaxes(1, 2), starts)
 
     def __len__(self) -> int:
-        return len(self._starts)
+        return len(self.chosen)
+
+    def __getitem__(self, which: np.ndarray | slice) -> Samples:
+        return Samples(self.windows, self.chosen[which])
+
+    def batches(self, size: int) -> list[Samples]:
+        return [self[start : start + size] for start in range(0, len(self), size)]
+
+    @property
+    def inputs(self) -> np.ndarray:
+        return self.windows[self.chosen, :-1]
 
-    def inputs(self, chosen: np.ndarray | slice) -> np.ndarray:
-        return self._windows[self._starts[chosen]]
+    @property
+    def targets(self) -> np.ndarray:
+        return self.windows[self.chosen, -1, 0]
 
 
-def _batches(n: int, size: int) -> list[slice]:
-    return [slice(start, start + size) for start in range(0, n, size)]
+def scored_at_once(batch_size: int) -> int:
+    """How many samples validation scores in one go: a whole number of batches."""
+    return max(_SCORED_AT_ONCE // batch_size, 1) * batch_size
 
 
-def predict(model: Model, weights: np.ndarray, samples: Samples) -> np.ndarray:
-    batches = _batches(len(samples), _SCORED_AT_ONCE)
-    return np.concatenate([model.forward(weights, samples.inputs(batch))[0] for batch in batches])
+def predict(model: Model, weights: np.ndarray, samples: Samples, at_once: int = _SCORED_AT_ONCE) -> np.ndarray:
+    return np.concatenate([model.forward(weights, batch.inputs)[0] for batch in samples.batches(at_once)])
 
 
 def shuffled(n: int, seed: int, epoch: int) -> np.ndarray:
     """An epoch's order of samples, the one that :func:`~hazecast.operators.sequences.assign_batches` lists."""
-    draws = [hashlib.md5(f"{seed}:{epoch}:{index}".encode(), usedforsecurity=False).digest() for index in range(n)]
-    return np.array(sorted(range(n), key=draws.__getitem__))
+    return np.argsort(shuffled_places(np.arange(n), n, seed, epoch))
 
 
 def training_pass(
@@ -52,20 +70,20 @@ def training_pass(
     weights: np.ndarray,
     state: np.ndarray,
     samples: Samples,
-    order: np.ndarray,
-    rng: np.random.Generator | None,
+    dropout: Iterable[np.random.Generator | None],
 ) -> list[float]:
     """Update ``weights`` and the optimizer's ``state`` in place after each batch; return the batch losses."""
     model, optimizer, losses = learner.model(spec), learner.optimizer(spec), []
-    for batch in _batches(len(samples), spec.batch_size):
-        output, backward = model.forward(weights, samples.inputs(order[batch]), rng)
-        loss, d_output = learner.loss(output, samples.targets[order[batch]])
+    for batch, rng in zip(samples.batches(spec.batch_size), dropout):
+        output, backward = model.forward(weights, batch.inputs, rng)
+        loss, d_output = learner.loss(output, batch.targets)
         optimizer.step(weights, backward(d_output), state)
         losses.append(loss)
     return losses
 
 
 def validation_pass(learner: Learner, spec: Spec, weights: np.ndarray, samples: Samples) -> list[float]:
-    """The losses of batches in time order, without dropout."""
-    output = predict(learner.model(spec), weights, samples)
-    return [learner.loss(output[batch], samples.targets[batch])[0] for batch in _batches(len(samples), spec.batch_size)]
+    """The losses of batches in time order, in double precision and without dropout."""
+    output = predict(learner.model(spec), weights.astype(np.float64), samples, scored_at_once(spec.batch_size))
+    cuts = range(spec.batch_size, len(samples), spec.batch_size)
+    return [learner.loss(*batch)[0] for batch in zip(np.split(output, cuts), np.split(samples.targets, cuts))]

@@ -7,16 +7,19 @@ tensor_name, shape, weights)``. A *network* is one row with the sizes and all ``
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.numbers import is_finite
 from hazecast.models.lstm import Lstm
 from hazecast.operators.features import FEATURES
 from hazecast.operators.skew import attach, first_rows
 from hazecast.session import materialize
-from hazecast.settings import CITY
+from hazecast.settings import CITY, DatasetSettings
 from hazecast.tasks import expand_rows
 
 _LAYER_TENSOR = r"\Alstm\.((?:weight|bias)_(?:ih|hh))_l(0|[1-9]\d*)\z"
@@ -35,16 +38,16 @@ def _with_kind_and_layer(tensors: DataFrame) -> DataFrame:
     return tensors.withColumns({"kind": kind, "layer": F.regexp_extract(name, _LAYER_TENSOR, 2).try_cast("double")})
 
 
-def _tensor_totals(tensors: DataFrame, n_inputs: int) -> DataFrame:
+def _tensor_totals(tensors: DataFrame) -> DataFrame:
     """Check each tensor against the hidden size that its own shape implies, then sum up each run.
 
     This way the weights are reduced to a few numbers per run before anything is shuffled or joined.
     """
     implied = "CASE kind WHEN 'fc.bias' THEN NULL WHEN 'fc.weight' THEN get(shape, 1) ELSE get(shape, 0) DIV 4 END"
-    expected = f"""
+    expected = """
         CASE WHEN kind = 'fc.bias' THEN array(1L)
              WHEN kind = 'fc.weight' THEN array(1L, hidden)
-             WHEN kind = 'weight_ih' AND layer = 0 THEN array(4 * hidden, {n_inputs})
+             WHEN kind = 'weight_ih' AND layer = 0 THEN array(4 * hidden, get(shape, 1))
              WHEN kind IN ('weight_ih', 'weight_hh') THEN array(4 * hidden, hidden)
              WHEN kind IN ('bias_ih', 'bias_hh') THEN array(4 * hidden) END"""
     # array_contains gives null, not false, if the array holds a null.
@@ -60,15 +63,17 @@ def _tensor_totals(tensors: DataFrame, n_inputs: int) -> DataFrame:
             F.expr(f"count_if(shape = {expected} AND {filled} AND {all_finite}) AS n_sound"),
             F.expr("IF(min(hidden) = max(hidden), max(hidden), NULL) AS hidden"),
             F.expr("max(layer) AS top_layer"),
+            F.expr("max(IF(kind = 'weight_ih' AND layer = 0, get(shape, 1), NULL)) AS width"),
         )
     )
 
 
 def _checked_runs(runs: DataFrame, tensors: DataFrame, n_inputs: int) -> DataFrame:
     """A run's names are distinct, so the right number of sound tensors within its layers is the full set."""
-    complete = """hidden_size > 0 AND hidden = hidden_size AND top_layer < num_layers
+    width = f"coalesce(n_inputs, {n_inputs})" if "n_inputs" in runs.columns else n_inputs
+    complete = f"""hidden_size > 0 AND hidden = hidden_size AND top_layer < num_layers AND width = {width}
                   AND n_sound = n_tensors AND n_tensors = 4L * num_layers + 2"""
-    return runs.join(_tensor_totals(tensors, n_inputs), "run_id", "left").selectExpr(
+    return runs.join(_tensor_totals(tensors), "run_id", "left").selectExpr(
         *runs.columns,
         "coalesce(n_tensors, 0) AS n_tensors",
         "coalesce(n_parameters, 0) AS n_parameters",
@@ -87,6 +92,33 @@ def model_summary(runs: DataFrame, tensors: DataFrame, n_inputs: int = len(FEATU
     return checked.join(current, "run_id", "left").fillna({"is_current": False})
 
 
+def suits(runs: DataFrame, settings: DatasetSettings, features: Sequence[str] = FEATURES) -> Column:
+    """False for runs that are known to be of another pollutant or sequence length, or to need other features."""
+    fits = F.lit(True)
+    for name in ("parameter", "sequence_length"):
+        if name in runs.columns:
+            fits &= F.col(name) == getattr(settings, name)
+    if "scaler" in runs.columns:
+        fits &= F.forall(F.map_keys("scaler"), lambda name: name.isin(*features))
+    return F.coalesce(fits, F.lit(True))
+
+
+def with_run_status(runs: DataFrame, tensors: DataFrame, settings: DatasetSettings) -> DataFrame:
+    """Add ``status`` to runs with a ``scaler``: ``bad_tensors``, ``bad_scaler``, ``other_inputs`` or ``ok``.
+
+    A scaler must give each feature a finite mean and a finite, positive scale.
+    """
+    fits = [F.col("scaler")[name] for name in FEATURES]
+    is_sound = reduce(and_, [is_finite(fit["mean"]) & is_finite(fit["scale"]) & (fit["scale"] > 0) for fit in fits])
+    status = (
+        F.when(~F.col("loadable"), "bad_tensors")
+        .when(~is_sound.eqNullSafe(True), "bad_scaler")
+        .when(~suits(runs, settings), "other_inputs")
+        .otherwise("ok")
+    )
+    return _checked_runs(runs, tensors, len(FEATURES)).select(*runs.columns, status.alias("status"))
+
+
 def as_networks(runs: DataFrame, tensors: DataFrame) -> DataFrame:
     """Add each run's tensors as one flat ``weights`` array. Other runs' tensors are not shuffled."""
     runs = materialize(runs)
@@ -109,12 +141,12 @@ def current_networks(runs: DataFrame, tensors: DataFrame, n_inputs: int = len(FE
 def _named_tensors(n_inputs: int, hidden_size: int, num_layers: int, weights: np.ndarray) -> Iterator[tuple]:
     lstm = Lstm(n_inputs, hidden_size, num_layers)
     for name, tensor in zip(lstm.tensors(), lstm.split(weights)):
-        yield name, list(tensor.shape), tensor.ravel()
+        yield name, list(tensor.shape), tensor.ravel().astype(np.float64)
 
 
 def as_tensors(networks: DataFrame, keeps: Sequence[str]) -> DataFrame:
     """The reverse of :func:`as_networks`: one row per named tensor."""
     reads = ["n_inputs", "hidden_size", "num_layers", "weights"]
     return expand_rows(
-        networks, _named_tensors, reads, keeps, "tensor_name string, shape array<int>, weights array<float>"
+        networks, _named_tensors, reads, keeps, "tensor_name string, shape array<int>, weights array<double>"
     )

@@ -1,7 +1,7 @@
 """Running networks over samples, in double precision and without dropout.
 
-Weights are joined onto chunks of a thousand samples, never onto single samples. The chunks are
-then dealt out evenly, so a long series is scored by many tasks.
+Chunks of a thousand samples are dealt out evenly, so a long series is scored by many tasks. Weights never
+pass through a shuffle with them: few networks are broadcast, and many travel once per group of chunks.
 """
 
 from __future__ import annotations
@@ -9,30 +9,56 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hazecast.models.lstm import Lstm
 from hazecast.models.passes import Samples, predict
 from hazecast.operators.dataset import Dataset
 from hazecast.operators.features import FEATURES, original_units, scaler_transform, select_features, series_features
 from hazecast.operators.metrics import NETWORK
-from hazecast.operators.skew import attach
-from hazecast.session import parallelism
+from hazecast.operators.skew import attach, can_broadcast
+from hazecast.session import materialize, parallelism, shuffle_partitions
 from hazecast.settings import CITY, Keys
-from hazecast.tasks import expand_rows
+from hazecast.tasks import expand_rows, row_cells
 
-_CHUNKS_PER_TASK = 256
+_CHUNKS_PER_GROUP = 64
 _NETWORK = ("hidden_size", "num_layers", "weights")
+_CHUNK = ("n_inputs", "length", "rows")
+_SCORES = "y array<double>, y_hat array<double>"
 
 
 def _score_chunk(
     hidden_size: int, num_layers: int, weights: np.ndarray, n_inputs: int, length: int, rows: np.ndarray
 ) -> Iterator[tuple]:
-    samples = Samples([rows], length, n_inputs)
+    samples = Samples.of_chunks([rows], length, n_inputs)
     yield samples.targets, predict(Lstm(n_inputs, hidden_size, num_layers), weights.astype(np.float64), samples)
 
 
+def _score_in_groups(work: DataFrame, networks: DataFrame, on: list[str], carried: Sequence[str]) -> DataFrame:
+    """Cut each network's chunks into bounded groups, and send its weights once to each."""
+    work = materialize(work)
+    groups = work.groupBy(*on).agg(F.ceil(F.count("*") / _CHUNKS_PER_GROUP).alias("n_groups"))
+    salted = attach(work, groups, on).withColumn("group", F.pmod("draw", "n_groups"))
+    copies = networks.join(groups, on).withColumn("group", F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)))
+    schema = StructType([*salted.join(copies, on).select(*carried).schema, *StructType.fromDDL(_SCORES)])
+    fields = to_arrow_schema(schema.toNullable())
+
+    def score(chunks: pa.Table, models: pa.Table) -> pa.Table:
+        rows = [
+            chunk | model | dict(zip(("y", "y_hat"), scores))
+            for model in row_cells(models)
+            for chunk in row_cells(chunks)
+            for scores in _score_chunk(*map(model.get, _NETWORK), *map(chunk.get, _CHUNK))
+        ]
+        return pa.Table.from_pylist(rows, fields)
+
+    return salted.groupBy(*on, "group").cogroup(copies.groupBy(*on, "group")).applyInArrow(score, schema.toNullable())
+
+
 def lstm_predict(
     chunks: DataFrame, networks: DataFrame, keys: Keys = CITY, keeps: Sequence[str] = (), on: Keys | None = None
 ) -> DataFrame:
@@ -40,13 +66,15 @@ def lstm_predict(
 
     Samples meet their network by the columns ``on``, the keys by default; those without one give no rows.
     """
-    paired = attach(chunks, networks, on or keys, rows_per_task=_CHUNKS_PER_TASK)
-    carried = [*keys, "split", "first_sample", "first_ts", "step", *keeps]
-    work = paired.selectExpr(
-        *carried, *_NETWORK, "size(rows[0]) AS n_inputs", "size(rows) - n AS length", "flatten(rows) AS rows"
-    ).repartition(parallelism(chunks.sparkSession), *keys, "first_ts")
-    reads = [*_NETWORK, "n_inputs", "length", "rows"]
-    scored = expand_rows(work, _score_chunk, reads, carried, "y array<double>, y_hat array<double>")
+    spark, on, networks = chunks.sparkSession, list(on or keys), materialize(networks)
+    own = [*dict.fromkeys([*keys, *on]), "split", "first_sample", "first_ts", "step"]
+    work = chunks.selectExpr(*own, "size(rows[0]) AS n_inputs", "size(rows) - n AS length", "flatten(rows) AS rows")
+    work, models = work.withColumn("draw", F.xxhash64(*keys, "first_ts")), networks.select(*on, *keeps, *_NETWORK)
+    if can_broadcast(networks):
+        paired = work.repartition(parallelism(spark, shuffle_partitions(spark)), "draw").join(F.broadcast(models), on)
+        scored = expand_rows(paired, _score_chunk, [*_NETWORK, *_CHUNK], [*own, *keeps], _SCORES)
+    else:
+        scored = _score_in_groups(work, models, on, [*own, *keeps])
     return scored.selectExpr("*", "posexplode(y_hat) AS (i, output)").selectExpr(
         *keys,
         "first_ts + i * step AS ts",
@@ -85,17 +113,29 @@ def _roll_forward(
 
 def forecast_ahead(
     dataset: Dataset, networks: DataFrame, steps: int = 1, keeps: Sequence[str] = (), scaler: DataFrame | None = None
+) -> DataFrame:
+    """:func:`forecast_series` on a dataset, by default with its own scaler."""
+    if dataset.covariates:
+        raise ValueError("covariates are not known for future times")
+    scaler, length = dataset.scaler if scaler is None else scaler, dataset.settings.sequence_length
+    return forecast_series(dataset.series, networks, scaler, length, keeps, steps, dataset.keys)
+
+
+def forecast_series(
+    series: DataFrame,
+    networks: DataFrame,
+    scaler: DataFrame,
+    length: int,
+    keeps: Sequence[str] = (),
+    steps: int = 1,
+    keys: Keys = CITY,
 ) -> DataFrame:
     """Forecast ``steps`` beyond each series' end: ``(keys, horizon, ts, last_value, prediction)``.
 
     Spark appends the future rows and scales their calendar features like any others. The task only
-    fills in their levels, each from the network's output on the rows before it.
+    fills in their levels, each from the network's output on the ``length`` rows before it.
     """
-    if dataset.covariates:
-        raise ValueError("covariates are not known for future times")
-    keys, length = dataset.keys, dataset.settings.sequence_length
-    scaler = dataset.scaler if scaler is None else scaler
-    tail = dataset.series.where(f"n_rows >= {length} AND idx >= n_rows - {length}")
+    tail = series.where(f"n_rows >= {length} AND idx >= n_rows - {length}")
     extended = tail.selectExpr("*", f"explode(sequence(0, IF(idx = n_rows - 1, {steps}, 0))) AS ahead").selectExpr(
         *keys, "step", "value", "ts + ahead * step AS ts"
     )

@@ -53,17 +53,21 @@ def clean_readings(readings: DataFrame, parameter: str | Sequence[str] = FINE_DU
     return drop_invalid(filter_parameter(readings, parameter)).withColumn("value", finite("value"))
 
 
+def _totals_by_text(readings: DataFrame, keys: Keys) -> DataFrame:
+    value = finite("value")
+    by_text = readings.groupBy(*keys, "datetime").agg(
+        F.count("*").alias("n_readings"), F.count(value).alias("n_values"), F.sum(value).alias("total")
+    )
+    return with_utc_time(by_text, F.col("datetime")).drop("datetime")
+
+
 def reading_totals(readings: DataFrame, keys: Keys = CITY) -> DataFrame:
     """Partial sums of raw readings: ``(keys, ts, n_readings, n_values, total)``.
 
     Rows are added up by their time text before it is parsed, so a text that many sensors share is
     parsed once. An instant spelled in several ways has several rows; :func:`merge_totals` joins them.
     """
-    value = finite("value")
-    by_text = readings.groupBy(*keys, "datetime").agg(
-        F.count("*").alias("n_readings"), F.count(value).alias("n_values"), F.sum(value).alias("total")
-    )
-    return drop_invalid(by_text).drop("datetime")
+    return _totals_by_text(readings, keys).where(F.col("ts").isNotNull())
 
 
 def merge_totals(totals: DataFrame, keys: Keys = CITY) -> DataFrame:
@@ -90,3 +94,12 @@ def sensor_mean(readings: DataFrame, keys: Keys = CITY) -> DataFrame:
     Repeats and error codes count. An instant without a finite value stays, with a null mean.
     """
     return merge_totals(reading_totals(readings, keys), keys)
+
+
+def sensor_mean_of_all_keys(readings: DataFrame, parameter: str | Sequence[str], keys: Keys = CITY) -> DataFrame:
+    """:func:`sensor_mean` of ``parameter``, and a row without ``ts`` for each key that has other readings.
+
+    One scan thus also tells which keys have nothing to forecast.
+    """
+    timed = readings.withColumn("datetime", F.when(is_parameter(parameter), F.col("datetime")))
+    return merge_totals(_totals_by_text(timed, keys), keys)

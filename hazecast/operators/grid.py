@@ -30,12 +30,14 @@ class Timelines:
 
     ``axes`` has one row per series: ``n_instants``, its first and last instant as ``start`` and
     ``end``, the grid's ``step`` and its length ``n_rows``. The grid starts at the first instant,
-    unrounded. Only series with at least ``min_instants`` are laid on their grid.
+    unrounded. Only series with at least ``min_instants`` are laid on their grid. ``untimed`` has
+    the keys that came with a row without a time.
     """
 
     keys: Keys
     instants: DataFrame
     axes: DataFrame
+    untimed: DataFrame
     min_instants: int = 0
 
     def passes_gate(self) -> Column:
@@ -80,13 +82,15 @@ def _detected_axes(instants: DataFrame, keys: Keys) -> DataFrame:
 def timelines(instants: DataFrame, keys: Keys = CITY, step: str | None = None) -> Timelines:
     """Measure the series in ``instants``. ``step`` is ``HOUR``, ``DAY`` or, by default, detected."""
     in_week = Window.partitionBy(*keys, "week").orderBy("ts")
-    instants = materialize(instants.withColumn("gap", F.col("ts") - F.lag("ts").over(in_week)))
+    rows = materialize(instants.withColumn("gap", F.col("ts") - F.lag("ts").over(in_week)))
+    instants, untimed = rows.where("ts IS NOT NULL"), rows.where("ts IS NULL").select(*keys)
     if step is None:
         axes = _detected_axes(instants, keys)
     else:
         extent = ["count(*) AS n_instants", "min(ts) AS start", "max(ts) AS end", f"{step} AS step"]
         axes = instants.groupBy(*keys).agg(*map(F.expr, extent))
-    return Timelines(keys, instants, materialize(axes.selectExpr("*", "(end - start) DIV step + 1 AS n_rows")))
+    axes = materialize(axes.selectExpr("*", "(end - start) DIV step + 1 AS n_rows"))
+    return Timelines(keys, instants, axes, untimed)
 
 
 def min_history_gate(

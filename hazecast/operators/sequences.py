@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.shuffling import shuffled_places
 from hazecast.operators.features import FEATURES, select_features
-from hazecast.operators.skew import number_rows, overlapping_blocks
+from hazecast.operators.skew import attach, overlapping_blocks
 from hazecast.settings import CHUNK_SIZE, CITY, DEFAULT_DATASET, DEFAULT_TRAINING, Keys
 
 
@@ -63,6 +65,10 @@ def series_seed(seed: int, keys: Keys = CITY) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), *keys).bitwiseAND(2**63 - 1)
 
 
+def _shuffled_places(index: pa.Array, n: pa.Array, seed: pa.Array, epoch: pa.Array) -> pa.Array:
+    return pa.array(shuffled_places(*(column.to_numpy() for column in (index, n, seed, epoch))))
+
+
 def assign_batches(
     samples: DataFrame,
     keys: Keys = CITY,
@@ -72,14 +78,15 @@ def assign_batches(
 ) -> DataFrame:
     """Repeat samples for each ``epoch``, with their ``batch`` and the split's ``n_batches``.
 
-    Training samples are ordered by a digest of seed, epoch and ``sample_idx``, as the trainer orders
-    them; other samples stay in time order. The short last batch is kept.
+    Training samples come in the trainer's own order, in which each knows its place without a sort; other
+    samples stay in time order. The short last batch is kept.
     """
-    digest = F.md5(F.concat_ws(":", series_seed(seed, keys), "epoch", "sample_idx"))
-    drawn = samples.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))).withColumn(
-        "_draw", F.when(F.col("split") == "train", digest)
+    split = [*keys, "split"]
+    sized = attach(samples, samples.groupBy(*split).agg(F.count("*").alias("_n")), split)
+    drawn = F.arrow_udf(_shuffled_places, "bigint")("sample_idx", "_n", series_seed(seed, keys), "epoch")
+    placed = sized.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))).withColumn(
+        "_place", F.when(F.col("split") == "train", drawn).otherwise(F.col("sample_idx"))
     )
-    placed = number_rows(drawn, [*keys, "split", "epoch"], ["_draw", "sample_idx"], "_place", count="_n")
     return placed.selectExpr(
         *samples.columns, "epoch", f"(_n - 1) DIV {batch_size} + 1 AS n_batches", f"_place DIV {batch_size} AS batch"
     )

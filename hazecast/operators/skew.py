@@ -21,6 +21,10 @@ BROADCAST_BYTES = "spark.hazecast.broadcastBytes"
 GROUP_ROWS = "spark.hazecast.groupRows"
 _DEFAULT_LIMITS = {BROADCAST_BYTES: 16 * 1024 * 1024, GROUP_ROWS: 200_000}
 
+# The most rows to broadcast, and a size that cannot hold that many distinct keys.
+_BROADCAST_ROWS = 1_000_000
+_FEW_BYTES = 512 * 1024
+
 # Salting the largest thousand keys leaves every other key under 0.1% of the rows.
 _SALTED_KEYS = 1_000
 
@@ -36,6 +40,12 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
 
 
+def can_broadcast(stored: DataFrame) -> bool:
+    """Whether a materialized table is small, in bytes and, since it may compress very well, in rows."""
+    size = stored_bytes(stored)
+    return size <= _limit(stored, BROADCAST_BYTES) and (size <= _FEW_BYTES or stored.count() <= _BROADCAST_ROWS)
+
+
 def salted_join(
     rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "inner", rows_per_task: int | None = None
 ) -> DataFrame:
@@ -67,7 +77,7 @@ def attach(
     The facts are computed once and measured. Small ones are broadcast, others take :func:`salted_join`.
     """
     facts = materialize(facts)
-    if stored_bytes(facts) <= _limit(rows, BROADCAST_BYTES):
+    if can_broadcast(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
     return salted_join(rows, facts, keys, how, rows_per_task)
 

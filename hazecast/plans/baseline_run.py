@@ -15,16 +15,18 @@ from hazecast.operators.cleaning import filter_cities
 from hazecast.operators.dataset import Dataset
 from hazecast.operators.metrics import error_metrics
 from hazecast.operators.profiles import history_status
-from hazecast.plans.download import download, landing_tree
+from hazecast.plans.download import download, download_report, landing_tree
 from hazecast.plans.ingest import ReadingsStore, landed_files
-from hazecast.settings import DEFAULT_DATASET, FIRST_YEAR, LAST_YEAR, DatasetSettings
+from hazecast.session import materialize, run_together
+from hazecast.settings import CITY, DEFAULT_DATASET, FIRST_YEAR, LAST_YEAR, DatasetSettings
 from hazecast.sources.archive import Archive
-from hazecast.sources.store import Table, write_together
+from hazecast.sources.store import Table
 
 STAGES = ("download", "consolidate", "compare")
 
 _METRICS = "city string, model string, n bigint, mae double, rmse double, r2 double, n_files bigint"
 _REJECTED = "city string, n_instants bigint, status string"
+_INCOMPLETE = "city string, n_failed bigint, error string"
 
 
 def _open_run(folder: Folder, arguments: object) -> Folder:
@@ -47,24 +49,33 @@ def archive_to_metrics(
 
     Each stage reads only what the one before has stored, and leaves a mark when it is done. Started
     again, an unfinished run goes on after its last mark, and a finished one begins afresh.
-    Unreadable files end up in ``quarantine``, and cities without a series in ``rejected``.
+    Unreadable files end up in ``quarantine``, and cities without a series in ``rejected``. While files
+    cannot be fetched, their cities are listed in ``incomplete``, nothing is marked, and a restart tries again.
     """
     spark = catalog.sparkSession
     folder, store = Folder(spark, dest), ReadingsStore(spark, dest)
-    metrics, rejected = Table(folder / "metrics", _METRICS), Table(folder / "rejected", _REJECTED)
+    metrics = Table.bucketed(folder / "metrics", _METRICS, "city")
+    rejected = Table.bucketed(folder / "rejected", _REJECTED, "city")
+    incomplete = Table.bucketed(folder / "incomplete", _INCOMPLETE, "city")
 
     def in_scope(rows: DataFrame) -> DataFrame:
         return filter_cities(rows, cities).where(F.col("year").between(first_year, last_year))
 
+    def failures() -> DataFrame:
+        report = in_scope(download_report(folder).read()).join(catalog, ["city", "sensor_id"], "semi")
+        totals = [F.sum("n_failed").alias("n_failed"), F.min("error").alias("error")]
+        return report.where("n_failed > 0").groupBy("city").agg(*totals)
+
     def compare() -> None:
         dataset = Dataset(in_scope(store.readings.read()), settings=settings)
         readable = in_scope(store.files.read()).groupBy("city").agg(F.expr("count_if(status = 'ok') AS n_files"))
         scores = error_metrics(baseline_forecasts(dataset.series)).join(readable, "city")
-        status = history_status(dataset, filter_cities(catalog, cities))
-        write_together(
+        status = materialize(history_status(dataset, filter_cities(catalog, cities)))
+        run_together(
             spark,
-            lambda: metrics.replace(scores, status),
-            lambda: rejected.replace(status.where("status NOT IN ('ok', 'no_sequences')"), status),
+            lambda: metrics.upsert(scores, CITY, status),
+            lambda: rejected.upsert(status.where("status NOT IN ('ok', 'no_sequences')"), CITY, status),
+            lambda: incomplete.upsert(failures(), CITY, status),
         )
 
     work = {
@@ -76,5 +87,6 @@ def archive_to_metrics(
     for stage in STAGES[: STAGES.index(stop_after) + 1]:
         if not run.has(stage):
             work[stage]()
-            run.mark(stage)
+            if run.has(STAGES[0]) or failures().isEmpty():
+                run.mark(stage)
     return metrics

@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.folders import Folder
-from hazecast.models.saved import latest_runs
+from hazecast.models.saved import as_tensors, latest_runs
 from hazecast.operators.cleaning import filter_cities
-from hazecast.operators.features import SCALER_TYPE
+from hazecast.operators.features import FEATURES, SCALER_TYPE
 from hazecast.operators.metrics import error_metrics, metric_bars
 from hazecast.operators.skew import attach
-from hazecast.session import materialize
+from hazecast.session import materialize, run_together
 from hazecast.settings import Keys
-from hazecast.sources.store import Table, write_together
+from hazecast.sources.store import Table
 from hazecast.sources.tables import SCHEMAS, read_table
 
 CITY_RUN: Keys = ("city", "run_id")
 
 # How a run's inputs were prepared. Runs made elsewhere may not say.
-_PREPARATION = {"parameter": "string", "sequence_length": "int", "scaler": SCALER_TYPE}
+_PREPARATION = {"parameter": "string", "sequence_length": "int", "n_inputs": "int", "scaler": SCALER_TYPE}
 _RUNS = ", ".join([SCHEMAS["saved_runs"], *map(" ".join, _PREPARATION.items()), "replaced_run_id bigint"])
+_WEIGHTS = "city string, run_id bigint, tensor_name string, shape array<int>, weights array<double>"
 _METRICS = "city string, run_id bigint, model string, n bigint, mae double, rmse double, r2 double"
 
 
@@ -34,14 +36,48 @@ class Runs:
 
     runs: DataFrame
     tensors: DataFrame
-    epochs: DataFrame
-    forecasts: DataFrame
+    epochs: DataFrame | None = None
+    forecasts: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> Runs:
         names = ("saved_runs", "saved_weights", "saved_epochs", "saved_forecasts")
         return cls(*[read_table(spark, folder, name) for name in names])
 
+    @classmethod
+    def of_networks(
+        cls, networks: DataFrame, parameter: str, epochs: DataFrame | None = None, forecasts: DataFrame | None = None
+    ) -> Runs:
+        """Each city's trained network, with ``run_id`` and ``saved_at``, as a run. The other rows go by ``city``."""
+        networks = materialize(networks.withColumns({"train_samples": F.col("n_train"), "parameter": F.lit(parameter)}))
+        settings = ("hidden_size", "num_layers", "dropout", "batch_size", "learning_rate", "max_epochs")
+        runs = networks.select(*CITY_RUN, "saved_at", *settings, "train_samples", *_PREPARATION)
+
+        def of_their_run(rows: DataFrame | None) -> DataFrame | None:
+            return None if rows is None else attach(rows, networks.select(*CITY_RUN), ["city"])
+
+        return cls(runs, as_tensors(networks, ["run_id"]), of_their_run(epochs), of_their_run(forecasts))
+
+    def with_scalers(self, scalers: DataFrame) -> Runs:
+        """Give the runs their ``scaler`` from rows ``(run_id, feature, mean, scale)``; only network features count."""
+        entries = F.expr("map_from_entries(collect_set(struct(feature, struct(mean, scale)))) AS scaler")
+        by_run = scalers.where(F.col("feature").isin(*FEATURES)).groupBy("run_id").agg(entries)
+        return replace(self, runs=self.runs.join(by_run, "run_id", "left"))
+
+
+def _stamped(networks: DataFrame, saved_at: Column) -> DataFrame:
+    return networks.withColumns({"saved_at": saved_at, "run_id": F.xxhash64("city", saved_at).bitwiseAND(2**63 - 1)})
+
+
+def saved_now(networks: DataFrame) -> DataFrame:
+    """Give each city's network a new ``run_id``, and the present time as ``saved_at``."""
+    return _stamped(networks, F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz"))
+
+
+def successors(networks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Date each city's network just after its run. Saving it twice is then harmless, and a later run still wins."""
+    return _stamped(networks.join(runs.select("city", "saved_at"), "city"), F.expr("saved_at + INTERVAL 1 MICROSECOND"))
+
 
 def of_runs(rows: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
     """The rows that belong to ``runs``, with their run's ``city`` and further ``columns``."""
@@ -49,42 +85,58 @@ def of_runs(rows: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
     return attach(rows, runs, ["run_id"]).select("city", *rows.columns, *columns)
 
 
+def _drop_other_runs(table: Table, current: DataFrame) -> None:
+    outdated = materialize(table.read(current).select(*CITY_RUN).distinct().join(current, list(CITY_RUN), "anti"))
+    if not outdated.isEmpty():
+        table.update(outdated, lambda stored: attach(stored, outdated, CITY_RUN, "anti"), may_empty=True)
+
+
 class CheckpointStore:
     """Five tables under ``dest``, each with a folder per city.
 
-    ``runs`` says which run a city holds and is written last. A save that was stopped has therefore
-    not happened yet as far as the next save can tell, and is made again in full.
+    ``runs`` says which run a city holds. A new run is first stored beside the old one, then named there,
+    and only then is the old one dropped. After a stop, each city thus has one of the two, whole.
     """
 
     def __init__(self, spark: SparkSession, dest: str):
         self._spark, folder = spark, Folder(spark, dest)
         self.runs = Table(folder / "runs", _RUNS)
-        self.weights = Table(folder / "weights", f"city string, {SCHEMAS['saved_weights']}")
+        self.weights = Table(folder / "weights", _WEIGHTS)
         self.history = Table(folder / "history", f"city string, {SCHEMAS['saved_epochs']}")
         self.forecasts = Table(folder / "forecasts", f"city string, {SCHEMAS['saved_forecasts']}")
         self.metrics = Table(folder / "metrics", _METRICS)
 
     def model_save(self, saved: Runs) -> None:
         """Store each city's latest run, if it is newer than the one held, in place of the whole checkpoint."""
-        held = self.runs.read().selectExpr("city", "run_id AS replaced_run_id", "saved_at AS held_at")
+        self._recover()
+        held = self.runs.read(saved.runs).selectExpr("city", "run_id AS replaced_run_id", "saved_at AS held_at")
         is_newer = "held_at IS NULL OR saved_at > held_at OR (saved_at = held_at AND run_id > replaced_run_id)"
         absent = {name: F.lit(None).cast(kind) for name, kind in _PREPARATION.items() if name not in saved.runs.columns}
         runs = saved.runs.withColumns(absent)
         newer = materialize(latest_runs(runs).join(held, "city", "left").where(is_newer))
-        if newer.isEmpty():
-            return
-        forecasts = of_runs(saved.forecasts, newer)
-        parts = [
-            (self.weights, of_runs(saved.tensors, newer)),
-            (self.history, of_runs(saved.epochs, newer)),
-            (self.forecasts, forecasts),
-            (self.metrics, error_metrics(forecasts, CITY_RUN)),
-        ]
-        write_together(self._spark, *[partial(table.replace, rows, newer) for table, rows in parts])
-        self.runs.replace(newer)
+        was_used = self.runs.folder.exists()
+        if not newer.isEmpty():
+            given = {self.weights: saved.tensors, self.history: saved.epochs, self.forecasts: saved.forecasts}
+            parts = {table: of_runs(rows, newer) for table, rows in given.items() if rows is not None}
+            if self.forecasts in parts:
+                parts[self.metrics] = error_metrics(parts[self.forecasts], CITY_RUN)
+            run_together(self._spark, *[partial(table.upsert, rows, CITY_RUN, newer) for table, rows in parts.items()])
+            self.runs.update(newer, lambda stored: newer)
+        if was_used:
+            current = materialize(self.runs.read(saved.runs).select(*CITY_RUN))
+            run_together(self._spark, *[partial(_drop_other_runs, table, current) for table in self._parts])
+
+    @property
+    def _parts(self) -> tuple[Table, ...]:
+        return self.weights, self.history, self.forecasts, self.metrics
+
+    def _recover(self) -> None:
+        for table in (*self._parts, self.runs):
+            table.recover()
 
     def load(self, cities: Collection[str] | None = None) -> Runs:
-        """Whole checkpoints, ready for the jobs of :mod:`hazecast.plans.saved_networks`."""
+        """Whole checkpoints, ready for evaluation, forecasting and export."""
+        self._recover()
         tables = (self.runs, self.weights, self.history, self.forecasts)
         return Runs(*[filter_cities(table.read(), cities).drop("replaced_run_id") for table in tables])
 
@@ -93,7 +145,9 @@ class CheckpointStore:
 
         An unknown city, an unknown name and a missing store all give no rows.
         """
-        entries = metric_bars(filter_cities(self.metrics.read(), cities), CITY_RUN, ("MAE", "RMSE", "R2"))
+        held = filter_cities(self.runs.read(), cities).selectExpr("city", "run_id AS held")
+        current = filter_cities(self.metrics.read(), cities).join(held, "city", "left")
+        entries = metric_bars(current.where("held IS NULL OR held = run_id"), CITY_RUN, ("MAE", "RMSE", "R2"))
         if name is not None:
             entries = entries.where((F.col("model") == name) | (F.col("metric") == name))
         return entries.select("city", "model", "metric", "run_id", "value")

@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.folders import Folder
-from hazecast.models.saved import as_tensors
 from hazecast.operators.dataset import Dataset
-from hazecast.plans.checkpoints import CITY_RUN, CheckpointStore, Runs
+from hazecast.plans.checkpoints import CITY_RUN, CheckpointStore, Runs, saved_now
 from hazecast.plans.ingest import readings_scan
 from hazecast.plans.reports import report_write, run_summary
-from hazecast.plans.training import Comparison, train_and_score
+from hazecast.plans.training import train_and_score
+from hazecast.session import run_together
 from hazecast.settings import DEFAULT_DATASET, DEFAULT_TRAINING, DatasetSettings, TrainingSettings
-from hazecast.sources.store import Table, write_tables, write_together
+from hazecast.sources.store import Table, write_tables
 
 
 @dataclass(frozen=True)
@@ -29,22 +27,6 @@ class FullRun:
     untrained: Table
 
 
-def as_runs(comparison: Comparison, parameter: str, saved_at: datetime) -> Runs:
-    """Each city's outcome as a run of its own, in the form in which earlier runs are kept."""
-    stamp = F.lit(saved_at.astimezone(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-    run_id = F.xxhash64("city", stamp).bitwiseAND(2**63 - 1)
-    models = comparison.models.withColumns(
-        {"run_id": run_id, "saved_at": stamp, "train_samples": F.col("n_train"), "parameter": F.lit(parameter)}
-    )
-    settings = ("hidden_size", "num_layers", "dropout", "batch_size", "learning_rate", "max_epochs", "train_samples")
-    return Runs(
-        runs=models.select(*CITY_RUN, "saved_at", *settings, "parameter", "sequence_length", "scaler"),
-        tensors=as_tensors(models, ["run_id"]),
-        epochs=comparison.history.withColumn("run_id", run_id),
-        forecasts=comparison.forecasts.withColumn("run_id", run_id),
-    )
-
-
 def train_report_and_save(
     spark: SparkSession,
     root: str,
@@ -62,13 +44,17 @@ def train_report_and_save(
     folder = Folder(spark, dest)
     dataset = Dataset(readings_scan(spark, root, dest, cities).records, settings=settings)
     comparison = train_and_score(dataset, dest, training)
-    runs = as_runs(comparison, settings.parameter, datetime.now(UTC))
+    runs = Runs.of_networks(saved_now(comparison.models), settings.parameter, comparison.history, comparison.forecasts)
     checkpoints = CheckpointStore(spark, (folder / "checkpoints").path)
-    _, reports, summary, untrained = write_together(
+
+    def write(name: str, rows: DataFrame, scope: DataFrame) -> Table:
+        return write_tables(folder, {name: rows}, scope, bucketed=[name])[name]
+
+    _, reports, summary, untrained = run_together(
         spark,
         lambda: checkpoints.model_save(runs),
         lambda: report_write(runs, (folder / "reports").path, file_format=file_format),
-        lambda: write_tables(folder, {"summary": run_summary(runs.forecasts, CITY_RUN)})["summary"],
-        lambda: write_tables(folder, {"untrained": comparison.untrained}, dataset.members)["untrained"],
+        lambda: write("summary", run_summary(runs.forecasts, CITY_RUN), runs.runs),
+        lambda: write("untrained", comparison.untrained, dataset.members),
     )
     return FullRun(dataset, checkpoints, reports, summary, untrained)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from hazecast.folders import Folder
 from hazecast.operators.catalog import SENSOR_YEAR, download_plan, with_path_fields
 from hazecast.operators.cleaning import city_frame, filter_cities
-from hazecast.session import materialize
+from hazecast.session import materialize, run_together
 from hazecast.settings import FIRST_YEAR, LAST_YEAR, Keys
 from hazecast.sources.archive import Archive
 from hazecast.sources.file_tree import FileTree
 from hazecast.sources.gzip_csv import TEXT_COLUMNS, ParsedFiles, inspect_files, parse_files
-from hazecast.sources.store import Table, write_together
+from hazecast.sources.store import Table
 
 FILE_KEY: Keys = (*SENSOR_YEAR, "file_path")
 
@@ -79,7 +79,7 @@ class ReadingsStore:
         self.quarantine = Table(self._folder / "quarantine", _QUARANTINE)
 
     def _store(self, parsed: ParsedFiles, on: Keys, write_readings: Callable[[], None]) -> None:
-        write_together(
+        run_together(
             self._folder.spark, write_readings, lambda: self.quarantine.upsert(parsed.unreadable(), on, parsed.files)
         )
         self.files.upsert(parsed.files, on)

@@ -13,9 +13,11 @@ from hazecast.operators.dataset import Dataset
 from hazecast.operators.features import SPLITS, scaler_rows
 from hazecast.operators.profiles import classify_readings, history_status, sensor_quality
 from hazecast.operators.sequences import sliding_sequences
-from hazecast.session import materialize, run_together
-from hazecast.settings import DEFAULT_DATASET, FINE_DUST, DatasetSettings
-from hazecast.sources.store import Table, write_tables, write_together
+from hazecast.session import OPEN_FOLDERS, materialize, parallelism, run_together
+from hazecast.settings import CHUNK_SIZE, DEFAULT_DATASET, FINE_DUST, DatasetSettings
+from hazecast.sources.store import Table, write_tables
+
+_CHUNKS_PER_FILE = 256
 
 
 def audit_readings(readings: DataFrame, dest: str, parameter: str = FINE_DUST) -> DataFrame:
@@ -31,6 +33,17 @@ def audit_readings(readings: DataFrame, dest: str, parameter: str = FINE_DUST) -
     return report
 
 
+def _chunks_by_folder(dataset: Dataset) -> DataFrame:
+    """The chunks, shuffled and sorted into place before they grow 24-fold.
+
+    A task gets few enough folders to write them side by side, so the samples are not sorted again.
+    """
+    n_series, n_rows = dataset.lines.axes.selectExpr("count(*)", "coalesce(sum(n_rows), 0)").first()
+    work = max(2 * n_series * len(SPLITS) / OPEN_FOLDERS, n_rows / (CHUNK_SIZE * _CHUNKS_PER_FILE))
+    tasks, part = parallelism(dataset.readings.sparkSession, work), F.expr(f"chunk DIV {_CHUNKS_PER_FILE}")
+    return dataset.chunks().repartition(tasks, "city", "split", part).sortWithinPartitions("city", "split", "chunk")
+
+
 def prepare_dataset(
     readings: DataFrame,
     dest: str,
@@ -52,14 +65,13 @@ def prepare_dataset(
         "rejected": history_status(dataset).where("status != 'ok'"),
     }
 
-    # The chunks are shuffled into place before they grow 24-fold, not the samples afterwards.
     splits = dataset.members.withColumn("split", F.explode(F.lit(list(SPLITS))))
-    chunks = dataset.chunks().hint("rebalance", *splits.columns)
+    chunks = _chunks_by_folder(dataset)
     name, samples = ("sequence_chunks", chunks) if packed else ("sequences", sliding_sequences(chunks))
     by_split = Table(folder / name, samples.schema, splits.columns)
-    tables, _ = write_together(
+    tables, _ = run_together(
         folder.spark,
-        lambda: write_tables(folder, by_city, dataset.members),
+        lambda: write_tables(folder, by_city, dataset.members, bucketed=("scaler", "rejected")),
         lambda: by_split.replace(samples, splits, arranged=True),
     )
     return tables | {name: by_split}

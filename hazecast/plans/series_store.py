@@ -15,7 +15,7 @@ from hazecast.settings import CITY, DEFAULT_DATASET, DatasetSettings
 from hazecast.sources.store import Table
 
 _TOTALS = "delivery string, city string, ts timestamp_ntz, n_readings bigint, n_values bigint, total double"
-_SERIES = "city string, ts timestamp_ntz, idx bigint, value double, imputed boolean"
+SERIES = "city string, ts timestamp_ntz, idx bigint, value double, imputed boolean"
 
 # A value is reported as updated if it moves by more than the first. It is stored anew if it moves by
 # more than the second, which is above the noise of summing in another order.
@@ -34,7 +34,7 @@ class SeriesStore:
         folder = Folder(spark, dest)
         self.settings = settings
         self.totals = Table(folder / "totals", _TOTALS, ["delivery"])
-        self.series = Table(folder / "series", _SERIES)
+        self.series = Table(folder / "series", SERIES)
 
     def merge(self, readings: DataFrame, delivery: str) -> DataFrame:
         """Merge in the readings of a named delivery, and count what that changes in each city.
@@ -44,9 +44,9 @@ class SeriesStore:
         """
         sums = reading_totals(filter_parameter(readings, self.settings.parameter))
         sums = materialize(sums.withColumn("delivery", F.lit(delivery)))
-        is_this = F.col("delivery") == delivery
-        touched = materialize(sums.select("city").union(self.totals.read().where(is_this).select("city")).distinct())
-        self.totals.replace(sums, arranged=True)
+        this = readings.sparkSession.range(1).select(F.lit(delivery).alias("delivery"))
+        touched = materialize(sums.select("city").union(self.totals.read(this).select("city")).distinct())
+        self.totals.replace(sums, this, arranged=True)
 
         instants = merge_totals(attach(self.totals.read(), touched, CITY, "semi"))
         new = materialize(regular_series(min_history_gate(timelines(instants), self.settings.min_instants)))

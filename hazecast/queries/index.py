@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.queries import archive, baselines, networks, reports, series, streams, training
+from hazecast.queries import archive, baselines, checkpoints, networks, reports, series, streams, training
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules that returns a DataFrame."""
     return {
         name: function
-        for module in (archive, series, baselines, networks, training, reports, streams)
+        for module in (archive, series, baselines, networks, checkpoints, training, reports, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

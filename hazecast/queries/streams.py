@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.operators.catalog import SENSOR_YEAR
 from hazecast.plans.ingest import FILE_KEY, ReadingsStore
 from hazecast.session import scratch_path
+from hazecast.sources.store import Table
 from hazecast.sources.tables import read_table
 from hazecast.streaming import errors, files, readings
 from hazecast.streaming.runner import replay
 
+_READINGS_PER_PARTITION = 100_000
+
+
+def _backfilled(table: Table, keep: Callable[..., StreamingQuery], folder: str, deliveries: int) -> DataFrame:
+    job = partial(keep, table=table)
+    replay(table.folder.spark, folder, "readings", "arrived_at", job, deliveries, readings.INPUT_COLUMNS)
+    return table.read().drop(*readings.STATE_COLUMNS)
+
 
 def stream_file_ingest(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
     """Load archive files as they appear; the winning object and stored rows of each file name."""
@@ -29,24 +41,27 @@ def stream_file_ingest(spark: SparkSession, folder: str, deliveries: int = 3) ->
 
 
 def stream_city_means(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
-    """Each city's mean per instant, kept up to date as readings arrive, late ones included."""
-    table = readings.city_means_table(spark, scratch_path(spark, "stream"))
-    replay(spark, folder, "readings", "arrived_at", lambda new: readings.keep_city_means(new, table), deliveries)
-    return table.read().drop(*readings.STATE_COLUMNS)
+    """Each city's mean per instant, kept up to date as readings arrive, late ones included.
+
+    The table's partitions are sized to the readings: several days each, or several per day.
+    """
+    extent = "count(*) + 1", "coalesce(datediff(max(arrived_at), min(arrived_at)), 0) + 1"
+    n_readings, n_days = read_table(spark, folder, "readings").selectExpr(*extent).first()
+    per_day = n_readings / _READINGS_PER_PARTITION / n_days
+    table = readings.city_means_table(spark, scratch_path(spark, "stream"), math.ceil(1 / per_day), math.ceil(per_day))
+    return _backfilled(table, readings.keep_city_means, folder, deliveries)
 
 
 def stream_history_gate(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
     """When each city first had enough history to be trained."""
     table = readings.history_gate_table(spark, scratch_path(spark, "stream"))
-    replay(spark, folder, "readings", "arrived_at", lambda new: readings.keep_history_gate(new, table), deliveries)
-    return table.read().drop(*readings.STATE_COLUMNS)
+    return _backfilled(table, readings.keep_history_gate, folder, deliveries)
 
 
 def stream_next_baselines(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
     """A live persistence and moving-average forecast of each city's next value."""
     table = readings.next_baselines_table(spark, scratch_path(spark, "stream"))
-    replay(spark, folder, "readings", "arrived_at", lambda new: readings.keep_next_baselines(new, table), deliveries)
-    return table.read().drop(*readings.STATE_COLUMNS)
+    return _backfilled(table, readings.keep_next_baselines, folder, deliveries)
 
 
 def stream_error_metrics(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:

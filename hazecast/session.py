@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -19,17 +19,22 @@ from pyspark.sql.types import ArrayType, BinaryType
 from hazecast.folders import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+OPEN_FOLDERS = 48
 
-# Spark's lower bounds on task size would leave most cores idle on a few well-compressed megabytes.
-# Large inputs are sized by the upper bounds, which stay as they are.
-_SMALL_TASKS = {
+_SQL_DEFAULTS = {
+    # Spark's lower bounds on task size would leave most cores idle on a few well-compressed megabytes.
+    # Large inputs are sized by the upper bounds, which stay as they are.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # A task that fills no more folders than this writes them without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FOLDERS),
 }
 
 # One row of weights or samples can be megabytes, and a reader may unpack a whole row group at once.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024), "parquet.page.size.row.check.min": "1"}
 
+_MOST_THREADS = 16
+
 _scratch_lock = threading.Lock()
 _scratch_roots: WeakKeyDictionary[SparkContext, OwnFolder] = WeakKeyDictionary()
 _block_scratch: ContextVar[Folder | None] = ContextVar("block_scratch", default=None)
@@ -106,17 +111,15 @@ def remove_scratch(spark: SparkSession) -> None:
             root.remove()
 
 
-@contextmanager
-def defaults_applied(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Use these SQL settings for the length of a block, except those that the user has set."""
-    unset = [name for name in conf if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, conf[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def apply_defaults(spark: SparkSession) -> None:
+    """Give the session the SQL settings that these jobs want, except those that its owner has set.
+
+    They are never taken back, so no plan depends on what other threads are doing.
+    """
+    listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    for name, value in (_SQL_DEFAULTS | listers).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def parquet_options(frame: DataFrame) -> dict[str, str]:
@@ -125,10 +128,10 @@ def parquet_options(frame: DataFrame) -> dict[str, str]:
     return _SMALL_ROW_GROUPS if has_wide_rows else {}
 
 
-def write_parquet(frame: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a plain Parquet folder, on all cores even if the input is small."""
-    with defaults_applied(frame.sparkSession, _SMALL_TASKS):
-        frame.write.options(**parquet_options(frame)).parquet(path, mode)
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder, on all cores even if the input is small."""
+    apply_defaults(frame.sparkSession)
+    frame.write.options(**parquet_options(frame)).partitionBy(*partition_by).parquet(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -153,6 +156,7 @@ def stored_bytes(frame: DataFrame) -> int:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    apply_defaults(spark)
+    with ThreadPoolExecutor(max_workers=_MOST_THREADS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -53,8 +53,8 @@ class TrainingSettings:
 
     ``city_batch_sizes`` overrides ``batch_size`` for the cities it names. With ``restore_best``
     the weights of the best epoch are kept, otherwise those of the last. Progress is saved every
-    ``epochs_per_save`` epochs. A model with more than ``shard_size`` training samples is
-    split over several tasks; the default has room for ten hourly years.
+    ``epochs_per_save`` epochs. A task holds at most ``shard_size`` samples of a series, which
+    bounds its memory and changes no result; the default has room for ten hourly years.
     """
 
     hidden_size: int = 128

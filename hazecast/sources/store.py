@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from typing import Any
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.folders import Folder, OwnFolder
-from hazecast.session import defaults_applied, materialize, parallelism, parquet_options, run_together, write_parquet
+from hazecast.session import apply_defaults, materialize, parquet_options, run_together, write_parquet
 from hazecast.settings import CITY, Keys
 
 DEFAULT_BUCKETS = 16
 
-# Opening a folder costs more than a few rows do, so even a small write is spread over all cores.
-_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Up to this many partitions are opened by name. For more, the table is listed and pruned by a join.
+_NAMED_PARTITIONS = 256
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FORMAT_OPTIONS = {
     "json": _TIME_FORMAT,
@@ -39,9 +39,8 @@ class Table:
 
     ``computed`` gives SQL for whole-number partition columns that are not part of the ``schema``.
 
-    Partitions are replaced through Spark's dynamic overwrite, and nothing else is ever removed. A
-    partition that loses all its rows is therefore overwritten with one row of nulls, which
-    :meth:`read` leaves out. For that, the first column that is no partition column is never null.
+    Partitions are replaced through Spark's overwrite, and nothing else is ever removed. One that loses
+    all its rows keeps a file without rows, so any reader of the folder sees just the real ones.
     """
 
     folder: Folder
@@ -83,22 +82,31 @@ class Table:
         casts = [f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self._struct]
         return self._with_partitions(rows.selectExpr(*casts))
 
+    def _partitions(self, rows: DataFrame) -> DataFrame:
+        """The distinct partitions of rows that have the partition columns, as text."""
+        return rows.select(*[F.col(name).cast("string") for name in self.partition_by]).distinct()
+
+    def _subfolder(self, partition: Row) -> Folder:
+        naming = self._spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return self.folder / "/".join(map(naming.getPartitionPathString, self.partition_by, partition))
+
+    def _load(self, folders: list[Folder]) -> DataFrame:
+        if paths := [folder.path for folder in folders if folder.exists()]:
+            apply_defaults(self._spark)
+            reader = self._spark.read.schema(self._stored_struct).options(**_FORMAT_OPTIONS.get(self.file_format, {}))
+            return reader.load(paths, self.file_format, basePath=self.folder.path)
+        nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._stored_struct]
+        return self._spark.range(1).selectExpr(*nulls).limit(0)
+
     def _scan(self, scope: DataFrame | None) -> DataFrame:
-        if not self.folder.exists():
-            nulls = [
-                f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._stored_struct
-            ]
-            return self._spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self._spark.read.schema(self._stored_struct).options(**_FORMAT_OPTIONS.get(self.file_format, {}))
-        listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(self._spark))}
-        with defaults_applied(self._spark, listers):
-            rows = reader.load(self.folder.path, self.file_format)
-        if scope is not None:
-            touched = materialize(self._with_partitions(scope).groupBy(*self.partition_by).count())
-            # Spark prunes partitions by a join's other side only if that side is filtered.
-            rows = rows.join(touched.where("count > 0"), list(self.partition_by), "semi")
-        never_null = next(name for name in self._struct.names if name not in self.partition_by)
-        return rows.where(F.col(never_null).isNotNull())
+        if scope is None or not self.folder.exists():
+            return self._load([self.folder])
+        scope = self._with_partitions(scope)
+        if len(named := self._partitions(scope).take(_NAMED_PARTITIONS + 1)) <= _NAMED_PARTITIONS:
+            return self._load([self._subfolder(partition) for partition in named])
+        # Spark prunes partitions by a join's other side only if that side is filtered.
+        touched = materialize(scope.groupBy(*self.partition_by).count()).where("count > 0")
+        return self._load([self.folder]).join(touched, list(self.partition_by), "semi")
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """The rows as of now, of all partitions or those that ``scope`` falls in; none if never written."""
@@ -136,43 +144,47 @@ class Table:
             self._publish(self._conform(revise(self.read())))
             return
 
-        partitions, stored = list(self.partition_by), self._scan(scope)
-        pending = OwnFolder.inside(self.folder / "_pending", "change")
-        write_parquet(self._conform(revise(stored.select(*self._struct.names))), pending.path)
+        stored, pending = self._scan(scope), OwnFolder.inside(self.folder / "_pending", "change")
+        write_parquet(self._conform(revise(stored.select(*self._struct.names))), (pending / "rows").path)
         if may_empty:
-            filled = self._read_pending(pending).select(*partitions).distinct()
-            emptied = stored.select(*partitions).distinct().join(filled, partitions, "anti")
-            write_parquet(emptied, pending.path, "append")
+            emptied = self._partitions(stored).subtract(self._partitions(self._pending_rows(pending)))
+            write_parquet(emptied, (pending / "emptied").path)
         pending.mark("_READY")
-        self._publish(self._read_pending(pending))
+        self._swap_in(pending)
         pending.unmark("_READY")
         pending.remove()
 
-    def _read_pending(self, pending: Folder) -> DataFrame:
-        return self._spark.read.schema(self._stored_struct).parquet(pending.path)
+    def _pending_rows(self, pending: Folder) -> DataFrame:
+        return self._spark.read.schema(self._stored_struct).parquet((pending / "rows").path)
+
+    def _swap_in(self, pending: Folder) -> None:
+        self._publish(self._pending_rows(pending))
+        if pending.has("emptied"):
+            names = ", ".join(f"{name} string" for name in self.partition_by)
+            emptied = self._spark.read.schema(names).parquet((pending / "emptied").path)
+            for some in batched(emptied.toLocalIterator(), _NAMED_PARTITIONS):
+                run_together(self._spark, *[partial(self._empty, partition) for partition in some])
+
+    def _empty(self, partition: Row) -> None:
+        writer = self._load([]).drop(*self.partition_by).write.options(**_FORMAT_OPTIONS.get(self.file_format, {}))
+        writer.save(self._subfolder(partition).path, self.file_format, "overwrite")
 
     def recover(self) -> None:
         """Finish a swap that an earlier run left half done. Every write does this first."""
         for name in (self.folder / "_pending").names():
             pending = self.folder / "_pending" / name
             if pending.has("_READY") and not pending.has("_PUBLISHED"):
-                self._publish(self._read_pending(pending))
+                self._swap_in(pending)
                 pending.mark("_PUBLISHED")
 
     def _publish(self, rows: DataFrame, arranged: bool = False) -> None:
+        apply_defaults(rows.sparkSession)
         # Rebalancing gives a small partition one file, and splits a large one over many tasks.
         rows = rows if arranged else rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by).options(**parquet_options(rows))
         writer = writer.options(partitionOverwriteMode="dynamic", **_FORMAT_OPTIONS.get(self.file_format, {}))
-        with defaults_applied(rows.sparkSession, _MANY_WRITERS):
-            # A new table has nothing to swap out, and is moved into place by whole subtrees.
-            writer.save(self.folder.path, self.file_format, "overwrite" if self.folder.exists() else "append")
-
-
-def write_together(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
-    """Write to several different tables at once."""
-    with defaults_applied(spark, _MANY_WRITERS):
-        return run_together(spark, *writes)
+        # A new table has nothing to swap out, and is moved into place by whole subtrees.
+        writer.save(self.folder.path, self.file_format, "overwrite" if self.folder.exists() else "append")
 
 
 def write_tables(
@@ -181,8 +193,20 @@ def write_tables(
     scope: DataFrame | None = None,
     partition_by: Keys = CITY,
     file_format: str = "parquet",
+    bucketed: Collection[str] = (),
 ) -> dict[str, Table]:
-    """Write each frame to the table of its name under ``dest``; see :meth:`Table.replace`."""
-    tables = {name: Table(dest / name, rows.schema, partition_by, {}, file_format) for name, rows in frames.items()}
-    write_together(dest.spark, *[partial(tables[name].replace, rows, scope) for name, rows in frames.items()])
-    return tables
+    """Write each frame to the table of its name under ``dest``, all at once; see :meth:`Table.replace`.
+
+    The tables named in ``bucketed`` have few rows per key, and get buckets in place of a folder per key.
+    """
+
+    def write(name: str, rows: DataFrame) -> Table:
+        if name in bucketed:
+            table = Table.bucketed(dest / name, rows.schema, partition_by[0])
+            table.upsert(rows, partition_by, scope)
+        else:
+            table = Table(dest / name, rows.schema, partition_by, {}, file_format)
+            table.replace(rows, scope)
+        return table
+
+    return dict(zip(frames, run_together(dest.spark, *[partial(write, *item) for item in frames.items()])))

@@ -19,6 +19,7 @@ SCHEMAS = {
     "saved_weights": "run_id bigint, tensor_name string, shape array<int>, weights array<float>",
     "saved_epochs": "run_id bigint, epoch int, train_loss double, val_loss double, seconds double",
     "saved_forecasts": "run_id bigint, model string, ts timestamp_ntz, actual double, prediction double",
+    "saved_scalers": "run_id bigint, feature string, mean double, scale double",
 }
 
 

@@ -30,12 +30,19 @@ _GATE = """city string, ready boolean, ready_at timestamp_ntz, instants_missing
 _BASELINES = f"""city string, last_ts timestamp_ntz, n_recent int, persistence double,
                  {", ".join(f"ma{size} double" for size in WINDOWS)},
                  recent array<struct<ts: timestamp_ntz, total: double, n: bigint>>, batch_id bigint"""
+# The columns of the readings that these jobs use.
+INPUT_COLUMNS = ("city", "datetime", "parameter", "value", "arrived_at")
 # What the three tables hold only for the sake of the next merge.
 STATE_COLUMNS = ("total", "earliest", "recent", "batch_id")
 
 
-def city_means_table(spark: SparkSession, dest: str) -> Table:
-    return Table.monthly(Folder(spark, dest) / "city_means", _MEANS)
+def city_means_table(spark: SparkSession, dest: str, days: int = 1, buckets: int = DEFAULT_BUCKETS) -> Table:
+    """A partition per span of ``days`` and bucket of cities, so a late reading rewrites little. Set both for good."""
+    layout = {
+        f"span_of_{days}": f"unix_date(date(ts)) DIV {days}",
+        f"bucket_of_{buckets}": f"pmod(xxhash64(city), {buckets})",
+    }
+    return Table(Folder(spark, dest) / "city_means", _MEANS, list(layout), layout)
 
 
 def history_gate_table(spark: SparkSession, dest: str, buckets: int = DEFAULT_BUCKETS) -> Table:
@@ -63,7 +70,7 @@ def _keep(
 def keep_city_means(
     readings: DataFrame, table: Table, parameter: str = FINE_DUST, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each city's mean per instant in a :func:`city_means_table`. Only touched months are rewritten."""
+    """Keep each city's mean per instant in a :func:`city_means_table`. Only a batch's own instants are merged."""
 
     def reduce_batch(batch: DataFrame) -> DataFrame:
         sums = ["count(*) AS n_readings", "count(value) AS n_values", "sum(value) AS total"]
@@ -72,11 +79,14 @@ def keep_city_means(
 
     def merge(stored: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
         def added(name: str) -> str:
-            return f"IF(max(batch_id) >= {batch_id}, sum(IF(batch_id IS NULL, NULL, {name})), sum({name})) AS {name}"
-
-        totals = [*map(added, ("n_readings", "n_values", "total")), "max(last_arrived_at) AS last_arrived_at"]
-        merged = stored.unionByName(news, allowMissingColumns=True).groupBy("city", "ts").agg(*map(F.expr, totals))
-        return merged.selectExpr("*", "try_divide(total, n_values) AS value", f"{batch_id} AS batch_id")
+            both = f"coalesce(old.{name} + new.{name}, old.{name}, new.{name})"
+            return f"IF(old.batch_id >= {batch_id}, old.{name}, {both}) AS {name}"
+
+        key, latest = ["city", "ts"], "greatest(old.last_arrived_at, new.last_arrived_at) AS last_arrived_at"
+        pairs = news.alias("new").join(stored.join(news, key, "semi").alias("old"), key, "left")
+        sums = pairs.selectExpr(*key, *map(added, ("n_readings", "n_values", "total")), latest)
+        changed = sums.selectExpr("*", "try_divide(total, n_values) AS value", f"{batch_id}L AS batch_id")
+        return stored.join(news, key, "anti").unionByName(changed)
 
     return _keep(readings, table, reduce_batch, merge, every)
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazecast.folders import Folder, OwnFolder
 from hazecast.session import scratch_path, temporary_scratch, write_parquet
 from hazecast.sources.tables import SCHEMAS, read_table
 
@@ -39,17 +40,21 @@ def replay(
     arrival: str,
     start_job: Callable[[DataFrame], StreamingQuery],
     deliveries: int = 3,
+    columns: Sequence[str] = ("*",),
 ) -> None:
     """Backfill a streaming job from a stored table, in order of its ``arrival`` column.
 
-    The table is cut into deliveries of about equal size. After each, the job is started from its
-    saved progress, catches up and stops, as it would under a scheduler.
+    One write cuts the table's ``columns`` into deliveries of about equal size. After each has appeared,
+    the job is started from its saved progress, catches up and stops, as it would under a scheduler.
     """
-    rows, inbox = read_table(spark, folder, table), scratch_path(spark, "inbox")
+    rows, home = read_table(spark, folder, table).select(*columns), Folder(spark, scratch_path(spark, "replay"))
     day = F.coalesce(F.unix_date(F.col(arrival).cast("date")), F.lit(0))
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01) if shares else []
     delivery = sum(((day > cut).cast("int") for cut in cuts), F.lit(0))
+    waiting = OwnFolder.inside(home, "waiting")
+    write_parquet(rows.withColumn("delivery", delivery), waiting.path, partition_by=["delivery"])
     for number in range(len(cuts) + 1):
-        write_parquet(rows.where(delivery == number), inbox, "append")
-        start_job(read_stream(spark, inbox, table)).awaitTermination()
+        if waiting.has(f"delivery={number}"):
+            waiting.hand_over(f"delivery={number}", home / f"inbox/{number}")
+            start_job(read_stream(spark, (home / "inbox/*").path, table)).awaitTermination()

@@ -53,6 +53,12 @@ def expand_rows(
     return source.mapInArrow(run, StructType([source.schema[name] for name in keeps] + added.fields))
 
 
+def row_cells(table: pa.Table) -> Iterator[dict[str, Any]]:
+    """Each row's cells by name, arrays as NumPy arrays."""
+    for batch in table.to_batches():
+        yield from (dict(zip(batch.column_names, cells)) for cells in zip(*map(_cells, batch.columns)))
+
+
 def _cells(column: pa.Array) -> Sequence[Any]:
     if not pa.types.is_list(column.type):
         return column.to_pylist()

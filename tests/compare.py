@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.sources.tables import SCHEMAS
 
@@ -69,3 +70,15 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was really run."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Use these otherwise unset SQL settings for the length of a block."""
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in conf:
+            spark.conf.unset(name)

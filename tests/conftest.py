@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hazecast.operators.skew import BROADCAST_BYTES, GROUP_ROWS
-from hazecast.session import build_session, defaults_applied, remove_scratch
+from hazecast.session import build_session, remove_scratch
 from tests import made_up
+from tests.compare import configured
+
+
+def _provided(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +29,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Tests run many tiny jobs, on which the optimizing compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -32,17 +41,17 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The smallest of the provided sets of tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _provided("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _provided("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """All eight tables, built small and full of edge cases."""
+    """All nine tables, built small and full of edge cases."""
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
 
 
@@ -50,7 +59,7 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 def every_key_is_large(spark: SparkSession) -> Iterator[None]:
     """Lower the limits, so that small inputs take the plans meant for very large ones."""
     limits = {BROADCAST_BYTES: "0", GROUP_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with defaults_applied(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

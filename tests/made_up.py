@@ -136,6 +136,10 @@ _ARCHIVE = {
     key(9, 2024, "a.csv.gz"): sensor_file([1]),
     key(1, 2024, "month=03/twice.csv.gz"): sensor_file([5]),
     key(1, 2024, "v2/again.csv.gz"): sensor_file([3]),
+    # Keys that no file system can hold as they are.
+    **{key(2**40, 2023, name): sensor_file([2]) for name in ("m//a", "./b", "../c", "d", "d/e", "%-/%=", "f/..")},
+    "stray": b"",
+    "stray/x": b"",
 }
 
 _LANDED = {
@@ -197,6 +201,16 @@ def _odd_runs() -> tuple[list[tuple], list[tuple]]:
     return runs, weights + tensors(40, 2, 0) + tensors(99, 2, 1)
 
 
+def scaler(run_id: int, log_mean: float | None = 3.0, scale: float | None = 0.5) -> list[tuple]:
+    cycles = [f"{unit}_{function}" for unit in ("month", "day_of_week") for function in ("sin", "cos")]
+    return [(run_id, "log_value", log_mean, scale), *[(run_id, name, 0.1, 0.8) for name in cycles]]
+
+
+def _odd_scalers() -> list[tuple]:
+    sound = [row for run_id in (1, 2, 3, 4, 6, 7, 8, 30) for row in scaler(run_id)]
+    return [*sound, (4, "wind_speed", NAN, 0.0), *scaler(5, 9.0), *scaler(9, scale=0.0)]
+
+
 def forecasts(run_id: int, model: str, actuals, predictions, start: int = 0) -> list[tuple]:
     pairs = enumerate(zip(actuals, predictions), start)
     return [(run_id, model, START + at * HOUR, actual, prediction) for at, (actual, prediction) in pairs]
@@ -241,4 +255,5 @@ def odd_tables() -> dict[str, list[tuple]]:
         "saved_weights": weights,
         "saved_epochs": _odd_epochs(),
         "saved_forecasts": _odd_forecasts(),
+        "saved_scalers": _odd_scalers(),
     }

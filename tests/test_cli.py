@@ -61,6 +61,15 @@ def test_using_checkpoints(hazecast, checkpointed):
     assert len(hazecast(f"export {CHECKPOINTS} --dest @/exported --format json --cities B")) == 5
 
 
+def test_monitoring_refreshing_and_promoting_what_train_has_saved(hazecast, consolidated):
+    hazecast(f"train {READINGS} {TINY} --dest @/trained")
+    store = "--checkpoints @/trained/checkpoints --cities A"
+    assert hazecast(f"monitor {store} {READINGS} --dest @/monitored") == []
+    assert [row.city for row in hazecast(f"promote {store} {READINGS} --dest @/round")] == ["A"]
+    (forecast,) = hazecast(f"refresh-forecasts {store} {ARCHIVE} --number 7 --dest @/recurring")
+    assert (forecast.city, forecast.ts, forecast.last_pass) == ("A", START + 300 * HOUR, 7)
+
+
 def test_a_checkpoint_is_not_used_on_differently_prepared_data(hazecast, checkpointed):
     assert hazecast(f"forecast {CHECKPOINTS} {READINGS} --dest @/other --sequence-length 12") == []
 

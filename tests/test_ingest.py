@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazecast.folders import Folder
 from hazecast.operators.catalog import sensor_catalog
@@ -18,7 +19,7 @@ from hazecast.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import consolidate, path_parts, read_file
 from tests.compare import assert_same_rows, files_under, sql_rows
-from tests.made_up import archive_rows, frame, key, reading, sensor_file, write_tables
+from tests.made_up import archive_rows, frame, key, reading, sensor_file, wave, write_tables
 
 PARAMETER, VALUE = 6, 9
 
@@ -92,9 +93,8 @@ def test_a_reload_replaces_only_its_own_sensor_years(spark, tmp_path):
     store = ingest.archive_land(table_archive(spark, second), catalog, dest, ["A"], 2023, 2024)
 
     kept = [("B", year, float(year)) for year in (2022, 2023, 2024)]
-    assert_same_rows(
-        store.readings.read().select("city", "year", "value"), [("A", 2022, 2022.0), ("A", 2024, 0.0), *kept]
-    )
+    for readings in (store.readings.read(), spark.read.parquet(f"{dest}/readings")):
+        assert_same_rows(readings.select("city", "year", "value"), [("A", 2022, 2022.0), ("A", 2024, 0.0), *kept])
     assert_same_rows(store.quarantine.read().select("file_path"), [("A/Sensor_1/2023/a",)])
 
 
@@ -186,3 +186,20 @@ def test_the_baseline_run_resumes_after_each_stage(spark, odd_folder, tmp_path,
     assert len(expected) == 8
     assert_same_rows(queries.archive_to_baseline_metrics(spark, odd_folder, dest), expected)
     assert {row.city for row in spark.read.parquet(f"{dest}/rejected").collect()} == {"Stuck", "Unmeasured", "007"}
+
+
+def test_files_that_failed_flag_their_city_and_are_tried_again(spark, tmp_path):
+    class Unreliable(TableArchive):
+        def fetch(self, files, keep_errors=False):
+            return super().fetch(files).withColumn("error", F.when(F.col("file_name") == "b", "timed out"))
+
+    objects = {key(1, 2024, "a"): sensor_file(wave(240)), key(1, 2024, "b"): sensor_file([1]), key(2, 2024, "a"): b""}
+    archive, catalog, dest = table_archive(spark, objects), sensor_catalog(spark, {"A": [1], "B": [2]}), str(tmp_path)
+    metrics = baseline_run.archive_to_metrics(Unreliable(archive.objects), catalog, dest)
+    assert {row.n_files for row in metrics.read().collect()} == {1}
+    assert_same_rows(spark.read.parquet(f"{dest}/incomplete").select("city", "n_failed"), [("A", 1)])
+    assert not (tmp_path / "_stages").exists()
+
+    metrics = baseline_run.archive_to_metrics(archive, catalog, dest)
+    assert {row.n_files for row in metrics.read().collect()} == {2}
+    assert spark.read.parquet(f"{dest}/incomplete").isEmpty()

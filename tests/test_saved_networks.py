@@ -7,11 +7,13 @@ from dataclasses import dataclass
 import numpy as np
 import pytest
 
-from hazecast import TrainingSettings
+from hazecast import DatasetSettings, TrainingSettings
 from hazecast.models.fine_tuning import fine_tune
 from hazecast.models.saved import as_tensors, current_networks
 from hazecast.operators.dataset import Dataset
+from hazecast.plans.checkpoints import CheckpointStore
 from hazecast.plans.saved_networks import forecast_next_step
+from hazecast.plans.serving import usable_networks
 from hazecast.queries import baselines_sql, networks_sql, series_sql
 from hazecast.queries import networks as queries
 from tests import brute_force
@@ -109,6 +111,21 @@ def test_scores(spark, odd_folder, cities, either_plan):
     assert_same_rows(queries.lstm_score(spark, odd_folder), expected)
 
 
+def shuffled_columns(plan):
+    """The column names that pass through each shuffle of a physical plan."""
+    if plan.nodeName() == "Exchange":
+        yield set(plan.schema().fieldNames())
+    for at in range(plan.children().size()):
+        yield from shuffled_columns(plan.children().apply(at))
+
+
+def test_no_shuffle_carries_weights_beside_chunks(spark, odd_folder, either_plan):
+    plan = queries.lstm_score(spark, odd_folder)._jdf.queryExecution().executedPlan().executedPlan()
+    shuffles = list(shuffled_columns(plan))
+    assert any("rows" in names for names in shuffles)
+    assert not any({"rows", "weights"} <= names for names in shuffles)
+
+
 def test_forecasts_and_their_errors(spark, odd_folder, cities, tmp_path):
     expected = [(city.name, ts, city.run_id, *pair) for city in cities for ts, pair in city.forecasts().items()]
     assert_same_rows(queries.lstm_test_forecasts(spark, odd_folder), expected)
@@ -182,7 +199,8 @@ def test_fine_tuning(spark, odd_folder, cities, tmp_path):
         before, after = (np.mean(batch_losses(state, val_x, val_y, 32)) for state in (city.tensors, fit.tensors))
         expected.append((city.name, city.run_id, len(losses), np.mean(losses), before, after))
     assert_same_rows(queries.lstm_fine_tune(spark, odd_folder, str(tmp_path)), expected)
-    assert {"weights", "scaler", "hidden_size"} <= set(spark.read.parquet(f"{tmp_path}/tuned_models").columns)
+    _, stored = usable_networks(CheckpointStore(spark, f"{tmp_path}/checkpoints").load(), DatasetSettings())
+    assert {row.city for row in stored.collect()} == {row[0] for row in expected}
 
 
 def test_relaying_through_shards_changes_nothing(spark):

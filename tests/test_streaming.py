@@ -5,13 +5,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hazecast.folders import Folder
+from hazecast.plans.ingest import ReadingsStore
 from hazecast.queries import streams_sql
 from hazecast.session import scratch_path
 from hazecast.sources.store import Table
 from hazecast.sources.tables import read_table
-from hazecast.streaming import errors, readings
+from hazecast.streaming import errors, files, readings
 from hazecast.streaming.runner import read_stream
-from tests.compare import assert_matches_sql
+from tests import brute_force
+from tests.compare import assert_matches_sql, assert_same_rows, files_under
+from tests.made_up import HOUR, START, frame, reading, regular
 
 JOBS = {
     "means": ("readings", readings.city_means_table, readings.keep_city_means, streams_sql.STREAM_CITY_MEANS),
@@ -53,3 +56,43 @@ def test_scrambled_batches_with_a_stop_between_storing_and_committing(spark, odd
     assert len(calls) == 4
     assert scratch.names() == scratch_before
     assert_matches_sql(table.read().drop(*readings.STATE_COLUMNS), odd_folder, sql)
+
+
+@pytest.mark.parametrize("before_the_manifest", [True, False])
+def test_files_are_loaded_exactly_once_across_a_stop(spark, odd_folder, tmp_path, monkeypatch, before_the_manifest):
+    inbox, dest, upsert, manifests = str(tmp_path / "inbox"), str(tmp_path / "dest"), Table.upsert, []
+    read_table(spark, odd_folder, "archive_objects").repartition(2, F.rand(seed=1)).write.parquet(inbox)
+
+    def stop_in_the_second_batch(table, *arguments):
+        manifests.extend([table] * table.folder.path.endswith("/files"))
+        stops = len(manifests) == 2 and table is manifests[-1]
+        if not (stops and before_the_manifest):
+            upsert(table, *arguments)
+        if stops:
+            raise OSError("stopped on purpose")
+
+    def catch_up():
+        objects = read_stream(spark, inbox, "archive_objects", files_per_batch=1)
+        files.keep_readings_store(objects, read_table(spark, odd_folder, "city_sensors"), dest).awaitTermination()
+
+    monkeypatch.setattr(Table, "upsert", stop_in_the_second_batch)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        catch_up()
+    catch_up()
+    tree = {path: content for path, (_, content) in brute_force.downloaded(odd_folder).items()}
+    assert_same_rows(ReadingsStore(spark, dest).readings.read().drop("file_path"), brute_force.consolidate(tree))
+
+
+def test_one_late_reading_rewrites_one_small_partition(spark, tmp_path):
+    inbox, table = str(tmp_path / "inbox"), readings.city_means_table(spark, str(tmp_path))
+
+    def deliver(rows):
+        frame(spark, "readings", rows).write.parquet(inbox, "append")
+        readings.keep_city_means(read_stream(spark, inbox, "readings"), table).awaitTermination()
+        return {path for path in files_under(tmp_path / "city_means") if path.endswith(".parquet")}
+
+    before = deliver([row for city in "ABCD" for row in regular(city, [1.0] * 120)])
+    (rewritten,) = deliver([reading("A", START + 30 * HOUR, 3.0, arrived=START + 999 * HOUR)]) - before
+    assert spark.read.parquet(f"{table.folder.path}/{rewritten}").count() == 24
+    assert_same_rows(table.read().where("value != 1").select("city", "ts", "value"), [("A", START + 30 * HOUR, 2.0)])
+    assert table.read().count() == 480
