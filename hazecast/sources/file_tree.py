@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from hazecast.folders import Folder
 from hazecast.operators.skew import attach
-from hazecast.session import materialize, parallelism
+from hazecast.session import materialize, parallelism, stored_bytes
 from hazecast.tasks import expand_rows
 
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 _FILLER, _OWN_FILE = "%-", "/%="
 _RESERVED_PART = re.compile(r"(?<![^/])(?:\.{0,2}|%=)(?:%-)*(?![^/])")
+# This much of a stored listing is a few thousand files, however large the tree.
+_LISTED_BYTES_PER_TASK = 64 * 1024
 # These show a file only once it is complete, and have no folders to create.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
@@ -52,8 +54,8 @@ class FileTree:
     def exists(self) -> bool:
         return self.filesystem.get_file_info(self.root).type == fs.FileType.Directory
 
-    def _spread(self, files: DataFrame) -> DataFrame:
-        return files.repartition(parallelism(self.spark), "file_path")
+    def _spread(self, files: DataFrame, work: float = 0) -> DataFrame:
+        return files.repartition(parallelism(self.spark, work), "file_path")
 
     def list(self, folders: DataFrame | None = None, fan_out: int = 2) -> DataFrame:
         """``(file_path, size_bytes, modified_at)`` of all files, or of those below ``folders``.
@@ -80,8 +82,9 @@ class FileTree:
         A failed read fails the task, so that Spark tries again. With ``keep_errors`` it gives a
         null content and a text in the column ``error`` instead.
         """
-        read = partial(_read, self.filesystem, self.root, keep_errors)
-        contents = expand_rows(self._spread(files), read, [path], files.columns, "content binary, error string")
+        read, files = partial(_read, self.filesystem, self.root, keep_errors), materialize(files)
+        spread = self._spread(files, stored_bytes(files) / _LISTED_BYTES_PER_TASK)
+        contents = expand_rows(spread, read, [path], files.columns, "content binary, error string")
         return contents if keep_errors else contents.drop("error")
 
     def digests(self, files: DataFrame) -> DataFrame:
