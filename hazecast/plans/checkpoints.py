@@ -81,7 +81,7 @@ def successors(networks: DataFrame, runs: DataFrame) -> DataFrame:
 
 def of_runs(rows: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
     """The rows that belong to ``runs``, with their run's ``city`` and further ``columns``."""
-    rows = rows.drop("city", *columns)
+    rows = rows.drop(*set(runs.columns) - {"run_id"})
     return attach(rows, runs, ["run_id"]).select("city", *rows.columns, *columns)
 
 
