@@ -72,6 +72,16 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The column names that pass through each shuffle of the physical plan."""
+    shuffles, nodes = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffles.append(set(node.schema().fieldNames()))
+    return shuffles
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Use these otherwise unset SQL settings for the length of a block."""

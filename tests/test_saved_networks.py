@@ -18,7 +18,7 @@ from hazecast.queries import baselines_sql, networks_sql, series_sql
 from hazecast.queries import networks as queries
 from tests import brute_force
 from tests.brute_force import batch_losses
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, shuffled_columns, sql_rows
 from tests.made_up import HOUR, START, frame, regular, run, tensors, wave
 
 
@@ -111,17 +111,8 @@ def test_scores(spark, odd_folder, cities, either_plan):
     assert_same_rows(queries.lstm_score(spark, odd_folder), expected)
 
 
-def shuffled_columns(plan):
-    """The column names that pass through each shuffle of a physical plan."""
-    if plan.nodeName() == "Exchange":
-        yield set(plan.schema().fieldNames())
-    for at in range(plan.children().size()):
-        yield from shuffled_columns(plan.children().apply(at))
-
-
 def test_no_shuffle_carries_weights_beside_chunks(spark, odd_folder, either_plan):
-    plan = queries.lstm_score(spark, odd_folder)._jdf.queryExecution().executedPlan().executedPlan()
-    shuffles = list(shuffled_columns(plan))
+    shuffles = shuffled_columns(queries.lstm_score(spark, odd_folder))
     assert any("rows" in names for names in shuffles)
     assert not any({"rows", "weights"} <= names for names in shuffles)
 
