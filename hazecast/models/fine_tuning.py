@@ -47,11 +47,11 @@ def _relay(starts: DataFrame, shards: DataFrame, keys: list[str]) -> DataFrame:
     """Hand each model's weights and optimizer state through its training shards, in order."""
     state = starts.selectExpr("*", "CAST(array() AS array<double>) AS state", "0L AS n_updates", "0D AS total_loss")
     is_through, through = "n_updates * spec.batch_size >= n_train", []
-    last_shard = shards.where("n_train > 0").agg(F.max("shard")).first()[0] or 0
-    for shard in range(last_shard + 1):
+    sizes = dict(shards.where("n_train > 0").groupBy("shard").count().collect())
+    for shard in range(max(sizes, default=0) + 1):
         work = state.join(shards.where(F.col("shard") == shard).select(*keys, "train"), keys)
         passed = expand_rows(
-            longest_first(work, keys),
+            longest_first(work, keys, sizes.get(shard, 0)),
             _tune_shard,
             reads=["spec", "train", "weights", "state", "n_updates", "total_loss"],
             keeps=[*keys, "spec", "n_train"],

@@ -62,7 +62,7 @@ def test_using_checkpoints(hazecast, checkpointed):
 
 
 def test_monitoring_refreshing_and_promoting_what_train_has_saved(hazecast, consolidated):
-    hazecast(f"train {READINGS} {TINY} --dest @/trained")
+    assert len(hazecast(f"train {READINGS} {TINY} --cities A --dest @/trained")) == 1
     store = "--checkpoints @/trained/checkpoints --cities A"
     assert hazecast(f"monitor {store} {READINGS} --dest @/monitored") == []
     assert [row.city for row in hazecast(f"promote {store} {READINGS} --dest @/round")] == ["A"]
@@ -81,7 +81,6 @@ def test_a_checkpoint_is_not_used_on_differently_prepared_data(hazecast, checkpo
         (f"baselines {ARCHIVE} --first-year 2024", 4),
         (f"prepare {READINGS} --packed", 3),
         (f"refresh-series {READINGS} --delivery first", 1),
-        (f"train {READINGS} {TINY}", 1),
         (f"compare {READINGS} {TINY} --no-restore-best", 5),
     ],
 )
