@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -21,6 +22,8 @@ _REMEMBERED_WORDS = 500_000
 _WORDS_AT_ONCE = 256
 # The first UTF-8 byte of each character that may count as white space.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_STOPS = ".,;:!?"
+_IS_STOP, _IS_LETTER = (np.isin(np.arange(256), list(some.encode())) for some in (_STOPS, string.ascii_letters))
 
 
 def shared_tokenizer(
@@ -31,6 +34,8 @@ def shared_tokenizer(
     definition = shared(spark, file.read_text(encoding="utf-8"))
 
     def load() -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition())
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -43,8 +48,9 @@ def shared_tokenizer(
 class WordwiseEncoder:
     """Gives the tokenizer's own ids, but runs it only once for each distinct word.
 
-    A byte-level tokenizer always starts a new token at a space that precedes a visible character, so
-    texts can be cut there. Any other kind of tokenizer gets the whole texts.
+    A byte-level tokenizer always starts a new token at a space or line feed that precedes a visible
+    character, after such a line feed, and at a stop that follows a letter. Texts are cut there, which leaves
+    few distinct words. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -56,7 +62,8 @@ class WordwiseEncoder:
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+            and all(set(token.content).isdisjoint(f" \n{_STOPS}") for token in added.values())
         )
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())]] = False
@@ -68,30 +75,38 @@ class WordwiseEncoder:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: pa.Array) -> None:
         """Words that begin at a cut are encoded many at once, and their ids told apart by token sizes."""
         at_cut = pc.is_in(pc.binary_slice(words.cast(pa.large_binary()), 0, 2), self._cut_leads)
         inner, others = words.filter(at_cut), words.filter(pc.invert(at_cut))
-        runs = ("".join(inner[at : at + _WORDS_AT_ONCE].to_pylist()) for at in range(0, len(inner), _WORDS_AT_ONCE))
-        ids = np.fromiter(chain.from_iterable(map(self._encode, runs)), np.uint32)
+        runs = pa.LargeListArray.from_arrays(np.r_[0 : len(inner) : _WORDS_AT_ONCE, len(inner)], inner)
+        joined = pc.binary_join(runs, pa.scalar("", inner.type)).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._encode, joined)), np.uint32)
         word_ends = np.cumsum(pc.binary_length(inner).to_numpy())
         offsets = np.r_[0, np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")]
         singly = pa.array(map(self._encode, others.to_pylist()), self._ids.type)
         self._words = pa.concat_arrays([self._words, inner, others])
         self._ids = pa.concat_arrays([self._ids, pa.LargeListArray.from_arrays(offsets, ids), singly])
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The ``bounds`` of the texts in ``data``, and the places within them where a token is sure to begin."""
+        before, after, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        gaps = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
+        gaps = gaps[self._starts_word[after[gaps]] & ~is_cut[gaps + 1]]
+        stops = np.flatnonzero(_IS_STOP.take(after))
+        is_cut[np.r_[gaps, gaps[before[gaps] == ord("\n")] + 1, stops[_IS_LETTER[before[stops]]] + 1]] = True
+        return np.flatnonzero(is_cut)
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         if not self._can_cut:
             return [np.array(self._encode(text), np.uint32) for text in texts.to_pylist()]
         data = np.frombuffer(b"".join(as_bytes(texts)), np.uint8)
         bounds = np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy())]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == 32) & self._starts_word[data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
         distinct = words.dictionary_encode()

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -47,10 +47,11 @@ def assert_gapless(rows, capacity):
     return len(filled)
 
 
-FRAGMENTS = [*" \n\t\r\x1c\u00a0\u0085\u2003\u3000", *"aé漢—7'!<", "  ", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\u00a0\u0085\u2003\u3000", *"aé漢—7'!<.,", "  ", "'s", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@example(["a\n\n", "b.\n\nc, d"])
 @settings(max_examples=300, deadline=None)
 def test_wordwise_ids_are_the_tokenizers_own(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
