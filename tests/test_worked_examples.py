@@ -189,5 +189,5 @@ def test_outliers_and_the_residuals_of_the_overlay(ask):
     assert_same_rows(outliers.select("model", "ts", "residual"), [("SMM", START + 4 * HOUR, 30.0)])
     boxes = ask(reports.overlay_residual_boxplot).select("model", "q1", "q2", "q3", "outliers")
     assert_same_rows(boxes, [("SMM", 1.0, 2.0, 3.0, [30.0]), ("LSTM", 0.0, 0.0, 0.0, [])])
-    bins = ask(reports.overlay_residual_histogram).where("model = 'SMM' AND n > 0").select("lo", "n")
+    bins = ask(reports.overlay_residual_histogram).where("model = 'SMM' AND n > 0").select("bin_lo", "n")
     assert_same_rows(bins, [(low, 1) for low in (0.0, 1.0, 2.0, 3.0, 29.0)])
