@@ -88,4 +88,6 @@ def with_least_reachable(
     """Add ``least``: the smallest ``value`` among the rows whose ``node`` is linked to this row's, or the same."""
     rooted = salted_join(materialize(rows), component_roots(links, links_per_task), ["node"], "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
-    return salted_join(rooted, rooted.groupBy("root").agg(F.min(value).alias("least")), ["root"]).drop("root")
+    # With both sides stored, Spark can also split the components that are too small to be salted.
+    least = materialize(rooted.groupBy("root").agg(F.min(value).alias("least")))
+    return salted_join(rooted, least, ["root"]).drop("root")
