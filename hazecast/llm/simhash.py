@@ -211,8 +211,9 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each group of :func:`near_duplicates`: one with the smallest id."""
     key, copy = unused_name(docs, "_identity"), unused_name(docs, "_copy")
     grouped = _grouped(docs, id_column, text, shingle_words, max_distance, LINKS_PER_TASK)
-    firsts = grouped.where("identity = least").select(F.col("identity").alias(key))
-    # Repeated rows are thinned out ahead of the shuffle, which the join then shares.
+    firsts = grouped.where("identity = least").select(F.to_json("identity").alias(key)).distinct()
+    # Repeated rows are thinned out ahead of the shuffle. Only an inner join on a flat key shares that
+    # shuffle: a semi join is moved ahead of the window, and a struct key is hashed anew.
     number = F.row_number().over(Window.partitionBy(key).orderBy(content_hash(docs)))
-    once = docs.withColumn(key, _identity(id_column, text)).withColumn(copy, number).where(F.col(copy) == 1)
-    return once.join(firsts, key, "semi").select(*columns_except(docs))
+    once = docs.withColumn(key, F.to_json(_identity(id_column, text))).withColumn(copy, number).where(F.col(copy) == 1)
+    return once.join(firsts, key).select(*columns_except(docs))

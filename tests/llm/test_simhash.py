@@ -8,7 +8,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from hazecast.llm import golay, queries, simhash
-from tests.compare import assert_same_rows
+from hazecast.llm.tables import read_table
+from tests.compare import assert_same_rows, configured, shuffled_columns
 from tests.llm.corpus import ODD_TEXTS, document, prose, smallest_reachable, sql_rows, table
 from tests.made_up import frame
 
@@ -76,6 +77,12 @@ def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     assert_same_rows(kept, [(*row, *extra) for row in staying])
 
 
+def test_dropping_shuffles_the_texts_once(spark, sample_folder):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(read_table(spark, sample_folder, "documents"))
+        assert sum("source" in names for names in shuffled_columns(kept)) == 1
+
+
 def test_a_distance_that_the_keys_cannot_guarantee_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         simhash.close_links(frame(spark, "node bigint", []), max_distance=6)
