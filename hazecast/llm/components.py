@@ -1,7 +1,7 @@
 """Connected components of a link graph, kept on the executors from start to end.
 
 Tasks contract the links that they hold. While these need more than one task, large-star and small-star
-rounds (Kiveris et al., 2014) follow. Each round ends in a written table, which survives lost executors.
+steps (Kiveris et al., 2014) follow. Each step ends in a written table, which survives lost executors.
 """
 
 from __future__ import annotations

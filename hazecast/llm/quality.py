@@ -41,7 +41,7 @@ _CLASSES = len(_BYTE_CLASSES) + 1
 _LONGEST_WORD = 12
 _N_FEATURES = _CLASSES**2 + _LONGEST_WORD + 5
 
-# Strengths lie on a bounded grid, so that their exact histogram fits on the driver.
+# Strengths lie on a bounded grid, so that their exact histogram is small enough to collect.
 _DECIMALS = 3
 _STRONGEST = 60.0
 
