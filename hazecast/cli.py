@@ -211,7 +211,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fine-tune the checkpoints, and replace those whose validation error falls. Use a new --dest per round."""
+    """Fine-tune the checkpoints, and replace those whose validation error falls. Use a new --dest each time."""
     return serving.promote_retrained(_dataset(spark, args), CheckpointStore(spark, args.checkpoints), args.dest)
 
 

@@ -65,7 +65,7 @@ def test_monitoring_refreshing_and_promoting_what_train_has_saved(hazecast, cons
     assert len(hazecast(f"train {READINGS} {TINY} --cities A --dest @/trained")) == 1
     store = "--checkpoints @/trained/checkpoints --cities A"
     assert hazecast(f"monitor {store} {READINGS} --dest @/monitored") == []
-    assert [row.city for row in hazecast(f"promote {store} {READINGS} --dest @/round")] == ["A"]
+    assert [row.city for row in hazecast(f"promote {store} {READINGS} --dest @/promoted")] == ["A"]
     (forecast,) = hazecast(f"refresh-forecasts {store} {ARCHIVE} --number 7 --dest @/recurring")
     assert (forecast.city, forecast.ts, forecast.last_pass) == ("A", START + 300 * HOUR, 7)
 
