@@ -1,0 +1,42 @@
+"""Scoring texts against a model that is too large to broadcast, and so stays a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hazecast.llm.batches import whole_text
+from hazecast.llm.columns import columns_except, content_hash
+from hazecast.operators.skew import salted_join
+from hazecast.session import materialize
+
+# The most entries of a model to broadcast, at 32 bytes each or fewer. It chooses the plan, never the result.
+BROADCAST_ENTRIES = 2_000_000
+_COMMON_KEYS = 100_000
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.substring(F.sha2(whole_text(text), 256), 1, 32)).alias("digest")
+
+
+def distinct_texts(rows: DataFrame, text: str) -> DataFrame:
+    """Each ``text`` once, with the 128-bit ``digest`` that stands for it in joins. Null is empty."""
+    return materialize(rows.select(whole_text(text).alias("text")).distinct().select(_digest("text"), "text"))
+
+
+def with_facts(uses: DataFrame, facts: DataFrame, key: str, broadcast_rows: int) -> DataFrame:
+    """Join each use of a word or gram with its row of ``facts``, whose ``count`` says how often it is used.
+
+    The commonest keys, at most ``broadcast_rows``, are looked up where their uses lie. Only the uses of
+    the others are shuffled, and none of those can be a hot key.
+    """
+    facts = materialize(facts)
+    common = materialize(facts.orderBy(F.desc("count"), key).limit(min(broadcast_rows, _COMMON_KEYS)))
+    rare = uses.join(F.broadcast(common.select(key)), key, "anti")
+    return uses.join(F.broadcast(common), key).unionByName(rare.join(facts, key)).drop("count")
+
+
+def with_text_results(rows: DataFrame, text: str, results: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name`` from ``(digest, result)``; it is null for a text without a result."""
+    keyed = rows.select(_digest(text), content_hash(rows).alias("tie"), F.struct(*columns_except(rows)).alias("row"))
+    return salted_join(keyed, materialize(results), ["digest"], "left").select("row.*", F.col("result").alias(name))

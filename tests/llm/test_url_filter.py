@@ -45,14 +45,14 @@ def witten_bell(training, url, order):
     return np.mean(logs)
 
 
+@pytest.mark.parametrize("broadcast_grams", [10_000, 5])
 @pytest.mark.parametrize("order", [0, 3, 6])
-def test_the_ratio_matches_a_plain_witten_bell_model(spark, order):
+def test_the_ratio_matches_a_plain_witten_bell_model(spark, order, broadcast_grams):
     accepted, rejected = ["http://a.org/x", "http://ab.org/y", "http://a.org/x"], ["http://WIN.biz/é", ""]
     examples = frame(spark, "url string, rejected boolean", [(url, url in rejected) for url in accepted + rejected])
-    urls = ["http://a.org/y", "http://win.org/É", "", "漢"]
-    found = frame(spark, "url string", [(url,) for url in urls]).withColumn(
-        "ratio", url_filter.fit_log_ratio(examples, order, 10_000)("url")
-    )
+    urls = ["http://a.org/y", "http://win.org/É", "", "漢", "漢"]
+    with_log_ratio = url_filter.fit_log_ratio(examples, order, broadcast_grams)
+    found = with_log_ratio(frame(spark, "url string", [(url,) for url in urls]), "url", "ratio")
     assert_same_rows(found, [(u, witten_bell(rejected, u, order) - witten_bell(accepted, u, order)) for u in urls])
 
 
@@ -77,11 +77,27 @@ def test_the_querys_rules_match_sql_and_its_model_decides_both_ways(spark, mediu
     assert len(verdicts) == 250 and {row.verdict for row in verdicts if not row.rule} == {"allow", "block"}
 
 
-@pytest.mark.parametrize("max_grams", [500_000, 4_000])
-def test_held_out_accuracy_and_calibration(spark, large_folder, max_grams):
+def test_held_out_accuracy_and_calibration_are_the_same_for_a_model_too_large_to_broadcast(spark, large_folder):
     rejected = url_filter.rule_match("url", queries.URL_RULES)["verdict"] == "block"
     labelled = read_table(spark, large_folder, "pages").withColumn("rejected", rejected).dropna()
     held_out = F.crc32("url") % 3 == 0
-    model = url_filter.fit_url_model(labelled.where(~held_out), max_grams=max_grams)
-    truth, chance = np.array(labelled.where(held_out).select("rejected", model.block_chance("url")).collect()).T
+
+    def chances(broadcast_grams):
+        model = url_filter.fit_url_model(labelled.where(~held_out), broadcast_grams=broadcast_grams)
+        scored = model.with_block_chance(labelled.where(held_out))
+        return np.array(sorted(scored.select("page_id", "rejected", "block_chance").collect())).T
+
+    _, truth, chance = broadcast = chances(500_000)
     assert np.mean((chance > 0.5) == truth) > 0.95 and chance.mean() == pytest.approx(truth.mean(), abs=0.03)
+    assert chances(100) == pytest.approx(broadcast, abs=1e-9)
+
+
+def test_a_joined_model_keeps_odd_urls_repeated_rows_and_clashing_columns(spark, every_key_is_large):
+    examples = frame(spark, "url string, rejected boolean", [("http://a.org/x", False), ("http://b.com/de/", True)])
+    clashing = {name: F.lit(1) for name in ("_ratio", "digest", "row", "result", "_salt", "a.b", "block_chance")}
+    pages = table(spark, "pages", [(at // 2, url, None) for url in MATCHES for at in range(4)]).withColumns(clashing)
+    models = [url_filter.UrlModel(url_filter.fit_log_ratio(examples, 5, limit), 1.0, 0.0) for limit in (3, 1_000)]
+    joined, broadcast = (url_filter.filter_urls(pages, queries.URL_RULES, model=model) for model in models)
+    assert joined.columns == broadcast.columns
+    assert_same_rows(joined, broadcast.collect())
+    assert url_filter.filter_urls(pages.limit(0), queries.URL_RULES, model=models[0]).isEmpty()
