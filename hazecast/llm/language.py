@@ -2,7 +2,7 @@
 
 A known word scores its log frequency in each language. An unseen word scores the mean over its known
 n-grams of the longest length that has any. Words are runs of letters and combining marks, lower-cased;
-words and n-grams are represented by 64-bit hashes.
+words and n-grams are represented by 64-bit hashes. The model is broadcast while small, and joined beyond that.
 """
 
 from __future__ import annotations
@@ -14,12 +14,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import ranges, records, scramble, shared, slices, text_function, whole_text
-from hazecast.llm.columns import with_fields
-from hazecast.operators.skew import attach
+from hazecast.llm.batches import (
+    lists_by_row,
+    ranges,
+    records,
+    row_slices,
+    scramble,
+    shared,
+    slices,
+    text_function,
+    whole_text,
+)
+from hazecast.llm.columns import unused_name, with_fields
+from hazecast.llm.lookups import BROADCAST_ENTRIES, distinct_texts, with_facts, with_text_results
+from hazecast.operators.skew import attach, salted_join
 from hazecast.session import materialize
 
 UNDETERMINED = "und"
@@ -28,6 +39,9 @@ _WHOLE_WORD = 0
 _MARK = 1 << 21
 _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# From documents, their text column and a new name to the documents with ``(lang_pred, score)`` under that name.
+Predictor = Callable[[DataFrame, str, str], DataFrame]
+
 
 def _fold(point: int) -> int:
     """A letter's lower case, a mark with a flag above the code points, and zero for all else."""
@@ -150,33 +164,108 @@ class _Lexicon:
         )
 
 
+def _predictor_by_broadcast(entries: DataFrame, sizes: pa.Table, longest_gram: int) -> Predictor:
+    table, languages = entries.toArrow().sort_by("feature"), sizes["lang"].combine_chunks()
+    lexicon = _Lexicon(
+        languages=languages,
+        log_priors=np.log(sizes["count"].to_numpy()),
+        longest_gram=longest_gram,
+        features=table["feature"].to_numpy(),
+        language=pc.index_in(table["lang"], languages).to_numpy(),
+        gain=table["gain"].to_numpy(),
+    )
+    load = shared(entries.sparkSession, lexicon)
+    predict = text_function(lambda: load().identify, "lang_pred string, score double")
+    return lambda docs, text, name: docs.withColumn(name, predict(text))
+
+
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each text with a letter uses each of its words."""
+    for some in row_slices(batches, "text"):
+        words = _Words(some["text"])
+        pairs = words.text * len(words.hashes) + words.word
+        pairs, uses = np.unique(pairs[words.has_letter[words.text]], return_counts=True)
+        text, word = np.divmod(pairs, len(words.hashes))
+        yield pa.record_batch(
+            {"digest": some["digest"].take(text), "word": words.hashes[word].view(np.int64), "uses": uses}
+        )
+
+
+def _stored_word_scores(texts: DataFrame, gains: DataFrame, longest_gram: int) -> DataFrame:
+    """``(word, scores)`` for the words of ``texts`` of which anything is known, each from its first such backoff."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in row_slices(batches, "text"):
+            words = _Words(some["text"])
+            hashes = words.hashes.view(np.int64)
+            for backoff, order in enumerate((_WHOLE_WORD, *range(longest_gram, 0, -1))):
+                owner, features = words.features(np.arange(len(hashes)), order)
+                lists = lists_by_row(owner, pa.array(features), len(hashes))
+                yield pa.record_batch({"word": hashes, "backoff": np.full(len(hashes), backoff), "features": lists})
+
+    spelled = texts.mapInArrow(spell, "word bigint, backoff bigint, features array<bigint>").distinct()
+    features = materialize(spelled).select("word", "backoff", F.explode("features").alias("feature"))
+    word = Window.partitionBy("word")
+    found = salted_join(features, gains, ["feature"]).withColumn("first", F.min("backoff").over(word))
+    used = found.where("backoff = first").withColumn("n", F.count("*").over(word))
+    means = used.select("word", "n", F.inline("gains")).groupBy("word", "lang").agg(F.expr("sum(gain / n) AS gain"))
+    return means.groupBy("word").agg(F.collect_list(F.struct("lang", "gain")).alias("scores"))
+
+
+def _predictor_by_join(entries: DataFrame, sizes: pa.Table, longest_gram: int, broadcast_entries: int) -> Predictor:
+    gains = materialize(entries.groupBy("feature").agg(F.collect_list(F.struct("lang", "gain")).alias("gains")))
+    languages, log_priors = F.lit(sizes["lang"].to_pylist()), F.lit(np.log(sizes["count"].to_numpy()).tolist())
+
+    def predict(docs: DataFrame, text: str, name: str) -> DataFrame:
+        texts = distinct_texts(docs, text)
+        uses = texts.mapInArrow(_word_uses, "digest binary, word bigint, uses bigint")
+        words = uses.groupBy("word").count().join(_stored_word_scores(texts, gains, longest_gram), "word", "left")
+        evidence = with_facts(uses, words, "word", broadcast_entries // len(sizes))
+        # A word's uses are counted with the first of its languages; those of unknown words under null.
+        by_language = (
+            evidence.select("digest", "uses", F.posexplode_outer("scores").alias("nth", "score"))
+            .groupBy("digest", "score.lang")
+            .agg(F.expr("sum(uses * score.gain) AS gain"), F.expr("sum(IF(nth > 0, 0, uses)) AS uses"))
+        )
+        by_text = by_language.groupBy("digest").agg(
+            F.expr("map_from_entries(collect_list(struct(lang, gain)) FILTER (WHERE lang IS NOT NULL)) AS gains"),
+            F.expr("sum(IF(lang IS NULL, 0, uses)) / sum(uses) AS coverage"),
+        )
+        totals = F.zip_with(languages, log_priors, lambda lang, prior: prior + F.zeroifnull(F.col("gains")[lang]))
+        ranked = by_text.withColumn("totals", totals).withColumn("best", F.array_max("totals"))
+        odds = F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.exp(total - F.col("best")))
+        lang = languages[F.array_position("totals", F.col("best")) - 1]
+        result = F.struct(lang.alias("lang_pred"), (F.col("coverage") / odds).alias("score"))
+        found = with_text_results(docs, text, ranked.select("digest", result.alias("result")), name)
+        undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return found.withColumn(name, F.coalesce(name, undetermined))
+
+    return predict
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted model, held by the executors."""
+    """A fitted model, held by the executors or in a table."""
 
-    load: Callable[[], _Lexicon]
+    predict: Predictor
 
-    def prediction(self, text: Column | str) -> Column:
-        """``lang_pred``, and as ``score`` its posterior times the share of words that gave any evidence.
+    def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``lang_pred``, and as ``score`` its posterior times the share of words that gave any evidence.
 
         A text that is null or has no letter is ``und`` with score 0, as are all texts if nothing was
         learned. Ties go to the language with more training documents, then to the first by name.
         """
-        load = self.load
-        return text_function(lambda: load().identify, "lang_pred string, score double")(text)
-
-    def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``lang_pred`` and ``score``."""
-        return with_fields(docs, self.prediction(text))
+        name = unused_name(docs, "_predicted")
+        return with_fields(self.predict(docs, text, name), F.col(name)).drop(name)
 
     def keep(
         self, docs: DataFrame, text: str = "text", languages: Sequence[str] | None = None, min_score: float = 0.5
     ) -> DataFrame:
         """The unchanged rows that are in one of ``languages`` (by default any learned one) with that score."""
-        predicted = self.prediction(text)
-        lang = predicted["lang_pred"]
+        name = unused_name(docs, "_predicted")
+        lang, score = F.col(name)["lang_pred"], F.col(name)["score"]
         wanted = lang != UNDETERMINED if languages is None else lang.isin(*languages)
-        return docs.where(wanted & (predicted["score"] >= min_score))
+        return self.predict(docs, text, name).where(wanted & (score >= min_score)).drop(name)
 
 
 def fit_identifier(
@@ -185,30 +274,22 @@ def fit_identifier(
     lang: str = "lang",
     longest_gram: int = 4,
     floor: float = 1e-6,
-    max_entries: int = 2_000_000,
+    broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> LanguageIdentifier:
     """Count the words and n-grams of all documents with a language; repeated rows count each time.
 
-    Relative frequencies are smoothed to at least ``floor``. Rarer features thus equal unseen ones and are
-    not stored, which bounds the model at ``1 / floor`` entries per language and length at any corpus size.
-    If very many languages still need over ``max_entries``, the floor is doubled until they fit.
+    Relative frequencies are smoothed to at least ``floor``, so rarer features equal unseen ones at any corpus
+    size. A model of over ``broadcast_entries`` entries, from many languages or a low floor, stays a table
+    and gives the same predictions.
     """
     labelled = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), whole_text(text).alias("text"))
     counts = materialize(feature_counts(labelled, longest_gram))
     totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total"))
-    entries = attach(counts, totals, ["lang", "order"]).withColumn("frequency", F.col("count") / F.col("total"))
-    while entries.where(F.col("frequency") > floor).count() > max_entries:
-        floor *= 2
-    kept = entries.where(F.col("frequency") > floor).select("feature", "lang", "frequency").toArrow().sort_by("feature")
+    frequency = F.col("count") / F.col("total")
+    gain = F.log(frequency / floor).cast("float").alias("gain")
+    entries = attach(counts, totals, ["lang", "order"]).where(frequency > floor).select("feature", "lang", gain)
 
     sizes = labelled.groupBy("lang").count().toArrow().sort_by("lang")
-    languages = sizes["lang"].combine_chunks()
-    lexicon = _Lexicon(
-        languages=languages,
-        log_priors=np.log(sizes["count"].to_numpy()),
-        longest_gram=longest_gram,
-        features=kept["feature"].to_numpy(),
-        language=pc.index_in(kept["lang"], languages).to_numpy(),
-        gain=np.log(kept["frequency"].to_numpy() / floor).astype(np.float32),
-    )
-    return LanguageIdentifier(shared(docs.sparkSession, lexicon))
+    if entries.count() <= broadcast_entries:
+        return LanguageIdentifier(_predictor_by_broadcast(entries, sizes, longest_gram))
+    return LanguageIdentifier(_predictor_by_join(entries, sizes, longest_gram, broadcast_entries))
