@@ -7,6 +7,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+from hazecast.llm.html_styles import Cascade
+
 
 def _names(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -58,7 +60,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE | re.ASCII) for name in _RAW_TEXT}
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]+)")
 
 
 @dataclass
@@ -77,9 +78,10 @@ class Element:
 
 
 class _Builder:
-    def __init__(self) -> None:
+    def __init__(self, cascade: Cascade) -> None:
         self.stack = [Element("body")]
-        self._open = Counter()
+        self.sheets: list[str] = []
+        self._cascade, self._open = cascade, Counter()
 
     def _find(self, names: frozenset[str] | set[str], barriers: frozenset[str]) -> int:
         """The depth of the innermost open element of ``names`` before a barrier, or 0."""
@@ -102,6 +104,10 @@ class _Builder:
         if text and not parent.invisible and not parent.is_folded:
             parent.children.append(text)
 
+    def style_sheet(self, text: str, media: str) -> None:
+        if not self._open["template"]:
+            self.sheets.append(f"@media {media} {{{text}}}")
+
     def start(self, name: str, attributes: dict[str, str], self_closing: bool = False) -> bool:
         """Open an element, and say whether it stays open."""
         if name in ("html", "head", "body", "colgroup") or name in _TABLE_PARTS and not self._open["table"]:
@@ -116,7 +122,7 @@ class _Builder:
             self.start("tr", {})
 
         parent = self.stack[-1]
-        style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
+        style = self._cascade.style(name, attributes)
         invisible = {"hidden": True, "collapse": True, "visible": False}.get(style.get("visibility"), parent.invisible)
         element = Element(name, attributes, style, invisible)
         is_hidden = (
@@ -154,7 +160,15 @@ class _Builder:
 def parse(html: str) -> Element:
     """The body of any string read as HTML. Nothing is an error; a tag cut off by the end is dropped."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-    builder, at = _Builder(), 0
+    builder = _build(html, Cascade())
+    # A sheet also governs what stands before it, so a page with rules that matter is built again.
+    if cascade := Cascade(builder.sheets):
+        builder = _build(html, cascade)
+    return builder.stack[0]
+
+
+def _build(html: str, cascade: Cascade) -> _Builder:
+    builder, at = _Builder(cascade), 0
     while markup := _MARKUP.search(html, at):
         builder.text(_decoded(html[at : markup.start()]))
         (closing, name, inside), at = markup.groups(), markup.end()
@@ -168,9 +182,11 @@ def parse(html: str) -> Element:
         if builder.start(name, attributes, inside.endswith("/")) and name in _RAW_TEXT:
             end = _RAW_TEXT_ENDS[name].search(html, at).start()
             builder.text(_decoded(html[at:end]) if name == "textarea" else html[at:end])
+            if name == "style":
+                builder.style_sheet(html[at:end], attributes.get("media", ""))
             at = end
     builder.text(_decoded(html[at:]))
-    return builder.stack[0]
+    return builder
 
 
 def _decoded(text: str) -> str:

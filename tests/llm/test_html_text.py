@@ -45,6 +45,20 @@ HIDING = [
     "<details>x<p>x</p><summary>",
     "<i>" * 300 + "<b hidden>x</b>",
 ]
+STYLED = "<div class='box wide'>a <span id=Note class=tip>b</span></div><p class=tip style='display:block'>c"
+SHEETS = {
+    ".tip {color: red; display: none}": "a\n\nc",
+    ".tip {display: none !important; display: block}": "a",
+    "h1, DIV.wide.box {display: none} p.box, .BOX {visibility: hidden}": "c",
+    "#Note {display: inline} span.tip {display: none}": "a b\n\nc",
+    "#note {display: inline} .tip {display: inline} .tip {display: none}": "a\n\nc",
+    "* {visibility: hidden} span {visibility: visible}": "b",
+    "span {display: block}": "a\nb\n\nc",
+    "@import 'x;{'; /* div {display: none} */ a {content: '}'} @media screen {span {display: none": "a\n\nc",
+    "@media print {div {display: none}} nav span, span:hover, span::after, span[lang] {display: none}": "a b\n\nc",
+    "span {display: none} @media (min-width: 40em) {span {display: block}}": "a b\n\nc",
+    ".box > .tip {display: block} .tip {display: none}": "a b\n\nc",
+}
 TAGS = "p div b a li ul ol table tr td th tbody caption h1 pre br dd span button option".split()
 SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["<td colspan=3 rowspan=2>"]
 
@@ -59,6 +73,24 @@ def test_hidden_parts_end_where_they_should(html):
     assert render(html + "seen") == "seen"
 
 
+@pytest.mark.parametrize(("sheet", "text"), SHEETS.items())
+def test_style_sheets_cascade_wherever_they_stand_and_hide_nothing_in_doubt(sheet, text):
+    assert render(f"<style>{sheet}</style>{STYLED}") == render(f"{STYLED}<style media=all>{sheet}</style>") == text
+
+
+def test_sheets_for_print_and_in_comments_and_templates_hide_nothing():
+    sheet = "p {display: none}</style>"
+    assert render(f"<style media=print>{sheet}<!--<style>{sheet}--><template><style>{sheet}</template><p>a") == "a"
+
+
+@pytest.mark.parametrize("unit", ["{", "}", "'", "/*", "a[", ":b(", "a,", " ", ".x.cN{display:block}", "display:x;"])
+def test_long_and_broken_sheets_take_linear_time(unit):
+    started, numbers = time.process_time(), list(map(str, range(10_000)))
+    sheet = "".join(unit.replace("N", number) for number in numbers) + "{display:block}"
+    text = render(f"<style>{sheet}</style>" + "".join(f"<p class='x c{number}'>w" for number in numbers))
+    assert text.count("w") == 10_000 and time.process_time() - started < 20
+
+
 @given(st.lists(st.sampled_from(SOUP)))
 @settings(max_examples=1_000, deadline=None)
 def test_any_tag_soup_keeps_every_word_once(tags):
