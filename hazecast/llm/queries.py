@@ -74,7 +74,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents to 24 shards, clustered by language, source and length, and list what each holds."""
-    sharded = assign_shards(read_table(spark, folder, "documents"), SHARD_DIMENSIONS, SHARDS)
+    sharded = assign_shards(read_table(spark, folder, "documents"), SHARD_DIMENSIONS, SHARDS, row_bytes="n_chars")
     text = F.coalesce("text", F.lit("")).cast("binary")
     return write_shards(sharded, scratch_path(spark, "shards")).select(
         "doc_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,24 +17,49 @@ from hazecast.session import materialize
 MAX_RUNS = 1 << 17
 
 
-def run_start(rows: DataFrame, key: Column, runs: int) -> Column:
-    """Cut the order by ``key`` into ``runs`` runs of even length: how many rows precede a row's run.
+@dataclass(frozen=True)
+class Runs:
+    """An order cut into ``count`` runs: the ``number`` of a row's run, and how many rows precede each run."""
 
-    Equal keys stay in one run, and nulls come first. Only the key is read and shuffled here, counted
-    per distinct value. The result is a binary search among the cut points, so it needs no join.
+    count: int
+    number: Column
+    starts: Column
+
+    @property
+    def start(self) -> Column:
+        """How many rows precede a row's own run."""
+        return self.starts[self.number]
+
+
+def _longs(values: list[int]) -> Column:
+    """One literal, however long the list is."""
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
+
+
+def cut_runs(rows: DataFrame, key: Column, runs: int, weight: Column | None = None) -> Runs:
+    """Cut the order by ``key`` into at most ``runs`` runs, even in rows or in a positive whole ``weight``.
+
+    Equal keys stay in one run, and nulls come first. Only key and weight are read and shuffled here, summed
+    per distinct key. A row finds its run by a binary search among the cut points, so it needs no join.
     """
     key, runs = F.struct(key.alias("value")), min(runs, MAX_RUNS)
-    counted = rows.select(key.alias("key")).groupBy("key").count()
+    weighed = rows.select(key.alias("key"), (F.lit(1) if weight is None else weight).alias("weight"))
+    sums = [F.sum(name).alias(name) for name in ("count", "weight")]
+    counted = weighed.withColumn("count", F.lit(1)).groupBy("key").agg(*sums)
     pieces = materialize(counted.repartitionByRange("key").withColumn("piece", F.spark_partition_id()))
-    sizes = dict(pieces.groupBy("piece").sum("count").collect())
+    sizes = {row.piece: row for row in pieces.groupBy("piece").agg(*sums).collect()}
     if not sizes:
-        return F.lit(0).cast("bigint")
+        return Runs(1, F.lit(0), _longs([0]))
+
+    def preceding(name: str) -> Column:
+        offsets = accumulate((sizes[piece][name] if piece in sizes else 0 for piece in range(max(sizes))), initial=0)
+        in_piece = F.sum(name).over(Window.partitionBy("piece").orderBy("key")) - F.col(name)
+        return _longs(list(offsets))[F.col("piece")] + in_piece
 
-    *offsets, total = accumulate((sizes.get(piece, 0) for piece in range(max(sizes) + 1)), initial=0)
-    earlier_pieces = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("piece")]
-    through = earlier_pieces + F.sum("count").over(Window.partitionBy("piece").orderBy("key"))
-    holds_a_cut = f"before = 0 or (before - 1) * {runs} div {total} < (before + count - 1) * {runs} div {total}"
-    cuts = pieces.withColumn("before", through - F.col("count")).where(holds_a_cut).select("before", "key")
+    total = sum(row.weight for row in sizes.values())
+    placed = pieces.withColumns({"before": preceding("count"), "place": preceding("weight").cast("decimal(20)")})
+    holds_a_cut = f"place = 0 or (place - 1) * {runs} div {total} < (place + weight - 1) * {runs} div {total}"
+    cuts = placed.where(holds_a_cut).select("before", "key")
     listed = sorted(cuts.select("before", F.to_json(F.struct("*"))).collect())
     points = F.from_json(F.lit(f"[{','.join(text for _, text in listed)}]"), ArrayType(cuts.schema))
 
@@ -41,15 +67,16 @@ def run_start(rows: DataFrame, key: Column, runs: int) -> Column:
         return F.when(F.get(points, at + step)["key"] <= key, at + step).otherwise(at)
 
     steps = F.lit([1 << power for power in reversed(range(len(listed).bit_length()))])
-    return points[F.aggregate(steps, F.lit(0), advance)]["before"]
+    return Runs(len(listed), F.aggregate(steps, F.lit(0), advance), _longs([before for before, _ in listed]))
 
 
-def with_rank(rows: DataFrame, key: Column, runs: int, name: str) -> DataFrame:
+def with_rank(rows: DataFrame, key: Column, runs: int, name: str, weight: Column | None = None) -> DataFrame:
     """Number all rows from 0 in the order of ``key``, with ties broken by content.
 
-    Whole rows are shuffled once, by run, and leave sorted within each task. ``rows`` is read twice.
+    Whole rows are shuffled once, each run to a task of its own, and leave it sorted. ``weight`` only evens
+    out those tasks. ``rows`` is read twice.
     """
-    start = unused_name(rows, "_run_start")
-    run = Window.partitionBy(start).orderBy(key, content_hash(rows))
-    started = rows.withColumn(start, run_start(rows, key, runs))
-    return started.withColumn(name, F.col(start) + F.row_number().over(run) - 1).drop(start)
+    cut, run = cut_runs(rows, key, runs, weight), unused_name(rows, "_run")
+    dealt = rows.withColumn(run, cut.number).repartitionById(cut.count, run)
+    in_run = F.row_number().over(Window.partitionBy(run).orderBy(key, content_hash(rows)))
+    return dealt.withColumn(name, cut.starts[F.col(run)] + in_run - 1).drop(run)

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.columns import columns_except, unused_name
-from hazecast.llm.ranks import run_start, with_rank
+from hazecast.llm.ranks import cut_runs, with_rank
 from hazecast.session import shuffle_partitions
 
+_LARGEST_ROW_BYTES = 1 << 31
+
 
 def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
     """The place on the Hilbert curve of a cell with coordinates below ``2 ** bits`` (Skilling, 2004)."""
@@ -59,26 +61,34 @@ def assign_shards(
     id_column: str = "doc_id",
     bits: int = 8,
     rows_per_run: int = 50_000,
+    row_bytes: Column | str | None = None,
+    bytes_per_run: int = 128 << 20,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` (from 0) and ``slot``, the row's gapless place in its shard.
 
     Row counts of shards are at most one apart, also with ties and repeated rows; with fewer rows than
     shards, some stay empty. Dimensions may have any ordered type, and null is their lowest value.
     Rows of one cell are ordered by a hash of their id, so a crowded cell spreads over runs and shards.
-    One task sorts a few runs of at most about ``rows_per_run`` rows.
+
+    One task sorts one unbroken run of the curve, of at most about ``rows_per_run`` rows. Where large rows
+    lie together, give an estimate as ``row_bytes``: runs are then even in size too, and hold at most about
+    ``bytes_per_run``. No result depends on that estimate; null and negative values count as 0.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    total = max(rows.count(), 1)
+    size = F.lit(0) if row_bytes is None else F.least(F.greatest(row_bytes, F.lit(0)), F.lit(_LARGEST_ROW_BYTES))
+    total, total_bytes = rows.agg(F.greatest(F.count("*"), F.lit(1)), F.zeroifnull(F.sum(F.ceil(size)))).first()
+    weight = F.ceil(size) + math.ceil(bytes_per_run / rows_per_run) if total_bytes else None
+    tasks = max(total / rows_per_run + total_bytes / bytes_per_run, shuffle_partitions(rows.sparkSession))
 
     def scaled(value: Column, numerator: int, denominator: int, plus: int = 0) -> Column:
         return F.call_function("div", value.cast("bigint") * numerator + plus, F.lit(denominator))
 
-    cells = [scaled(run_start(rows, F.col(name), 1 << bits), 1 << bits, total) for name in dimensions]
+    cells = [scaled(cut_runs(rows, F.col(name), 1 << bits).start, 1 << bits, total) for name in dimensions]
     index, rank = unused_name(rows, "_curve_index"), unused_name(rows, "_rank")
-    runs = shards * math.ceil(max(total / rows_per_run, shuffle_partitions(rows.sparkSession)) / shards)
+    runs = shards * math.ceil(tasks / shards)
     order = F.struct(F.col(index), F.xxhash64(id_column).alias("tie"))
-    ranked = with_rank(rows.withColumn(index, hilbert_index(cells, bits)), order, runs, rank)
+    ranked = with_rank(rows.withColumn(index, hilbert_index(cells, bits)), order, runs, rank, weight)
 
     shard = scaled(F.col(rank), shards, total)
     return ranked.select(

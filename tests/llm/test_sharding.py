@@ -44,10 +44,29 @@ def test_a_filter_on_either_skewed_dimension_skips_most_files(spark, tmp_path):
         assert (np.diff(pq.ParquetFile(file).read()["slot"].to_numpy()) > 0).all()
 
 
+def test_large_rows_are_spread_over_tasks_without_changing_any_place(spark):
+    rows = spark.range(2_000).selectExpr("id as doc_id", "if(id < 1900, 10, 100000) as size")
+    odd_estimate = F.expr("array(null, -5, double('nan'), double('inf'), 0.5)[doc_id % 5]")
+
+    def dealt(estimate):
+        sharded = sharding.assign_shards(rows, ["size"], 4, rows_per_run=500, **estimate)
+        return sorted(sharded.withColumn("task", F.spark_partition_id()).collect())
+
+    def heaviest_task(found):
+        return np.bincount([row.task for row in found], [row.size for row in found]).max()
+
+    by_rows, by_bytes = dealt({}), dealt({"row_bytes": "size", "bytes_per_run": 1_000_000})
+    assert heaviest_task(by_rows) > 10_000_000 and heaviest_task(by_bytes) <= 1_000_000
+    assert np.bincount([row.task for row in by_bytes]).max() <= 500
+    assert (np.diff([row.task for row in sorted(by_bytes, key=lambda row: (row.shard, row.slot))]) >= 0).all()
+    for found in (by_bytes, dealt({"row_bytes": odd_estimate, "bytes_per_run": 1 << 40})):
+        assert [row[:-1] for row in found] == [row[:-1] for row in by_rows]
+
+
 def test_repeated_rows_nulls_and_clashing_columns_are_dealt_evenly(spark):
     rows = [document(1, "same")] * 50 + [document(None, None, None, None)] * 9
     rows += [document(at, "x" * at) for at in range(20)]
-    extra = {"shard": F.lit("old"), "_rank": F.lit(1), "_run_start": F.lit(2), "a.b": F.create_map(F.lit(1), F.lit(2))}
+    extra = {"shard": F.lit("old"), "_rank": F.lit(1), "_run": F.lit(2), "a.b": F.create_map(F.lit(1), F.lit(2))}
     sharded = sharding.assign_shards(table(spark, "documents", rows).withColumns(extra), queries.SHARD_DIMENSIONS, 7)
     found = sharded.collect()
     assert_even_runs_of_the_curve(found, 7)
