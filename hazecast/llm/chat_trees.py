@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from hazecast.llm.batches import whole_text
-from hazecast.llm.tokens import WordwiseEncoder, shared_tokenizer
+from hazecast.llm.tokens import Decoder, WordwiseEncoder, decoder, shared_tokenizer
 from hazecast.operators.skew import number_rows
 
 TRAINED_ROLE = "assistant"
@@ -224,24 +224,24 @@ def read_trees(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:
     id_type = trees.schema["members"].dataType.elementType["conv_id"].dataType.simpleString()
     schema = StructType.fromDDL(_READ_BACK.format(id_type=id_type))
 
-    def decode(tree: pa.StructScalar, node: dict, tokenizer: Tokenizer) -> dict:
+    def decode(tree: pa.StructScalar, node: dict, text_of: Decoder) -> dict:
         visible = np.concatenate([np.arange(span["start"], span["end"]) for span in (*node["attends"], node)])
         ids, weights = (tree[name].values.to_numpy()[visible] for name in ("input_ids", "loss_weights"))
-        formatted = tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        formatted = text_of(ids)
         masked = np.split(ids, np.flatnonzero(np.diff(weights > 0)) + 1)[1::2]
         return {
             "formatted": formatted,
             "turns": [(unescape(role), unescape(text)) for role, text in _RENDERED_TURN.findall(formatted)],
-            "loss_text": "".join(unescape(tokenizer.decode(run.tolist(), skip_special_tokens=False)) for run in masked),
+            "loss_text": "".join(unescape(text_of(run)) for run in masked),
         }
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tokenizer = None
+        text_of = None
         for batch in batches:
-            tokenizer = tokenizer or load()
+            text_of = text_of or decoder(load())
             for tree in batch.to_struct_array():
                 for number, members in groupby(tree["members"].as_py(), key=lambda member: member["node"]):
-                    decoded = decode(tree, tree["nodes"][number].as_py(), tokenizer)
+                    decoded = decode(tree, tree["nodes"][number].as_py(), text_of)
                     yield from (member | decoded for member in members)
 
     needed = trees.select("input_ids", "loss_weights", "nodes", "members")

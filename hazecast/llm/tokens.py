@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from hazecast.llm.batches import as_bytes, shared
 
@@ -25,6 +25,8 @@ _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _STOPS = ".,;:!?"
 _IS_STOP, _IS_LETTER = (np.isin(np.arange(256), list(some.encode())) for some in (_STOPS, string.ascii_letters))
 
+Decoder = Callable[[np.ndarray], str]
+
 
 def shared_tokenizer(
     spark: SparkSession, path: str | None = None, special_tokens_as_text: bool = False
@@ -45,6 +47,19 @@ def shared_tokenizer(
     return load
 
 
+def decoder(tokenizer: Tokenizer) -> Decoder:
+    """Gives the tokenizer's own text for ids, special tokens included. Byte-level ids are looked up in a table."""
+    if not isinstance(tokenizer.decoder, decoders.ByteLevel):
+        return lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    # A printable byte is spelled as itself, and the others in turn as the code points from 256 on.
+    alphabet, vocabulary = set(pre_tokenizers.ByteLevel.alphabet()), tokenizer.get_vocab()
+    unprintable = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+    table = np.full(max(vocabulary.values()) + 1, b"", object)
+    for token, number in vocabulary.items():
+        table[number] = token.translate(unprintable).encode("latin-1") if alphabet.issuperset(token) else token.encode()
+    return lambda ids: b"".join(table[ids].tolist()).decode(errors="replace")
+
+
 class WordwiseEncoder:
     """Gives the tokenizer's own ids, but runs it only once for each distinct word.
 

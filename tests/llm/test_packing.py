@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hazecast.llm import packing, packing_plan, queries
-from hazecast.llm.tokens import DEFAULT_VOCABULARY, WordwiseEncoder
+from hazecast.llm.tokens import DEFAULT_VOCABULARY, WordwiseEncoder, decoder
 from tests.llm.corpus import ODD_TEXTS, document, prose, sql_rows, table
 from tests.made_up import frame
 
@@ -64,6 +64,14 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     assert ids.tolist() == other.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
+def test_every_id_is_decoded_as_by_the_tokenizer_itself(name):
+    own = load(name)
+    text_of, shuffled = decoder(own), np.random.default_rng(0).permutation(own.get_vocab_size())
+    for ids in [shuffled[:0], *np.array_split(shuffled, 500)]:
+        assert text_of(ids) == own.decode(ids.tolist(), skip_special_tokens=False)
+
+
 def test_lengths_are_rounded_up_in_groups_of_equal_cardinality():
     assert packing_plan.rounded_up({9: 1, 8: 2, 7: 1, 5: 1, 4: 1}, 3) == {9: 2, 8: 2, 5: 2}
 
