@@ -5,7 +5,8 @@ is doubled, and one is put after the ``<`` of a control string, so any text come
 
 Sorting conversations by their turns lists the leaves of the prefix tree depth-first. Spark does that
 sort by ranges, which also splits a very common opening or conversation over tasks. Each conversation
-then adds only the turns that follow what it shares with its predecessor.
+then adds only the turns that follow what it shares with its predecessor. One that opens like no other
+is a tree by itself, and is spared the sort.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from tokenizers import Tokenizer
 
 from hazecast.llm.batches import whole_text
 from hazecast.llm.tokens import Decoder, WordwiseEncoder, decoder, shared_tokenizer
-from hazecast.operators.skew import number_rows
+from hazecast.operators.skew import attach, number_rows
+from hazecast.session import materialize
 
 TRAINED_ROLE = "assistant"
 
@@ -138,11 +140,16 @@ class _Tree:
         }
 
 
-def _segments(turns: DataFrame, max_turns: int) -> DataFrame:
+def _lone_keys(rows: DataFrame) -> DataFrame:
+    """The conversations that open like no other. Only a hash of each opening is shuffled."""
+    first = F.min(F.struct(F.isnull("turn"), "turn", "role", F.xxhash64("role", "text").alias("opening")))
+    openings = rows.groupBy("key").agg(first["opening"].alias("opening"))
+    by_opening = openings.groupBy("opening").agg(F.count("*").alias("uses"), F.min("key.conv_id").alias("conv_id"))
+    return by_opening.where("uses = 1").select(F.struct("conv_id").alias("key"))
+
+
+def _segments(rows: DataFrame, max_turns: int) -> DataFrame:
     """A row with the ordered ``roles`` and ``texts`` of each conversation, or of each segment of a long one."""
-    rows = turns.select(
-        F.struct("conv_id").alias("key"), "turn", whole_text("role").alias("role"), whole_text("text").alias("text")
-    )
     numbered = number_rows(rows, ["key"], [F.asc_nulls_last("turn"), "role", "text"], "depth", "n_turns")
     grouped = numbered.groupBy("key", F.expr(f"depth div {max_turns}").alias("segment")).agg(
         F.max(F.expr(f"(n_turns - 1) div {max_turns} + 1")).alias("segments"),
@@ -193,11 +200,16 @@ def format_trees(
     tree of its own, and one of over ``max_turns`` turns continues in further segments with fresh context.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text; repeated rows are separate turns.
-    Null roles and texts are empty, and rows without ``conv_id`` form one conversation.
+    Conversations that differ in which turns are tied for first place may stay in separate trees. Null
+    roles and texts are empty, and rows without ``conv_id`` form one conversation.
     """
     load = shared_tokenizer(turns.sparkSession, vocabulary, special_tokens_as_text=True)
-    segments = _segments(turns, max_turns)
-    schema = StructType.fromDDL(_TREE.format(id_type=dict(segments.dtypes)["conv_id"]))
+    rows = turns.select(
+        F.struct("conv_id").alias("key"), "turn", whole_text("role").alias("role"), whole_text("text").alias("text")
+    )
+    lone_keys = materialize(_lone_keys(rows))
+    lone, sharing = (_segments(attach(rows, lone_keys, ["key"], how), max_turns) for how in ("semi", "anti"))
+    schema = StructType.fromDDL(_TREE.format(id_type=dict(lone.dtypes)["conv_id"]))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tree = _Tree()
@@ -210,7 +222,7 @@ def format_trees(
             yield tree.row()
 
     order = ["path", "conv_id", "segment"]
-    leaves = segments.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
+    leaves = sharing.repartitionByRange(*order).sortWithinPartitions(*order).union(lone).drop("path")
     return leaves.mapInArrow(lambda batches: _batches(grow(batches), schema), schema)
 
 

@@ -63,6 +63,14 @@ def test_shared_turns_are_emitted_once_and_each_conversation_sees_only_its_own(s
     assert sum(sum(tree.loss_weights) for tree in trees) == sum(len(tokenizer.encode(text).ids) for text in answers)
 
 
+def test_only_the_opening_decides_which_conversations_share_a_tree(spark):
+    chats = {1: [QUESTION, ANSWER], None: [QUESTION], 3: [SYSTEM, QUESTION, ANSWER], 4: [("system", QUESTION[1])]}
+    trees = materialize(chat_trees.format_trees(turns_of(spark, chats)))
+    members = [frozenset(member.conv_id for member in tree.members) for tree in trees.collect()]
+    assert len(members) == 3 and set(members) == set(map(frozenset, [[1, None], [3], [4]]))
+    assert_round_trip(trees, chats)
+
+
 def test_full_trees_and_long_conversations_are_split_and_lose_nothing(spark, either_plan):
     chats = CHATS | {at: [SYSTEM, ("user", str(at % 9))] for at in range(10, 70)} | {99: [QUESTION, ANSWER] * 9}
     trees = materialize(chat_trees.format_trees(turns_of(spark, chats), max_tokens=60, max_members=8, max_turns=4))
