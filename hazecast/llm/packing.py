@@ -88,7 +88,10 @@ def pack_pieces(
     capacity are kept for filling gaps; of ``small_shares``, the one that needs the fewest sequences is
     used. The broadcast plan has at most a few layouts per possible length.
     """
-    spark, pieces = pieces.sparkSession, materialize(pieces)
+    # A stored serial number tells repeated rows apart, so that any number of them spreads over tasks.
+    spark, serial = pieces.sparkSession, unused_name(pieces, "_serial")
+    order = F.struct("length", content_hash(pieces.drop("ids")).alias("tie"), serial)
+    pieces = materialize(pieces.withColumn(serial, F.monotonically_increasing_id()))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
@@ -98,14 +101,13 @@ def pack_pieces(
 
     rank, name = unused_name(pieces, "_rank"), unused_name(pieces, "_slot")
     runs = max(math.ceil(sum(histogram.values()) / _PIECES_PER_RUN), shuffle_partitions(spark))
-    order = F.struct("length", content_hash(pieces.drop("ids")).alias("tie"))
     slot, place = F.col(name), F.col(rank) - F.col(name)["first_rank"]
     placed = with_rank(pieces, order, runs, rank).join(
         F.broadcast(spark.createDataFrame(slots).select(F.struct("*").alias(name))),
         (F.col("length") == slot["length"]) & (place >= 0) & (place < slot["pieces"]),
     )
     return placed.select(
-        *columns_except(pieces, ["sequence_id", "offset"]),
+        *columns_except(pieces, ["sequence_id", "offset", serial]),
         (slot["first_sequence"] + F.call_function("div", place, slot["repeats"])).alias("sequence_id"),
         (slot["offset"] + place % slot["repeats"] * slot["length"]).alias("offset"),
     )

@@ -144,6 +144,14 @@ def test_odd_and_repeated_documents_come_back_from_the_sequences(spark, tokenize
             assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_identical_pieces_are_spread_over_tasks(spark):
+    placed = packing.pack_pieces(spark.range(800).selectExpr("7 as doc_id", "4 as length"), capacity=16)
+    assert placed.columns == ["doc_id", "length", "sequence_id", "offset"]
+    rows = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert assert_gapless(rows, 16) == 200
+    assert max(Counter(row.task for row in rows).values()) == 100
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         packing.pack_pieces(frame(spark, "length bigint", [(3,), (9,), (None,)]), capacity=8)
