@@ -12,7 +12,7 @@ from hazecast.llm.html_text import extract_text
 from hazecast.llm.language import fit_identifier
 from hazecast.llm.packing import piece_manifest
 from hazecast.llm.quality import fit_classifier
-from hazecast.llm.sharding import assign_shards, write_shards
+from hazecast.llm.sharding import assign_shards, file_position, write_shards
 from hazecast.llm.simhash import near_duplicates
 from hazecast.llm.tables import read_table
 from hazecast.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
@@ -74,7 +74,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents to 24 shards, clustered by language, source and length, and list what each holds."""
-    sharded = assign_shards(read_table(spark, folder, "documents"), SHARD_DIMENSIONS, SHARDS, row_bytes="n_chars")
+    docs = read_table(spark, folder, "documents").withColumn("position", file_position())
+    sharded = assign_shards(docs, SHARD_DIMENSIONS, SHARDS, row_bytes="n_chars", position="position").drop("position")
     text = F.coalesce("text", F.lit("")).cast("binary")
     return write_shards(sharded, scratch_path(spark, "shards")).select(
         "doc_id",

@@ -54,6 +54,11 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
     return F.aggregate(steps, F.array(*[x.cast("bigint") for x in coordinates]), turn, read_gray_code)
 
 
+def file_position() -> Column:
+    """A number that tells the rows of a Parquet table apart, and is the same whenever they are read."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
 def assign_shards(
     rows: DataFrame,
     dimensions: Sequence[str],
@@ -63,12 +68,14 @@ def assign_shards(
     rows_per_run: int = 50_000,
     row_bytes: Column | str | None = None,
     bytes_per_run: int = 128 << 20,
+    position: str | None = None,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` (from 0) and ``slot``, the row's gapless place in its shard.
 
     Row counts of shards are at most one apart, also with ties and repeated rows; with fewer rows than
     shards, some stay empty. Dimensions may have any ordered type, and null is their lowest value.
     Rows of one cell are ordered by a hash of their id, so a crowded cell spreads over runs and shards.
+    Where ids may be repeated or null, name a ``position`` column, such as :func:`file_position`, to spread those too.
 
     One task sorts one unbroken run of the curve, of at most about ``rows_per_run`` rows. Where large rows
     lie together, give an estimate as ``row_bytes``: runs are then even in size too, and hold at most about
@@ -87,7 +94,7 @@ def assign_shards(
     cells = [scaled(cut_runs(rows, F.col(name), 1 << bits).start, 1 << bits, total) for name in dimensions]
     index, rank = unused_name(rows, "_curve_index"), unused_name(rows, "_rank")
     runs = shards * math.ceil(tasks / shards)
-    order = F.struct(F.col(index), F.xxhash64(id_column).alias("tie"))
+    order = F.struct(F.col(index), F.xxhash64(id_column).alias("tie"), F.xxhash64(position or F.lit(0)).alias("copy"))
     ranked = with_rank(rows.withColumn(index, hilbert_index(cells, bits)), order, runs, rank, weight)
 
     shard = scaled(F.col(rank), shards, total)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.llm import queries, sharding
+from hazecast.llm.tables import read_table
 from tests.compare import assert_same_rows, final_plan
 from tests.llm.corpus import ODD_TEXTS, document, sql_rows, table, write_tables
 
@@ -73,6 +74,15 @@ def test_repeated_rows_nulls_and_clashing_columns_are_dealt_evenly(spark):
     assert_same_rows([row[:8] for row in found], [(*row, 1, 2, {1: 2}) for row in rows])
 
 
+def test_identical_rows_are_spread_over_tasks_by_their_file_position(spark, tmp_path):
+    folder = write_tables(tmp_path, {"documents": [document(None, "same")] * 800})
+    docs = read_table(spark, folder, "documents").withColumn("tie", sharding.file_position())
+    sharded = sharding.assign_shards(docs, queries.SHARD_DIMENSIONS, 4, rows_per_run=100, position="tie")
+    found = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert_even_runs_of_the_curve(found, 4)
+    assert np.bincount([row.task for row in found]).tolist() == [100] * 8
+
+
 @pytest.mark.parametrize("fewer_rows_than_shards", [False, True])
 def test_the_query_reads_every_document_back_from_its_shard(spark, medium_folder, tmp_path, fewer_rows_than_shards):
     odd = {"documents": list(map(document, range(99), ODD_TEXTS))}
