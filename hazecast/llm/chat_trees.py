@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from hazecast.llm.batches import whole_text
 from hazecast.llm.tokens import Decoder, WordwiseEncoder, decoder, shared_tokenizer
@@ -142,8 +141,8 @@ class _Tree:
 
 def _lone_keys(rows: DataFrame) -> DataFrame:
     """The conversations that open like no other. Only a hash of each opening is shuffled."""
-    first = F.min(F.struct(F.isnull("turn"), "turn", "role", F.xxhash64("role", "text").alias("opening")))
-    openings = rows.groupBy("key").agg(first["opening"].alias("opening"))
+    turn = F.struct(F.isnull("turn"), "turn", "role", F.xxhash64("role", "text").alias("hash")).alias("turn")
+    openings = rows.select("key", turn).groupBy("key").agg(F.min("turn")["hash"].alias("opening"))
     by_opening = openings.groupBy("opening").agg(F.count("*").alias("uses"), F.min("key.conv_id").alias("conv_id"))
     return by_opening.where("uses = 1").select(F.struct("conv_id").alias("key"))
 
@@ -161,16 +160,14 @@ def _segments(rows: DataFrame, max_turns: int) -> DataFrame:
 
 
 def _conversations(
-    batches: Iterator[pa.RecordBatch], load: Callable[[], Tokenizer]
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], WordwiseEncoder]
 ) -> Iterator[tuple[tuple, list[_EncodedTurn]]]:
     """Each segment's identity and encoded turns. Turns that neighbours share are encoded once."""
-    encoder = None
     for batch in batches:
-        encoder = encoder or WordwiseEncoder(load())
         for start in range(0, batch.num_rows, _ENCODED_AT_ONCE):
             rows = batch.slice(start, _ENCODED_AT_ONCE).to_pylist()
             turns = [list(zip(row["roles"], row["texts"])) for row in rows]
-            encoded = _encoded(list(set(chain.from_iterable(turns))), encoder)
+            encoded = _encoded(list(set(chain.from_iterable(turns))), encoder())
             for row, own in zip(rows, turns):
                 yield (row["conv_id"], row["segment"], row["segments"]), [encoded[turn] for turn in own]
 
@@ -203,7 +200,7 @@ def format_trees(
     Conversations that differ in which turns are tied for first place may stay in separate trees. Null
     roles and texts are empty, and rows without ``conv_id`` form one conversation.
     """
-    load = shared_tokenizer(turns.sparkSession, vocabulary, special_tokens_as_text=True)
+    encoder = shared_tokenizer(turns.sparkSession, vocabulary, special_tokens_as_text=True, build=WordwiseEncoder)
     rows = turns.select(
         F.struct("conv_id").alias("key"), "turn", whole_text("role").alias("role"), whole_text("text").alias("text")
     )
@@ -213,7 +210,7 @@ def format_trees(
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tree = _Tree()
-        for member, own in _conversations(batches, load):
+        for member, own in _conversations(batches, encoder):
             if tree.members and not (len(tree.members) < max_members and tree.has_room(own, max_tokens)):
                 yield tree.row()
                 tree = _Tree()
@@ -232,7 +229,7 @@ def read_trees(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:
     A row has ``conv_id``, ``segment``, ``segments``, the ``formatted`` text, the ``turns`` parsed from it,
     and ``loss_text``: all text under the loss mask, unescaped.
     """
-    load = shared_tokenizer(trees.sparkSession, vocabulary)
+    load = shared_tokenizer(trees.sparkSession, vocabulary, build=decoder)
     id_type = trees.schema["members"].dataType.elementType["conv_id"].dataType.simpleString()
     schema = StructType.fromDDL(_READ_BACK.format(id_type=id_type))
 
@@ -248,9 +245,8 @@ def read_trees(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:
         }
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        text_of = None
         for batch in batches:
-            text_of = text_of or decoder(load())
+            text_of = load()
             for tree in batch.to_struct_array():
                 for number, members in groupby(tree["members"].as_py(), key=lambda member: member["node"]):
                     decoded = decode(tree, tree["nodes"][number].as_py(), text_of)

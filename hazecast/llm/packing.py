@@ -47,7 +47,8 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    load, end = shared_tokenizer(docs.sparkSession, vocabulary), end_id.to_bytes(_ID_BYTES, "little")
+    load = shared_tokenizer(docs.sparkSession, vocabulary, build=WordwiseEncoder)
+    end = end_id.to_bytes(_ID_BYTES, "little")
 
     def cut(ids: np.ndarray) -> list[tuple[int, bytes]]:
         packed = ids.astype("<u4").tobytes() + end
@@ -55,7 +56,7 @@ def cut_pieces(
         return [(start, packed[start * _ID_BYTES : stop * _ID_BYTES]) for start, stop in zip([0, *stops], stops)]
 
     def start_task() -> Kernel:
-        encoder, kind = WordwiseEncoder(load()), pa.list_(pa.struct({"start": pa.int64(), "ids": pa.binary()}))
+        encoder, kind = load(), pa.list_(pa.struct({"start": pa.int64(), "ids": pa.binary()}))
         return lambda texts: pa.array(map(cut, encoder.encode(texts)), kind)
 
     pieces_of = text_function(start_task, "array<struct<start: bigint, ids: binary>>", _SLICE_BYTES)

@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, decoders, pre_tokenizers
 
-from hazecast.llm.batches import as_bytes, shared
+from hazecast.llm.batches import as_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -28,21 +30,38 @@ _IS_STOP, _IS_LETTER = (np.isin(np.arange(256), list(some.encode())) for some in
 Decoder = Callable[[np.ndarray], str]
 
 
-def shared_tokenizer(
-    spark: SparkSession, path: str | None = None, special_tokens_as_text: bool = False
-) -> Callable[[], Tokenizer]:
-    """Send the vocabulary at ``path`` to the executors. By default it lies in the folder ``TOKENIZER_DIR``."""
+@lru_cache(maxsize=4)
+def _sent(context: SparkContext, definition: str) -> Broadcast[tuple[str, dict]]:
+    """A vocabulary, and room for what is built from it. A Python worker keeps both from task to task."""
+    return context.broadcast((definition, {}))
+
+
+def shared_tokenizer[T](
+    spark: SparkSession,
+    path: str | None = None,
+    special_tokens_as_text: bool = False,
+    build: Callable[[Tokenizer], T] = lambda tokenizer: tokenizer,
+) -> Callable[[], T]:
+    """Send the vocabulary at ``path`` to the executors. By default it lies in the folder ``TOKENIZER_DIR``.
+
+    Tasks call the result for the tokenizer, or for what ``build`` makes of it. A worker builds that once
+    under each name, so an encoder also remembers the words of earlier tasks.
+    """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    definition = shared(spark, file.read_text(encoding="utf-8"))
-
-    def load() -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition())
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = special_tokens_as_text
-        return tokenizer
+    sent = _sent(spark.sparkContext, file.read_text(encoding="utf-8"))
+    name = build.__qualname__, special_tokens_as_text
+
+    def load() -> T:
+        definition, built = sent.value
+        if name not in built:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            tokenizer = Tokenizer.from_str(definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            tokenizer.encode_special_tokens = special_tokens_as_text
+            built[name] = build(tokenizer)
+        return built[name]
 
     return load
 
