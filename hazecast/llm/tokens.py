@@ -124,6 +124,23 @@ class WordwiseEncoder:
         self._words = pa.concat_arrays([self._words, inner, others])
         self._ids = pa.concat_arrays([self._ids, pa.LargeListArray.from_arrays(offsets, ids), singly])
 
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, after learning the new ones.
+
+        The remembered words are looked up among these, which makes the smaller hash table.
+        """
+        places = np.full(len(words), -1)
+
+        def locate(first: int, wanted: np.ndarray) -> None:
+            found = pc.index_in(self._words[first:], words.take(wanted)).fill_null(-1).to_numpy()
+            places[wanted[found[found >= 0]]] = first + np.flatnonzero(found >= 0)
+
+        locate(0, np.arange(len(words)))
+        n_known, new = len(self._words), np.flatnonzero(places < 0)
+        self._learn(words.take(new))
+        locate(n_known, new)
+        return places
+
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The ``bounds`` of the texts in ``data``, and the places within them where a token is sure to begin."""
         before, after, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
@@ -144,8 +161,8 @@ class WordwiseEncoder:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
         distinct = words.dictionary_encode()
-        self._learn(distinct.dictionary.filter(pc.invert(pc.is_in(distinct.dictionary, self._words))))
-        ids = self._ids.take(pc.index_in(distinct.dictionary, self._words).take(distinct.indices))
+        places = self._places(distinct.dictionary)
+        ids = self._ids.take(places[distinct.indices.to_numpy()])
         # The words met first include the frequent ones, and they are the ones to stay.
         self._words, self._ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:-1])])
