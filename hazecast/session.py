@@ -134,16 +134,17 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     frame.write.options(**parquet_options(frame)).partitionBy(*partition_by).parquet(path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in the scratch space, and read that instead.
 
     The table outlives any executor, and its readers get column pruning and true size statistics.
+    Columns named in ``partition_by`` come last, and a filter on them opens only their own files.
     """
     if frame in _materialized:
         return frame
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    write_parquet(frame, path)
+    write_parquet(frame, path, partition_by)
     stored = spark.read.schema(frame.schema).parquet(path)
     _materialized[stored] = Folder(spark, path)
     return stored
