@@ -12,17 +12,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.llm.columns import whole_text
+
 # Kernels need some tens of bytes per byte of text, so they see a batch slice by slice.
 SLICE_BYTES = 1 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
 
 
-def whole_text(text: Column | str) -> Column:
-    """The text as kernels get it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
-
-
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, each at most ``limit`` bytes and one text long."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazecast.llm.batches import whole_text
+from hazecast.llm.columns import whole_text
 from hazecast.llm.tokens import Decoder, WordwiseEncoder, decoder, shared_tokenizer
 from hazecast.operators.skew import attach, number_rows
 from hazecast.session import materialize

@@ -1,13 +1,25 @@
-"""Adding columns to a caller's table, whatever its own columns are called."""
+"""Columns of texts, and adding columns to a caller's table whatever its own are called."""
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def whole_text(text: Column | str) -> Column:
+    """The text as operators read it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z lowered and all other letters as they are."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def columns_except(frame: DataFrame, names: Iterable[str] = ()) -> list[Column]:
     """The columns of ``frame`` that ``names`` do not replace. Points in names are not field access."""
     replaced = {name.lower() for name in names}

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import as_bytes, lists_by_row, ranges, records, scramble, shared, text_function, whole_text
-from hazecast.llm.columns import columns_except, unused_name
+from hazecast.llm.batches import as_bytes, lists_by_row, ranges, records, scramble, shared, text_function
+from hazecast.llm.columns import columns_except, unused_name, whole_text
 from hazecast.session import materialize
 
 WINDOW_WORDS = 10

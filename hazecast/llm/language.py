@@ -26,9 +26,8 @@ from hazecast.llm.batches import (
     shared,
     slices,
     text_function,
-    whole_text,
 )
-from hazecast.llm.columns import unused_name, with_fields
+from hazecast.llm.columns import unused_name, whole_text, with_fields
 from hazecast.llm.lookups import BROADCAST_ENTRIES, distinct_texts, with_facts, with_text_results
 from hazecast.operators.skew import attach, salted_join
 from hazecast.session import materialize

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import whole_text
-from hazecast.llm.columns import columns_except, content_hash
+from hazecast.llm.columns import columns_except, content_hash, whole_text
 from hazecast.operators.skew import salted_join
 from hazecast.session import materialize
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.columns import with_fields
+from hazecast.llm.collocations import phrase_counts, score_phrases, top_collocations
+from hazecast.llm.columns import whole_text, with_fields
 from hazecast.llm.decontamination import find_contamination
 from hazecast.llm.embedding_dedup import near_duplicate_vectors
 from hazecast.llm.html_text import extract_text
 from hazecast.llm.language import fit_identifier
+from hazecast.llm.line_dedup import drop_common_lines
 from hazecast.llm.packing import piece_manifest
 from hazecast.llm.quality import fit_classifier
 from hazecast.llm.sharding import assign_shards, file_position, write_shards
@@ -104,3 +106,14 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page, with its blocks, lists and tables laid out."""
     return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because ten or more documents have them, and a digest of what stays."""
+    cleaned = drop_common_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text("text"), 256).alias("kept_sha256"))
+
+
+def best_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words, among those that occur 30 times."""
+    return top_collocations(score_phrases(phrase_counts(read_table(spark, folder, "documents"))))

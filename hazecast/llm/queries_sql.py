@@ -65,3 +65,52 @@ select vec_id, (select count(*) from links where links.row = vectors.row) as n_l
        coalesce(vec_id = component_id, false) as kept
 from vectors join groups using (row)
 """
+
+COMMON_LINE_REMOVAL = r"""
+with texts as materialized (
+    select row_number() over () as row, doc_id, dense_rank() over (order by doc_id, coalesce(text, '')) as document,
+           string_split(coalesce(text, ''), chr(10)) as lines
+    from documents
+), lines as materialized (
+    select *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as key
+    from (select row, doc_id, document, generate_subscripts(lines, 1) as place, unnest(lines) as line from texts)
+), common as (
+    select key, true as dropped from lines where key != '' group by key having count(distinct document) >= 10
+)
+select doc_id, count(*) as n_lines, count(dropped) as n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) order by place) filter (dropped is null), '')) as kept_sha256
+from lines left join common using (key) group by row, doc_id
+"""
+
+BEST_COLLOCATIONS = r"""
+with pieces as (
+    select lang, regexp_extract_all(piece, '[^\x20\x09]+') as words
+    from (select coalesce(lang, 'und') as lang, unnest(regexp_split_to_array(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[.,;:!?\x0A-\x0D]')) as piece
+          from documents)
+), windows as materialized (
+    select lang, unnest(list_transform(range(1, len(words) + 1), lambda place: words[place:place + 3])) as words
+    from pieces
+), counts as materialized (
+    select lang, words[1:size] as words, count(*) as f from windows, range(1, 5) as sizes(size)
+    where size <= len(windows.words) group by all having f >= 30
+), subsumed as (
+    select inside.lang, inside.words from counts as host, range(1, 4) as starts(start), range(2, 4) as sizes(size),
+           counts as inside
+    where size < len(host.words) and inside.lang = host.lang and inside.words = host.words[start:start + size - 1]
+      and 100 * host.f >= 80 * inside.f
+), cuts as (
+    select whole.lang, array_to_string(whole.words, ' ') as phrase, whole.f as a, head.f as l, tail.f as r,
+           (2000000 * whole.f::hugeint // (head.f + tail.f))::bigint as score
+    from (from counts anti join subsumed using (lang, words)) as whole, range(1, 4) as places(k),
+         counts as head, counts as tail
+    where k < len(whole.words) and head.lang = whole.lang and head.words = whole.words[1:k]
+      and tail.lang = whole.lang and tail.words = whole.words[k + 1:]
+    qualify row_number() over (partition by whole.lang, whole.words order by score, k) = 1
+)
+select lang, row_number() over (partition by lang order by score desc, a desc, phrase) as rank,
+       phrase, a, l, r, n, score
+from cuts join (select lang, count(*) as n from windows group by lang) using (lang) qualify rank <= 2000
+"""

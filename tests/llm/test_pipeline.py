@@ -50,6 +50,8 @@ def chats(spark, folder):
         queries.language_predictions,
         queries.embedding_groups,
         queries.page_texts,
+        queries.common_line_removal,
+        queries.best_collocations,
         corpus_pipeline.run,
     ],
 )
