@@ -1,22 +1,24 @@
 """What a page's own style sheets and ``style`` attributes say about showing an element.
 
-Selectors made of a tag, classes and ids take part in the cascade by importance, specificity and order.
-A rule that also depends on anything else, such as ancestors, state or the screen's width, may show an
-element but never hide it: in doubt, text stays.
+Selectors made of tags, classes and ids, of the element and of its parent or ancestors, take part in the cascade
+by importance, specificity and order. A rule that also depends on anything else, such as siblings, state or the
+screen's width, may show an element but never hide it: in doubt, text stays.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Set
 
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]++)[^;!]*+(!\s*+important)?")
 _HIDING = {"none", "hidden", "collapse"}
 _COMMENT_OR_STRING = re.compile(r"""/\*.*?(?:\*/|\Z)|"(?:\\.|[^"\\\n])*+"?|'(?:\\.|[^'\\\n])*+'?""", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
 _EVERY_SCREEN = re.compile(r"@media\s*+(?:(?:only\s++)?(?:screen|all))?", re.IGNORECASE)
-_PLAIN_SELECTOR = re.compile(r"\*?(?:[.#]?[\w-]++)*+")
+_COMPOUND = r"(?:\*|[.#]?[\w-]++)(?:[.#][\w-]++)*+"
+_PLAIN_SELECTOR = re.compile(rf"{_COMPOUND}(?:(?:\s*+>\s*+|\s++){_COMPOUND})*+")
+_STEP = re.compile(rf"(>?)\s*+({_COMPOUND})|\s++")
 _CONDITION = re.compile(r"\[[^\]]*+\]?|::?[\w-]++(?:\([^)]*+\)?)?")
 _COMBINATOR = re.compile(r"[\s>+~]")
 _NAME = re.compile(r"[.#]?[\w-]+")
@@ -24,6 +26,9 @@ _NAME = re.compile(r"[.#]?[\w-]+")
 # Important or not, inline or not, the selector's numbers of ids, classes and tags, and the place in the sheets.
 Precedence = tuple[int, ...]
 
+# The step from which every selector starts, and which the document itself has taken.
+FIRST_STEP = 0
+
 
 def _rules(sheet: str) -> Iterator[tuple[str, str, bool]]:
     """Each rule's selectors and declarations, and whether it lies in a block that does not always apply."""
@@ -56,10 +61,16 @@ def _subject(selector: str) -> frozenset[str]:
 
 
 class Cascade:
-    """The rules of some sheets, filed under the rarest name that their elements need."""
+    """The selectors of some sheets as numbered steps, filed under the rarest name that a step's element needs.
+
+    An element takes a step if it has the step's names and its parent, or any ancestor, has taken the one before.
+    So a selector is matched without walking up the tree.
+    """
 
     def __init__(self, sheets: Iterable[str] = ()) -> None:
-        by_subject: dict[frozenset[str], dict[str, tuple[Precedence, str]]] = defaultdict(dict)
+        # For some names, the step that they lead to from an ancestor's step, and from the parent's.
+        self._next: dict[frozenset[str], tuple[dict[int, int], dict[int, int]]] = defaultdict(lambda: ({}, {}))
+        self._declared: list[dict[str, tuple[Precedence, str]]] = [{}]
         for place, (selectors, text, in_doubt) in enumerate(rule for sheet in sheets for rule in _rules(sheet)):
             for name, (important, value) in _declared(text).items():
                 shows = name != "white-space" and value not in _HIDING
@@ -67,25 +78,43 @@ class Cascade:
                     is_certain = not in_doubt and _PLAIN_SELECTOR.fullmatch(selector)
                     if is_certain or shows:
                         entry = (important, False, *_specificity(selector), place), value if is_certain else "visible"
-                        own = by_subject[_subject(selector)]
+                        steps = _STEP.findall(selector) if is_certain else [("", selector)]
+                        own = self._declared[self._last_step(steps)]
                         own[name] = max(own.get(name, entry), entry)
 
-        uses = Counter(name for subject in by_subject for name in subject)
+        uses = Counter(name for subject in self._next for name in subject)
         self._filed = defaultdict(list)
-        for subject, entries in by_subject.items():
-            self._filed[min(subject, key=lambda name: (uses[name], name == "*"))].append((subject, entries))
+        for subject in self._next:
+            self._filed[min(subject, key=lambda name: (uses[name], name == "*"))].append(subject)
+
+    def _last_step(self, steps: Iterable[tuple[str, str]]) -> int:
+        number = FIRST_STEP
+        for combinator, compound in steps:
+            if compound:
+                number = self._next[_subject(compound)][combinator == ">"].setdefault(number, len(self._declared))
+                if number == len(self._declared):
+                    self._declared.append({})
+        return number
 
     def __bool__(self) -> bool:
         return bool(self._filed)
 
-    def style(self, tag: str, attributes: Mapping[str, str]) -> dict[str, str]:
-        """An element's ``display``, ``visibility`` and ``white-space``, as far as they are set."""
-        if not self._filed and "style" not in attributes:
-            return {}
+    def steps(self, tag: str, attributes: Mapping[str, str], of_ancestors: Set[int], of_parent: Set[int]) -> Set[int]:
+        """The steps that an element takes, given those of the elements around it."""
+        if not self._filed:
+            return frozenset()
         classes = (f".{name}" for name in attributes.get("class", "").split())
         names = {"*", tag, "#" + attributes.get("id", ""), *classes}
-        fitting = [own for name in names for subject, own in self._filed.get(name, ()) if subject <= names]
+        fitting = [self._next[subject] for name in names for subject in self._filed.get(name, ()) if subject <= names]
+        moves = [pair for own in fitting for pair in zip(own, (of_ancestors, of_parent))]
+        return {leads_to[step] for leads_to, taken in moves for step in leads_to.keys() & taken}
+
+    def style(self, steps: Set[int], attributes: Mapping[str, str]) -> dict[str, str]:
+        """An element's ``display``, ``visibility`` and ``white-space``, as far as they are set."""
+        if not steps and "style" not in attributes:
+            return {}
         inline = _declared(attributes.get("style", ""))
+        fitting = [self._declared[step] for step in steps]
         fitting.append({name: ((important, True), value) for name, (important, value) in inline.items()})
         weakest_first = sorted((entry, name) for own in fitting for name, entry in own.items())
         return {name: value for (_, value), name in weakest_first}

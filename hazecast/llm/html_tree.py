@@ -1,13 +1,14 @@
-"""The visible part of a page as a tree, with the tags that HTML implies."""
+"""The visible part of a page as a tree of any depth, with the tags that HTML implies."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, field
 from html import unescape
 
-from hazecast.llm.html_styles import Cascade
+from hazecast.llm.html_styles import FIRST_STEP, Cascade
 
 
 def _names(names: str) -> frozenset[str]:
@@ -34,6 +35,7 @@ _FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
 _SCOPE = CELLS | _names("table caption template object button")
 _TABLE_PARTS = CELLS | ROW_GROUPS | _names("tr caption")
 _TABLE_SCOPE = _names("table template")
+_INLINE_SCOPE = _SCOPE | BLOCKS
 _ITEM_SCOPE = _SCOPE | BLOCKS - _names("address div p")
 
 # A start tag ends the open elements of the first set, unless one of the second lies in between.
@@ -49,9 +51,6 @@ _IMPLIED_ENDS = {
     "a": (_names("a"), _SCOPE | BLOCKS),
 }
 
-# As in browsers, elements nested deeper than a limit lose their structure but not their text.
-MAX_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
         |(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?
@@ -62,14 +61,16 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE | re.ASCII) for name in _RAW_TEXT}
 
 
-@dataclass
+@dataclass(eq=False, repr=False, slots=True)
 class Element:
     """An element and its visible children. Hidden ones are built too, but never attached to the tree."""
 
     name: str
     attributes: dict[str, str] = field(default_factory=dict)
     style: dict[str, str] = field(default_factory=dict)
+    steps: Set[int] = frozenset()
     invisible: bool = False
+    is_open: bool = False
     children: list[Element | str] = field(default_factory=list)
 
     @property
@@ -78,39 +79,82 @@ class Element:
 
 
 class _Builder:
-    def __init__(self, cascade: Cascade) -> None:
-        self.stack = [Element("body")]
+    """The open elements are a stack, indexed by name and by selector step, so that no tag has to search it."""
+
+    def __init__(self, cascade: Cascade, roots: dict[str, dict[str, str]]) -> None:
+        self.stack = [Element("", is_open=True)]
         self.sheets: list[str] = []
-        self._cascade, self._open = cascade, Counter()
+        self.roots, self._cascade = dict(roots), cascade
+        self._depths: dict[str, list[int]] = {}
+        self._steps = Counter([FIRST_STEP])
+        for name, attributes in roots.items():
+            self._enter(self._attach(name, attributes))
 
-    def _find(self, names: frozenset[str] | set[str], barriers: frozenset[str]) -> int:
+    def _innermost(self, names: Set[str]) -> int:
+        return max((self._depths[name][-1] for name in self._depths.keys() & names), default=0)
+
+    def _find(self, names: Set[str], barriers: Set[str]) -> int:
         """The depth of the innermost open element of ``names`` before a barrier, or 0."""
-        if any(self._open[name] for name in names):
-            for depth in range(len(self.stack) - 1, max(len(self.stack) - MAX_DEPTH, 0), -1):
-                if self.stack[depth].name in names:
-                    return depth
-                if self.stack[depth].name in barriers:
-                    break
-        return 0
-
-    def _close(self, names: frozenset[str] | set[str], barriers: frozenset[str]) -> bool:
+        if self.stack[-1].name in names:
+            return len(self.stack) - 1
+        depth = self._innermost(names)
+        return depth if depth and depth >= self._innermost(barriers) else 0
+
+    def _enter(self, element: Element) -> None:
+        element.is_open = True
+        self._depths.setdefault(element.name, []).append(len(self.stack))
+        self.stack.append(element)
+        for step in element.steps:
+            self._steps[step] += 1
+
+    def _leave(self, element: Element) -> None:
+        element.is_open = False
+        self._depths[element.name].pop()
+        if not self._depths[element.name]:
+            del self._depths[element.name]
+        for step in element.steps:
+            self._steps[step] -= 1
+            if not self._steps[step]:
+                del self._steps[step]
+
+    def _close(self, names: Set[str], barriers: Set[str]) -> bool:
         if depth := self._find(names, barriers):
-            while len(self.stack) > depth:
-                self._open[self.stack.pop().name] -= 1
+            while len(self.stack) > depth or not self.stack[-1].is_open:
+                if (element := self.stack.pop()).is_open:
+                    self._leave(element)
         return depth > 0
 
+    def _attach(self, name: str, attributes: dict[str, str]) -> Element:
+        parent = self.stack[-1]
+        steps = self._cascade.steps(name, attributes, self._steps.keys(), parent.steps)
+        style = self._cascade.style(steps, attributes)
+        invisible = {"hidden": True, "collapse": True, "visible": False}.get(style.get("visibility"), parent.invisible)
+        element = Element(name, attributes, style, steps, invisible)
+        is_hidden = (
+            name in _UNRENDERED
+            or "hidden" in attributes
+            or style.get("display") == "none"
+            or (name == "dialog" and "open" not in attributes)
+            or (parent.is_folded and name != "summary")
+        )
+        if not is_hidden:
+            parent.children.append(element)
+        return element
+
     def text(self, text: str) -> None:
         parent = self.stack[-1]
         if text and not parent.invisible and not parent.is_folded:
             parent.children.append(text)
 
     def style_sheet(self, text: str, media: str) -> None:
-        if not self._open["template"]:
+        if "template" not in self._depths:
             self.sheets.append(f"@media {media} {{{text}}}")
 
     def start(self, name: str, attributes: dict[str, str], self_closing: bool = False) -> bool:
         """Open an element, and say whether it stays open."""
-        if name in ("html", "head", "body", "colgroup") or name in _TABLE_PARTS and not self._open["table"]:
+        if name in self.roots and "template" not in self._depths:
+            self.roots[name] = attributes | self.roots[name]
+        if name in ("html", "head", "body", "colgroup") or name in _TABLE_PARTS and "table" not in self._depths:
             return False
         while name in _IMPLIED_ENDS and self._close(*_IMPLIED_ENDS[name]):
             pass
@@ -120,30 +164,18 @@ class _Builder:
             self._close(HEADINGS, _SCOPE)
         if name in CELLS and not self._find({"tr"}, _TABLE_SCOPE):
             self.start("tr", {})
+        if name == "tr" and not self._find(ROW_GROUPS, _TABLE_SCOPE):
+            self.start("tbody", {})
 
-        parent = self.stack[-1]
-        style = self._cascade.style(name, attributes)
-        invisible = {"hidden": True, "collapse": True, "visible": False}.get(style.get("visibility"), parent.invisible)
-        element = Element(name, attributes, style, invisible)
-        is_hidden = (
-            name in _UNRENDERED
-            or "hidden" in attributes
-            or style.get("display") == "none"
-            or (name == "dialog" and "open" not in attributes)
-            or (parent.is_folded and name != "summary")
-        )
-        if not is_hidden and (len(self.stack) <= MAX_DEPTH or name in _VOID):
-            parent.children.append(element)
-        elif not is_hidden:
-            element.children = parent.children
-            self.text(" " if name in BLOCKS or name in CELLS else "")
-        if name in _VOID or self_closing and (name in _FOREIGN or any(self._open[root] for root in _FOREIGN)):
+        element = self._attach(name, attributes)
+        if name in _VOID or self_closing and (name in _FOREIGN or self._innermost(_FOREIGN)):
             return False
-        self.stack.append(element)
-        self._open[name] += 1
+        self._enter(element)
         return True
 
     def end(self, name: str) -> None:
+        if name in self.roots:
+            return
         if name == "br" or name == "p" and not self._find({"p"}, _SCOPE):
             self.start(name, {})
         if name == "template":
@@ -152,23 +184,24 @@ class _Builder:
             self._close({name}, _TABLE_SCOPE)
         elif name in BLOCKS or name in _SCOPE or name in _UNRENDERED:
             self._close(HEADINGS if name in HEADINGS else {name}, _SCOPE | LISTS if name == "li" else _SCOPE)
-        elif not self._close({name}, _SCOPE | BLOCKS) and name in _FORMATTING and (depth := self._find({name}, _SCOPE)):
-            # Formatting that ends inside a block leaves the block open.
-            self._open[self.stack.pop(depth).name] -= 1
+        elif not self._close({name}, _INLINE_SCOPE) and name in _FORMATTING and (depth := self._find({name}, _SCOPE)):
+            # Formatting that ends inside a block leaves the block open, and is taken off the stack with it.
+            self._leave(self.stack[depth])
 
 
 def parse(html: str) -> Element:
-    """The body of any string read as HTML. Nothing is an error; a tag cut off by the end is dropped."""
+    """The document that any string is when read as HTML. Nothing is an error; a tag cut off by the end is dropped."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-    builder = _build(html, Cascade())
-    # A sheet also governs what stands before it, so a page with rules that matter is built again.
-    if cascade := Cascade(builder.sheets):
-        builder = _build(html, cascade)
+    builder = _build(html, _Builder(Cascade(), {"html": {}, "body": {}}))
+    # Sheets and the body's attributes also govern what stands before them. If they matter, the page is built again.
+    cascade = Cascade(builder.sheets)
+    if cascade or any(attributes.keys() & {"hidden", "style"} for attributes in builder.roots.values()):
+        builder = _build(html, _Builder(cascade, builder.roots))
     return builder.stack[0]
 
 
-def _build(html: str, cascade: Cascade) -> _Builder:
-    builder, at = _Builder(cascade), 0
+def _build(html: str, builder: _Builder) -> _Builder:
+    at = 0
     while markup := _MARKUP.search(html, at):
         builder.text(_decoded(html[at : markup.start()]))
         (closing, name, inside), at = markup.groups(), markup.end()

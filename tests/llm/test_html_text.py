@@ -1,3 +1,4 @@
+import random
 import re
 import time
 from html import unescape
@@ -28,6 +29,12 @@ LAYOUTS = {
     "<table>stray<tr><td>漢字<br>x<td>y<tr><td>z<td><table><tr><td>1<td>2</table></table>": (
         "stray\n漢字 | y\nx\nz    | 1 | 2"
     ),
+    f"<table><tr><td>{'w' * 99}<td>a<tr><td>b<td>c": f"{'w' * 99} | a\nb{' ' * 98} | c",
+    f"<table><tr>{'<td>aa' * 99}<tr>{'<td>b' * 99}": " | ".join(["aa"] * 99) + "\n" + "  | ".join("b" * 99),
+    "a<span style=display:table-cell>b</span><span style=display:table-cell>c</span>d": "a b | c d",
+    "<style>b{display:table}i{display:table-row}u{display:table-cell}</style><b><i><u>a</u><u>b</i><i><u>cd</u><u>e": (
+        "a  | b\ncd | e"
+    ),
     "<td>no</td> <tr>table": "no table",
     "1 < 2 &amp;&lt;p&gt; &copy &#x41;&#66; &nosuch; a&nbsp; b": "1 < 2 &<p> © AB &nosuch; a\u00a0 b",
     "<A HREF='>' title=\"a>b\">link</a><img alt=x><p class=\"cut": "link",
@@ -57,7 +64,10 @@ SHEETS = {
     "@import 'x;{'; /* div {display: none} */ a {content: '}'} @media screen {span {display: none": "a\n\nc",
     "@media print {div {display: none}} nav span, span:hover, span::after, span[lang] {display: none}": "a b\n\nc",
     "span {display: none} @media (min-width: 40em) {span {display: block}}": "a b\n\nc",
-    ".box > .tip {display: block} .tip {display: none}": "a b\n\nc",
+    ".box > .tip {display: block} .tip {display: none}": "a\nb\n\nc",
+    "b + .tip {display: block} .tip {display: none}": "a b\n\nc",
+    "html .box  span {display: none}": "a\n\nc",
+    "body>.tip {visibility: hidden} body > span, p span, span div, > p, div >> span {display: none}": "a b",
 }
 TAGS = "p div b a li ul ol table tr td th tbody caption h1 pre br dd span button option".split()
 SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["<td colspan=3 rowspan=2>"]
@@ -78,6 +88,67 @@ def test_style_sheets_cascade_wherever_they_stand_and_hide_nothing_in_doubt(shee
     assert render(f"<style>{sheet}</style>{STYLED}") == render(f"{STYLED}<style media=all>{sheet}</style>") == text
 
 
+@pytest.mark.parametrize("html", ["<body hidden>", "a<html style='display:none'>", "<style>body{display:none}</style>"])
+def test_a_hidden_body_shows_nothing(html):
+    assert render(html + "<p>a</p></body></html>b") == ""
+
+
+@pytest.mark.parametrize("depth", [100, 130, 10_000])
+def test_depth_changes_neither_text_nor_layout(depth):
+    assert render("<div hidden>" + "<span>x" * depth + "</div><p>Visible article</p>") == "Visible article"
+    assert render("<style>.menu li{display:none}</style><ul class=menu>" + "<div>" * depth + "<li>x</ul>a") == "a"
+    for html, text in LAYOUTS.items():
+        assert render("<font>" * depth + html) == text
+
+
+def test_without_room_only_padding_is_left_out():
+    html = "<ul><li>a<ol><li>b</ol></ul><table><tr><td>" + "w" * 999 + "<tr><td>c<td>d" * 99
+    assert render(html, room=0) == "- a\n1. b\n\n" + "w" * 999 + "\nc | d" * 99
+    assert render(html).split() == render(html, room=0).split() and len(render(html)) > 99 * 999
+
+
+def random_page(draw, depth, in_item=False):
+    """Markup with omitted end tags, and what a plain recursive renderer makes of it: texts and numbers of breaks."""
+
+    def inside(in_item=False):
+        pages = [random_page(draw, depth - 1, in_item) for _ in range(draw.randint(1, 3))]
+        return "".join(html for html, _ in pages), [part for _, parts in pages for part in parts]
+
+    kind, word = draw.choice(["b", "div", "blockquote", "hidden", "ol", "table"]), "w" * draw.choice([1, 2, 5, 70])
+    if not depth:
+        return f"<p>{word}</p>", [2, word, 2]
+    if kind == "hidden":
+        return f"<nav {draw.choice(['hidden', 'style=display:none'])}>{inside()[0]}</nav>{word}", [word]
+    if kind == "ol":
+        items, edge = [inside(in_item=True) for _ in range(draw.randint(1, 3))], 2 - in_item
+        texts = [f"{at}. " + re.sub("\n(?=.)", "\n   ", joined(parts)) for at, (_, parts) in enumerate(items, 1)]
+        return f"<ol>{''.join(f'<li>{html}' for html, _ in items)}</ol>", [edge, "\n".join(texts), edge]
+    if kind == "table":
+        rows = [(inside(), f"c{at}") for at in range(draw.randint(1, 3))]
+        cells = [(joined(parts).split("\n"), last) for (_, parts), last in rows]
+        width = max(len(line) for lines, _ in cells for line in lines)
+        text = "\n".join("\n".join([f"{lines[0]:{width}} | {last}", *lines[1:]]) for lines, last in cells)
+        return f"<table>{''.join(f'<tr><td>{html}<td>{last}' for (html, _), last in rows)}</table>", [2, text, 2]
+    (html, parts), edge = inside(in_item), ["b", "div", "blockquote"].index(kind)
+    return f"<{kind}>{html}</{kind}>", [edge, *parts, edge]
+
+
+def joined(parts):
+    text, breaks = "", 0
+    for part in parts:
+        if isinstance(part, str):
+            text, breaks = text + "\n" * breaks * bool(text) + part, 0
+        else:
+            breaks = max(breaks, part)
+    return text
+
+
+def test_random_pages_equal_a_plain_recursive_renderer():
+    for seed in range(400):
+        html, parts = random_page(random.Random(seed), 4)
+        assert render(html) == joined(parts), html
+
+
 def test_sheets_for_print_and_in_comments_and_templates_hide_nothing():
     sheet = "p {display: none}</style>"
     assert render(f"<style media=print>{sheet}<!--<style>{sheet}--><template><style>{sheet}</template><p>a") == "a"
