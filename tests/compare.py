@@ -84,11 +84,12 @@ def shuffled_columns(frame: DataFrame) -> list[set[str]]:
 
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Use these otherwise unset SQL settings for the length of a block."""
+    """Use these SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in conf}
     for name, value in conf.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in conf:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
