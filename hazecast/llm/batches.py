@@ -27,15 +27,6 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in zip(cuts[:-1], cuts[1:]))
 
 
-def row_slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The batches, cut where :func:`slices` cuts their ``text``."""
-    for batch in batches:
-        start = 0
-        for texts in slices(batch[text]):
-            yield batch.slice(start, len(texts))
-            start += len(texts)
-
-
 def text_function(
     start: Callable[[], Kernel], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:

@@ -2,7 +2,10 @@
 
 A known word scores its log frequency in each language. An unseen word scores the mean over its known
 n-grams of the longest length that has any. Words are runs of letters and combining marks, lower-cased;
-words and n-grams are represented by 64-bit hashes. The model is broadcast while small, and joined beyond that.
+words and n-grams are represented by 64-bit hashes.
+
+The model keeps everything that it has seen. While small it is broadcast. Beyond that only its commonest
+words are, and the few other words of each text are joined with the rest. Both give the same predictions.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import (
-    lists_by_row,
-    ranges,
-    records,
-    row_slices,
-    scramble,
-    shared,
-    slices,
-    text_function,
-)
-from hazecast.llm.columns import unused_name, whole_text, with_fields
-from hazecast.llm.lookups import BROADCAST_ENTRIES, distinct_texts, with_facts, with_text_results
+from hazecast.llm.batches import lists_by_row, ranges, records, scramble, shared, slices, text_function
+from hazecast.llm.columns import columns_except, content_hash, unused_name, whole_text, with_fields
 from hazecast.operators.skew import attach, salted_join
 from hazecast.session import materialize
 
 UNDETERMINED = "und"
+# The most entries to broadcast, at 17 bytes each. It chooses the plan, never the result.
+BROADCAST_ENTRIES = 4_000_000
 
+# Every text is credited with this many familiar words, so that a very short one is not judged on a rare word.
+_BENEFIT_OF_DOUBT = 2
+_EVIDENCE = "totals array<double>, n_words bigint, n_known double, n_familiar double, has_letter boolean, rest string"
 _WHOLE_WORD = 0
 _MARK = 1 << 21
 _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -72,7 +71,7 @@ class _Words:
         self._starts, self._ends = starts[example], (starts + sizes)[example]
 
         lengths = pc.utf8_length(texts).to_numpy() + 1
-        text_starts = np.cumsum(lengths) - lengths + 1
+        text_starts, self._n_texts = np.cumsum(lengths) - lengths + 1, len(texts)
         self.text = np.searchsorted(text_starts, starts, "right") - 1
         self.has_letter = np.logical_or.reduceat(inside & (self._folded < _MARK), text_starts)
 
@@ -91,6 +90,14 @@ class _Words:
             hashes += self._folded[offset:].take(at)
         return owner, hashes.view(np.int64)
 
+    def only(self, wanted: np.ndarray) -> pa.Array:
+        """Each text reduced to its occurrences of the ``wanted`` words, with a space after each."""
+        word, text = self.word[wanted[self.word]], self.text[wanted[self.word]]
+        owner, at = ranges(self._starts[word], self._ends[word] + 1)
+        spelled = np.maximum(self._folded[at] & _MARK - 1, ord(" ")).astype("<u4").tobytes().decode("utf-32-le")
+        bounds = np.searchsorted(text[owner], np.arange(self._n_texts + 1)).tolist()
+        return pa.array([spelled[start:end] for start, end in pairwise(bounds)], pa.string())
+
 
 def _summed(features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct = pa.array(features).dictionary_encode()
@@ -120,20 +127,31 @@ def feature_counts(labelled: DataFrame, longest_gram: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """Entries in ascending order of ``features``: a language, and the log of its frequency over the floor."""
+    """Entries in ascending order of ``features``: a language, its ``gain``, and whether it was seen more than once.
+
+    A word is looked up by each of ``orders`` in turn. ``usual_share`` is each language's share of familiar words.
+    """
 
     languages: pa.Array
     log_priors: np.ndarray
-    longest_gram: int
+    usual_share: np.ndarray
+    orders: Sequence[int]
     features: np.ndarray
     language: np.ndarray
     gain: np.ndarray
+    repeated: np.ndarray
 
-    def _word_scores(self, words: _Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each distinct word's score per language, and whether anything about it was known."""
+    @classmethod
+    def of(cls, entries: DataFrame, traits: pa.Table, orders: Sequence[int]) -> _Lexicon:
+        table = entries.select("feature", "language", "gain", "repeated").toArrow().sort_by("feature")
+        per_language = np.log(traits["documents"].to_numpy()), traits["usual_share"].to_numpy()
+        return cls(traits["lang"].combine_chunks(), *per_language, orders, *(column.to_numpy() for column in table))
+
+    def _word_scores(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct word's score per language, whether anything about it was known, and whether it is familiar."""
         n_languages = len(self.languages)
-        scores, known = np.zeros((len(words.hashes), n_languages)), np.zeros(len(words.hashes), bool)
-        for order in (_WHOLE_WORD, *range(self.longest_gram, 0, -1)):
+        scores, (known, familiar) = np.zeros((len(words.hashes), n_languages)), np.zeros((2, len(words.hashes)), bool)
+        for order in self.orders:
             unseen = np.flatnonzero(~known)
             owner, features = words.features(unseen, order)
             distinct, which = np.unique(features, return_inverse=True)
@@ -143,101 +161,131 @@ class _Lexicon:
             sums = np.bincount(cell, self.gain[entry], len(unseen) * n_languages).reshape(-1, n_languages)
             n_found = np.bincount(owner[beyond > first], minlength=len(unseen))
             scores[unseen], known[unseen] = sums / np.maximum(n_found, 1)[:, None], n_found > 0
-        return scores, known
+            if order == _WHOLE_WORD:
+                familiar[feature[self.repeated[entry]]] = True
+        return scores, known, familiar
 
-    def identify(self, texts: pa.Array) -> pa.StructArray:
-        if not len(self.languages):
-            return records(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
-        words = _Words(texts)
-        scores, known = self._word_scores(words)
+    def _tally(self, words: _Words) -> tuple[np.ndarray, ...]:
+        """Which distinct words are known, and each text's totals and numbers of all, known and familiar words."""
+        scores, known, familiar = self._word_scores(words)
 
         def per_text(values: np.ndarray) -> np.ndarray:
-            return np.bincount(words.text, values[words.word], len(texts))
+            return np.bincount(words.text, values[words.word], len(words.has_letter)).astype(np.float64)
 
         totals = np.column_stack([per_text(column) for column in scores.T]) + self.log_priors
-        posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        coverage = per_text(known) / np.maximum(np.bincount(words.text, minlength=len(texts)), 1)
+        return known, totals, np.bincount(words.text, minlength=len(totals)), per_text(known), per_text(familiar)
+
+    def evidence(self, texts: pa.Array) -> pa.StructArray:
+        """What the known words of each text add up to, and as ``rest`` the text without them."""
+        words = _Words(texts)
+        known, totals, n_words, n_known, n_familiar = self._tally(words)
+        counts = {"n_words": n_words, "n_known": n_known, "n_familiar": n_familiar}
+        return records(totals=pa.array(list(totals)), **counts, has_letter=words.has_letter, rest=words.only(~known))
+
+    def identify(self, texts: pa.Array) -> pa.StructArray:
+        if not len(self.languages):
+            return records(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
+        words = _Words(texts)
+        _, totals, n_words, n_known, n_familiar = self._tally(words)
+        best, posterior = totals.argmax(axis=1), 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+        familiarity = (n_familiar + _BENEFIT_OF_DOUBT) / (self.usual_share[best] * n_words + _BENEFIT_OF_DOUBT)
         return records(
-            lang_pred=pc.if_else(words.has_letter, self.languages.take(totals.argmax(axis=1)), UNDETERMINED),
-            score=posterior * coverage * words.has_letter,
+            lang_pred=pc.if_else(words.has_letter, self.languages.take(best), UNDETERMINED),
+            score=posterior * np.minimum(n_known / np.maximum(n_words, 1), familiarity) * words.has_letter,
         )
 
 
-def _predictor_by_broadcast(entries: DataFrame, sizes: pa.Table, longest_gram: int) -> Predictor:
-    table, languages = entries.toArrow().sort_by("feature"), sizes["lang"].combine_chunks()
-    lexicon = _Lexicon(
-        languages=languages,
-        log_priors=np.log(sizes["count"].to_numpy()),
-        longest_gram=longest_gram,
-        features=table["feature"].to_numpy(),
-        language=pc.index_in(table["lang"], languages).to_numpy(),
-        gain=table["gain"].to_numpy(),
-    )
-    load = shared(entries.sparkSession, lexicon)
+def _backoff(longest_gram: int) -> tuple[int, ...]:
+    return _WHOLE_WORD, *range(longest_gram, 0, -1)
+
+
+def _predictor_by_broadcast(entries: DataFrame, traits: pa.Table, longest_gram: int) -> Predictor:
+    load = shared(entries.sparkSession, _Lexicon.of(entries, traits, _backoff(longest_gram)))
     predict = text_function(lambda: load().identify, "lang_pred string, score double")
     return lambda docs, text, name: docs.withColumn(name, predict(text))
 
 
-def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each text with a letter uses each of its words."""
-    for some in row_slices(batches, "text"):
-        words = _Words(some["text"])
-        pairs = words.text * len(words.hashes) + words.word
-        pairs, uses = np.unique(pairs[words.has_letter[words.text]], return_counts=True)
-        text, word = np.divmod(pairs, len(words.hashes))
-        yield pa.record_batch(
-            {"digest": some["digest"].take(text), "word": words.hashes[word].view(np.int64), "uses": uses}
-        )
+def _commonest_words(by_feature: DataFrame, n_entries: int) -> DataFrame:
+    """At most ``n_entries`` entries: all those of the words whose count is at least some power of two."""
+    words = by_feature.where(F.col("order") == _WHOLE_WORD).withColumn("level", F.floor(F.log2("count")))
+    sizes = sorted(words.groupBy("level").agg(F.sum(F.size("gains"))).collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    levels = [level for (level, _), total in zip(sizes, totals) if total <= n_entries]
+    return words.where(F.col("level").isin(levels)).select("feature", F.inline("gains"), "repeated")
+
 
+def _stored_word_scores(words: DataFrame, by_feature: DataFrame, longest_gram: int) -> DataFrame:
+    """``(word, gains, familiar)`` for each ``spelling`` of which anything is known, from its first such backoff."""
 
-def _stored_word_scores(texts: DataFrame, gains: DataFrame, longest_gram: int) -> DataFrame:
-    """``(word, scores)`` for the words of ``texts`` of which anything is known, each from its first such backoff."""
+    def spelled(rows: DataFrame, orders: Sequence[int]) -> DataFrame:
+        def features(spellings: pa.Array) -> pa.Array:
+            found = _Words(spellings)
+            owner, hashes = map(np.concatenate, zip(*[found.features(found.word, order) for order in orders]))
+            return lists_by_row(np.sort(owner), pa.array(hashes[np.argsort(owner)]), len(spellings))
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in row_slices(batches, "text"):
-            words = _Words(some["text"])
-            hashes = words.hashes.view(np.int64)
-            for backoff, order in enumerate((_WHOLE_WORD, *range(longest_gram, 0, -1))):
-                owner, features = words.features(np.arange(len(hashes)), order)
-                lists = lists_by_row(owner, pa.array(features), len(hashes))
-                yield pa.record_batch({"word": hashes, "backoff": np.full(len(hashes), backoff), "features": lists})
+        feature = F.explode(text_function(lambda: features, "array<bigint>")("spelling"))
+        return materialize(rows.select("word", feature.alias("feature")))
 
-    spelled = texts.mapInArrow(spell, "word bigint, backoff bigint, features array<bigint>").distinct()
-    features = materialize(spelled).select("word", "backoff", F.explode("features").alias("feature"))
+    seen = spelled(words, [_WHOLE_WORD]).join(by_feature, "feature")
+    seen = materialize(seen.selectExpr("word", "gains", "repeated AS familiar"))
+    grams = spelled(words.join(seen, "word", "anti"), range(1, longest_gram + 1))
     word = Window.partitionBy("word")
-    found = salted_join(features, gains, ["feature"]).withColumn("first", F.min("backoff").over(word))
-    used = found.where("backoff = first").withColumn("n", F.count("*").over(word))
-    means = used.select("word", "n", F.inline("gains")).groupBy("word", "lang").agg(F.expr("sum(gain / n) AS gain"))
-    return means.groupBy("word").agg(F.collect_list(F.struct("lang", "gain")).alias("scores"))
+    found = salted_join(grams, by_feature.where(F.col("order") != _WHOLE_WORD), ["feature"])
+    used = found.withColumn("longest", F.max("order").over(word)).where("order = longest")
+    gains = used.withColumn("n", F.count("*").over(word)).select("word", "n", F.inline("gains"))
+    means = gains.groupBy("word", "language").agg(F.expr("sum(gain / n) AS gain"))
+    unseen = means.groupBy("word").agg(F.collect_list(F.struct("language", "gain")).alias("gains"))
+    return materialize(unseen.withColumn("familiar", F.lit(False)).union(seen))
+
+
+def _joined_results(evidence: DataFrame, by_feature: DataFrame, traits: pa.Table, longest_gram: int) -> DataFrame:
+    """``(digest, result)`` from the ``evidence`` of the common words and the stored scores of the rest."""
+    uses = evidence.select("digest", F.explode(F.split("rest", " ")).alias("spelling")).where("spelling != ''")
+    uses = uses.withColumn("word", F.xxhash64("spelling"))
+    scores = _stored_word_scores(materialize(uses.select("word", "spelling").distinct()), by_feature, longest_gram)
+    # A word is counted with the first of its languages.
+    by_language = (
+        salted_join(uses, scores, ["word"])
+        .select("digest", "familiar", F.posexplode("gains").alias("nth", "own"))
+        .groupBy("digest", "own.language")
+        .agg(*map(F.expr, ("sum(own.gain) gain", "count_if(nth = 0) known", "count_if(nth = 0 AND familiar) familiar")))
+    )
+    sums = "map_from_entries(collect_list(struct(language, gain))) gains", "sum(known) known", "sum(familiar) familiar"
+    both = evidence.join(by_language.groupBy("digest").agg(*map(F.expr, sums)), "digest", "left").selectExpr(
+        "digest",
+        "transform(totals, (total, language) -> total + zeroifnull(gains[language])) AS totals",
+        "n_words",
+        "(n_known + zeroifnull(known)) / n_words AS coverage",
+        "n_familiar + zeroifnull(familiar) AS n_familiar",
+    )
+    top = F.array_max("totals")
+    best = F.array_position("totals", top) - 1
+    odds = F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.exp(total - top))
+    usual = F.lit(traits["usual_share"].to_pylist())[best] * F.col("n_words")
+    score = F.least("coverage", (F.col("n_familiar") + _BENEFIT_OF_DOUBT) / (usual + _BENEFIT_OF_DOUBT)) / odds
+    result = F.struct(F.lit(traits["lang"].to_pylist())[best].alias("lang_pred"), score.alias("score"))
+    return both.select("digest", result.alias("result"))
+
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.substring(F.sha2(whole_text(text), 256), 1, 32)).alias("digest")
 
-def _predictor_by_join(entries: DataFrame, sizes: pa.Table, longest_gram: int, broadcast_entries: int) -> Predictor:
-    gains = materialize(entries.groupBy("feature").agg(F.collect_list(F.struct("lang", "gain")).alias("gains")))
-    languages, log_priors = F.lit(sizes["lang"].to_pylist()), F.lit(np.log(sizes["count"].to_numpy()).tolist())
+
+def _predictor_by_join(entries: DataFrame, traits: pa.Table, longest_gram: int, broadcast_entries: int) -> Predictor:
+    facts = "collect_list(struct(language, gain)) AS gains", "sum(count) AS count", "bool_or(repeated) AS repeated"
+    by_feature = materialize(entries.groupBy("feature", "order").agg(*map(F.expr, facts)))
+    common = _Lexicon.of(_commonest_words(by_feature, broadcast_entries), traits, [_WHOLE_WORD])
+    load = shared(entries.sparkSession, common)
+    weigh = text_function(lambda: load().evidence, _EVIDENCE)
 
     def predict(docs: DataFrame, text: str, name: str) -> DataFrame:
-        texts = distinct_texts(docs, text)
-        uses = texts.mapInArrow(_word_uses, "digest binary, word bigint, uses bigint")
-        words = uses.groupBy("word").count().join(_stored_word_scores(texts, gains, longest_gram), "word", "left")
-        evidence = with_facts(uses, words, "word", broadcast_entries // len(sizes))
-        # A word's uses are counted with the first of its languages; those of unknown words under null.
-        by_language = (
-            evidence.select("digest", "uses", F.posexplode_outer("scores").alias("nth", "score"))
-            .groupBy("digest", "score.lang")
-            .agg(F.expr("sum(uses * score.gain) AS gain"), F.expr("sum(IF(nth > 0, 0, uses)) AS uses"))
-        )
-        by_text = by_language.groupBy("digest").agg(
-            F.expr("map_from_entries(collect_list(struct(lang, gain)) FILTER (WHERE lang IS NOT NULL)) AS gains"),
-            F.expr("sum(IF(lang IS NULL, 0, uses)) / sum(uses) AS coverage"),
-        )
-        totals = F.zip_with(languages, log_priors, lambda lang, prior: prior + F.zeroifnull(F.col("gains")[lang]))
-        ranked = by_text.withColumn("totals", totals).withColumn("best", F.array_max("totals"))
-        odds = F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.exp(total - F.col("best")))
-        lang = languages[F.array_position("totals", F.col("best")) - 1]
-        result = F.struct(lang.alias("lang_pred"), (F.col("coverage") / odds).alias("score"))
-        found = with_text_results(docs, text, ranked.select("digest", result.alias("result")), name)
+        evidence = docs.select(_digest(text), F.inline(F.array(weigh(text)))).where("has_letter")
+        results = _joined_results(materialize(evidence.dropDuplicates(["digest"])), by_feature, traits, longest_gram)
+        row = F.struct(*columns_except(docs)).alias("row")
+        keyed = docs.select(_digest(text), content_hash(docs).alias("tie"), row)
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        return found.withColumn(name, F.coalesce(name, undetermined))
+        found = attach(keyed, results, ["digest"], "left")
+        return found.select("row.*", F.coalesce("result", undetermined).alias(name))
 
     return predict
 
@@ -249,10 +297,14 @@ class LanguageIdentifier:
     predict: Predictor
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``lang_pred``, and as ``score`` its posterior times the share of words that gave any evidence.
+        """Add ``lang_pred`` and ``score``, in place of any columns so named, to every row, repeated ones too.
+
+        The score is the language's posterior, lowered as far as the text falls short of that language's usual
+        share of familiar words (those seen at least twice) or has words of which nothing is known. So random
+        letters score near 0, even if they were among the training texts. Texts of any length are read whole.
 
-        A text that is null or has no letter is ``und`` with score 0, as are all texts if nothing was
-        learned. Ties go to the language with more training documents, then to the first by name.
+        A text that is null or has no letter is ``und`` with score 0, as are all texts if nothing was learned.
+        A language's prior is its number of training documents, and ties go to the first by name. No rows give none.
         """
         name = unused_name(docs, "_predicted")
         return with_fields(self.predict(docs, text, name), F.col(name)).drop(name)
@@ -272,23 +324,31 @@ def fit_identifier(
     text: str = "text",
     lang: str = "lang",
     longest_gram: int = 4,
-    floor: float = 1e-6,
+    unseen_count: float = 0.01,
     broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> LanguageIdentifier:
     """Count the words and n-grams of all documents with a language; repeated rows count each time.
 
-    Relative frequencies are smoothed to at least ``floor``, so rarer features equal unseen ones at any corpus
-    size. A model of over ``broadcast_entries`` entries, from many languages or a low floor, stays a table
-    and gives the same predictions.
+    Everything seen is kept with its relative frequency. A language that lacks a feature gets the frequency of
+    ``unseen_count`` in the largest language, which at any size lies below that of a feature seen once. A model of
+    over ``broadcast_entries`` entries stays a table and gives the same predictions.
     """
+    if longest_gram < 1 or not 0 < unseen_count < 1:
+        raise ValueError("longest_gram must be at least 1, and unseen_count between 0 and 1")
     labelled = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), whole_text(text).alias("text"))
     counts = materialize(feature_counts(labelled, longest_gram))
-    totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total"))
-    frequency = F.col("count") / F.col("total")
-    gain = F.log(frequency / floor).cast("float").alias("gain")
-    entries = attach(counts, totals, ["lang", "order"]).where(frequency > floor).select("feature", "lang", gain)
-
-    sizes = labelled.groupBy("lang").count().toArrow().sort_by("lang")
-    if entries.count() <= broadcast_entries:
-        return LanguageIdentifier(_predictor_by_broadcast(entries, sizes, longest_gram))
-    return LanguageIdentifier(_predictor_by_join(entries, sizes, longest_gram, broadcast_entries))
+    # A word seen three times would be familiar without any one of them, as the words of a new text have to be.
+    sums = "sum(count) AS total", "sum(IF(count > 2, count, 0)) / sum(count) AS usual_share"
+    totals = materialize(counts.groupBy("lang", "order").agg(*map(F.expr, sums)))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
+    traits = sizes.join(totals.where(F.col("order") == _WHOLE_WORD), "lang", "left").fillna(0).toArrow().sort_by("lang")
+
+    floor = unseen_count / F.max("total").over(Window.partitionBy("order"))
+    number = F.array_position(F.lit(traits["lang"].to_pylist()).cast("array<string>"), F.col("lang")) - 1
+    scales = totals.withColumns({"language": number.cast("int"), "unit": floor * F.col("total")})
+    entries = attach(counts, scales, ["lang", "order"]).selectExpr(
+        "feature", "order", "count", "language", "float(ln(count / unit)) AS gain", "count > 1 AS repeated"
+    )
+    if counts.count() <= broadcast_entries:
+        return LanguageIdentifier(_predictor_by_broadcast(entries, traits, longest_gram))
+    return LanguageIdentifier(_predictor_by_join(entries, traits, longest_gram, broadcast_entries))
