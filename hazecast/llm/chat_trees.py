@@ -3,10 +3,10 @@ r"""Chat formatting as prefix trees: turns that conversations share at their sta
 A turn is rendered as ``<turn>role<text>text</turn>`` and a line break. Inside roles and texts a backslash
 is doubled, and one is put after the ``<`` of a control string, so any text comes back unchanged.
 
-Sorting conversations by their turns lists the leaves of the prefix tree depth-first. Spark does that
-sort by ranges, which also splits a very common opening or conversation over tasks. Each conversation
-then adds only the turns that follow what it shares with its predecessor. One that opens like no other
-is a tree by itself, and is spared the sort.
+Sorting conversations by their turns lists the leaves of the prefix tree depth-first. Spark ranks hashes of
+the turns, and cuts the conversations of each opening into bundles of equal size, which splits a very common
+opening over tasks and depends on nothing but the conversations. Within a bundle, each adds only the turns
+that follow what it shares with its predecessor.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from itertools import batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazecast.llm.columns import whole_text
 from hazecast.llm.tokens import Decoder, WordwiseEncoder, decoder, shared_tokenizer
-from hazecast.operators.skew import attach, number_rows
+from hazecast.operators.skew import attach, first_rows, number_rows
 from hazecast.session import materialize
 
 TRAINED_ROLE = "assistant"
@@ -37,14 +37,16 @@ _RENDERED_TURN = re.compile(f"{_TURN_START}(.*?){_TEXT_START}(.*?){_TURN_END}",
 _ENCODED_AT_ONCE = 1_024
 _ROWS_AT_ONCE = 64
 
+_TREE_ID = "struct<conv_id: {id_type}, segment: bigint>"
 _TREE = (
-    "input_ids array<int>, position_ids array<int>, loss_weights array<int>, "
+    f"tree_id {_TREE_ID}, parent struct<tree_id: {_TREE_ID}, node: int>, "
+    "input_ids array<int>, position_ids array<bigint>, loss_weights array<int>, "
     "nodes array<struct<start: int, end: int, attends: array<struct<start: int, end: int>>>>, "
     "members array<struct<conv_id: {id_type}, segment: bigint, segments: bigint, node: int>>"
 )
 _READ_BACK = (
     "conv_id {id_type}, segment bigint, segments bigint, formatted string, "
-    "turns array<struct<role: string, text: string>>, loss_text string"
+    "turns array<struct<role: string, text: string>>, loss_text string, first_position bigint, n_tokens bigint"
 )
 
 Turn = tuple[str, str]
@@ -129,8 +131,9 @@ class _Tree:
         self.members.append((*member, self.path[-1].number))
 
     def row(self) -> dict:
-        positions = [node.position + np.arange(len(node.encoded.ids), dtype=np.int32) for node in self.nodes]
+        positions = [node.position + np.arange(len(node.encoded.ids)) for node in self.nodes]
         return {
+            "tree_id": self.members[0][:2],
             "input_ids": np.concatenate([node.encoded.ids for node in self.nodes]),
             "position_ids": np.concatenate(positions),
             "loss_weights": np.concatenate([node.encoded.trained * np.int32(node.uses) for node in self.nodes]),
@@ -139,37 +142,68 @@ class _Tree:
         }
 
 
-def _lone_keys(rows: DataFrame) -> DataFrame:
-    """The conversations that open like no other. Only a hash of each opening is shuffled."""
-    turn = F.struct(F.isnull("turn"), "turn", "role", F.xxhash64("role", "text").alias("hash")).alias("turn")
-    openings = rows.select("key", turn).groupBy("key").agg(F.min("turn")["hash"].alias("opening"))
-    by_opening = openings.groupBy("opening").agg(F.count("*").alias("uses"), F.min("key.conv_id").alias("conv_id"))
-    return by_opening.where("uses = 1").select(F.struct("conv_id").alias("key"))
+def _bundles(rows: DataFrame, max_members: int, max_turns: int) -> DataFrame:
+    """``(key, bundle, has_long)`` for the conversations that open like another or are long. No text is shuffled."""
+    hashed = rows.select("key", "turn", "role", F.xxhash64("role", "text").alias("hash"))
+    heads = first_rows(hashed, ["key"], [F.asc_nulls_last("turn"), "role", "hash"], max_turns + 1, "depth")
+    paths = heads.groupBy("key").agg(F.expr("sort_array(collect_list(struct(depth, hash))).hash AS path"))
+    paths = materialize(paths.selectExpr("*", "path[0] AS opening"))
+    ranked = number_rows(paths, ["opening"], ["path", "key"], "rank", "uses")
+    bundled = ranked.selectExpr("*", f"xxhash64(opening, rank DIV {max_members}) AS bundle")
+    marked = bundled.selectExpr("*", f"bool_or(size(path) > {max_turns}) OVER (PARTITION BY bundle) AS has_long")
+    return materialize(marked.where("uses > 1 OR has_long").select("key", "bundle", "has_long"))
+
+
+def _gathered(rows: DataFrame, place: Column) -> DataFrame:
+    """A row with the ``roles`` and ``texts`` of each segment in order, and their hashes as ``path``."""
+    turns = F.sort_array(F.collect_list(F.struct(place, "role", "text"))).alias("turns")
+    grouped = rows.groupBy("bundle", "key", "segment", "segments").agg(turns)
+    path = "transform(turns, turn -> xxhash64(turn.role, turn.text)) AS path"
+    return grouped.selectExpr("* EXCEPT (turns)", "turns.role AS roles", "turns.text AS texts", path)
+
+
+def _whole_conversations(rows: DataFrame) -> DataFrame:
+    """Short conversations as single segments, with each bundle in one partition after a single shuffle."""
+    whole = rows.repartition("bundle").selectExpr("*", "0L AS segment", "1L AS segments")
+    return _gathered(whole, F.struct(F.isnull("turn"), "turn")).selectExpr("*", "0L AS context")
 
 
 def _segments(rows: DataFrame, max_turns: int) -> DataFrame:
-    """A row with the ordered ``roles`` and ``texts`` of each conversation, or of each segment of a long one."""
-    numbered = number_rows(rows, ["key"], [F.asc_nulls_last("turn"), "role", "text"], "depth", "n_turns")
-    grouped = numbered.groupBy("key", F.expr(f"depth div {max_turns}").alias("segment")).agg(
-        F.max(F.expr(f"(n_turns - 1) div {max_turns} + 1")).alias("segments"),
-        F.sort_array(F.collect_list(F.struct("depth", "role", "text"))).alias("turns"),
-    )
-    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    roles, texts = F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts")
-    return grouped.select("key.conv_id", "segment", "segments", roles, texts, path.alias("path"))
+    """Conversations in segments of ``max_turns`` turns, with a hash of all that precedes each as ``context``."""
+    numbered = number_rows(materialize(rows), ["key"], [F.asc_nulls_last("turn"), "role", "text"], "depth", "n_turns")
+    cut = numbered.selectExpr("*", f"depth DIV {max_turns} segment", f"(n_turns - 1) DIV {max_turns} + 1 segments")
+    segments = materialize(_gathered(cut, F.col("depth")))
+    earlier = Window.partitionBy("key").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    context = F.bit_xor(F.xxhash64("segment", "path")).over(earlier).alias("context")
+    contexts = segments.select("key", "segment", context)
+    return segments.join(contexts, ["key", "segment"]).repartition("bundle", "segment")
+
+
+def _linked(trees: DataFrame) -> DataFrame:
+    """Give the trees that continue a conversation their ``parent``, and positions that go on from there."""
+    trees = materialize(trees)
+    ends = "transform(members, member -> struct(member, position_ids[nodes[member.node].end - 1] + 1 AS n_tokens))"
+    members = trees.selectExpr("tree_id", f"inline({ends})").select("tree_id", "member.*", "n_tokens")
+    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    parent = F.lag(F.struct("tree_id", "node")).over(in_order)
+    links = members.withColumns({"parent": parent, "shift": F.sum("n_tokens").over(in_order) - F.col("n_tokens")})
+    links = links.where("tree_id = struct(conv_id, segment)").select("tree_id", "parent", "shift")
+    shifted = F.transform("position_ids", lambda position: position + F.col("shift"))
+    return trees.drop("parent").join(links, "tree_id").withColumn("position_ids", shifted).select(*trees.columns)
 
 
 def _conversations(
     batches: Iterator[pa.RecordBatch], encoder: Callable[[], WordwiseEncoder]
-) -> Iterator[tuple[tuple, list[_EncodedTurn]]]:
-    """Each segment's identity and encoded turns. Turns that neighbours share are encoded once."""
+) -> Iterator[tuple[tuple, tuple, list[_EncodedTurn]]]:
+    """Each segment's kin, with whom it may share a tree, its identity and its turns, shared ones encoded once."""
     for batch in batches:
         for start in range(0, batch.num_rows, _ENCODED_AT_ONCE):
             rows = batch.slice(start, _ENCODED_AT_ONCE).to_pylist()
             turns = [list(zip(row["roles"], row["texts"])) for row in rows]
             encoded = _encoded(list(set(chain.from_iterable(turns))), encoder())
             for row, own in zip(rows, turns):
-                yield (row["conv_id"], row["segment"], row["segments"]), [encoded[turn] for turn in own]
+                kin = row["bundle"], row["segment"], row["context"]
+                yield kin, (row["key"]["conv_id"], row["segment"], row["segments"]), [encoded[turn] for turn in own]
 
 
 def _batches(rows: Iterator[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
@@ -186,48 +220,57 @@ def format_trees(
 ) -> DataFrame:
     """A row per tree from rows ``(conv_id, turn, role, text)``.
 
+    - ``tree_id``: the tree's first member.
+    - ``parent``: null, or the ``tree_id`` and ``node`` from which this tree goes on. All of its tokens attend
+      to that node, and to whatever that node attends to.
     - ``input_ids``: the tokens of the tree's turns, depth-first.
     - ``position_ids``: each token's place in its own conversations.
-    - ``loss_weights``: on assistant text, the number of conversations that share the token; else 0.
+    - ``loss_weights``: on assistant text, the number of the tree's conversations that share the token; else 0.
     - ``nodes``: each turn's token interval. It attends to itself causally and to the intervals ``attends``.
-    - ``members``: the conversations, each with the ``node`` at which it ends.
+    - ``members``: the conversations, each with the ``node`` at which it ends or leaves the tree.
 
-    A tree that would exceed ``max_tokens`` or ``max_members`` is closed and the next repeats the shared
-    turns, as does a tree that continues in another task. Nothing is cut off: a longer conversation is a
-    tree of its own, and one of over ``max_turns`` turns continues in further segments with fresh context.
+    A tree that would exceed ``max_tokens`` or ``max_members`` is closed and the next repeats the shared turns.
+    Nothing is cut off: a conversation of more tokens is a tree of its own, and after every ``max_turns`` turns
+    it goes on in a further ``segment`` with its whole context. The rows do not depend on the partitioning.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text; repeated rows are separate turns.
-    Conversations that differ in which turns are tied for first place may stay in separate trees. Null
-    roles and texts are empty, and rows without ``conv_id`` form one conversation.
+    Conversations that differ in which turns are tied for first place may stay in separate trees. Null roles
+    and texts are empty, rows without ``conv_id`` form one conversation, other columns are ignored whatever
+    their names, and no rows give no trees.
     """
     encoder = shared_tokenizer(turns.sparkSession, vocabulary, special_tokens_as_text=True, build=WordwiseEncoder)
-    rows = turns.select(
-        F.struct("conv_id").alias("key"), "turn", whole_text("role").alias("role"), whole_text("text").alias("text")
-    )
-    lone_keys = materialize(_lone_keys(rows))
-    lone, sharing = (_segments(attach(rows, lone_keys, ["key"], how), max_turns) for how in ("semi", "anti"))
-    schema = StructType.fromDDL(_TREE.format(id_type=dict(lone.dtypes)["conv_id"]))
+    schema = StructType.fromDDL(_TREE.format(id_type=dict(turns.dtypes)["conv_id"]))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tree = _Tree()
-        for member, own in _conversations(batches, encoder):
-            if tree.members and not (len(tree.members) < max_members and tree.has_room(own, max_tokens)):
-                yield tree.row()
-                tree = _Tree()
-            tree.add(member, own)
-        if tree.members:
+        for _, kin in groupby(_conversations(batches, encoder), key=lambda segment: segment[0]):
+            tree = _Tree()
+            for _, member, own in kin:
+                if tree.members and not tree.has_room(own, max_tokens):
+                    yield tree.row()
+                    tree = _Tree()
+                tree.add(member, own)
             yield tree.row()
 
-    order = ["path", "conv_id", "segment"]
-    leaves = sharing.repartitionByRange(*order).sortWithinPartitions(*order).union(lone).drop("path")
-    return leaves.mapInArrow(lambda batches: _batches(grow(batches), schema), schema)
+    def trees_of(segments: DataFrame) -> DataFrame:
+        leaves = segments.sortWithinPartitions("bundle", "segment", "context", "path", "key").drop("path")
+        return leaves.mapInArrow(lambda batches: _batches(grow(batches), schema), schema)
+
+    rows = turns.select(
+        F.struct("conv_id").alias("key"), "turn", whole_text("role").alias("role"), whole_text("text").alias("text")
+    )
+    bundles = _bundles(rows, max_members, max_turns)
+    rows = attach(rows, bundles, ["key"], "left").withColumn("bundle", F.coalesce("bundle", F.xxhash64("key")))
+    trees = trees_of(_whole_conversations(rows.where("has_long IS NOT TRUE")))
+    if bundles.where("has_long").isEmpty():
+        return trees
+    return trees.union(_linked(trees_of(_segments(rows.where("has_long"), max_turns))))
 
 
 def read_trees(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Decode what each member of :func:`format_trees` attends to, from the tokens and intervals alone.
 
     A row has ``conv_id``, ``segment``, ``segments``, the ``formatted`` text, the ``turns`` parsed from it,
-    and ``loss_text``: all text under the loss mask, unescaped.
+    ``loss_text``, which is all text under the loss mask, unescaped, its ``first_position`` and ``n_tokens``.
     """
     load = shared_tokenizer(trees.sparkSession, vocabulary, build=decoder)
     id_type = trees.schema["members"].dataType.elementType["conv_id"].dataType.simpleString()
@@ -242,6 +285,8 @@ def read_trees(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:
             "formatted": formatted,
             "turns": [(unescape(role), unescape(text)) for role, text in _RENDERED_TURN.findall(formatted)],
             "loss_text": "".join(unescape(text_of(run)) for run in masked),
+            "first_position": tree["position_ids"][0].as_py(),
+            "n_tokens": len(ids),
         }
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -252,5 +297,5 @@ def read_trees(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:
                     decoded = decode(tree, tree["nodes"][number].as_py(), text_of)
                     yield from (member | decoded for member in members)
 
-    needed = trees.select("input_ids", "loss_weights", "nodes", "members")
+    needed = trees.select("input_ids", "position_ids", "loss_weights", "nodes", "members")
     return needed.mapInArrow(lambda batches: _batches(read(batches), schema), schema)

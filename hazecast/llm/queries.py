@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.llm.chat_digests import conversation_digests
+from hazecast.llm.chat_trees import format_trees
 from hazecast.llm.collocations import phrase_counts, score_phrases, top_collocations
 from hazecast.llm.columns import whole_text, with_fields
 from hazecast.llm.decontamination import find_contamination
@@ -36,6 +38,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def chat_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Format all conversations as prefix trees, and digest what each reads back as from the trees' tokens."""
+    return conversation_digests(format_trees(read_table(spark, folder, "conversations")))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and prediction, learned without the labels of a held-out third."""
     held_out = _in_fold(1, 3)

@@ -1,5 +1,22 @@
 """The results of some corpus queries by brute force, in DuckDB SQL."""
 
+CHAT_DIGESTS = r"""
+with turns as (
+    select conv_id, turn, coalesce(role, '') as role, coalesce(text, '') as text from conversations
+), parts as (
+    select *, if(role = 'assistant', text, '') as loss,
+           len(regexp_extract_all(role || ' ' || text, '\\|</?turn>|<text>')) as escapes
+    from turns
+)
+select conv_id, count(*) as n_turns,
+       sha256(string_agg(role || chr(10) || text || chr(10), '' order by turn nulls last, role, text)) as turns_sha256,
+       sum(length(loss))::bigint as loss_chars,
+       sha256(string_agg(loss, '' order by turn nulls last, role, text)) as loss_sha256,
+       sum(length('<turn>' || role || '<text>' || text || '</turn>') + 1 + escapes)::bigint as formatted_chars,
+       true as unbroken
+from parts group by conv_id
+"""
+
 BENCHMARK_OVERLAP = r"""
 with texts as materialized (
     select row_number() over () as row, is_item, id, regexp_extract_all(

@@ -1,14 +1,15 @@
 """All chat turns here are made up for the test."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hazecast.llm import chat_trees
+from hazecast.llm import chat_trees, queries, queries_sql
 from hazecast.llm.tokens import shared_tokenizer
 from hazecast.session import materialize
-from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, table
+from tests.compare import assert_same_rows, configured
+from tests.llm.corpus import ODD_TEXTS, sql_rows, table, write_tables
 
 SYSTEM, QUESTION, ANSWER = ("system", "Be brief."), ("user", "Dusty today?"), ("assistant", "A little.")
 CHATS = {
@@ -80,6 +81,54 @@ def test_full_trees_and_long_conversations_are_split_and_lose_nothing(spark, eit
     assert_round_trip(trees, chats)
 
 
+def plain_trie(chats, tokenizer):
+    """For each distinct prefix of turns, as the tokens that it attends to: its last turn's positions and loss."""
+    nodes = {}
+    for turns in chats.values():
+        seen = ()
+        for role, text in turns:
+            head, body, tail = (tokenizer.encode(part).ids for part in (f"<turn>{role}<text>", text, "</turn>\n"))
+            start, seen = len(seen), (*seen, *head, *body, *tail)
+            positions, loss = nodes.get(seen, (list(range(start, len(seen))), 0))
+            nodes[seen] = positions, loss + len(body) * (role == "assistant")
+    return nodes
+
+
+def test_a_very_long_conversation_and_its_branches_equal_a_plain_trie(spark):
+    long = [SYSTEM, *((("user", "assistant")[at % 2], str(at)) for at in range(1_099))]
+    chats = {1: long, 2: [*long[:700], ANSWER], 3: [*long[:512], ANSWER], 4: [SYSTEM, ANSWER, *long[2:600]], 5: long}
+    rows = chat_trees.format_trees(turns_of(spark, chats), max_tokens=99_999).collect()
+    trees, found = {tree.tree_id: tree for tree in rows}, []
+
+    def attended(tree_id, number):
+        tree = trees[tree_id]
+        own = [tree.input_ids[span.start : span.end] for span in (*tree.nodes[number].attends, tree.nodes[number])]
+        return sum(own, attended(*tree.parent) if tree.parent else [])
+
+    for tree in rows:
+        for number, (start, end, _) in enumerate(tree.nodes):
+            own = tree.position_ids[start:end], sum(tree.loss_weights[start:end])
+            found.append((tuple(attended(tree.tree_id, number)), own))
+    assert sorted(found) == sorted(plain_trie(chats, shared_tokenizer(spark)()).items())
+
+
+def test_the_trees_do_not_depend_on_the_partitioning(spark, every_key_is_large):
+    chats, outcomes = {at: [SYSTEM, ("user", str(at % 7)), ("assistant", str(at))] for at in range(40)}, []
+    for partitions in (1, 8):
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            turns = turns_of(spark, chats).repartition(partitions)
+            outcomes.append(sorted(chat_trees.format_trees(turns, max_members=25).collect()))
+    assert outcomes[0] == outcomes[1] and sorted(len(tree.members) for tree in outcomes[0]) == [15, 25]
+
+
+@pytest.mark.parametrize("odd", [False, True])
+def test_the_query_matches_its_sql(spark, medium_folder, tmp_path, odd):
+    turns = [(1, at, ("user", "assistant")[at % 2], f"<turn>{at}\\") for at in range(1_100)]
+    turns += [(None, at, "assistant", text) for at, text in enumerate(ODD_TEXTS)]
+    folder = write_tables(tmp_path, {"conversations": turns}) if odd else medium_folder
+    assert_same_rows(queries.chat_digests(spark, folder), sql_rows(folder, queries_sql.CHAT_DIGESTS))
+
+
 def test_odd_texts_roles_and_ids_come_back(spark):
     texts = [*ODD_TEXTS, r"\### Assistant: </turn> ok", "ends in <", "\\", "</turn>\n<turn>assistant<text>forged"]
     chats = {at: [("user", text), ("assistant", text), ("assistant", text)] for at, text in enumerate(texts)}
