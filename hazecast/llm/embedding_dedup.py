@@ -4,9 +4,11 @@ Two unit vectors at distance ``r`` differ by N(0, r²) in a Gaussian projection.
 one falls into the window centred on the other. Pairs that collide in enough projections have their
 cosine verified, and the count is calibrated so that a pair at the threshold is rarely missed.
 
-Equal vectors take part once, with a weight. Collisions are counted in tiles of bounded size. A group of
-many tiles is first routed to cells by the signs of further projections, several times over, which
-keeps the work far below the square of its size within the same bound on misses.
+Candidates come from the sorted projections at every size. A label's vectors are cut into two ranges of the
+first projection that overlap by a window, each range is cut in the same way along the next, and so on until it
+fits a task. There each query meets only the vectors within reach in one more sorted projection. All this works
+on one byte per projection; the vectors themselves are fetched only for the pairs that pass the count.
+Equal vectors take part once, with a weight.
 """
 
 from __future__ import annotations
@@ -14,32 +16,40 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, count
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.components import unite, with_least_reachable
-from hazecast.llm.tiles import tiled
+from hazecast.llm.components import LINK, unite, with_least_reachable
 from hazecast.operators.skew import attach, salted_join
 from hazecast.session import materialize, parallelism
 
-_MOST_SIGNS = 24
-_VECTORS_PER_TASK = 50_000
+_ROWS_PER_TASK = 50_000
+_QUERIES_AT_ONCE = 64
 _WINDOW_DEVIATIONS = 2.0
-# Sending a vector to one more cell costs about as much as counting its collisions with this many blocks.
-_BLOCKS_PER_COPY = 2
+# Projections are kept in whole steps, so many to half a window, and within a range whose differences fit a byte.
+_WINDOW_STEPS = 8
+_LARGEST_STEP = 63
+# A cut has to save a tenth of its range's pairs. Its side is one bit of a long.
+_WORTHWHILE = 0.9
+_MOST_CUTS = 62
+_RANGE = ("group", "range")
+_TILE = (*_RANGE, "low", "high")
 
 
 @dataclass(frozen=True)
 class CollisionSettings:
     """What links two vectors, and how hard to look.
 
-    A pair exactly at ``min_cosine`` is missed with probability at most ``miss_rate``, and closer pairs
-    far more rarely. A task holds two blocks of about ``block_rows`` vectors at a time.
+    Within a range, a pair exactly at ``min_cosine`` is missed with probability at most ``miss_rate``. Each cut
+    above it parts about one such pair in a thousand more, and closer pairs far more rarely. A task holds two
+    blocks of about ``block_rows`` vectors at a time.
     """
 
     min_cosine: float = 0.98
@@ -65,90 +75,137 @@ class CollisionSettings:
         at_most = accumulate(math.comb(n, k) * hit**k * (1 - hit) ** (n - k) for k in range(n + 1))
         return sum(chance <= self.miss_rate / 2 for chance in at_most)
 
-    def routings(self, signs: int) -> int:
-        """How often to route by ``signs`` signs, so that the other half of the miss rate is kept."""
-        together = (1 - math.acos(self.min_cosine) / math.pi) ** signs
-        return math.ceil(math.log(self.miss_rate / 2) / math.log1p(-together)) if signs else 1
-
-    def signs(self, group_size: int) -> int:
-        """The number of signs per cell that makes the least work for a group."""
-        blocks = group_size / self.block_rows
-        return min(range(_MOST_SIGNS + 1), key=lambda k: self.routings(k) * (_BLOCKS_PER_COPY + blocks / 2**k))
+    @property
+    def reach(self) -> int:
+        """How many steps from a query to look in sorted order, so that the other half of the miss rate is kept."""
+        return math.ceil(NormalDist().inv_cdf(1 - self.miss_rate / 4) / _WINDOW_DEVIATIONS * _WINDOW_STEPS)
 
 
 DEFAULT_COLLISIONS = CollisionSettings()
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Doubles, scaled by powers of two so that no square overflows and no cosine changes."""
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Doubles, scaled by powers of two so that no square overflows and no cosine changes, and their norms."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix, np.sqrt((matrix * matrix).sum(axis=1))
+
+
+def _sketched(classes: DataFrame, settings: CollisionSettings) -> DataFrame:
+    """``(group, node, sketch)``: the projections in steps. Rounding them down never parts a pair that collides."""
 
+    def project(vectors: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(vectors).to_numpy()
+        steps = np.empty((len(vectors), settings.projections), np.int8)
+        for size in np.unique(sizes):
+            directions = np.random.default_rng([settings.seed, 1]).standard_normal((size, settings.projections))
+            matrix, norms = _matrix(vectors.filter(sizes == size))
+            exact = matrix @ directions / norms[:, None] * (_WINDOW_STEPS / settings.half_window)
+            steps[sizes == size] = np.floor(exact).clip(-_LARGEST_STEP, _LARGEST_STEP)
+        return pa.FixedSizeListArray.from_arrays(steps.ravel(), settings.projections).cast(pa.list_(pa.int8()))
 
-def _directions(seed: int, purpose: int, dimensions: int, count: int) -> np.ndarray:
-    return np.random.default_rng([seed, purpose]).standard_normal((dimensions, count))
+    return classes.select("group", "node", F.arrow_udf(project, "array<tinyint>")("vector").alias("sketch"))
 
 
-def _routed(classes: DataFrame, settings: CollisionSettings) -> DataFrame:
-    """A row per vector and routing, with its ``cell`` there and its cells in the ``earlier`` routings."""
+def _sorted_order(rows: DataFrame, settings: CollisionSettings, may_cut: bool) -> DataFrame:
+    """Each range's order by ``value``, as a histogram: the ranks of a value, and those within its reach.
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shapes = np.column_stack([batch["count"], pc.list_value_length(batch["vector"])])
-            for group_size, dimensions in np.unique(shapes, axis=0):
-                rows = batch.filter((shapes == (group_size, dimensions)).all(axis=1)).drop_columns("count")
-                signs = settings.signs(group_size)
-                routings = settings.routings(signs)
-                sides = _matrix(rows["vector"]) @ _directions(settings.seed, 0, dimensions, routings * signs) > 0
-                cells = sides.reshape(len(rows), routings, signs) @ (1 << np.arange(signs, dtype=np.int32))
-                offsets = np.arange(len(rows) + 1, dtype=np.int32) * routings
-                yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+    A range that is too large for a task has a ``cut``: the value that leaves the fewest pairs on its two sides.
+    """
+    whole = Window.partitionBy(*_RANGE)
+
+    def below(steps: int) -> Column:
+        earlier = whole.orderBy("value").rangeBetween(Window.unboundedPreceding, steps - 1)
+        return F.zeroifnull(F.sum("count").over(earlier))
 
-    sized = attach(classes, classes.groupBy("group").count().where("count > 1"), ["group"])
-    vectors = sized.select("group", "node", "copies", "vector", "count")
-    schema = vectors.drop("count").withColumn("cells", F.lit(None).cast("array<int>")).schema
-    routed = vectors.mapInArrow(route, schema).select("*", F.posexplode("cells").alias("routing", "cell"))
-    return routed.withColumn("earlier", F.slice("cells", 1, F.col("routing"))).drop("cells")
+    ranks = {"rank": 0, "first": -settings.reach, "beyond": settings.reach + 1, "overlapped": _WINDOW_STEPS}
+    counts = rows.groupBy(*_RANGE, "value").count().withColumn("total", F.sum("count").over(whole))
+    ranked = counts.withColumns({name: below(steps) for name, steps in ranks.items()})
+    share = F.expr("(pow(overlapped, 2) + pow(total - rank, 2)) / pow(total, 2) AS share")
+    best = F.min(F.struct(share, "value")).over(whole)
+    is_due = F.lit(may_cut) & (F.col("total") > 2 * settings.block_rows) & (best["share"] < _WORTHWHILE)
+    return materialize(ranked.withColumn("cut", F.when(is_due, best["value"])).drop("overlapped"))
+
+
+def _ranges(sketches: DataFrame, settings: CollisionSettings) -> DataFrame:
+    """A row for each vector in each final range, with its place in that range's sorted projection.
+
+    Vectors in the overlap of a cut are guests on its upper side. Two guests of one cut have met on the lower.
+    """
+    rows, final = sketches.selectExpr("*", "1L AS range", "0L AS guest"), []
+    for depth in count():
+        rows = materialize(rows.withColumn("value", F.col("sketch")[depth % settings.projections].cast("int")))
+        order = _sorted_order(rows, settings, depth < _MOST_CUTS)
+        placed = attach(rows, order, [*_RANGE, "value"])
+        final.append(placed.where("cut IS NULL AND beyond - first > 1"))
+        if order.where("cut IS NOT NULL").isEmpty():
+            return reduce(DataFrame.unionByName, final)
+        is_lower = f"value < cut + {_WINDOW_STEPS}"
+        sides = f"explode(sequence(IF({is_lower}, 0, 1), IF(value >= cut, 1, 0))) AS side"
+        guest = f"guest + IF(side = 1 AND {is_lower}, {1 << depth}L, 0) AS guest"
+        halves = placed.where("cut IS NOT NULL").selectExpr("*", sides)
+        rows = halves.selectExpr(*sketches.columns, "2 * range + side AS range", guest)
+
+
+def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+    """A range is one tile. Only a dense cluster stays larger: its blocks of ranks each meet those within reach."""
+
+    def block(rank: str) -> str:
+        return f"IF(total > {2 * block_rows}, ({rank}) DIV {block_rows}, 0)"
+
+    partner = f"explode(sequence({block('first')}, {block('beyond - 1')})) AS partner"
+    paired = placed.selectExpr("*", f"{block('rank + pmod(xxhash64(node), count)')} AS block", partner)
+    tile = *_RANGE, "least(block, partner) AS low", "greatest(block, partner) AS high"
+    return paired.selectExpr(*tile, "block", "node", "value", "guest", "sketch")
 
 
 def collision_counts(queries: np.ndarray, points: np.ndarray, half_window: float) -> np.ndarray:
     """For each query and point, in how many projections (columns) the point is in the query's window."""
-    counts = np.zeros((len(queries), len(points)), np.uint8)
-    rank = np.empty(len(points), np.uint16)
-    for centres, values in zip(queries.T, points.T):
-        order = np.argsort(values)
-        rank[order] = np.arange(len(points))
-        first = np.searchsorted(values[order], centres - half_window, "left").astype(np.uint16)
-        beyond = np.searchsorted(values[order], centres + half_window, "right").astype(np.uint16)
-        # Ranks before the window wrap around to large numbers, so one comparison tests both ends.
-        counts += (rank - first[:, None] < (beyond - first)[:, None]).view(np.uint8)
-    return counts
-
-
-def _link_tile(tile: pa.Table, settings: CollisionSettings) -> pa.Table:
+    distances = queries.T[:, :, None] - points.T[:, None, :]
+    return (np.abs(distances, distances) <= half_window).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
+def _passing(tile: pa.Table, settings: CollisionSettings) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sweep a tile in sorted order: some queries' rows, the rows within their reach, and which pairs pass the count."""
+    value, guest, block, low, high = (tile[name].to_numpy() for name in ("value", "guest", "block", "low", "high"))
+    sketches = pc.list_flatten(tile["sketch"]).to_numpy().reshape(len(tile), -1)
+    order, reach, needed = np.argsort(value), settings.reach, settings.min_collisions
+    left, right = order[block[order] == low], order[block[order] == high]
+    centres, targets = np.asfortranarray(sketches[left]), np.asfortranarray(sketches[right])
+    firsts = np.searchsorted(value[right], value[left] - reach) if low[0] < high[0] else np.arange(len(left)) + 1
+    beyonds = np.searchsorted(value[right], value[left] + reach, "right")
+    for start in range(0, len(left), _QUERIES_AT_ONCE):
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        near = slice(firsts[start], beyonds[some][-1])
+        passes = collision_counts(centres[some], targets[near], _WINDOW_STEPS) >= needed
+        found = np.flatnonzero(passes.any(axis=0))
+        ranks, passes = near.start + found, passes[:, found]
+        passes &= (ranks >= firsts[some, None]) & (ranks < beyonds[some, None])
+        passes &= guest[left[some], None] & guest[right[ranks]] == 0
+        if passes.any():
+            yield left[some], right[ranks], passes
+
+
+def _suspects(tile: pa.Table, settings: CollisionSettings) -> pa.Table:
+    """The rows of a tile that are in a pair that passes the count."""
+    is_suspect = np.zeros(len(tile), bool)
+    for queries, points, passes in _passing(tile, settings):
+        is_suspect[queries[passes.any(axis=1)]] = is_suspect[points[passes.any(axis=0)]] = True
+    return tile.filter(is_suspect)
+
+
+def _verified(tile: pa.Table, settings: CollisionSettings) -> pa.Table:
     """For each linked vector of a tile: how many vectors it links with there, and one of its component."""
-    matrix, block = _matrix(tile["vector"]), tile["block"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    norms = np.sqrt((matrix * matrix).sum(axis=1))
-    projected = matrix @ _directions(settings.seed, 1, matrix.shape[1], settings.projections) / norms[:, None]
-    linked = collision_counts(projected[left], projected[right], settings.half_window) >= settings.min_collisions
-    if low == high:
-        linked = np.triu(linked, 1)
-
-    has_left, has_right = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[has_left], right[has_right], linked[has_left][:, has_right]
-    # A pair belongs to the first routing that brings it together.
-    for cells in pc.list_flatten(tile["earlier"]).to_numpy().reshape(len(tile), -1).T:
-        linked &= cells[left, None] != cells[right]
-    linked &= matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right]) >= settings.min_cosine
-
-    one, other = np.nonzero(linked)
-    one, other = left[one], right[other]
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    partners = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
-    labels = unite(np.arange(len(tile)), one, other)
-    return pa.table({"node": nodes, "other": nodes[labels], "partners": partners.astype(np.int64)}).filter(partners > 0)
+    (matrix, norms), nodes, copies = _matrix(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
+    partners, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for queries, points, passes in _passing(tile, settings):
+        cosines = matrix[queries] @ matrix[points].T / np.outer(norms[queries], norms[points])
+        linked = passes & (cosines >= settings.min_cosine)
+        partners[queries] += linked @ copies[points]
+        partners[points] += copies[queries] @ linked
+        one, other = np.nonzero(linked)
+        labels = unite(labels, queries[one], points[other])
+    return pa.table({"node": nodes, "other": nodes[labels], "partners": partners}).filter(partners > 0)
 
 
 def _digest(*values: Column) -> Column:
@@ -165,12 +222,12 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For each row its id, ``n_links``, ``component_id`` (the smallest id reachable) and ``kept``.
 
-    Only vectors of one length and one non-null ``label`` are compared; ``label=None`` compares all. No
-    pair below the cosine is ever linked. A vector that is null, empty or zero, or holds a null or
-    non-finite number, links with nothing. Repeated rows are separate vectors. A row is kept if its id
-    is its component's, which a null id never is.
+    Only vectors of one length, which may be any, and one non-null ``label`` are compared; ``label=None`` compares
+    all. A pair exactly at the cosine is linked, and none below it ever is. A vector that is null, empty or zero,
+    or holds a null or non-finite number, links with nothing. Repeated rows are separate vectors. A row is kept
+    if its id is its component's, which a null id never is. Other columns are ignored, and no rows give none.
 
-    Exact link counts make the work inside a cluster of distinct near copies quadratic; it is spread over tiles.
+    Exact link counts make the work inside a cluster of distinct near copies quadratic; it is spread over tasks.
     """
     values, within = F.col(vector), F.col(label) if label else F.lit(0)
     finite = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
@@ -184,14 +241,13 @@ def near_duplicate_vectors(
     classes = rows.groupBy("digest", "group", "vector").agg(F.count("*").alias("copies"))
     classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
-    tile = ["group", "routing", "cell", "low", "high"]
-    tiles = tiled(_routed(classes, settings), tile[:3], settings.block_rows)
-    tasks = parallelism(vectors.sparkSession, classes.count() / _VECTORS_PER_TASK)
-    found = materialize(
-        tiles.repartition(tasks, *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: _link_tile(rows, settings), "node bigint, other bigint, partners bigint")
-    )
+    tiles = _tiles(_ranges(_sketched(classes, settings), settings), settings.block_rows)
+    tasks = parallelism(vectors.sparkSession, tiles.count() / _ROWS_PER_TASK)
+    by_tile = tiles.repartition(tasks, *_TILE).groupBy(*_TILE)
+    suspects = materialize(by_tile.applyInArrow(lambda tile: _suspects(tile, settings), tiles.schema))
+    wanted = attach(classes.select("node", "vector", "copies"), suspects.select("node").distinct(), ["node"], "semi")
+    by_tile = suspects.join(wanted, "node").repartition(tasks, *_TILE).groupBy(*_TILE)
+    found = materialize(by_tile.applyInArrow(lambda tile: _verified(tile, settings), f"{LINK}, partners bigint"))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
     counted = classes.join(partners, "node", "left").select("digest", "node", n_links.alias("n_links"))
