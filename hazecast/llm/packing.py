@@ -7,6 +7,7 @@ that histogram (see :mod:`hazecast.llm.packing_plan`), and every piece finds its
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.batches import Kernel, text_function
 from hazecast.llm.columns import columns_except, content_hash, unused_name
-from hazecast.llm.packing_plan import Layout, plan_layouts
+from hazecast.llm.packing_plan import Layout, best_fit, plan_layouts
 from hazecast.llm.ranks import with_rank
-from hazecast.llm.tokens import WordwiseEncoder, shared_tokenizer
-from hazecast.session import materialize, shuffle_partitions
+from hazecast.llm.tokens import WordwiseEncoder, largest_id, shared_tokenizer
+from hazecast.operators.skew import attach
+from hazecast.session import materialize, shuffle_partitions, write_parquet
 
 CAPACITY = 2_048
 SMALL_SHARES = (1 / 8, 1 / 4, 1 / 3)
 
-_ID_BYTES = 4
 _SLICE_BYTES = 4 << 20
 _PIECES_PER_RUN = 50_000
 _SLOT_FIELDS = ("length", "first_rank", "pieces", "repeats", "first_sequence", "offset")
@@ -38,31 +39,36 @@ def cut_pieces(
     capacity: int = CAPACITY,
     end_id: int = 0,
     vocabulary: str | None = None,
+    id_bytes: int = 4,
 ) -> DataFrame:
-    """A row per piece: the id, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian uint32).
+    """A row per piece: the id, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` and ``ids``.
 
     A document is its tokens and ``end_id``, so a null or empty text is one token. Only a document longer
     than ``capacity`` is cut, into full pieces that follow a first one with the remainder. Repeated rows
-    are separate documents. ``vocabulary`` is the path of a ``tokenizers`` file.
+    are separate documents, other columns are ignored whatever their names, and no rows give none.
+    ``vocabulary`` is the path of a ``tokenizers`` file. The ids are little-endian numbers of ``id_bytes``
+    bytes; the checksum is always that of four.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
+    if max(largest_id(vocabulary), end_id) >= 256**id_bytes:
+        raise ValueError(f"the vocabulary's ids do not fit in {id_bytes} bytes")
     load = shared_tokenizer(docs.sparkSession, vocabulary, build=WordwiseEncoder)
-    end = end_id.to_bytes(_ID_BYTES, "little")
 
-    def cut(ids: np.ndarray) -> list[tuple[int, bytes]]:
-        packed = ids.astype("<u4").tobytes() + end
-        stops = range(len(ids) % capacity + 1, len(ids) + 2, capacity)
-        return [(start, packed[start * _ID_BYTES : stop * _ID_BYTES]) for start, stop in zip([0, *stops], stops)]
+    def cut(tokens: np.ndarray) -> list[tuple]:
+        ids = np.append(tokens, end_id).astype("<u4")
+        stops = range(len(tokens) % capacity + 1, len(ids) + 1, capacity)
+        parts = [(start, ids[start:stop]) for start, stop in zip([0, *stops], stops)]
+        return [(start, len(part), zlib.crc32(part), part.astype(f"<u{id_bytes}").tobytes()) for start, part in parts]
 
     def start_task() -> Kernel:
-        encoder, kind = load(), pa.list_(pa.struct({"start": pa.int64(), "ids": pa.binary()}))
+        encoder, numbers = load(), dict.fromkeys(("start", "length", "ids_crc32"), pa.int64())
+        kind = pa.list_(pa.struct(numbers | {"ids": pa.binary()}))
         return lambda texts: pa.array(map(cut, encoder.encode(texts)), kind)
 
-    pieces_of = text_function(start_task, "array<struct<start: bigint, ids: binary>>", _SLICE_BYTES)
-    pieces = docs.select(id_column, F.posexplode(pieces_of(text)).alias("piece", "cut"))
-    length = (F.octet_length("cut.ids") / _ID_BYTES).cast("bigint")
-    return pieces.select(id_column, "piece", "cut.start", length.alias("length"), "cut.ids")
+    returns = "array<struct<start: bigint, length: bigint, ids_crc32: bigint, ids: binary>>"
+    pieces = F.posexplode(text_function(start_task, returns, _SLICE_BYTES)(text)).alias("piece", "cut")
+    return docs.select(id_column, pieces).select(id_column, "piece", "cut.*")
 
 
 def _slot_table(layouts: Sequence[Layout], histogram: Mapping[int, int]) -> pa.Table:
@@ -86,8 +92,9 @@ def pack_pieces(
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to rows whose ``length`` is 1 to ``capacity``.
 
     More ``groups`` round lengths up less and take longer to plan. Pieces up to a share of the
-    capacity are kept for filling gaps; of ``small_shares``, the one that needs the fewest sequences is
-    used. The broadcast plan has at most a few layouts per possible length.
+    capacity are kept for filling gaps; of ``small_shares`` and plain best fit, the one that needs the fewest
+    sequences is used. The broadcast plan has at most a few layouts per possible length. Equally long pieces
+    are ordered by a hash of their columns, and ``ids`` are left out of that sort.
     """
     # A stored serial number tells repeated rows apart, so that any number of them spreads over tasks.
     spark, serial = pieces.sparkSession, unused_name(pieces, "_serial")
@@ -98,30 +105,47 @@ def pack_pieces(
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     plans = [plan_layouts(histogram, capacity, groups, share) for share in small_shares]
+    plans.append(best_fit([], histogram, capacity))
     slots = _slot_table(min(plans, key=lambda layouts: sum(layout.count for layout in layouts)), histogram)
 
     rank, name = unused_name(pieces, "_rank"), unused_name(pieces, "_slot")
     runs = max(math.ceil(sum(histogram.values()) / _PIECES_PER_RUN), shuffle_partitions(spark))
     slot, place = F.col(name), F.col(rank) - F.col(name)["first_rank"]
-    placed = with_rank(pieces, order, runs, rank).join(
+    placed = with_rank(pieces.drop("ids"), order, runs, rank).join(
         F.broadcast(spark.createDataFrame(slots).select(F.struct("*").alias(name))),
         (F.col("length") == slot["length"]) & (place >= 0) & (place < slot["pieces"]),
     )
-    return placed.select(
-        *columns_except(pieces, ["sequence_id", "offset", serial]),
-        (slot["first_sequence"] + F.call_function("div", place, slot["repeats"])).alias("sequence_id"),
-        (slot["offset"] + place % slot["repeats"] * slot["length"]).alias("offset"),
-    )
+    places = {
+        "sequence_id": slot["first_sequence"] + F.call_function("div", place, slot["repeats"]),
+        "offset": slot["offset"] + place % slot["repeats"] * slot["length"],
+    }
+    placed = placed.withColumns(places)
+    if "ids" in pieces.columns:
+        placed = attach(pieces.drop(*places), placed.select(serial, *places), [serial])
+    return placed.select(*columns_except(pieces, [*places, serial]), *places)
 
 
 def piece_manifest(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with ``ids_crc32`` in place of the tokens, which never move."""
-    pieces = cut_pieces(docs, capacity=capacity, vocabulary=vocabulary)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """Where each piece of each document goes, without the tokens themselves, which then never move."""
+    return pack_pieces(cut_pieces(docs, capacity=capacity, vocabulary=vocabulary).drop("ids"), capacity)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """A row per sequence of packed pieces: ``sequence_id``, the joined ``ids`` and the pieces' ``offsets``."""
-    parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
-    return parts.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+    """A row per sequence: ``sequence_id``, the joined ``ids``, the ``offsets`` of its ``pieces``, and those."""
+    piece = F.struct(*columns_except(placed, ["ids"])).alias("piece")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids", piece))).alias("parts")
+    parts = placed.repartition("sequence_id").groupBy("sequence_id").agg(in_order)
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part)).alias("ids")
+    return parts.select("sequence_id", ids, F.expr("parts.offset AS offsets"), F.expr("parts.piece AS pieces"))
+
+
+def write_sequences(docs: DataFrame, path: str, capacity: int = CAPACITY, vocabulary: str | None = None) -> DataFrame:
+    """Tokenize and pack the documents into a new Parquet folder of sequences, and return what was stored.
+
+    Ids take two bytes each if the vocabulary allows it and else four, as the column ``id_bytes`` says.
+    """
+    id_bytes = 2 if largest_id(vocabulary) < 256**2 else 4
+    pieces = cut_pieces(docs, capacity=capacity, vocabulary=vocabulary, id_bytes=id_bytes)
+    sequences = assemble_sequences(pack_pieces(pieces, capacity)).withColumn("id_bytes", F.lit(id_bytes))
+    write_parquet(sequences, path)
+    return docs.sparkSession.read.schema(sequences.schema).parquet(path)

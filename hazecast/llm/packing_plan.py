@@ -14,10 +14,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_MAX_PRICINGS = 200
 # The linear program is solved until it is provably within this share of its optimum.
 _GAP = 2e-4
 _EPSILON = 1e-9
+_PERTURBATION = 1e-8
 
 
 @dataclass(frozen=True)
@@ -67,12 +67,14 @@ def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -
 def solve_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Configurations (rows of counts per size) and fractional uses that meet the demand in the fewest bins.
 
-    This is the revised simplex method with column generation (Gilmore and Gomory, 1961).
+    This is the revised simplex method with column generation (Gilmore and Gomory, 1961), run until the gap is
+    closed. It works on slightly perturbed demands, so that every step gains something and none can repeat.
     """
+    exact, demand = demand, demand * (1 + np.random.default_rng(0).uniform(1, 2, len(sizes)) * _PERTURBATION)
     basis = np.diag(capacity // sizes).astype(np.float64)
     # The inverse is only ever updated: OpenBLAS can deadlock in a fresh inversion once the process has forked.
     inverse = np.diag(1 / (capacity // sizes))
-    for _ in range(_MAX_PRICINGS):
+    while True:
         uses, prices = inverse @ demand, inverse.sum(axis=0)
         pool = _best_configurations(sizes, prices, capacity)
         bound = max(uses.sum() / (pool @ prices).max(), sizes @ demand / capacity)
@@ -92,7 +94,7 @@ def solve_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -
             uses -= direction * step
             prices -= (worth.max() - 1) * row
             basis[leaving] = entering
-    return basis.astype(np.int64), inverse @ demand
+    return basis.astype(np.int64), inverse @ exact
 
 
 def _fill_slot(layout: Layout, room: int, stock: list[list[int]]) -> Iterator[Layout]:

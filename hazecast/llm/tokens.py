@@ -36,6 +36,15 @@ def _sent(context: SparkContext, definition: str) -> Broadcast[tuple[str, dict]]
     return context.broadcast((definition, {}))
 
 
+def _definition(path: str | None) -> str:
+    return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
+
+
+def largest_id(path: str | None = None) -> int:
+    """The largest id of a vocabulary; see :func:`shared_tokenizer` for ``path``."""
+    return max(Tokenizer.from_str(_definition(path)).get_vocab().values())
+
+
 def shared_tokenizer[T](
     spark: SparkSession,
     path: str | None = None,
@@ -47,8 +56,7 @@ def shared_tokenizer[T](
     Tasks call the result for the tokenizer, or for what ``build`` makes of it. A worker builds that once
     under each name, so an encoder also remembers the words of earlier tasks.
     """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    sent = _sent(spark.sparkContext, file.read_text(encoding="utf-8"))
+    sent = _sent(spark.sparkContext, _definition(path))
     name = build.__qualname__, special_tokens_as_text
 
     def load() -> T:

@@ -103,6 +103,36 @@ def test_configurations_reach_the_optimum_where_best_fit_does_not():
     assert n_sequences(packing_plan.plan_layouts(histogram, 100, 10, 1 / 8)) == 9_000
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(257, 1_400), (400, 1_000), (300, 800)])
+def test_the_search_for_configurations_closes_its_gap(shortest, longest):
+    lengths = Counter(np.random.default_rng(0).integers(shortest, longest, 15_000).tolist())
+    sizes, demand = np.array(list(packing_plan.rounded_up(lengths, 128).items())).T
+    configurations, uses = packing_plan.solve_configurations(sizes, demand.astype(float), 2_048)
+    assert (configurations @ sizes <= 2_048).all() and uses.min() > -1e-3
+    assert uses @ configurations == pytest.approx(demand, abs=1e-3)
+
+    # Prices that no sequence can exceed give a lower bound, by the duality of linear programs.
+    prices, worth = np.linalg.lstsq(configurations, np.ones(len(sizes)))[0], np.zeros(2_049)
+    for room in range(sizes.min(), 2_049):
+        worth[room] = max((worth[room - sizes] + prices)[sizes <= room].max(), 0)
+    assert uses.sum() <= max(prices @ demand / worth[-1], sizes @ demand / 2_048) * 1.000201
+
+
+def fewest_sequences(lengths, free=()):
+    """By trying every place for every piece."""
+    if not lengths:
+        return len(free)
+    first, *rest = lengths
+    options = {tuple(sorted([*free[:at], room - first, *free[at + 1 :]])) for at, room in enumerate([*free, 30])}
+    return min(fewest_sequences(rest, option) for option in options if option[0] >= 0)
+
+
+@given(st.lists(st.integers(1, 30), max_size=8))
+@settings(deadline=None)
+def test_plans_are_within_one_sequence_of_the_exhaustive_optimum(lengths):
+    assert 0 <= n_sequences(packing_plan.plan_layouts(Counter(lengths), 30, 8, 1 / 8)) - fewest_sequences(lengths) <= 1
+
+
 def test_planning_ends_in_a_process_that_has_forked_as_one_that_starts_spark_does():
     script = """
 import os
