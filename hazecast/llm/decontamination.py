@@ -195,7 +195,9 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of digits, letters A-Z in either case, and
     characters outside ASCII. A window is ``window_words`` consecutive words of an item, or all of a
     shorter one; a word inside any occurrence of a window is hit. Null texts have no words. Rows with one
-    ``item_id`` are one item, and an item without id hits words but is not listed.
+    ``item_id`` are one item, and an item without id hits words but is not listed. Texts of any length are
+    searched whole, repeated rows each stay, and columns named like the results are replaced. No documents give
+    no rows, and an empty benchmark hits nothing.
 
     Executors hold the tables for ``pass_bytes`` of benchmark text at a time. A larger benchmark takes
     several passes and gives the same result.

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.batches import as_bytes, run_starts, text_function
-from hazecast.llm.columns import with_fields
+from hazecast.llm.columns import columns_except, with_fields
 from hazecast.llm.logistic import minimize_logistic_loss, sigmoid
-from hazecast.operators.skew import salted_join
+from hazecast.operators.skew import attach, salted_join
 from hazecast.session import materialize
 
 MAX_PAIRS = 30_000
@@ -41,9 +41,8 @@ _CLASSES = len(_BYTE_CLASSES) + 1
 _LONGEST_WORD = 12
 _N_FEATURES = _CLASSES**2 + _LONGEST_WORD + 5
 
-# Strengths lie on a bounded grid, so that their exact histogram is small enough to collect.
-_DECIMALS = 3
-_STRONGEST = 60.0
+# The histogram has bins of this many decimals of asinh(strength), which keeps it small enough to collect.
+_DECIMALS = 4
 
 
 def _repeated_share(hashes: np.ndarray) -> float:
@@ -82,12 +81,11 @@ class Ranker:
     weights: tuple[float, ...]
 
     def strength(self, text: Column | str) -> Column:
-        """A text's log odds of being preferred to a text of strength zero, to three decimals."""
+        """A text's log odds of being preferred to a text of strength zero."""
         weights = np.array(self.weights)
 
         def kernel(texts: pa.Array) -> pa.Array:
-            strengths = (_feature_matrix(texts) * weights).sum(axis=1)
-            return pa.array(strengths.clip(-_STRONGEST, _STRONGEST).round(_DECIMALS))
+            return pa.array((_feature_matrix(texts) * weights).sum(axis=1))
 
         return text_function(lambda: kernel, "double")(text)
 
@@ -143,7 +141,7 @@ def fit_ranker(
 
 @dataclass(frozen=True)
 class StrengthHistogram:
-    """For each strength in ascending order, how many documents have it and how many are labelled 1 and 0."""
+    """For each narrow bin of strengths in ascending order, its documents and how many are labelled 1 and 0."""
 
     strengths: np.ndarray
     documents: np.ndarray
@@ -157,7 +155,8 @@ class StrengthHistogram:
             F.bool_or(F.col(label) == 1).alias("good"), F.bool_or(F.col(label) == 0).alias("bad")
         )
         voted = salted_join(ranked.select(id_column, "strength"), votes, [id_column], "left")
-        counts = voted.groupBy("strength").agg(F.count("*"), F.count_if("good"), F.count_if("bad"))
+        binned = F.sinh(F.round(F.asinh("strength"), _DECIMALS)).alias("strength")
+        counts = voted.groupBy(binned).agg(F.count("*"), F.count_if("good"), F.count_if("bad"))
         return cls(*(column.to_numpy() for column in counts.toArrow().sort_by("strength").columns))
 
     def _cuts(self) -> np.ndarray:
@@ -195,13 +194,29 @@ class QualityClassifier:
         return F.struct(score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
     def classify(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``score`` and ``predicted``. Null and empty texts get the same, defined score."""
+        """Add ``score`` and ``predicted``, in place of any columns so named, to every row, repeated ones too.
+
+        Null and empty texts get the same, defined score. Texts of any length are read whole. No rows give none.
+        """
         return with_fields(docs, self.verdict(self.ranker.strength(text)))
 
     def keep(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """The rows that pass, unchanged."""
         return docs.where(self.verdict(self.ranker.strength(text))["predicted"] == 1)
 
+    def keep_ranked(
+        self, docs: DataFrame, ranked: DataFrame, id_column: str = "doc_id", text: str = "text"
+    ) -> DataFrame:
+        """As :meth:`keep`, from the strengths that :func:`fit_classifier` found, so that no text is scored again."""
+        failed = ranked.where(self.verdict(F.col("strength"))["predicted"] == 0).select("identity").distinct()
+        keyed = docs.select(_identity(id_column, text), F.struct(*columns_except(docs)).alias("row"))
+        return attach(keyed, failed, ["identity"], "anti").select("row.*")
+
+
+def _identity(id_column: str, text: str) -> Column:
+    """Tells different texts of one id apart. In a struct, a null id is an id like any other."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text")).alias("identity")
+
 
 def fit_classifier(
     docs: DataFrame,
@@ -219,7 +234,7 @@ def fit_classifier(
     """
     labels = materialize(labels.select(id_column, label).join(docs.select(id_column).distinct(), id_column, "semi"))
     ranker = fit_ranker(docs, preferences_from_labels(labels, id_column, label, max_pairs), id_column, text, max_pairs)
-    ranked = materialize(docs.select(id_column, ranker.strength(text).alias("strength")))
+    ranked = materialize(docs.select(id_column, _identity(id_column, text), ranker.strength(text).alias("strength")))
     histogram = StrengthHistogram.of(ranked, labels, id_column, label)
     share = histogram.calibrated_share() if reject_share is None else reject_share
     return QualityClassifier(ranker, histogram.quantile(share)), ranked

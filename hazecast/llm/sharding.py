@@ -76,6 +76,7 @@ def assign_shards(
     shards, some stay empty. Dimensions may have any ordered type, and null is their lowest value.
     Rows of one cell are ordered by a hash of their id, so a crowded cell spreads over runs and shards.
     Where ids may be repeated or null, name a ``position`` column, such as :func:`file_position`, to spread those too.
+    Columns named like the three results are replaced, rows of any size stay whole, and no rows give none.
 
     One task sorts one unbroken run of the curve, of at most about ``rows_per_run`` rows. Where large rows
     lie together, give an estimate as ``row_bytes``: runs are then even in size too, and hold at most about

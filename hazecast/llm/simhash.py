@@ -193,6 +193,7 @@ def near_duplicates(
 
     Fingerprints link at ``max_distance`` or fewer differing bits; texts without words link like any
     other. Rows that share an id are separate documents. A group with no id at all has a null component.
+    Texts of any length are read whole, other columns are ignored whatever their names, and no rows give none.
     """
     return _grouped(docs, id_column, text, shingle_words, max_distance, links_per_task).select(
         F.col("identity.id").alias(id_column),
@@ -208,7 +209,10 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Exactly one unchanged row of each group of :func:`near_duplicates`: one with the smallest id."""
+    """Exactly one unchanged row of each group of :func:`near_duplicates`: one with the smallest id.
+
+    Null ids come last and ties go by content. Repeated rows leave one, and so do all texts without words together.
+    """
     key, copy = unused_name(docs, "_identity"), unused_name(docs, "_copy")
     grouped = _grouped(docs, id_column, text, shingle_words, max_distance, LINKS_PER_TASK)
     firsts = grouped.where("identity = least").select(F.to_json("identity").alias(key)).distinct()

@@ -27,6 +27,23 @@ def test_the_loss_recovers_bradley_terry_weights():
     assert fitted == pytest.approx(truth, abs=0.06)
 
 
+def test_strengths_bar_and_kept_rows_equal_a_plain_version(spark):
+    texts, ridge = [text for _, text, *_ in DOCS[:40]], 0.01
+    pairs = [(winner, loser) for winner in range(20) for loser in range(0, 20, 4) if winner % 4]
+    features = np.array([quality.text_features(text.encode()) for text in texts])
+    differences, weights = np.array([features[one] - features[other] for one, other in pairs]), 0 * features[0]
+    for _ in range(5_000):
+        weights += (differences / (1 + np.exp(differences @ weights))[:, None]).mean(axis=0) - ridge * weights
+    docs = table(spark, "documents", DOCS[:40])
+    ranker = quality.fit_ranker(docs, frame(spark, "winner bigint, loser bigint", pairs), ridge=ridge)
+    assert_same_rows(docs.select("doc_id", ranker.strength("text")), enumerate((features @ weights).tolist()), 1e-5)
+
+    classifier, ranked = quality.fit_classifier(docs, table(spark, "labels", LABELS), reject_share=0.4)
+    strongest = [DOCS[at] for at in np.argsort(features @ classifier.ranker.weights)[16:]]
+    assert_same_rows(classifier.keep(docs), strongest)
+    assert_same_rows(classifier.keep_ranked(docs, ranked), strongest)
+
+
 def test_held_out_accuracy(spark, medium_folder):
     labels = dict(sql_rows(medium_folder, "select doc_id, quality from labels"))
     rows = queries.quality_scores(spark, medium_folder).collect()

@@ -31,6 +31,33 @@ def test_the_curve_visits_every_cell_in_single_steps(spark, axes, bits):
     assert (np.abs(np.diff(walk[:, 1:], axis=0)).sum(axis=1) == 1).all()
 
 
+def plain_curve(bits):
+    """The cells of a square in the order of the curve: four copies of the smaller one, the outer two mirrored."""
+    if not bits:
+        return [(0, 0)]
+    cells, half = plain_curve(bits - 1), 1 << bits - 1
+    middle = [(x + shift, y + half) for shift in (0, half) for x, y in cells]
+    return [(y, x) for x, y in cells] + middle + [(2 * half - 1 - y, half - 1 - x) for x, y in cells]
+
+
+def test_places_equal_a_plain_sort_along_the_curve(spark):
+    rows = spark.range(103).selectExpr("id as doc_id", "id * id % 37 as x", "id % 11 div 4 as y", "xxhash64(id) as tie")
+    points, curve = rows.collect(), plain_curve(3)
+
+    def cell(value, values):
+        starts = {values.index(values[-(-part * len(values) // 8)]) for part in range(8)}
+        return max(start for start in starts if values[start] <= value) * 8 // len(values)
+
+    def index(point):
+        return curve.index(tuple(cell(point[name], sorted(other[name] for other in points)) for name in "xy"))
+
+    ordered = sorted(points, key=lambda point: (index(point), point.tie))
+    shards = [rank * 5 // len(points) for rank in range(len(points))]
+    places = [(shard, rank - shards.index(shard)) for rank, shard in enumerate(shards)]
+    expected = [(*point, index(point), *place) for point, place in zip(ordered, places)]
+    assert_same_rows(sharding.assign_shards(rows, ["x", "y"], 5, bits=3), expected)
+
+
 def test_a_filter_on_either_skewed_dimension_skips_most_files(spark, tmp_path):
     rows = spark.range(4_096).selectExpr("id as doc_id", "exp(id % 64) as x", "date_from_unix_date(id div 64) as y")
     sharded = sharding.assign_shards(rows, ["x", "y"], 16, rows_per_run=100)
