@@ -1,46 +1,64 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage is a function ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
-but the last return the rows that they keep with their columns unchanged, and no rows for no rows.
+A stage is a function ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
+the last return the rows that they keep with all their columns unchanged, whatever those are called. Every
+stage reads texts of any length whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.llm.decontamination import drop_contaminated
 from hazecast.llm.language import fit_identifier
-from hazecast.llm.packing import piece_manifest
+from hazecast.llm.packing import write_sequences
 from hazecast.llm.quality import fit_classifier
 from hazecast.llm.simhash import drop_near_duplicates
 from hazecast.llm.tables import read_table
-from hazecast.session import materialize
+from hazecast.session import materialize, scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what ranks below the bar learned from ``labels``. A null text is ranked as an empty one."""
-    classifier, _ = fit_classifier(docs, read_table(spark, sf_dir, "labels"))
-    return classifier.keep(docs)
+    """Drop what ranks below the bar learned from ``labels``, scoring each text once.
+
+    A null text is ranked as an empty one. Equally strong texts, and so repeated rows, stay or go together.
+    """
+    classifier, ranked = fit_classifier(docs, read_table(spark, sf_dir, "labels"))
+    return classifier.keep_ranked(docs, ranked)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in a language that ``docs`` teach."""
+    """Drop texts that are null, have no letter, are random letters, or are not in a language that ``docs`` teach.
+
+    Repeated rows stay or go together. A familiar text for which two languages tie stays.
+    """
     return fit_identifier(docs).keep(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group linked by four-word SimHashes within four bits."""
+    """Keep one row, with the smallest id, of each group linked by four-word SimHashes within four bits.
+
+    Null ids come last and ties go by content. Repeated rows leave one, as do all null and blank texts together.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a ten-word window of ``benchmark``. Null and empty texts stay."""
+    """Drop documents that hold a ten-word window of ``benchmark``.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece with its place in a sequence of 2,048 tokens. A null text is just the end token."""
-    return piece_manifest(docs)
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, dest: str | None = None) -> DataFrame:
+    """Write sequences of at most 2,048 token ids to the new folder ``dest``, and list the pieces stored there.
+
+    A null text is just the end token, a long one is cut into pieces, and repeated rows are packed each time.
+    Without ``dest`` the sequences go to the shared scratch space.
+    """
+    return write_sequences(docs, dest or scratch_path(spark, "sequences")).select(F.inline("pieces"))
 
 
 STAGES = [
@@ -52,9 +70,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, dest: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir, dest)
