@@ -1,9 +1,13 @@
+from collections import defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hazecast.llm import chat_trees, queries
+from hazecast.llm import queries
 from hazecast.llm.tables import read_table
+from hazecast.llm.tokens import shared_tokenizer
 from hazecast.session import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import document, prose, write_tables
@@ -33,14 +37,48 @@ def test_each_stage_removes_its_own_cases_and_changes_nothing_else(spark, tmp_pa
     assert_same_rows(pieces.where("piece = 0").select("doc_id"), [row[:1] for row in CLEAN])
 
 
-def chats(spark, folder):
-    return chat_trees.read_trees(chat_trees.format_trees(read_table(spark, folder, "conversations")))
+def test_the_stored_sequences_decode_to_the_kept_texts(spark, tmp_path):
+    listed = corpus_pipeline.run(spark, write_tables(tmp_path, TABLES), f"{tmp_path}/sequences")
+    sequences = {row.sequence_id: row for row in spark.read.parquet(f"{tmp_path}/sequences").collect()}
+    tokens = defaultdict(list)
+    for piece in sorted(listed.collect(), key=lambda piece: piece.start):
+        stored = sequences[piece.sequence_id]
+        ids = np.frombuffer(stored.ids, f"<u{stored.id_bytes}")
+        assert len(ids) == sum(own.length for own in stored.pieces) <= 2_048 and piece.offset in stored.offsets
+        tokens[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
+    decode = shared_tokenizer(spark)().decode
+    texts = [(doc_id, decode(ids[:-1]), ids[-1]) for doc_id, ids in tokens.items()]
+    assert_same_rows(texts, [(*row[:2], 0) for row in CLEAN])
+
+
+NULL, EMPTY, LONG = document(80, None, None, None), document(81, ""), document(None, prose(82, 60_000))
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_good_quality, [NULL, EMPTY, LONG, CLEAN[10]] * 2),
+        (corpus_pipeline.keep_known_languages, [LONG, CLEAN[10]] * 2),
+        (corpus_pipeline.keep_one_of_each_group, [NULL, LONG, CLEAN[10]]),
+        (corpus_pipeline.keep_uncontaminated, [NULL, EMPTY, LONG, CLEAN[10]] * 2),
+        (corpus_pipeline.pack, [NULL, EMPTY, LONG, CLEAN[10]] * 2),
+    ],
+)
+def test_each_stage_alone_on_null_empty_long_and_repeated_rows(spark, tmp_path, stage, kept):
+    folder = write_tables(tmp_path, TABLES | {"documents": [NULL, EMPTY, LONG, CLEAN[10]] * 2})
+    result = stage(spark, read_table(spark, folder, "documents"), folder)
+    if stage is corpus_pipeline.pack:
+        found = result.groupBy("doc_id").agg(F.sum("length"), F.count_if(F.col("piece") == 0))
+        encode = shared_tokenizer(spark)().encode
+        assert_same_rows(found, {(row[0], 2 * len(encode(row[1] or "").ids) + 2, 2) for row in kept})
+    else:
+        assert_same_rows(result, kept)
 
 
 @pytest.mark.parametrize(
     "query",
     [
-        chats,
+        queries.chat_digests,
         queries.quality_scores,
         queries.benchmark_overlap,
         queries.simhash_groups,
