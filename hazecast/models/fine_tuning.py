@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.models.learners import LSTM, Spec
-from hazecast.models.passes import Chunks, Samples, training_pass, validation_pass
+from hazecast.models.passes import Chunks, Samples, validation_pass
 from hazecast.models.shards import batch_mean, consecutive, longest_first, pack_shards, shard_totals, shards_of
+from hazecast.models.stepping import Pass, run_passes
 from hazecast.models.training import spec_column
 from hazecast.operators.dataset import Dataset
 from hazecast.session import materialize
@@ -31,8 +32,8 @@ def _tune_shard(
     spec, weights = Spec(**settings), weights.copy()
     state = state.copy() if len(state) else LSTM.optimizer(spec).initial_state(weights)
     samples = Samples.of_chunks(train, spec.sequence_length, spec.n_inputs)
-    losses = training_pass(LSTM, spec, weights, state, samples, repeat(None))
-    yield weights, state, n_updates + len(losses), total_loss + sum(losses)
+    run_passes(LSTM, spec, [[made := Pass(spec, weights, state, samples, repeat(None))]])
+    yield weights, state, n_updates + len(made.losses), total_loss + sum(made.losses)
 
 
 def _validate_shard(settings: dict, val: Chunks, *weight_sets: np.ndarray) -> Iterator[tuple]:

@@ -32,6 +32,8 @@ class Spec:
 
 
 class Model(Protocol):
+    """A model that also has ``stack`` and ``stack_width``, as the LSTM does, is stepped together with its like."""
+
     def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
         """A flat vector to start from."""
 

@@ -1,4 +1,4 @@
-"""The arithmetic of a stacked LSTM with a linear head, for one batch of sequences.
+"""The arithmetic of a stacked LSTM with a linear head, for one batch of each of several models.
 
 The cell is that of Hochreiter and Schmidhuber (1997) with the forget gate of Gers et al. (2000).
 All weights live in one flat vector, in the order of :meth:`Lstm.tensors`, so that Spark can carry,
@@ -8,13 +8,18 @@ store and average them as a single array column.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 Backward = Callable[[np.ndarray], np.ndarray]
 
+# This many units times samples make NumPy's call overhead small, and still stay in the processor's cache.
+_STACKED_CELLS = 6_144
+
 
 @dataclass(frozen=True)
 class Lstm:
@@ -36,12 +41,12 @@ class Lstm:
         return shapes | {"fc.weight": (1, hidden), "fc.bias": (1,)}
 
     def split(self, weights: np.ndarray) -> list[np.ndarray]:
-        """The tensors as views of the flat vector."""
-        views, start = [], 0
+        """The tensors as views of the flat vector, or of a matrix with such a vector for each model."""
+        views, start, (*models, size) = [], 0, weights.shape
         for shape in self.tensors().values():
-            views.append(weights[start : (start := start + math.prod(shape))].reshape(shape))
-        if start != len(weights):
-            raise ValueError(f"{self} has {start} weights, not {len(weights)}")
+            views.append(weights[..., start : (start := start + math.prod(shape))].reshape(*models, *shape))
+        if start != size:
+            raise ValueError(f"{self} has {start} weights, not {size}")
         return views
 
     def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
@@ -56,77 +61,154 @@ class Lstm:
         That function turns the loss's gradient by the outputs into its gradient by the weights.
         ``rng`` draws the dropout masks; without it there is no dropout.
         """
-        *cells, head, head_bias = self.split(weights)
-        signal, tape = x.transpose(1, 2, 0), []
-        for layer in range(self.num_layers):
-            mask = None
-            if layer and rng is not None and self.dropout:
-                kept = rng.random(signal.shape, dtype=np.float32) >= self.dropout
-                mask = kept * weights.dtype.type(1 / (1 - self.dropout))
-                signal = signal * mask
-            signal, unroll = _run_layer(signal, *cells[4 * layer : 4 * layer + 4])
-            tape.append((unroll, mask))
+
+        def run(taped: bool) -> tuple[np.ndarray, Backward]:
+            return LstmStack(self, 1, *x.shape[:2], weights.dtype, taped).forward(weights[None], x[None], [rng])
+
+        # Scoring keeps nothing for the way back. Should a gradient be wanted after all, it runs again.
+        output, backward = run(taped=rng is not None)
+        return output[0], lambda d_output: (backward if rng else run(taped=True)[1])(d_output[None])[0]
+
+    def stack_width(self, batch: int) -> int:
+        """How many models are best stepped together. A large network gains nothing from company."""
+        return max(_STACKED_CELLS // (self.hidden_size * batch), 1)
+
+    def stack(self, models: int, batch: int, steps: int, dtype: np.dtype) -> LstmStack:
+        return LstmStack(self, models, batch, steps, dtype)
+
+
+class LstmStack:
+    """:meth:`Lstm.forward` with a leading axis of models on all arguments and results, in buffers that are reused.
+
+    No number of one model ever meets one of another, so each gets the very bits that it would get alone.
+    """
+
+    def __init__(self, lstm: Lstm, models: int, batch: int, steps: int, dtype: np.dtype, taped: bool = True):
+        widths = [lstm.n_inputs] + [lstm.hidden_size] * (lstm.num_layers - 1)
+        self._lstm = lstm
+        self._layers = [_Layer(steps, width, lstm.hidden_size, (models, batch), dtype, taped) for width in widths]
+
+    def _mask(self, signal: np.ndarray, rngs: Sequence[np.random.Generator]) -> np.ndarray:
+        shape, size = signal[:, :, 0].shape, signal[:, :, 0].size
+        draws = [rng.bit_generator.random_raw(-(-size // 4)).view(np.uint16)[:size].reshape(shape) for rng in rngs]
+        kept = np.stack(draws, axis=2) >= int(self._lstm.dropout * 2**16)
+        return kept * signal.dtype.type(1 / (1 - self._lstm.dropout))
+
+    def forward(
+        self, weights: np.ndarray, x: np.ndarray, rngs: Sequence[np.random.Generator | None]
+    ) -> tuple[np.ndarray, Backward]:
+        *cells, head, head_bias = self._lstm.split(weights)
+        signal, masks = x.transpose(2, 3, 0, 1), {}
+        for number, layer in enumerate(self._layers):
+            if number and rngs[0] is not None and self._lstm.dropout:
+                masks[number] = self._mask(signal, rngs)
+                np.multiply(signal, masks[number], layer.inputs)
+            else:
+                layer.inputs[:] = signal
+            signal = layer.run(*cells[4 * number : 4 * number + 4])
+        last = signal[-1].swapaxes(0, 1).copy()
 
         def backward(d_output: np.ndarray) -> np.ndarray:
-            gradients = [signal[-1] @ d_output, d_output.sum(keepdims=True)]
-            d_signal = np.zeros_like(signal)
-            d_signal[-1] = head.T * d_output
-            for unroll, mask in reversed(tape):
-                d_signal, *of_layer = unroll(d_signal)
-                d_signal = d_signal if mask is None else d_signal * mask
+            gradients = [(last * d_output[:, None]).sum(axis=2), d_output.sum(axis=1)]
+            d_signal = (head.transpose(2, 0, 1) * d_output)[None]
+            for number, layer in reversed(list(enumerate(self._layers))):
+                d_signal, *of_layer = layer.unroll(d_signal)
+                if number in masks:
+                    d_signal *= masks[number]
                 gradients = of_layer + gradients
-            return np.concatenate(gradients, axis=None)
+            return np.hstack([gradient.reshape(len(weights), -1) for gradient in gradients])
 
-        return head[0] @ signal[-1] + head_bias, backward
+        return (head.swapaxes(1, 2) * last).sum(axis=1) + head_bias, backward
 
 
-def _run_layer(x: np.ndarray, w_ih: np.ndarray, w_hh: np.ndarray, b_ih: np.ndarray, b_hh: np.ndarray):
-    """One layer over (steps, inputs, batch) from zero state: its hidden states and backward function.
+class _Layer:
+    """The buffers of one layer, each with the axes (steps, rows, models, batch), and every step's views of them.
 
     At these sizes the number of NumPy calls sets the speed. So a step is one product with the
     stacked ``[x; h; 1]``, and one ``tanh`` serves all gates, as sigmoid(z) = (tanh(z / 2) + 1) / 2.
     """
-    (steps, width, batch), size, dtype = x.shape, w_hh.shape[1], w_hh.dtype
-    matrix = np.column_stack([w_ih, w_hh, b_ih + b_hh])
-    # Gate rows are rotated to o, i, f, g, which puts the three sigmoid gates side by side.
-    halved = np.concatenate([matrix[3 * size :] / 2, matrix[: 2 * size] / 2, matrix[2 * size : 3 * size]])
-
-    stacked = np.empty((steps + 1, width + size + 1, batch), dtype)
-    stacked[:-1, :width], stacked[0, width:-1], stacked[:, -1] = x, 0, 1
-    hidden = stacked[1:, width:-1]
-    gates = np.empty((steps, 4 * size, batch), dtype)
-    o, i, f, g = gates.reshape(steps, 4, size, batch).swapaxes(0, 1)
-    kept, squashed = np.empty((2, steps, size, batch), dtype)
-    cell, half = np.zeros((size, batch), dtype), np.array(0.5, dtype)
-    for inputs, z, sigmoids, o_t, i_t, f_t, g_t, kept_t, squashed_t, hidden_t in zip(
-        stacked, gates, gates[:, : 3 * size], o, i, f, g, kept, squashed, hidden
-    ):
-        np.tanh(halved.dot(inputs, z), z)
-        sigmoids *= half
-        sigmoids += half
-        cell = np.multiply(f_t, cell, kept_t) + i_t * g_t
-        np.multiply(o_t, np.tanh(cell, squashed_t), hidden_t)
-
-    def unroll(d_hidden: np.ndarray):
-        """Backpropagation through time: gradients by the layer's input and by its four tensors."""
-        to_cell = o - hidden * squashed
-        added = i * g
-        # Local derivatives of i, f and g (by the cell) and of o (by the hidden state).
-        d_gates = np.stack([added - added * i, kept - kept * f, i - added * g, hidden - hidden * o], axis=1)
-        d_z, d_stacked = d_gates.reshape(gates.shape), np.zeros_like(stacked)
-        along = (d_hidden, d_stacked[1:, width:-1], to_cell, *d_gates.swapaxes(0, 1), d_z, d_stacked[:-1], f)
-        d_carried, transposed = 0, np.ascontiguousarray(matrix.T)
-        for d_above, d_later, to_cell_t, d_i, d_f, d_g, d_o, d_z_t, d_inputs, f_t in zip(*[a[::-1] for a in along]):
-            d_h = d_above + d_later
-            d_cell = d_h * to_cell_t + d_carried
-            d_i *= d_cell
-            d_f *= d_cell
-            d_g *= d_cell
-            d_o *= d_h
-            transposed.dot(d_z_t, d_inputs)
-            d_carried = d_cell * f_t
-        d_matrix = np.tensordot(d_z, stacked[:-1], axes=([0, 2], [0, 2]))
-        d_bias = d_matrix[:, -1]
-        return d_stacked[:-1, :width], d_matrix[:, :width], d_matrix[:, width:-1], d_bias, d_bias
-
-    return hidden, unroll
+
+    def __init__(self, steps: int, width: int, size: int, lanes: tuple[int, int], dtype: np.dtype, taped: bool):
+        self._width, self._size, self._half = width, size, np.array(0.5, dtype)
+        self._stacked = np.empty((steps + 1, width + size + 1, *lanes), dtype)
+        self.inputs, self._hidden = self._stacked[:-1, :width], self._stacked[1:, width:-1]
+        # The gates o, i, f and g, then the last cell: the sigmoids adjoin, and i and f face what they multiply.
+        # Three terms follow. Without a tape, all steps use the same memory.
+        states = np.empty((steps + 1 if taped else 1, 8 * size, *lanes), dtype)
+        states = states if taped else as_strided(states, (steps + 1, *states.shape[1:]), (0, *states.strides[1:]))
+        self._gates, self._terms = self._rows(states[:-1], (0, 5), (5, 8))
+        (self._cells,), self._stacked[0, width:-1], self._stacked[:, -1] = self._rows(states, (4, 5)), 0, 1
+
+        z, sigmoids, factors, values, o = self._rows(self._gates, (0, 4), (0, 3), (1, 3), (3, 5), (0, 1))
+        products = self._stacked.swapaxes(1, 2), z.swapaxes(1, 2)
+        terms = self._rows(self._terms, (0, 2), (0, 1), (1, 2), (2, 3))
+        self._steps = list(zip(*products, z, sigmoids, factors, values, o, *terms, self._cells[1:], self._hidden))
+
+    def _rows(self, buffer: np.ndarray, *spans: tuple[int, int]) -> list[np.ndarray]:
+        return [buffer[:, first * self._size : beyond * self._size] for first, beyond in spans]
+
+    def _blocks(self, buffer: np.ndarray) -> list[np.ndarray]:
+        return [buffer[:, first : first + self._size] for first in range(0, buffer.shape[1], self._size)]
+
+    def run(self, w_ih: np.ndarray, w_hh: np.ndarray, b_ih: np.ndarray, b_hh: np.ndarray) -> np.ndarray:
+        """The hidden states for ``inputs``, from zero state."""
+        self._matrix, half = np.concatenate([w_ih, w_hh, (b_ih + b_hh)[:, :, None]], axis=2), self._half
+        i_and_f, g, o = self._rows(self._matrix, (0, 2), (2, 3), (3, 4))
+        halved = np.concatenate([o * half, i_and_f * half, g], axis=1)
+        self._cells[0] = 0
+        for inputs, product, z, sigmoids, factors, values, o, terms, added, kept, squashed, cell, hidden in self._steps:
+            np.matmul(halved, inputs, product)
+            np.tanh(z, z)
+            sigmoids *= half
+            sigmoids += half
+            np.multiply(factors, values, terms)
+            np.multiply(o, np.tanh(np.add(added, kept, cell), squashed), hidden)
+        return self._hidden
+
+    @cached_property
+    def _way_back(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple]]:
+        """Buffers and views for spans of steps, the last first. All spans share derivatives that fit the cache."""
+        (steps, size, models, batch), dtype = self._hidden.shape, self._half.dtype
+        length = min(max(_STACKED_CELLS // self._hidden[0].size, 1), steps)
+        slopes, carried = np.empty((length, 6 * size, models, batch), dtype), np.empty(self._hidden[0].size, dtype)
+        d_stacked, d_matrices = np.empty_like(self._stacked), np.empty((steps, *self._matrix.shape), dtype)
+
+        def views(span: slice) -> tuple:
+            hidden, own = self._hidden[span], slopes[: span.stop - span.start]
+            (o, i, f, g, _), (added, kept, squashed) = self._blocks(self._gates[span]), self._blocks(self._terms[span])
+            # The cell's derivatives by the last cell and by i, f and g, and the hidden state's by o and by the
+            # cell. All but the first have the form a - b * c.
+            by_last_cell, *others = self._blocks(own)
+            forms = (added, added, i), (kept, kept, f), (i, added, g), (hidden, hidden, o), (o, hidden, squashed)
+            flat, d_z = own.reshape(len(own), 6, -1), own[:, size : 5 * size].swapaxes(1, 2)
+            d_hidden, d_inputs = d_stacked[1:][span, self._width : -1], d_stacked[span].swapaxes(1, 2)
+            chained = d_hidden.reshape(len(own), -1), flat[:, 4], flat[:, 5], [*flat[1:, 0], carried], flat[:, :4]
+            product = d_z, self._stacked[span].transpose(0, 2, 3, 1), d_matrices[span]
+            return (by_last_cell, f), list(zip(others, forms)), list(zip(*chained, d_z, d_inputs))[::-1], product
+
+        spans = [views(slice(max(stop - length, 0), stop)) for stop in range(steps, 0, -length)]
+        return carried, d_stacked, d_matrices, spans
+
+    def unroll(self, d_above: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Backpropagation through time, from the last hidden states to ``inputs`` and to the four tensors."""
+        carried, d_stacked, d_matrices, spans = self._way_back
+        carried[:], d_stacked[-1] = 0, 0
+        transposed, arriving = self._matrix.swapaxes(1, 2).copy(), list(d_above.reshape(len(d_above), -1))
+        for copied, forms, steps, product in spans:
+            np.copyto(*copied)
+            for slope, (a, b, c) in forms:
+                np.subtract(a, np.multiply(b, c, slope), slope)
+            for d_hidden, d_o, d_cell, d_carried, through_cell, d_z, d_inputs in steps:
+                if arriving:
+                    d_hidden += arriving.pop()
+                d_o *= d_hidden
+                d_cell *= d_hidden
+                d_cell += d_carried
+                through_cell *= d_cell
+                np.matmul(transposed, d_z, d_inputs)
+            carried[:] = through_cell[0]
+            np.matmul(*product)
+
+        d_matrix, width = d_matrices.sum(axis=0), self._width
+        d_bias = d_matrix[:, :, -1]
+        return d_stacked[:-1, :width], d_matrix[:, :, :width], d_matrix[:, :, width:-1], d_bias, d_bias

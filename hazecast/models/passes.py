@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -13,6 +14,7 @@ from hazecast.models.learners import Learner, Model, Spec
 
 # Enough samples to make NumPy's call overhead small, few enough to stay in the processor's cache.
 _SCORED_AT_ONCE = 128
+_SHUFFLED_AT_ONCE = 8_192
 
 Chunks = Sequence[np.ndarray]
 
@@ -30,8 +32,18 @@ class Samples:
         rows = np.concatenate(chunks).reshape(-1, n_inputs)
         bounds = np.cumsum([0] + [len(chunk) // n_inputs for chunk in chunks])
         starts = np.concatenate([np.arange(start, end - length) for start, end in zip(bounds, bounds[1:])])
+        return cls.of_rows(rows, length, starts)
+
+    @classmethod
+    def of_rows(cls, rows: np.ndarray, length: int, starts: np.ndarray) -> Samples:
         return cls(sliding_window_view(rows, length + 1, axis=0).swapaxes(1, 2), starts)
 
+    def as_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The feature rows that these samples use, each once, and where each sample starts among them."""
+        used = np.unique(self.chosen[:, None] + np.arange(self.windows.shape[1]))
+        window = np.minimum(used, len(self.windows) - 1)
+        return self.windows[window, used - window], np.searchsorted(used, self.chosen)
+
     def __len__(self) -> int:
         return len(self.chosen)
 
@@ -59,27 +71,14 @@ def predict(model: Model, weights: np.ndarray, samples: Samples, at_once: int =
     return np.concatenate([model.forward(weights, batch.inputs)[0] for batch in samples.batches(at_once)])
 
 
+def shuffled_epochs(n: int, seed: int, epochs: Sequence[int]) -> Iterator[np.ndarray]:
+    """Each epoch's order of samples, the one that :func:`~hazecast.operators.sequences.assign_batches` lists."""
+    for some in batched(epochs, max(_SHUFFLED_AT_ONCE // n, 1)):
+        yield from np.argsort(shuffled_places(np.arange(n), n, seed, np.array(some)[:, None]))
+
+
 def shuffled(n: int, seed: int, epoch: int) -> np.ndarray:
-    """An epoch's order of samples, the one that :func:`~hazecast.operators.sequences.assign_batches` lists."""
-    return np.argsort(shuffled_places(np.arange(n), n, seed, epoch))
-
-
-def training_pass(
-    learner: Learner,
-    spec: Spec,
-    weights: np.ndarray,
-    state: np.ndarray,
-    samples: Samples,
-    dropout: Iterable[np.random.Generator | None],
-) -> list[float]:
-    """Update ``weights`` and the optimizer's ``state`` in place after each batch; return the batch losses."""
-    model, optimizer, losses = learner.model(spec), learner.optimizer(spec), []
-    for batch, rng in zip(samples.batches(spec.batch_size), dropout):
-        output, backward = model.forward(weights, batch.inputs, rng)
-        loss, d_output = learner.loss(output, batch.targets)
-        optimizer.step(weights, backward(d_output), state)
-        losses.append(loss)
-    return losses
+    return next(shuffled_epochs(n, seed, [epoch]))
 
 
 def validation_pass(learner: Learner, spec: Spec, weights: np.ndarray, samples: Samples) -> list[float]:

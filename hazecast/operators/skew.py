@@ -7,6 +7,9 @@ measure first, take the plain plan where it is safe, and otherwise cut large key
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +31,13 @@ _FEW_BYTES = 512 * 1024
 # Salting the largest thousand keys leaves every other key under 0.1% of the rows.
 _SALTED_KEYS = 1_000
 
+# A sketch places a quantile to within one such part of the rows. A bracket reaches three parts each way.
+_SKETCH_PARTS = 5_000
+
 Order = Sequence[Column | str]
 
+_largest_groups: WeakKeyDictionary[DataFrame, dict[Keys, int]] = WeakKeyDictionary()
+
 
 def _limit(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULT_LIMITS[name])))
@@ -83,8 +91,15 @@ def attach(
 
 
 def _has_large_group(rows: DataFrame, keys: Keys) -> bool:
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > _limit(rows, GROUP_ROWS)
+    measured = _largest_groups.setdefault(rows, {})
+    if tuple(keys) not in measured:
+        measured[tuple(keys)] = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return measured[tuple(keys)] > _limit(rows, GROUP_ROWS)
+
+
+def _with_group(rows: DataFrame, keys: Keys) -> DataFrame:
+    """In a struct, null keys join like any other."""
+    return rows.withColumn("_group", F.struct(*keys))
 
 
 def _running(
@@ -109,14 +124,15 @@ def _running(
     # row per piece meets the others, to learn what the earlier pieces add up to.
     ranged = rows.repartitionByRange(*keys, *order, _row_hash(rows))
     pieces = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
+    pieces, group = _with_group(pieces, keys), Window.partitionBy("_group")
     earlier = group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        pieces.groupBy(*keys, "_piece")
+        pieces.groupBy("_group", "_piece")
         .agg(aggregate(value).alias("_own"))
         .withColumns({"_carry": aggregate("_own").over(earlier), "_total": aggregate("_own").over(group)})
     )
-    running = combine(F.col("_carry"), so_far(*keys, "_piece"))
-    return pieces.join(carried, [*keys, "_piece"]).select(*rows.columns, running.alias("_running"), "_total")
+    running = combine(F.col("_carry"), so_far("_group", "_piece"))
+    return pieces.join(carried, ["_group", "_piece"]).select(*rows.columns, running.alias("_running"), "_total")
 
 
 def _running_count(rows: DataFrame, keys: Keys, order: Order, weight: Column) -> DataFrame:
@@ -130,6 +146,11 @@ def number_rows(rows: DataFrame, keys: Keys, order: Order, name: str, count: str
     return counted.select(*rows.columns, (F.col("_running") - 1).alias(name), *total)
 
 
+def running_sum(rows: DataFrame, keys: Keys, order: Order, value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the group up to and including each row."""
+    return _running_count(rows, keys, order, value).withColumnRenamed("_running", name).drop("_total")
+
+
 def running_min(rows: DataFrame, keys: Keys, order: Order, value: Column, name: str) -> DataFrame:
     """Add the smallest non-null ``value`` of the group up to and including each row."""
     scanned = _running(rows, keys, order, value, F.min, F.least)
@@ -146,6 +167,49 @@ def first_rows(rows: DataFrame, keys: Keys, order: Order, n: int, name: str) ->
     return kept.withColumn(name, F.col(name).cast("bigint") - 1)
 
 
+def _ranked_quantiles(
+    values: DataFrame, keys: Keys, column: str, quantiles: Mapping[str, float], weight: Column, beside: Sequence[Column]
+) -> DataFrame:
+    def at_rank(rank: Column) -> Column:
+        return F.min(F.when(F.col("_running") > rank, F.col(column)))
+
+    def quantile(p: float) -> Column:
+        position = (F.col("_total") - 1) * p
+        below, above = at_rank(F.floor(position)), at_rank(F.ceil(position))
+        return below + (above - below) * F.max(position - F.floor(position))
+
+    ranked = _running_count(values, keys, [column], weight)
+    return ranked.groupBy(*keys).agg(*beside, *[quantile(p).alias(name) for name, p in quantiles.items()])
+
+
+def _bracketed_quantiles(
+    values: DataFrame, keys: Keys, column: str, quantiles: Mapping[str, float], beside: Sequence[Column]
+) -> DataFrame:
+    """Sketch a narrow bracket around each quantile, and rank only the values inside. Those between are just counted.
+
+    ``_missed`` says that a wanted rank lay between the brackets after all.
+    """
+    edges = [min(max(p + side * 3 / _SKETCH_PARTS, 0.0), 1.0) for p in quantiles.values() for side in (-1, 1)]
+    sketch = F.when(F.count("*") >= _SKETCH_PARTS, F.percentile_approx(column, edges, _SKETCH_PARTS))
+    grouped = _with_group(values, keys)
+    sketched = materialize(grouped.groupBy("_group").agg(*beside, sketch.alias("_edges")))
+
+    value, brackets = F.col(column), [(F.col("_edges")[at], F.col("_edges")[at + 1]) for at in range(0, len(edges), 2)]
+    is_outside = reduce(and_, [~value.between(low, high) for low, high in brackets])
+    stretch = F.when(is_outside, sum((value > high).cast("int") for _, high in brackets)).alias("_stretch")
+    lumped = (
+        attach(grouped, sketched.select("_group", "_edges"), ["_group"])
+        .groupBy("_group", stretch, F.when(is_outside, None).otherwise(value))
+        .agg(F.min(value).alias(column), F.count("*").alias("_weight"))
+        .select("_group", "_stretch", column, "_weight")
+    )
+    positions = [f"(_total - 1) * {float(p)!r}D" for p in quantiles.values()]
+    ranks = [f"_running - _weight - 1 < {position} AND {position} < _running" for position in positions]
+    missed = F.expr(f"bool_or(_stretch IS NOT NULL AND ({' OR '.join(ranks)})) AS _missed")
+    picked = _ranked_quantiles(materialize(lumped), ["_group"], column, quantiles, F.col("_weight"), [missed])
+    return materialize(sketched.join(picked, "_group").selectExpr("_group.*", "* EXCEPT (_group, _edges)"))
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Keys,
@@ -156,22 +220,16 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with a column for each quantile, interpolated between sorted neighbours.
 
-    Nulls are skipped, and a row counts ``weight`` times. Unlike ``percentile``, this never holds
-    a group's values in memory: it ranks them and picks the two ranks around each quantile.
-    ``beside`` are further aggregates to compute in the same pass.
+    Nulls are skipped, and a row counts ``weight`` times. Unlike ``percentile``, this never holds a group's
+    values in memory: it ranks them and picks the two ranks around each quantile. Of large unweighted groups only
+    the values near a quantile are shuffled and ranked. ``beside`` are further aggregates to compute on the way.
     """
     values = rows.where(F.col(column).isNotNull())
-    ranked = _running_count(values, keys, [column], F.col(weight) if weight else F.lit(1))
-
-    def at_rank(rank: Column) -> Column:
-        return F.min(F.when(F.col("_running") > rank, F.col(column)))
-
-    def quantile(p: float) -> Column:
-        position = (F.col("_total") - 1) * p
-        below, above = at_rank(F.floor(position)), at_rank(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    return ranked.groupBy(*keys).agg(*beside, *[quantile(p).alias(name) for name, p in quantiles.items()])
+    if weight is None and _has_large_group(values, keys):
+        bracketed = _bracketed_quantiles(values, keys, column, quantiles, beside)
+        if bracketed.where("_missed").isEmpty():
+            return bracketed.drop("_missed")
+    return _ranked_quantiles(values, keys, column, quantiles, F.col(weight) if weight else F.lit(1), beside)
 
 
 def overlapping_blocks(rows: DataFrame, position: str, size: int, lookback: int, name: str) -> DataFrame:

@@ -34,6 +34,22 @@ _LISTED_BYTES_PER_TASK = 64 * 1024
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """One of the session's paths as a PyArrow URI."""
+    return Folder(spark, path).uri().replace("s3a://", "s3://", 1)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system through which tasks reach one of the session's paths, and the path within it."""
+    return fs.FileSystem.from_uri(task_uri(spark, path))
+
+
+def spread_files(files: DataFrame, column: str) -> DataFrame:
+    """Deal rows that each stand for a request out to all cores, with a few thousand to a task at most."""
+    files = materialize(files)
+    return files.repartition(parallelism(files.sparkSession, stored_bytes(files) / _LISTED_BYTES_PER_TASK), column)
+
+
 class FileTree:
     """The files below ``root``. Every ``file_path`` is relative to it.
 
@@ -41,21 +57,21 @@ class FileTree:
     """
 
     def __init__(self, spark: SparkSession, root: str, filesystem: fs.FileSystem | None = None):
+        self.path = root if filesystem is None else None
         if filesystem is None:
-            filesystem, root = fs.FileSystem.from_uri(Folder(spark, root).uri().replace("s3a://", "s3://", 1))
+            filesystem, root = locate(spark, root)
         self.spark, self.filesystem, self.root = spark, filesystem, root.rstrip("/")
 
-    @classmethod
-    def in_public_bucket(cls, spark: SparkSession, address: str) -> FileTree:
-        """The tree at ``s3://bucket/prefix``, read with unsigned requests."""
-        root = address.removeprefix("s3://")
-        return cls(spark, root, fs.S3FileSystem(anonymous=True, region=fs.resolve_s3_region(root.split("/")[0])))
-
     def exists(self) -> bool:
         return self.filesystem.get_file_info(self.root).type == fs.FileType.Directory
 
-    def _spread(self, files: DataFrame, work: float = 0) -> DataFrame:
-        return files.repartition(parallelism(self.spark, work), "file_path")
+    def require(self) -> None:
+        """Fail on a mistyped root, which would otherwise look like a tree without files."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no folder {self.root}")
+
+    def _spread(self, files: DataFrame) -> DataFrame:
+        return files.repartition(parallelism(self.spark), "file_path")
 
     def list(self, folders: DataFrame | None = None, fan_out: int = 2) -> DataFrame:
         """``(file_path, size_bytes, modified_at)`` of all files, or of those below ``folders``.
@@ -63,8 +79,7 @@ class FileTree:
         The folders found on each of the first ``fan_out`` levels are dealt out to all tasks again,
         so one large folder is not walked by one task.
         """
-        if not self.exists():
-            raise FileNotFoundError(f"there is no folder {self.root}")
+        self.require()
         if folders is None:
             entries = self.spark.range(0, 1, numPartitions=1).select(F.lit(None).cast("string").alias("file_path"))
         else:
@@ -82,8 +97,7 @@ class FileTree:
         A failed read fails the task, so that Spark tries again. With ``keep_errors`` it gives a
         null content and a text in the column ``error`` instead.
         """
-        read, files = partial(_read, self.filesystem, self.root, keep_errors), materialize(files)
-        spread = self._spread(files, stored_bytes(files) / _LISTED_BYTES_PER_TASK)
+        read, spread = partial(_read, self.filesystem, self.root, keep_errors), spread_files(files, path)
         contents = expand_rows(spread, read, [path], files.columns, "content binary, error string")
         return contents if keep_errors else contents.drop("error")
 
@@ -98,7 +112,7 @@ class FileTree:
         Where it could be seen half written, a file is written beside the tree and then moved in, so
         a lost task damages nothing. Rows that already carry an ``error`` are passed on unwritten.
         """
-        drafts = None if self.filesystem.type_name in _OBJECT_STORES else f"{self.root}.partial"
+        drafts = None if self.filesystem.type_name.endswith(_OBJECT_STORES) else f"{self.root}.partial"
         for folder in filter(None, (self.root, drafts)):
             self.filesystem.create_dir(folder)
         absent = {"error": F.lit(None).cast("string"), "is_folder": F.lit(False)}
@@ -147,6 +161,15 @@ def _descend(
             yield _listed_path(root, entry.path), True, None, None
 
 
+def files_below(filesystem: fs.FileSystem, root: str, folder: str | None) -> Iterator[tuple[str, int, int]]:
+    """The path, size and time in microseconds of every file below a folder of a tree, or below its root."""
+    return ((path, size, time) for path, _, size, time in _descend(filesystem, root, True, folder, True))
+
+
+def read_file(filesystem: fs.FileSystem, root: str, path: str) -> bytes:
+    return _get(filesystem, _stored_path(root, path))
+
+
 def _get(filesystem: fs.FileSystem, path: str) -> bytes:
     try:
         with filesystem.open_input_stream(path, compression=None) as stream:
@@ -159,7 +182,7 @@ def _get(filesystem: fs.FileSystem, path: str) -> bytes:
 
 def _read(filesystem: fs.FileSystem, root: str, keep_errors: bool, path: str) -> Iterator[tuple]:
     try:
-        yield _get(filesystem, _stored_path(root, path)), None
+        yield read_file(filesystem, root, path), None
     except OSError as error:
         if not keep_errors:
             raise

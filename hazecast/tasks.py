@@ -25,6 +25,21 @@ def expand_rows(
 
     Every tuple that it yields becomes a row: the ``keeps`` columns, then the schema ``adds``.
     """
+
+    def one_by_one(rows: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
+        return ((origin, result) for origin, cells in enumerate(rows) for result in function(*cells))
+
+    return expand_batches(frame, one_by_one, reads, keeps, adds)
+
+
+def expand_batches(
+    frame: DataFrame,
+    function: Callable[[Iterable[tuple]], Iterable[tuple[int, tuple]]],
+    reads: Sequence[str],
+    keeps: Sequence[str],
+    adds: str,
+) -> DataFrame:
+    """As :func:`expand_rows` for a function of a whole batch of rows, which gives each result its row's number."""
     reads, keeps = list(reads), list(keeps)
     added = StructType.fromDDL(adds)
     types = [to_arrow_type(field.dataType) for field in added]
@@ -38,14 +53,13 @@ def expand_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, results, size = [], [], 0
-            for origin, cells in enumerate(zip(*[_cells(batch.column(name)) for name in reads])):
-                for result in function(*cells):
-                    origins.append(origin)
-                    results.append(result)
-                    size += sum(map(_rough_bytes, result))
-                    if size >= _BATCH_BYTES:
-                        yield emit(batch, origins, results)
-                        origins, results, size = [], [], 0
+            for origin, result in function(zip(*[_cells(batch.column(name)) for name in reads])):
+                origins.append(origin)
+                results.append(result)
+                size += sum(map(_rough_bytes, result))
+                if size >= _BATCH_BYTES:
+                    yield emit(batch, origins, results)
+                    origins, results, size = [], [], 0
             if results:
                 yield emit(batch, origins, results)
 
