@@ -6,7 +6,7 @@ pass through a shuffle with them: few networks are broadcast, and many travel on
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,9 @@ _NETWORK = ("hidden_size", "num_layers", "weights")
 _CHUNK = ("n_inputs", "length", "rows")
 _SCORES = "y array<double>, y_hat array<double>"
 
+# From the cells of a network and of a chunk to rows that end with the chunk's targets and outputs.
+Scorer = Callable[..., Iterator[tuple]]
+
 
 def _score_chunk(
     hidden_size: int, num_layers: int, weights: np.ndarray, n_inputs: int, length: int, rows: np.ndarray
@@ -38,21 +41,23 @@ def _score_chunk(
     yield samples.targets, predict(Lstm(n_inputs, hidden_size, num_layers), weights.astype(np.float64), samples)
 
 
-def _score_in_groups(work: DataFrame, networks: DataFrame, on: list[str], carried: Sequence[str]) -> DataFrame:
+def _score_in_groups(
+    work: DataFrame, networks: DataFrame, on: list[str], carried: Sequence[str], scorer: Scorer, adds: str
+) -> DataFrame:
     """Cut each network's chunks into bounded groups, and send its weights once to each."""
     work = materialize(work)
     groups = work.groupBy(*on).agg(F.ceil(F.count("*") / _CHUNKS_PER_GROUP).alias("n_groups"))
     salted = attach(work, groups, on).withColumn("group", F.pmod("draw", "n_groups"))
     copies = networks.join(groups, on).withColumn("group", F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)))
-    schema = StructType([*salted.join(copies, on).select(*carried).schema, *StructType.fromDDL(_SCORES)])
+    schema = StructType([*salted.join(copies, on).select(*carried).schema, *StructType.fromDDL(adds)])
     fields = to_arrow_schema(schema.toNullable())
 
     def score(chunks: pa.Table, models: pa.Table) -> pa.Table:
         rows = [
-            chunk | model | dict(zip(("y", "y_hat"), scores))
+            chunk | model | dict(zip(fields.names[len(carried) :], scores))
             for model in row_cells(models)
             for chunk in row_cells(chunks)
-            for scores in _score_chunk(*map(model.get, _NETWORK), *map(chunk.get, _CHUNK))
+            for scores in scorer(*map(model.get, _NETWORK), *map(chunk.get, _CHUNK))
         ]
         return pa.Table.from_pylist(rows, fields)
 
@@ -66,21 +71,36 @@ def lstm_predict(
 
     Samples meet their network by the columns ``on``, the keys by default; those without one give no rows.
     """
+    return score_chunks(chunks, networks, _score_chunk, {}, keys, keeps, on)
+
+
+def score_chunks(
+    chunks: DataFrame,
+    networks: DataFrame,
+    scorer: Scorer,
+    labels: Mapping[str, str],
+    keys: Keys = CITY,
+    keeps: Sequence[str] = (),
+    on: Keys | None = None,
+) -> DataFrame:
+    """:func:`lstm_predict` by a ``scorer`` that may score a chunk in several ways, told apart by typed ``labels``."""
+    adds = ", ".join([*map(" ".join, labels.items()), _SCORES])
     spark, on, networks = chunks.sparkSession, list(on or keys), materialize(networks)
     own = [*dict.fromkeys([*keys, *on]), "split", "first_sample", "first_ts", "step"]
     work = chunks.selectExpr(*own, "size(rows[0]) AS n_inputs", "size(rows) - n AS length", "flatten(rows) AS rows")
     work, models = work.withColumn("draw", F.xxhash64(*keys, "first_ts")), networks.select(*on, *keeps, *_NETWORK)
     if can_broadcast(networks):
         paired = work.repartition(parallelism(spark, shuffle_partitions(spark)), "draw").join(F.broadcast(models), on)
-        scored = expand_rows(paired, _score_chunk, [*_NETWORK, *_CHUNK], [*own, *keeps], _SCORES)
+        scored = expand_rows(paired, scorer, [*_NETWORK, *_CHUNK], [*own, *keeps], adds)
     else:
-        scored = _score_in_groups(work, models, on, [*own, *keeps])
+        scored = _score_in_groups(work, models, on, [*own, *keeps], scorer, adds)
     return scored.selectExpr("*", "posexplode(y_hat) AS (i, output)").selectExpr(
         *keys,
         "first_ts + i * step AS ts",
         "split",
         "first_sample + i AS sample_idx",
         *keeps,
+        *labels,
         "y[i] AS y",
         "output AS y_hat",
     )

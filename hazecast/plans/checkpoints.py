@@ -1,4 +1,4 @@
-"""One stored checkpoint per city: a run's settings, weights, history, forecasts and metrics."""
+"""The registry of every city's runs, and the checkpoint of the one that is in service."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.folders import Folder
 from hazecast.models.saved import as_tensors, latest_runs
-from hazecast.operators.cleaning import filter_cities
+from hazecast.operators.cleaning import city_frame
 from hazecast.operators.features import FEATURES, SCALER_TYPE
 from hazecast.operators.metrics import error_metrics, metric_bars
 from hazecast.operators.skew import attach
@@ -20,19 +20,24 @@ from hazecast.session import materialize, run_together
 from hazecast.settings import Keys
 from hazecast.sources.store import Table
 from hazecast.sources.tables import SCHEMAS, read_table
+from hazecast.sources.tensor_store import REFERENCES, TensorStore
 
 CITY_RUN: Keys = ("city", "run_id")
 
 # How a run's inputs were prepared. Runs made elsewhere may not say.
 _PREPARATION = {"parameter": "string", "sequence_length": "int", "n_inputs": "int", "scaler": SCALER_TYPE}
-_RUNS = ", ".join([SCHEMAS["saved_runs"], *map(" ".join, _PREPARATION.items()), "replaced_run_id bigint"])
-_WEIGHTS = "city string, run_id bigint, tensor_name string, shape array<int>, weights array<double>"
+_SERVICE = f"version int, service_until timestamp_ntz, replaced_run_id bigint, tensors {REFERENCES}"
+_RUNS = ", ".join([SCHEMAS["saved_runs"], *map(" ".join, _PREPARATION.items()), _SERVICE])
+_IN_SERVICE = "service_until IS NULL"
 _METRICS = "city string, run_id bigint, model string, n bigint, mae double, rmse double, r2 double"
 
 
 @dataclass(frozen=True)
 class Runs:
-    """Training runs and what they produced, tied together by ``run_id``."""
+    """Training runs and what they produced, tied together by ``run_id``.
+
+    Runs that share a network may name, as ``tensors_of``, the one among them that has its ``tensors``.
+    """
 
     runs: DataFrame
     tensors: DataFrame
@@ -46,9 +51,18 @@ class Runs:
 
     @classmethod
     def of_networks(
-        cls, networks: DataFrame, parameter: str, epochs: DataFrame | None = None, forecasts: DataFrame | None = None
+        cls,
+        networks: DataFrame,
+        parameter: str,
+        epochs: DataFrame | None = None,
+        forecasts: DataFrame | None = None,
+        shared: DataFrame | None = None,
     ) -> Runs:
-        """Each city's trained network, with ``run_id`` and ``saved_at``, as a run. The other rows go by ``city``."""
+        """Each city's trained network, with ``run_id`` and ``saved_at``, as a run. The other rows go by ``city``.
+
+        If all have the weights of the one network in ``shared``, those are never copied.
+        """
+        networks = networks if shared is None else networks.drop("weights")
         networks = materialize(networks.withColumns({"train_samples": F.col("n_train"), "parameter": F.lit(parameter)}))
         settings = ("hidden_size", "num_layers", "dropout", "batch_size", "learning_rate", "max_epochs")
         runs = networks.select(*CITY_RUN, "saved_at", *settings, "train_samples", *_PREPARATION)
@@ -56,7 +70,11 @@ class Runs:
         def of_their_run(rows: DataFrame | None) -> DataFrame | None:
             return None if rows is None else attach(rows, networks.select(*CITY_RUN), ["city"])
 
-        return cls(runs, as_tensors(networks, ["run_id"]), of_their_run(epochs), of_their_run(forecasts))
+        owners = networks
+        if shared is not None:
+            first = F.lit(runs.agg(F.min("run_id")).first()[0]).cast("bigint")
+            runs, owners = runs.withColumn("tensors_of", first), shared.withColumn("run_id", first)
+        return cls(runs, as_tensors(owners, ["run_id"]), of_their_run(epochs), of_their_run(forecasts))
 
     def with_scalers(self, scalers: DataFrame) -> Runs:
         """Give the runs their ``scaler`` from rows ``(run_id, feature, mean, scale)``; only network features count."""
@@ -65,18 +83,20 @@ class Runs:
         return replace(self, runs=self.runs.join(by_run, "run_id", "left"))
 
 
-def _stamped(networks: DataFrame, saved_at: Column) -> DataFrame:
-    return networks.withColumns({"saved_at": saved_at, "run_id": F.xxhash64("city", saved_at).bitwiseAND(2**63 - 1)})
+def _now() -> Column:
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
 def saved_now(networks: DataFrame) -> DataFrame:
     """Give each city's network a new ``run_id``, and the present time as ``saved_at``."""
-    return _stamped(networks, F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz"))
+    now = _now()
+    return networks.withColumns({"saved_at": now, "run_id": F.xxhash64("city", now).bitwiseAND(2**63 - 1)})
 
 
-def successors(networks: DataFrame, runs: DataFrame) -> DataFrame:
-    """Date each city's network just after its run. Saving it twice is then harmless, and a later run still wins."""
-    return _stamped(networks.join(runs.select("city", "saved_at"), "city"), F.expr("saved_at + INTERVAL 1 MICROSECOND"))
+def successors(runs: DataFrame, held: DataFrame) -> DataFrame:
+    """The runs of the cities in ``held``, dated to start their service now, and in any case after those."""
+    both = runs.drop("saved_at").join(held.select("city", "saved_at"), "city")
+    return both.withColumn("saved_at", F.greatest(_now(), F.expr("saved_at + INTERVAL 1 MICROSECOND")))
 
 
 def of_runs(rows: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
@@ -91,62 +111,104 @@ def _drop_other_runs(table: Table, current: DataFrame) -> None:
         table.update(outdated, lambda stored: attach(stored, outdated, CITY_RUN, "anti"), may_empty=True)
 
 
+def _with_service(runs: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("city").orderBy("saved_at", "run_id")
+    periods = {"version": F.row_number().over(in_order), "service_until": F.lead("saved_at").over(in_order)}
+    return runs.withColumns(periods)
+
+
 class CheckpointStore:
-    """Five tables under ``dest``, each with a folder per city.
+    """The tables under ``dest``. Loading some cities opens only their folders and the tensors that they use.
 
-    ``runs`` says which run a city holds. A new run is first stored beside the old one, then named there,
-    and only then is the old one dropped. After a stop, each city thus has one of the two, whole.
+    ``runs`` keeps every run ever saved, with its settings, its scaler and references into a
+    :class:`~hazecast.sources.tensor_store.TensorStore`. A run serves the times after its ``saved_at`` up to and
+    including ``service_until``, its successor's. The latest run is its city's checkpoint, and it alone has
+    ``history``, ``forecasts`` and ``metrics``. Everything is stored before ``runs`` names it and dropped only
+    afterwards, so after a stop a run is registered whole or not at all.
     """
 
     def __init__(self, spark: SparkSession, dest: str):
         self._spark, folder = spark, Folder(spark, dest)
         self.runs = Table(folder / "runs", _RUNS)
-        self.weights = Table(folder / "weights", _WEIGHTS)
+        self.tensors = TensorStore(folder)
         self.history = Table(folder / "history", f"city string, {SCHEMAS['saved_epochs']}")
         self.forecasts = Table(folder / "forecasts", f"city string, {SCHEMAS['saved_forecasts']}")
         self.metrics = Table(folder / "metrics", _METRICS)
 
     def model_save(self, saved: Runs) -> None:
-        """Store each city's latest run, if it is newer than the one held, in place of the whole checkpoint."""
+        """Register the runs that are new, in any order. One that is its city's latest replaces the whole checkpoint."""
         self._recover()
-        held = self.runs.read(saved.runs).selectExpr("city", "run_id AS replaced_run_id", "saved_at AS held_at")
-        is_newer = "held_at IS NULL OR saved_at > held_at OR (saved_at = held_at AND run_id > replaced_run_id)"
         absent = {name: F.lit(None).cast(kind) for name, kind in _PREPARATION.items() if name not in saved.runs.columns}
-        runs = saved.runs.withColumns(absent)
-        newer = materialize(latest_runs(runs).join(held, "city", "left").where(is_newer))
-        was_used = self.runs.folder.exists()
-        if not newer.isEmpty():
-            given = {self.weights: saved.tensors, self.history: saved.epochs, self.forecasts: saved.forecasts}
-            parts = {table: of_runs(rows, newer) for table, rows in given.items() if rows is not None}
-            if self.forecasts in parts:
-                parts[self.metrics] = error_metrics(parts[self.forecasts], CITY_RUN)
-            run_together(self._spark, *[partial(table.upsert, rows, CITY_RUN, newer) for table, rows in parts.items()])
-            self.runs.update(newer, lambda stored: newer)
+        was_used, stored = self.runs.folder.exists(), self.runs.read(saved.runs)
+        new = materialize(saved.runs.withColumns(absent).join(stored, list(CITY_RUN), "anti"))
+        if not new.isEmpty():
+            self._register(new, stored, saved)
         if was_used:
-            current = materialize(self.runs.read(saved.runs).select(*CITY_RUN))
-            run_together(self._spark, *[partial(_drop_other_runs, table, current) for table in self._parts])
+            current = materialize(self.runs.read(saved.runs).where(_IN_SERVICE).select(*CITY_RUN))
+            used = [table for table in self._parts if table.folder.exists()]
+            run_together(self._spark, *[partial(_drop_other_runs, table, current) for table in used])
+
+    def _register(self, new: DataFrame, stored: DataFrame, saved: Runs) -> None:
+        held = stored.where(_IN_SERVICE).selectExpr("city", "run_id AS replaced_run_id", "saved_at AS held_at")
+        is_newer = "held_at IS NULL OR saved_at > held_at OR (saved_at = held_at AND run_id > replaced_run_id)"
+        newer = materialize(latest_runs(new).join(held, "city", "left").where(is_newer))
+        given = {self.history: saved.epochs, self.forecasts: saved.forecasts}
+        parts = {table: of_runs(rows, newer) for table, rows in given.items() if rows is not None}
+        if self.forecasts in parts:
+            parts[self.metrics] = error_metrics(parts[self.forecasts], CITY_RUN)
+        references, *_ = run_together(
+            self._spark,
+            lambda: self.tensors.put(of_runs(saved.tensors, new)),
+            *[partial(table.upsert, rows, CITY_RUN, newer) for table, rows in parts.items()],
+        )
+        replacing = newer.select("run_id", "replaced_run_id")
+        owner = "tensors_of" if "tensors_of" in new.columns else "run_id"
+        entries = attach(new, references.toDF(owner, "tensors"), [owner], "left").join(replacing, "run_id", "left")
+        self.runs.update(new, lambda runs: _with_service(runs.unionByName(entries, allowMissingColumns=True)))
 
     @property
     def _parts(self) -> tuple[Table, ...]:
-        return self.weights, self.history, self.forecasts, self.metrics
+        return self.history, self.forecasts, self.metrics
 
     def _recover(self) -> None:
         for table in (*self._parts, self.runs):
             table.recover()
 
+    def _scope(self, cities: Collection[str] | None) -> DataFrame | None:
+        return None if cities is None else city_frame(self._spark, cities)
+
+    def _chosen(self, cities: Collection[str] | None, condition: Column) -> Runs:
+        self._recover()
+        runs = materialize(self.runs.read(self._scope(cities)).where(condition))
+        tensors = self.tensors.get(runs.select(*CITY_RUN, F.inline("tensors")))
+        return Runs(runs.drop("replaced_run_id", "tensors"), tensors)
+
     def load(self, cities: Collection[str] | None = None) -> Runs:
         """Whole checkpoints, ready for evaluation, forecasting and export."""
-        self._recover()
-        tables = (self.runs, self.weights, self.history, self.forecasts)
-        return Runs(*[filter_cities(table.read(), cities).drop("replaced_run_id") for table in tables])
+        current, scope = self._chosen(cities, F.expr(_IN_SERVICE)), self._scope(cities)
+        return replace(current, epochs=self.history.read(scope), forecasts=self.forecasts.read(scope))
+
+    def registered(
+        self, cities: Collection[str] | None = None, run_id: int | None = None, at: datetime | None = None
+    ) -> Runs:
+        """Runs with their tensors, replaced or not: all, the one with ``run_id``, or those serving the UTC time ``at``.
+
+        No match gives no rows.
+        """
+        condition = F.lit(True) if run_id is None else F.col("run_id") == run_id
+        if at is not None:
+            utc = at.astimezone(UTC).replace(tzinfo=None) if at.tzinfo else at
+            time = F.lit(utc.isoformat()).cast("timestamp_ntz")
+            condition &= (F.col("saved_at") < time) & (F.expr(_IN_SERVICE) | (time <= F.col("service_until")))
+        return self._chosen(cities, condition)
 
     def model_lookup(self, cities: Collection[str] | None = None, name: str | None = None) -> DataFrame:
         """Stored ``MAE``, ``RMSE`` and ``R2`` entries whose model or metric is ``name``; all without one.
 
         An unknown city, an unknown name and a missing store all give no rows.
         """
-        held = filter_cities(self.runs.read(), cities).selectExpr("city", "run_id AS held")
-        current = filter_cities(self.metrics.read(), cities).join(held, "city", "left")
+        held = self.runs.read(self._scope(cities)).where(_IN_SERVICE).selectExpr("city", "run_id AS held")
+        current = self.metrics.read(self._scope(cities)).join(held, "city", "left")
         entries = metric_bars(current.where("held IS NULL OR held = run_id"), CITY_RUN, ("MAE", "RMSE", "R2"))
         if name is not None:
             entries = entries.where((F.col("model") == name) | (F.col("metric") == name))

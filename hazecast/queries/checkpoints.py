@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,24 @@ def checkpoint_forecast(spark: SparkSession, folder: str, dest: str | None = Non
 def checkpoint_monitor(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Each run's errors while it was its city's latest, and how far levels drifted from its training."""
     dest = dest or scratch_path(spark, "monitor")
-    return serving.backfill_forecasts(fine_dust(spark, folder), _saved(spark, folder), dest)
+    return serving.backfill_forecasts(fine_dust(spark, folder), _stored(spark, folder, dest).registered(), dest)
+
+
+def checkpoint_registry(
+    spark: SparkSession, folder: str, dest: str | None = None, cutoff: str = "2025-01-01"
+) -> DataFrame:
+    """Register the runs from before ``cutoff`` and then the others, and list all with their periods of service."""
+    saved, store = _saved(spark, folder), CheckpointStore(spark, dest or scratch_path(spark, "checkpoints"))
+    is_early = F.col("saved_at") < F.lit(cutoff).cast("timestamp_ntz")
+    for portion in (is_early, ~is_early):
+        store.model_save(replace(saved, runs=saved.runs.where(portion)))
+    return serving.describe_runs(store, store.registered())
+
+
+def lstm_input_importance(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """How much each checkpoint's validation error rises when one feature or one past step is hidden from it."""
+    dest = dest or scratch_path(spark, "importance")
+    return serving.report_input_importance(fine_dust(spark, folder), _stored(spark, folder, dest), dest)
 
 
 def checkpoint_promotion(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:

@@ -164,15 +164,16 @@ def checkpoint_save(spark: SparkSession, folder: str, dest: str | None = None, c
     for portion in (is_early, ~is_early):
         store.model_save(replace(saved, runs=saved.runs.where(portion)))
 
-    counts = {
-        store.weights: ["count(*) AS n_tensors", "sum(size(weights)) AS n_parameters"],
-        store.history: ["count(*) AS n_epochs"],
-        store.forecasts: ["count(*) AS n_forecasts"],
-        store.metrics: ["count(*) AS n_models"],
-    }
-    report = store.runs.read().select("city", "run_id", "saved_at", "replaced_run_id")
-    for table, measures in counts.items():
-        report = report.join(table.read().groupBy("city").agg(*map(F.expr, measures)), "city", "left")
+    held = store.load()
+    counts = [
+        (held.tensors, ["count(*) AS n_tensors", "sum(size(weights)) AS n_parameters"]),
+        (held.epochs, ["count(*) AS n_epochs"]),
+        (held.forecasts, ["count(*) AS n_forecasts"]),
+        (store.metrics.read(), ["count(*) AS n_models"]),
+    ]
+    report = store.runs.read().where("service_until IS NULL").select("city", "run_id", "saved_at", "replaced_run_id")
+    for rows, measures in counts:
+        report = report.join(rows.groupBy("city").agg(*map(F.expr, measures)), "city", "left")
     return report.fillna(0, ["n_tensors", "n_parameters", "n_epochs", "n_forecasts", "n_models"])
 
 

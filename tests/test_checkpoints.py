@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -119,6 +119,32 @@ def test_each_run_is_judged_on_the_rows_of_its_time_in_service(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/dest/served_forecasts").count() == 77 + 50 + 99
 
 
+def test_hiding_each_input_matches_the_textbook_network(spark, tmp_path, either_plan):
+    values, targets = wave(300), range(234, 255)
+    # The last scaler is so wide that forecasts overflow.
+    tables = {
+        "readings": regular("A", values) + regular("No run", values) + regular("Overflows", values),
+        "saved_runs": [run(1, "A"), run(2, "Silent"), run(3, "Overflows")],
+        "saved_weights": [*weights_of(1, 2), (3, "fc.bias", [1], [50.0]), *weights_of(3)[1:]],
+        "saved_scalers": scaler(1) + scaler(2) + scaler(3, scale=1e6),
+    }
+
+    def mae(hidden):
+        x, _ = Network.saved(1).samples(values, targets)
+        x[hidden] = 0
+        forecasts = np.expm1(brute_force.lstm(Network.saved(1).tensors, x) * 0.5 + 3)
+        return np.abs(forecasts - np.take(values, targets)).mean()
+
+    maes = {("feature", at + 1): mae(np.s_[:, :, at]) for at in range(5)}
+    maes |= {("lag", lag): mae(np.s_[:, -lag]) for lag in range(1, 25)}
+    expected = [("A", *name, 1, 21, mae([]), error, error - mae([])) for name, error in maes.items()]
+    expected += [("Overflows", *name, 3, 21, None, None, None) for name in maes]
+    assert_same_rows(queries.lstm_input_importance(spark, write_tables(tmp_path, tables), f"{tmp_path}/dest"), expected)
+    assert len(list(tmp_path.glob("dest/input_importance/city=*"))) == 2
+    unexplained = spark.read.parquet(f"{tmp_path}/dest/unexplained").select("city", "reason")
+    assert_same_rows(unexplained, [("No run", "no_checkpoint"), ("Silent", "no_readings")])
+
+
 def test_a_checkpoint_is_replaced_only_by_a_better_one_and_only_once(spark, tmp_path):
     # The first saved scaler is far off. The second fits the level to which its city has since moved.
     cities = {"Stale": (1, wave(300), (7.0, 0.5)), "Apt": (2, wave(210) + [200.0] * 90, (math.log(201), 0.01))}
@@ -138,14 +164,17 @@ def test_a_checkpoint_is_replaced_only_by_a_better_one_and_only_once(spark, tmp_
         used = kept.means[0], kept.mae(values, range(279, 300)), kept.next(values)
         expected.append((city, run_id, 21, *maes, run_id == 1, *used))
 
-    folder = write_tables(tmp_path, tables)
+    folder, began = write_tables(tmp_path, tables), datetime.now(UTC).replace(tzinfo=None)
     assert_same_rows(queries.checkpoint_promotion(spark, folder, f"{tmp_path}/dest"), expected)
+    runs = CheckpointStore(spark, f"{tmp_path}/dest/checkpoints").registered(["Stale"]).runs
+    replaced, promoted = runs.orderBy("version").collect()
+    assert replaced.run_id == 1 and replaced.service_until == promoted.saved_at > began
     stored = files_under(tmp_path / "dest")
     assert_same_rows(queries.checkpoint_promotion(spark, folder, f"{tmp_path}/dest"), expected)
     assert files_under(tmp_path / "dest") == stored
 
 
-@pytest.mark.parametrize(("n_writes", "held"), [(0, 1), (1, 2), (2, 2)])
+@pytest.mark.parametrize(("n_writes", "held"), [(0, 1), (1, 1), (2, 2)])
 def test_a_save_that_is_stopped_leaves_a_loadable_checkpoint(spark, tmp_path, monkeypatch, n_writes, held):
     def saved(run_id):
         runs = Runs(frame(spark, "saved_runs", [run(run_id, "A")]), frame(spark, "saved_weights", weights_of(run_id)))
@@ -153,7 +182,7 @@ def test_a_save_that_is_stopped_leaves_a_loadable_checkpoint(spark, tmp_path, mo
 
     def stop_in_mid_swap(table, rows, arranged=False):
         if next(allowed, None) is None:
-            table._empty(("A",))
+            table._empty(table._partitions(rows).first())
             raise OSError("stopped on purpose")
         publish(table, rows, arranged)
 
@@ -167,7 +196,8 @@ def test_a_save_that_is_stopped_leaves_a_loadable_checkpoint(spark, tmp_path, mo
     assert network.weights[-1] == np.float32(weights_of(held)[0][3][0])
 
     store.model_save(saved(2))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/weights").groupBy("run_id").count(), [(2, 10)])
+    assert_same_rows(store.registered().tensors.groupBy("run_id").count(), [(1, 10), (2, 10)])
+    assert spark.read.parquet(f"{tmp_path}/tensors").count() == 20
 
 
 def test_the_recurring_run_adds_forecasts_and_actuals_and_spares_unchanged_cities(spark, tmp_path):

@@ -9,6 +9,8 @@ from hazecast.queries import (
     archive_sql,
     baselines,
     baselines_sql,
+    checkpoints,
+    checkpoints_sql,
     networks,
     networks_sql,
     reports,
@@ -25,6 +27,7 @@ MODULES = {
     series: series_sql,
     baselines: baselines_sql,
     networks: networks_sql,
+    checkpoints: checkpoints_sql,
     reports: reports_sql,
     streams: streams_sql,
 }
@@ -47,6 +50,7 @@ def test_on_odd_tables(spark, odd_folder, name):
     [
         "archive_selection",
         "catalog_entries",
+        "checkpoint_registry",
         "compare_baselines",
         "detect_frequency",
         "early_stopping",
