@@ -18,7 +18,8 @@ def _names(names: str | Collection[str]) -> list[str]:
 
 def city_frame(spark: SparkSession, cities: Collection[str]) -> DataFrame:
     """The named cities as a one-column frame."""
-    return spark.createDataFrame([(city,) for city in _names(cities)], "city string")
+    names = F.lit(_names(cities)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(names).alias("city"))
 
 
 def filter_cities(rows: DataFrame, cities: Collection[str] | None) -> DataFrame:
@@ -94,12 +95,3 @@ def sensor_mean(readings: DataFrame, keys: Keys = CITY) -> DataFrame:
     Repeats and error codes count. An instant without a finite value stays, with a null mean.
     """
     return merge_totals(reading_totals(readings, keys), keys)
-
-
-def sensor_mean_of_all_keys(readings: DataFrame, parameter: str | Sequence[str], keys: Keys = CITY) -> DataFrame:
-    """:func:`sensor_mean` of ``parameter``, and a row without ``ts`` for each key that has other readings.
-
-    One scan thus also tells which keys have nothing to forecast.
-    """
-    timed = readings.withColumn("datetime", F.when(is_parameter(parameter), F.col("datetime")))
-    return merge_totals(_totals_by_text(timed, keys), keys)

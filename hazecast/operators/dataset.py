@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.operators.cleaning import filter_cities, filter_parameter, sensor_mean_of_all_keys
+from hazecast.operators.cleaning import filter_cities, filter_parameter, sensor_mean
 from hazecast.operators.features import FEATURES, chronological_split, scaler_fit, scaler_transform, series_features
 from hazecast.operators.filling import regular_series
 from hazecast.operators.grid import Timelines, min_history_gate, timelines
@@ -24,8 +24,8 @@ class Dataset:
     """All series in ``readings``, one per value of ``keys``, at every stage of preparation.
 
     ``readings`` needs the keys, ``datetime``, ``parameter`` and ``value``. A stage that several
-    later ones read is computed when first asked for and then kept in the scratch space, so the raw
-    readings are scanned once however many models are fitted and scored.
+    later ones read is computed when first asked for and then kept in the scratch space, so the
+    pollutant's readings are decoded once however many models are fitted and scored.
     """
 
     readings: DataFrame
@@ -47,16 +47,19 @@ class Dataset:
 
     @cached_property
     def members(self) -> DataFrame:
-        """The keys that have any readings at all. A job on this dataset replaces their results."""
-        return self.lines.axes.select(*self.keys).union(self.lines.untimed).distinct()
+        """The keys that have any readings at all. A job on this dataset replaces their results.
+
+        They come from a scan of the key columns alone, so that the main scan can skip other pollutants.
+        """
+        readings = self.readings
+        if "parameter" in self.keys:
+            readings = filter_parameter(readings, self.settings.parameter)
+        return materialize(readings.select(*self.keys).distinct())
 
     @cached_property
     def lines(self) -> Timelines:
         """The means per instant and each series' grid, behind the history gate."""
-        readings, parameter = self.readings, self.settings.parameter
-        if "parameter" in self.keys:
-            readings = filter_parameter(readings, parameter)
-        instants = sensor_mean_of_all_keys(readings, parameter, self.keys)
+        instants = sensor_mean(filter_parameter(self.readings, self.settings.parameter), self.keys)
         return min_history_gate(timelines(instants, self.keys), self.settings.min_instants)
 
     def fresh_series(self) -> DataFrame:

@@ -40,7 +40,9 @@ def _anchors(known: DataFrame, keys: Keys, block_rows: int) -> DataFrame:
     )
 
 
-def _with_neighbours(known: DataFrame, lines: Timelines, keys: Keys, block_rows: int) -> DataFrame:
+def _with_neighbours(
+    known: DataFrame, lines: Timelines, keys: Keys, block_rows: int, only: DataFrame | None = None
+) -> DataFrame:
     """Pair each known row with the next one. A block needs only its own rows and two anchors."""
     rows = known.selectExpr(*keys, *_AXIS, "idx", "value", f"idx DIV {block_rows} AS block")
     is_long = f"n_rows > {block_rows}"
@@ -48,6 +50,7 @@ def _with_neighbours(known: DataFrame, lines: Timelines, keys: Keys, block_rows:
         rows = rows.unionByName(_anchors(rows.where(is_long), keys, block_rows))
         # Two anchors can stand for a whole block of rows, so partitions must not be merged by size.
         rows = rows.repartition(parallelism(rows.sparkSession), *keys, "block")
+    rows = rows if only is None else rows.join(only, [*keys, "block"], "semi")
     in_block = f"OVER (PARTITION BY {', '.join(keys)}, block ORDER BY idx)"
     return rows.selectExpr(
         *keys,
@@ -62,13 +65,16 @@ def _with_neighbours(known: DataFrame, lines: Timelines, keys: Keys, block_rows:
     )
 
 
-def fill_gaps(known: DataFrame, lines: Timelines, keys: Keys, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def fill_gaps(
+    known: DataFrame, lines: Timelines, keys: Keys, block_rows: int = BLOCK_ROWS, only: DataFrame | None = None
+) -> DataFrame:
     """Complete series from their known rows, which were located on the grids of ``lines``.
 
     Inner gaps of any length are filled linearly by position; the two ends take the nearest known
     value. Each known row generates the rows up to the next, so no empty grid is built and joined.
+    ``only`` restricts the result to some ``(keys, block)``.
     """
-    spans = _with_neighbours(known, lines, keys, block_rows).selectExpr(
+    spans = _with_neighbours(known, lines, keys, block_rows, only).selectExpr(
         "*", "IF(is_first, block_first, here) AS span_first", "least(next - 1, block_last) AS span_last"
     )
     rows = spans.where("span_first <= span_last").selectExpr("*", "explode(sequence(span_first, span_last)) AS idx")

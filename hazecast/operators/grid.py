@@ -21,7 +21,8 @@ from hazecast.settings import CITY, DEFAULT_DATASET, ERROR_CODE_CEILING, Keys
 BLOCK_ROWS = 65_536
 
 # A series whose median gap is shorter than this is hourly; any other is daily.
-_HOURLY_BELOW_SECONDS = 7_200
+_HOURLY_BELOW = "INTERVAL '7200' SECOND"
+_SHORT, _LONG = f"IF(gap < {_HOURLY_BELOW}, gap, NULL)", f"IF(gap >= {_HOURLY_BELOW}, gap, NULL)"
 
 
 @dataclass(frozen=True)
@@ -30,14 +31,12 @@ class Timelines:
 
     ``axes`` has one row per series: ``n_instants``, its first and last instant as ``start`` and
     ``end``, the grid's ``step`` and its length ``n_rows``. The grid starts at the first instant,
-    unrounded. Only series with at least ``min_instants`` are laid on their grid. ``untimed`` has
-    the keys that came with a row without a time.
+    unrounded. Only series with at least ``min_instants`` are laid on their grid.
     """
 
     keys: Keys
     instants: DataFrame
     axes: DataFrame
-    untimed: DataFrame
     min_instants: int = 0
 
     def passes_gate(self) -> Column:
@@ -48,25 +47,32 @@ def _gaps_into_weeks(weeks: DataFrame, keys: Keys) -> DataFrame:
     return weeks.withColumn("gap", F.col("first") - F.lag("last").over(Window.partitionBy(*keys).orderBy("week")))
 
 
-def _detected_axes(instants: DataFrame, keys: Keys) -> DataFrame:
-    """Choose each series' step without computing a median.
+def with_gaps(instants: DataFrame, keys: Keys = CITY) -> DataFrame:
+    """Add each instant's ``gap`` to the one before it in its week."""
+    return instants.withColumn("gap", F.col("ts") - F.lag("ts").over(Window.partitionBy(*keys, "week").orderBy("ts")))
 
-    The median gap is short if more than half of the gaps are. If exactly half are, it is the mean
-    of the longest short gap and the shortest long one. All three merge from week to week.
-    """
-    limit = f"INTERVAL '{_HOURLY_BELOW_SECONDS}' SECOND"
-    short, long = f"IF(gap < {limit}, gap, NULL)", f"IF(gap >= {limit}, gap, NULL)"
-    weeks = instants.groupBy(*keys, "week").agg(
+
+def week_summaries(instants: DataFrame, keys: Keys = CITY) -> DataFrame:
+    """One row per series and week of instants with gaps, with all that :func:`axes_of_weeks` needs."""
+    return instants.groupBy(*keys, "week").agg(
         F.expr("count(*) AS n"),
         F.expr("min(ts) AS first"),
         F.expr("max(ts) AS last"),
-        F.expr(f"count({short}) AS n_short"),
-        F.expr(f"max({short}) AS longest_short"),
-        F.expr(f"min({long}) AS shortest_long"),
+        F.expr(f"count({_SHORT}) AS n_short"),
+        F.expr(f"max({_SHORT}) AS longest_short"),
+        F.expr(f"min({_LONG}) AS shortest_long"),
     )
-    short_majority = f"2 * (sum(n_short) + count({short})) - (sum(n) - 1)"
-    middle_two = f"max(greatest(longest_short, {short})) + min(least(shortest_long, {long}))"
-    hourly = f"{short_majority} > 0 OR ({short_majority} = 0 AND {middle_two} < 2 * {limit})"
+
+
+def axes_of_weeks(weeks: DataFrame, keys: Keys = CITY, step: str | None = None) -> DataFrame:
+    """Each series' axis. Unless given, its step is chosen without computing a median.
+
+    The median gap is short if more than half of the gaps are. If exactly half are, it is the mean
+    of the longest short gap and the shortest long one. All three merge from week to week.
+    """
+    short_majority = f"2 * (sum(n_short) + count({_SHORT})) - (sum(n) - 1)"
+    middle_two = f"max(greatest(longest_short, {_SHORT})) + min(least(shortest_long, {_LONG}))"
+    hourly = f"{short_majority} > 0 OR ({short_majority} = 0 AND {middle_two} < 2 * {_HOURLY_BELOW})"
     return (
         _gaps_into_weeks(weeks, keys)
         .groupBy(*keys)
@@ -74,23 +80,16 @@ def _detected_axes(instants: DataFrame, keys: Keys) -> DataFrame:
             F.expr("sum(n) AS n_instants"),
             F.expr("min(first) AS start"),
             F.expr("max(last) AS end"),
-            F.expr(f"IF({hourly}, {HOUR}, {DAY}) AS step"),
+            F.expr(step or f"IF({hourly}, {HOUR}, {DAY})").alias("step"),
         )
+        .selectExpr("*", "(end - start) DIV step + 1 AS n_rows")
     )
 
 
 def timelines(instants: DataFrame, keys: Keys = CITY, step: str | None = None) -> Timelines:
     """Measure the series in ``instants``. ``step`` is ``HOUR``, ``DAY`` or, by default, detected."""
-    in_week = Window.partitionBy(*keys, "week").orderBy("ts")
-    rows = materialize(instants.withColumn("gap", F.col("ts") - F.lag("ts").over(in_week)))
-    instants, untimed = rows.where("ts IS NOT NULL"), rows.where("ts IS NULL").select(*keys)
-    if step is None:
-        axes = _detected_axes(instants, keys)
-    else:
-        extent = ["count(*) AS n_instants", "min(ts) AS start", "max(ts) AS end", f"{step} AS step"]
-        axes = instants.groupBy(*keys).agg(*map(F.expr, extent))
-    axes = materialize(axes.selectExpr("*", "(end - start) DIV step + 1 AS n_rows"))
-    return Timelines(keys, instants, axes, untimed)
+    instants = materialize(with_gaps(instants, keys))
+    return Timelines(keys, instants, materialize(axes_of_weeks(week_summaries(instants, keys), keys, step)))
 
 
 def min_history_gate(

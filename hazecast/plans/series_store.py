@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.folders import Folder
+from hazecast.functions.times import week_number
 from hazecast.operators.cleaning import filter_parameter, merge_totals, reading_totals
-from hazecast.operators.filling import regular_series
-from hazecast.operators.grid import min_history_gate, timelines
+from hazecast.operators.filling import fill_gaps
+from hazecast.operators.grid import Timelines, axes_of_weeks, is_known, locate, week_summaries, with_gaps
 from hazecast.operators.skew import attach
-from hazecast.session import materialize
+from hazecast.session import materialize, run_together
 from hazecast.settings import CITY, DEFAULT_DATASET, DatasetSettings
 from hazecast.sources.store import Table
 
-_TOTALS = "delivery string, city string, ts timestamp_ntz, n_readings bigint, n_values bigint, total double"
 SERIES = "city string, ts timestamp_ntz, idx bigint, value double, imputed boolean"
 
+_WEEK = ["city", "week"]
+_TOTALS = """delivery string, city string, week bigint, ts timestamp_ntz, n_readings bigint, n_values bigint,
+             total double"""
+_KNOWN = "struct<ts: timestamp_ntz, idx: bigint, value: double>"
+_WEEKS = f"""city string, week bigint, n bigint, first timestamp_ntz, last timestamp_ntz, n_short bigint,
+             longest_short interval day to second, shortest_long interval day to second,
+             deliveries array<string>, first_known {_KNOWN}, last_known {_KNOWN}"""
+
 # A value is reported as updated if it moves by more than the first. It is stored anew if it moves by
 # more than the second, which is above the noise of summing in another order.
 _REPORTED_MOVE = 1e-6
@@ -24,17 +34,23 @@ _STORED_MOVE = 1e-10
 
 
 class SeriesStore:
-    """``series``, by city, and the partial sums of each delivery from which it is derived.
+    """``series``, by city and block of rows, and the ``totals`` of each delivery from which it is derived.
 
-    A late reading can move a mean, a filled stretch or a whole grid, so a city that a delivery
-    touches is rebuilt. That takes only the sums: earlier raw readings are never read again.
+    The index ``weeks`` sums up each city's weeks: enough to work out its grid, and the first and last known row.
+    A new reading can only move the rows between the known ones around its week, so only the blocks of that dirty
+    interval are rebuilt, from their own sums. A city is rebuilt whole if its grid moves, or if it is listed in
+    ``unfinished`` because a merge was stopped. Raw readings are never read again. ``block_rows`` is set for good.
     """
 
-    def __init__(self, spark: SparkSession, dest: str, settings: DatasetSettings = DEFAULT_DATASET):
-        folder = Folder(spark, dest)
-        self.settings = settings
-        self.totals = Table(folder / "totals", _TOTALS, ["delivery"])
-        self.series = Table(folder / "series", SERIES)
+    def __init__(
+        self, spark: SparkSession, dest: str, settings: DatasetSettings = DEFAULT_DATASET, block_rows: int = 8_192
+    ):
+        folder, block = Folder(spark, dest), f"block_of_{block_rows}"
+        self.settings, self._block_rows = settings, block_rows
+        self.series = Table(folder / "series", SERIES, ["city", block], {block: f"idx DIV {block_rows}"})
+        self.totals = Table(folder / "totals", _TOTALS, ["city", "period"], {"period": "floor(week / 52)"})
+        self._weeks = Table.bucketed(folder / "weeks", _WEEKS, "city")
+        self._unfinished = Table.bucketed(folder / "unfinished", "city string, week bigint", "city", buckets=1)
 
     def merge(self, readings: DataFrame, delivery: str) -> DataFrame:
         """Merge in the readings of a named delivery, and count what that changes in each city.
@@ -42,27 +58,118 @@ class SeriesStore:
         Merging a delivery again under the same name replaces its sums. So it adds nothing twice, and
         it completes a merge that was stopped.
         """
+        for table in (self._unfinished, self.totals, self.series, self._weeks):
+            table.recover()
         sums = reading_totals(filter_parameter(readings, self.settings.parameter))
-        sums = materialize(sums.withColumn("delivery", F.lit(delivery)))
-        this = readings.sparkSession.range(1).select(F.lit(delivery).alias("delivery"))
-        touched = materialize(sums.select("city").union(self.totals.read(this).select("city")).distinct())
-        self.totals.replace(sums, this, arranged=True)
-
-        instants = merge_totals(attach(self.totals.read(), touched, CITY, "semi"))
-        new = materialize(regular_series(min_history_gate(timelines(instants), self.settings.min_instants)))
-        changes = materialize(_changes(self.series.read(touched), new))
-        changed = materialize(changes.where("differs").select("city"))
-        self.series.replace(attach(new, changed, CITY, "semi"), changed)
-        return changes.drop("differs")
+        sums = materialize(sums.withColumns({"delivery": F.lit(delivery), "week": week_number(F.col("ts"))}))
+        stopped, held = materialize(self._unfinished.read()), self._weeks.read()
+        touched = _distinct(_WEEK, sums, stopped, held.where(F.array_contains("deliveries", delivery)))
+        held = materialize(attach(held, touched.select("city").distinct(), CITY, "semi"))
+
+        def with_delivery(stored: DataFrame) -> DataFrame:
+            return stored.where(F.col("delivery") != delivery).unionByName(sums)
+
+        self._unfinished.replace(touched, touched)
+        self.totals.update(touched, with_delivery, may_empty=True)
+        weeks, lines, extents = self._indexed(held, touched, stopped)
+        dirty = _dirty_blocks(weeks, touched, extents, self._block_rows)
+        if not stopped.isEmpty():
+            written = attach(self.series.read(), stopped.select("city").distinct(), CITY, "semi")
+            dirty = _distinct(dirty.columns, dirty, self._in_blocks(written))
+        changes = self._rebuild(dirty, weeks, lines)
+        self._weeks.upsert(weeks, CITY, touched)
+        self._unfinished.replace(touched.limit(0), touched)
+        return changes
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"idx DIV {self._block_rows} AS block")
+
+    def _sums(self, weeks: DataFrame) -> DataFrame:
+        return attach(self.totals.read(weeks), weeks, _WEEK, "semi")
+
+    def _indexed(
+        self, held: DataFrame, touched: DataFrame, stopped: DataFrame
+    ) -> tuple[DataFrame, Timelines, DataFrame]:
+        """The touched cities' new index and grids, and for each whether it ``moved`` and its most rows, old or new."""
+        sums = materialize(self._sums(touched))
+        deliveries = sums.groupBy(*_WEEK).agg(F.expr("sort_array(collect_set(delivery)) AS deliveries"))
+        instants = with_gaps(merge_totals(sums))
+        fresh = week_summaries(instants).join(deliveries, _WEEK)
+        weeks = materialize(held.join(touched, _WEEK, "anti").unionByName(fresh, allowMissingColumns=True))
+        lines = Timelines(CITY, instants, materialize(axes_of_weeks(weeks)), self.settings.min_instants)
+
+        grid = F.when(lines.passes_gate(), F.struct("start", "step")).alias("grid")
+        old, new = (axes.select("city", "n_rows", grid) for axes in (axes_of_weeks(held), lines.axes))
+        both = old.join(stopped, "city", "anti").alias("old").join(new.alias("new"), "city", "full")
+        extents = both.where("old.grid IS NOT NULL OR new.grid IS NOT NULL").selectExpr(
+            "city", "NOT old.grid <=> new.grid AS moved", "greatest(old.n_rows, new.n_rows) AS n_rows"
+        )
+        extents = materialize(extents)
+
+        stale = _distinct(_WEEK, touched, weeks.join(extents.where("moved"), "city", "semi"))
+        further = self._sums(materialize(stale.join(touched, _WEEK, "anti")))
+        ends = locate(merge_totals(sums.unionByName(further)), lines).where(is_known()).groupBy(*_WEEK).agg(
+            F.expr("min(struct(ts, idx, value)) AS first_known"), F.expr("max(struct(ts, idx, value)) AS last_known")
+        )
+        renewed = weeks.join(stale, _WEEK, "semi").drop("first_known", "last_known").join(ends, _WEEK, "left")
+        return materialize(weeks.join(stale, _WEEK, "anti").unionByName(renewed)), lines, extents
+
+    def _rebuild(self, dirty: DataFrame, weeks: DataFrame, lines: Timelines) -> DataFrame:
+        """Fill the ``dirty`` blocks from their own sums and the index's known rows, and store those that differ."""
+        size = self._block_rows
+        ends = [week_number(F.expr(f"start + (block * {size} + {row}) * step")) for row in (0, size - 1)]
+        spanned = dirty.join(lines.axes, "city").select("city", F.explode(F.sequence(*ends)).alias("week"))
+        inside = _distinct(_WEEK, weeks.join(spanned, _WEEK, "semi"))
+        anchors = weeks.join(inside, _WEEK, "anti").selectExpr("city", "inline(array(first_known, last_known))")
+        rows = _distinct(["city", "ts", "value"], merge_totals(self._sums(inside)), anchors)
+
+        def first_rows(blocks: DataFrame) -> DataFrame:
+            return blocks.selectExpr("city", f"block * {size} AS idx")
+
+        old, new = run_together(
+            dirty.sparkSession,
+            lambda: self.series.read(first_rows(dirty)),
+            lambda: materialize(fill_gaps(locate(rows, lines).where(is_known()), lines, CITY, size, only=dirty)),
+        )
+        changes = materialize(_changes(self._in_blocks(old), self._in_blocks(new)))
+        changed = _distinct(dirty.columns, changes.where("differs").withColumn("block", F.explode("blocks")))
+        self.series.replace(attach(self._in_blocks(new), changed, dirty.columns, "semi"), first_rows(changed))
+        counts = [F.sum(name).alias(name) for name in ("n_inserted", "n_updated", "n_deleted")]
+        return changes.groupBy("city").agg(*counts)
+
+
+def _distinct(columns: list[str], *frames: DataFrame) -> DataFrame:
+    return materialize(reduce(DataFrame.union, [frame.select(*columns) for frame in frames]).distinct())
+
+
+def _dirty_blocks(weeks: DataFrame, touched: DataFrame, extents: DataFrame, block_rows: int) -> DataFrame:
+    """``(city, block)`` for the rows between the known ones around each touched week, and all of a moved grid."""
+
+    def across(order: Column) -> WindowSpec:
+        return Window.partitionBy("city").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    around = {
+        "before": F.max("last_known.idx").over(across(F.asc("week"))),
+        "after": F.min("first_known.idx").over(across(F.desc("week"))),
+    }
+    marked = weeks.join(touched.withColumn("is_touched", F.lit(True)), _WEEK, "full").withColumns(around)
+    intervals = marked.where("is_touched").join(extents, "city").selectExpr(
+        "city",
+        "IF(moved, 0, coalesce(before + 1, 0)) AS first",
+        "IF(moved, n_rows, coalesce(after, n_rows)) - 1 AS last",
+    )
+    blocks = f"explode(sequence(first DIV {block_rows}, last DIV {block_rows})) AS block"
+    return _distinct(["city", "block"], intervals.where("first <= last").distinct().selectExpr("city", blocks))
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What differs between rows of equal time, by city and by the ``blocks`` that they were and are in."""
     pairs = old.alias("old").join(new.alias("new"), ["city", "ts"], "full")
 
     def moved(by: float) -> str:
         return f"old.imputed != new.imputed OR abs(old.value - new.value) > {by}"
 
-    return pairs.groupBy("city").agg(
+    return pairs.groupBy("city", F.expr("array_compact(array(old.block, new.block)) AS blocks")).agg(
         F.expr("count_if(old.idx IS NULL) AS n_inserted"),
         F.expr(f"count_if({moved(_REPORTED_MOVE)}) AS n_updated"),
         F.expr("count_if(new.idx IS NULL) AS n_deleted"),

@@ -19,6 +19,8 @@ DEFAULT_BUCKETS = 16
 
 # Up to this many partitions are opened by name. For more, the table is listed and pruned by a join.
 _NAMED_PARTITIONS = 256
+# About one hourly year of one measure.
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "8192"}
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FORMAT_OPTIONS = {
     "json": _TIME_FORMAT,
@@ -37,7 +39,8 @@ _FORMAT_OPTIONS = {
 class Table:
     """A table in ``folder``, with a subfolder per value of ``partition_by``. One writer at a time.
 
-    ``computed`` gives SQL for whole-number partition columns that are not part of the ``schema``.
+    ``computed`` gives SQL for whole-number partition columns that are not part of the ``schema``. Files are
+    sorted by ``cluster_by`` and then have short row groups, so that a filter on its first column skips most.
 
     Partitions are replaced through Spark's overwrite, and nothing else is ever removed. One that loses
     all its rows keeps a file without rows, so any reader of the folder sees just the real ones.
@@ -48,6 +51,7 @@ class Table:
     partition_by: Keys = CITY
     computed: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
+    cluster_by: Keys = ()
 
     @classmethod
     def bucketed(cls, folder: Folder, schema: StructType | str, key: str, buckets: int = DEFAULT_BUCKETS) -> Table:
@@ -181,7 +185,10 @@ class Table:
         apply_defaults(rows.sparkSession)
         # Rebalancing gives a small partition one file, and splits a large one over many tasks.
         rows = rows if arranged else rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.partitionBy(*self.partition_by).options(**parquet_options(rows))
+        options = parquet_options(rows)
+        if self.cluster_by:
+            rows, options = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by), options | _SHORT_ROW_GROUPS
+        writer = rows.write.partitionBy(*self.partition_by).options(**options)
         writer = writer.options(partitionOverwriteMode="dynamic", **_FORMAT_OPTIONS.get(self.file_format, {}))
         # A new table has nothing to swap out, and is moved into place by whole subtrees.
         writer.save(self.folder.path, self.file_format, "overwrite" if self.folder.exists() else "append")
