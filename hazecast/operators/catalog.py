@@ -74,10 +74,14 @@ def archive_scan(
 def download_plan(
     listing: DataFrame, catalog: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """One row per file of the landing tree: its ``file_path``, that path's fields and its ``object_key``."""
-    winners = _data_objects(listing, first_year, last_year).groupBy(*_FILE).agg(F.max("object_key").alias("object_key"))
+    """One row per file of the landing tree: its ``file_path``, that path's fields and its ``object_key``.
+
+    That key is the greatest of the ``n_listed`` that share the file's name.
+    """
+    names = _data_objects(listing, first_year, last_year).groupBy(*_FILE)
+    winners = names.agg(F.max("object_key").alias("object_key"), F.count("*").alias("n_listed"))
     path = landing_path(*map(F.col, ("city", *_FILE))).alias("file_path")
-    return attach(winners, _pairs(catalog), ["sensor_id"]).select(path, "city", *_FILE, "object_key")
+    return attach(winners, _pairs(catalog), ["sensor_id"]).select(path, "city", *_FILE, "object_key", "n_listed")
 
 
 def archive_file_counts(

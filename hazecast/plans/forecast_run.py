@@ -51,12 +51,14 @@ class ForecastRun:
         last_year: int = LAST_YEAR,
     ) -> None:
         """Download, then :meth:`from_landed_files`. ``download_report`` lists files that failed; a rerun retries."""
-        download(archive, catalog, self._folder.path, cities, first_year, last_year)
-        self.from_landed_files(number, cities)
+        landed = download(archive, catalog, self._folder.path, cities, first_year, last_year).files
+        self.from_landed_files(number, cities, landed.where("error IS NULL"))
 
-    def from_landed_files(self, number: int, cities: Collection[str] | None = None) -> None:
+    def from_landed_files(
+        self, number: int, cities: Collection[str] | None = None, digests: DataFrame | None = None
+    ) -> None:
         """Make pass ``number``. ``quarantine`` lists unreadable files, and ``unforecast`` the cities left out."""
-        self._readings.merge(landed_files(landing_tree(self._folder), cities))
+        self._readings.merge(landed_files(landing_tree(self._folder), cities), digests)
         (checked, networks), _ = run_together(
             self._folder.spark,
             lambda: usable_networks(self._checkpoints.load(cities), self._settings),

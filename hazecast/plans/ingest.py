@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.folders import Folder
-from hazecast.operators.catalog import SENSOR_YEAR, download_plan, with_path_fields
+from hazecast.operators.catalog import SENSOR_YEAR, download_plan, expected_partitions, with_path_fields
 from hazecast.operators.cleaning import city_frame, filter_cities
 from hazecast.session import materialize, run_together
 from hazecast.settings import FIRST_YEAR, LAST_YEAR, Keys
@@ -61,20 +61,22 @@ def archive_files(
 ) -> FileSet:
     """The files that a download would land, straight from the archive."""
     catalog = filter_cities(catalog, cities)
-    return FileSet(download_plan(archive.listing(catalog), catalog, first_year, last_year), archive.fetch)
+    listing = archive.listing(expected_partitions(catalog, first_year, last_year))
+    return FileSet(download_plan(listing, catalog, first_year, last_year), archive.fetch)
 
 
 class ReadingsStore:
     """Three tables under ``dest``.
 
-    ``readings`` is divided by city, sensor and year. ``files`` records which version of each file is
-    in it, and ``quarantine`` lists the unreadable ones with their reason. ``files`` is written last:
-    after a stop it still shows the old versions, so the same merge simply happens again.
+    ``readings`` is divided by city, sensor and year and clustered by parameter, so that a job on one
+    pollutant skips the others' row groups. ``files`` records which version of each file is in it, and
+    ``quarantine`` lists the unreadable ones with their reason. ``files`` is written last: after a stop
+    it still shows the old versions, so the same merge simply happens again.
     """
 
     def __init__(self, spark: SparkSession, dest: str):
         self._folder = Folder(spark, dest)
-        self.readings = Table(self._folder / "readings", _READINGS, SENSOR_YEAR)
+        self.readings = Table(self._folder / "readings", _READINGS, SENSOR_YEAR, cluster_by=("parameter", "datetime"))
         self.files = Table(self._folder / "files", _MANIFEST)
         self.quarantine = Table(self._folder / "quarantine", _QUARANTINE)
 
@@ -90,13 +92,18 @@ class ReadingsStore:
         self._store(parsed, SENSOR_YEAR, lambda: self.readings.replace(parsed.records, parsed.files))
         return parsed
 
-    def merge(self, files: FileSet) -> ParsedFiles:
+    def merge(self, files: FileSet, digests: DataFrame | None = None) -> ParsedFiles:
         """Merge file by file: one that is new or has other bytes replaces the rows of its path.
 
-        Only those files are unpacked, and only their sensor-years are rewritten. Returns them.
+        Only those files are unpacked, and only their sensor-years are rewritten. Returns them. Files that
+        ``digests``, rows of ``(file_path, sha256)``, show to be unchanged are not even read.
         """
         held = self.files.read().selectExpr(*FILE_KEY, "sha256 AS held_sha256")
-        listing = materialize(files.listing.join(held, list(FILE_KEY), "left"))
+        listing = files.listing.join(held, list(FILE_KEY), "left")
+        if digests is not None:
+            unchanged = digests.selectExpr("file_path", "sha256 AS held_sha256")
+            listing = listing.join(unchanged, unchanged.columns, "anti")
+        listing = materialize(listing)
         same = files.contents(listing.where("held_sha256 IS NOT NULL")).where("sha256 = held_sha256")
         changed = listing.join(same.select("file_path"), "file_path", "anti").drop("held_sha256")
         return self.replace_files(FileSet(changed, files.fetch))

@@ -7,7 +7,7 @@ FROM (SELECT city, sensor_id, unnest(range(2016, 2026)) AS year
       FROM (SELECT DISTINCT city, sensor_id FROM city_sensors))
 """
 
-_SELECTED = f"""
+SELECTED = f"""
 WITH expected AS ({EXPECTED_PARTITIONS}),
 selected AS (
     SELECT *, split_part(object_key, '/', -1) AS file_name,
@@ -25,26 +25,26 @@ SELECT city, sensor_id, count(*) AS times_listed,
 FROM city_sensors GROUP BY city, sensor_id
 """
 
-ARCHIVE_SELECTION = f"""{_SELECTED}
+ARCHIVE_SELECTION = f"""{SELECTED}
 SELECT city, object_key, sensor_id, year, file_name, size_bytes, overwritten FROM selected
 """
 
-ARCHIVE_FILE_COUNTS = f"""{_SELECTED}
+ARCHIVE_FILE_COUNTS = f"""{SELECTED}
 SELECT city, sensor_id, year, count(object_key) AS n_files, coalesce(sum(size_bytes), 0)::BIGINT AS n_bytes,
        max(modified_at) AS last_modified_at
 FROM expected LEFT JOIN selected USING (city, sensor_id, year) GROUP BY ALL
 """
 
-MISSING_PARTITIONS = f"""{_SELECTED}
+MISSING_PARTITIONS = f"""{SELECTED}
 SELECT city, sensor_id, year, prefix, sensor_id IN (SELECT sensor_id FROM selected) AS sensor_has_files
 FROM expected ANTI JOIN selected USING (city, sensor_id, year)
 """
 
-ARCHIVE_DOWNLOAD = f"""{_SELECTED}
+ARCHIVE_DOWNLOAD = f"""{SELECTED}
 SELECT file_path, object_key, octet_length(content) AS n_bytes, sha256(content) AS sha256 FROM downloaded
 """
 
-ARCHIVE_DOWNLOAD_RESUME = f"""{_SELECTED}
+ARCHIVE_DOWNLOAD_RESUME = f"""{SELECTED}
 SELECT file_path,
        CASE WHEN old.content IS NULL THEN 'added' WHEN new.content IS NULL THEN 'kept'
             WHEN old.content = new.content THEN 'unchanged' ELSE 'replaced' END AS action,

@@ -28,6 +28,7 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # A task that fills no more folders than this writes them without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FOLDERS),
+    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
 # One row of weights or samples can be megabytes, and a reader may unpack a whole row group at once.

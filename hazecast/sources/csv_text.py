@@ -10,6 +10,7 @@ import csv
 import io
 import re
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,19 @@ _WELL_QUOTED = re.compile(rb'[^"]*+(?:(?<![^,\n])(?:"[^"]*+")++(?=,|\r?\n|\Z)[^"
 # UTF-8 text can hold stands in for those.
 _STAND_IN = "\ud800"
 _LONE_RETURN = re.compile(r"\r(?!\n)")
+_FIELD = rb'(?:"[^"]*+")*+(?!")[^,\n]*+'
+_WHOLE_RECORDS = re.compile(rb"(?:%s(?:,%s)*+\n)*+" % (_FIELD, _FIELD))
+
+
+def whole_records(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    """A stream's text in pieces of about ``size`` bytes that end where a record does."""
+    rest = b""
+    while more := stream.read(max(size, len(rest))):
+        text = rest + more
+        end = _WHOLE_RECORDS.match(text).end() if b'"' in text else text.rfind(b"\n") + 1
+        yield text[:end]
+        rest = text[end:]
+    yield rest
 
 
 def well_formed(text: bytes) -> bytes:

@@ -3,11 +3,16 @@
 Spark's CSV source picks the codec by suffix, binds columns by position, and keeps the first half
 of a file that is cut off. Here each file is checked and counts all or nothing, and the records of many
 files are then split at once. Only the wanted columns leave the task; Spark types the values.
+
+A large file is inflated piece by piece, and its records leave the task before its end has been checked. They
+carry a ticket, by which Spark takes them back if the verdict after the last piece is bad.
 """
 
 from __future__ import annotations
 
 import gzip
+import hashlib
+import io
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -21,13 +26,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from hazecast.functions.numbers import parse_decimal
+from hazecast.operators.skew import attach
 from hazecast.session import materialize
-from hazecast.sources.csv_text import split_records, well_formed
+from hazecast.sources.csv_text import split_records, well_formed, whole_records
 
 TEXT_COLUMNS = ("site", "datetime", "parameter", "units", "remark")
 REQUIRED_COLUMNS = ("datetime", "parameter", "value")
 
 _VERDICT = "status string, reason string, header array<string>, n_records bigint, n_short bigint"
+_NO_HEADER = "there is no header"
+_GZIP_ERRORS = (OSError, EOFError, zlib.error)
 _TEXT_AT_ONCE = 4 << 20
 # Records leave their task in parts of at most this many.
 _PART_RECORDS = 10_000
@@ -36,25 +44,37 @@ _PART_RECORDS = 10_000
 Unpacked = tuple[str, str | None, bytes]
 
 
-def _unpack(content: bytes) -> Unpacked:
+def _checked(text: bytes) -> Unpacked:
+    try:
+        return "ok", None, well_formed(text)
+    except ValueError as error:
+        return "bad_csv", str(error), b""
+
+
+def _unpack(content: bytes) -> Unpacked | None:
+    """A small file; nothing if it turns out to be a large one."""
     if not content:
         return "bad_gzip", "the file is empty", b""
     try:
-        return "ok", None, well_formed(gzip.decompress(content))
-    except (OSError, EOFError, zlib.error) as error:
+        with gzip.open(io.BytesIO(content)) as stream:
+            text = stream.read(_TEXT_AT_ONCE)
+    except _GZIP_ERRORS as error:
         return "bad_gzip", str(error), b""
-    except ValueError as error:
-        return "bad_csv", str(error), b""
+    return _checked(text) if len(text) < _TEXT_AT_ONCE else None
 
 
-def _groups(contents: Iterable[bytes]) -> Iterator[list[Unpacked]]:
+def _groups(contents: Iterable[bytes]) -> Iterator[list[Unpacked] | bytes]:
+    """Consecutive small files together, and each large one as it came."""
     group, size = [], 0
-    for file in map(_unpack, contents):
-        group.append(file)
-        size += len(file[2])
-        if size >= _TEXT_AT_ONCE:
+    for content in contents:
+        if file := _unpack(content):
+            group.append(file)
+            size += len(file[2])
+        if group and (not file or size >= _TEXT_AT_ONCE):
             yield group
             group, size = [], 0
+        if not file:
+            yield content
     if group:
         yield group
 
@@ -70,7 +90,7 @@ class _Files:
         self._widths, owner = np.diff(self._starts), np.repeat(np.arange(len(files)), n_lines)
         expected = self._widths[self._first[owner]]
 
-        faults = dict.fromkeys(np.flatnonzero(n_lines == 0), "there is no header")
+        faults = dict.fromkeys(np.flatnonzero(n_lines == 0), _NO_HEADER)
         too_wide = np.flatnonzero(self._widths > expected)
         for line in too_wide[np.unique(owner[too_wide], return_index=True)[1]]:
             found = f"record {line - self._first[owner[line]]} has {self._widths[line]} fields"
@@ -110,24 +130,60 @@ def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
 
 
+def _streamed(content: bytes, columns: Sequence[str]) -> Iterator[dict]:
+    """A large file's parts with their ``records``, and then one with the verdict."""
+    verdict, header, counts = {"status": "bad_csv", "reason": _NO_HEADER}, b"", np.zeros(2, np.int64)
+    try:
+        with gzip.open(io.BytesIO(content)) as stream:
+            for text in whole_records(stream, _TEXT_AT_ONCE):
+                if verdict.get("reason") not in (None, _NO_HEADER):
+                    continue
+                piece = _Files([_checked(header + text)])
+                status, reason, names, *own_counts = (column[0].as_py() for column in piece.verdicts)
+                if status != "ok":
+                    verdict = {"status": status, "reason": f"after {counts[0]} records: {reason}" if header else reason}
+                    continue
+                header, counts = (",".join(map(_quoted, names)) + "\n").encode(), counts + own_counts
+                verdict = {"status": status, "header": names, "n_records": counts[0], "n_short": counts[1]}
+                yield from ({"records": part} for part in (piece.parts(columns)[2] if columns else ()))
+    except _GZIP_ERRORS as error:
+        verdict = {"status": "bad_gzip", "reason": str(error)}
+    yield verdict | {"has_verdict": True}
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
 def _read(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``content`` replaced by the verdict and, if ``columns`` are wanted, by parts with their ``records``."""
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_VERDICT)])
     if columns:
         record = StructType([StructField(name, StringType()) for name in columns])
-        schema = schema.add("is_first_part", "boolean").add("records", ArrayType(record))
+        schema = schema.add("has_verdict", "boolean").add("records", ArrayType(record)).add("ticket", "binary")
     target = to_arrow_schema(schema)
 
+    def read_small(others: pa.RecordBatch, group: list[Unpacked]) -> Iterator[list]:
+        unpacked = _Files(group)
+        cells = [*others.columns, *unpacked.verdicts]
+        if columns:
+            file, *part = unpacked.parts(columns)
+            cells = [*(column.take(file) for column in cells), *part, pa.nulls(len(file))]
+        yield cells
+
+    def read_large(others: pa.RecordBatch, content: bytes) -> Iterator[list]:
+        ticket, added = {"ticket": hashlib.sha256(content).digest()}, target.names[others.num_columns :]
+        for part in _streamed(content, columns):
+            yield [*others.columns, *(pa.repeat((part | ticket).get(name), 1) for name in added)]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             others = batch.drop_columns("content")
             for group in _groups(content.as_py() for content in batch["content"]):
-                unpacked = _Files(group)
-                cells, others = [*others[: len(group)].columns, *unpacked.verdicts], others[len(group) :]
-                if columns:
-                    file, *part = unpacked.parts(columns)
-                    cells = [*(column.take(file) for column in cells), *part]
-                yield pa.record_batch(cells, names=target.names).cast(target)
+                reader, n_files = (read_small, len(group)) if isinstance(group, list) else (read_large, 1)
+                for cells in reader(others[:n_files], group):
+                    yield pa.record_batch(cells, names=target.names).cast(target)
+                others = others[n_files:]
 
     return files.mapInArrow(read, schema)
 
@@ -159,10 +215,12 @@ def parse_files(files: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) ->
     first counts. An absent column, a field that a short record lacks and an empty field are null.
     """
     keeps, parts = files.drop("content").columns, materialize(_read(files, (*text_columns, "value")))
-    record = F.col("record")
+    verdicts, record = parts.where("has_verdict"), F.col("record")
+    if not (revoked := verdicts.where("ticket IS NOT NULL AND status != 'ok'").select("ticket")).isEmpty():
+        parts = attach(parts, revoked, ["ticket"], "anti")
     records = parts.select(*keeps, F.explode("records").alias("record")).select(
         *keeps,
         *[F.nullif(record[name], F.lit("")).alias(name) for name in text_columns],
         parse_decimal(record["value"]).alias("value"),
     )
-    return ParsedFiles(parts.where("is_first_part").drop("is_first_part", "records"), records)
+    return ParsedFiles(verdicts.drop("has_verdict", "records", "ticket"), records)

@@ -29,7 +29,7 @@ def keep_readings_store(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         store, archive = ReadingsStore(batch.sparkSession, dest), TableArchive(batch)
-        plan = materialize(download_plan(archive.listing(catalog), catalog, first_year, last_year))
+        plan = materialize(download_plan(batch.drop("content"), catalog, first_year, last_year))
         store.files.recover()
         held = store.files.read(plan).selectExpr(*FILE_KEY, "object_key AS held_key")
         winners = plan.join(held, list(FILE_KEY), "left").where("held_key IS NULL OR object_key >= held_key")

@@ -1,5 +1,6 @@
 """Reading sensor files and file trees. The damaged files are made up for these tests."""
 
+import tracemalloc
 from itertools import zip_longest
 from unittest.mock import patch
 
@@ -31,6 +32,34 @@ def test_any_text_is_split_as_by_hand(texts, in_tiny_blocks):
         assert records.as_py() == [{name: fields.get(name) for name in "abc"} for fields in by_name]
 
 
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(HEADERS, st.lists(TEXTS, max_size=3), st.integers(1, 9))
+def test_any_text_is_read_piece_by_piece_as_by_hand(first_line, texts, piece_bytes):
+    content = packed(first_line + "".join(texts))
+    with patch.object(gzip_csv, "_TEXT_AT_ONCE", piece_bytes):
+        *parts, verdict = gzip_csv._streamed(content, "abc")
+    status, header, expected = brute_force.read_file(content)
+    assert verdict["status"] == status
+    if status == "ok":
+        by_name = [dict(reversed(list(zip_longest(header, record)))) for record in expected]
+        records = [record for part in parts for record in part["records"].as_py()]
+        assert records == [{name: fields.get(name) for name in "abc"} for fields in by_name]
+        assert (verdict["header"], verdict["n_records"]) == (header, len(expected))
+
+
+def test_memory_does_not_grow_with_the_text_of_a_file(monkeypatch):
+    def peak(n_records):
+        content = packed("remark,value\n" + '"two\nlines",1\n' * n_records)
+        tracemalloc.start()
+        assert sum(len(part.get("records", ())) for part in gzip_csv._streamed(content, ["value"])) == n_records
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return most
+
+    monkeypatch.setattr(gzip_csv, "_TEXT_AT_ONCE", 1 << 16)
+    assert 1.2 * peak(20_000) > peak(1_000_000)
+
+
 def test_well_formed_files_never_meet_the_csv_module(monkeypatch):
     monkeypatch.setattr(csv_text, "csv", None)
     assert gzip_csv._unpack(packed('a,"b"\r\n"x,""y""\n",é\n\n""'))[0] == "ok"
@@ -62,6 +91,20 @@ def test_a_large_file_comes_through_whole_or_not_at_all(spark, n):
     assert sorted(row.value for row in parsed.records.collect()) == list(range(n))
 
 
+def test_records_that_left_a_streamed_file_are_taken_back_if_its_end_is_bad(spark, monkeypatch):
+    monkeypatch.setattr(gzip_csv, "_TEXT_AT_ONCE", 10_000)
+    content, wide = sensor_file(range(2_000)), packed("1,2,3,4\n")
+    files = {"small": sensor_file([5]), "whole": content, "cut": content[:-3], "wide": content + wide}
+    files = frame(spark, FILES, (files | {"wide and cut": (content + wide + content)[:-3], "empty": b""}).items())
+    verdicts = [("small", "ok", 1), ("whole", "ok", 2_000), ("wide", "bad_csv", None)]
+    verdicts += [(name, "bad_gzip", None) for name in ("cut", "wide and cut", "empty")]
+    parsed = gzip_csv.parse_files(files.coalesce(1))
+    for found in (parsed.files, gzip_csv.inspect_files(files)):
+        assert_same_rows(found.select("file_path", "status", "n_records"), verdicts)
+    expected = [("small", 5.0), *(("whole", float(value)) for value in range(2_000))]
+    assert_same_rows(parsed.records.select("file_path", "value"), expected)
+
+
 def test_other_columns_can_be_kept(spark):
     files = frame(spark, FILES, [("a", packed("lat,value,o'clock\n1.5,2,x\n")), ("b", packed("value\n3\n"))])
     records = gzip_csv.parse_files(files, ["lat", "o'clock"]).records
