@@ -6,6 +6,7 @@ import inspect
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +23,13 @@ from hazecast.plans.series_store import SeriesStore
 from hazecast.queries.index import all_queries
 from hazecast.session import build_session, remove_scratch
 from hazecast.settings import FIRST_YEAR, LAST_YEAR, DatasetSettings, TrainingSettings
-from hazecast.sources.archive import FolderArchive
+from hazecast.sources.archive import FolderArchive, StoreArchive
 from hazecast.sources.file_tree import FileTree
+from hazecast.sources.object_store import FileSystemStore
 from hazecast.sources.tables import SCHEMAS
 from hazecast.streaming import readings as live
 from hazecast.streaming.runner import read_stream
+from hazecast.streaming.training import epochs_of_training, keep_training_progress, training_progress_table
 
 Job = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -91,10 +94,27 @@ def _name_option(parser: ArgumentParser) -> None:
     parser.add_argument("--name", help="a model or a metric; default: all entries")
 
 
+def _retry_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--only-failed", action="store_true", help="repeat just the sensor-years logged as failed")
+
+
+def _run_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--run-id", type=int, help="default: all runs")
+    parser.add_argument("--at", type=datetime.fromisoformat, help="a UTC time, for the runs that were serving it")
+
+
+def _every_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", help='such as "5 minutes"; default: catch up once and stop')
+
+
+def _follow_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--training", required=True, help="the --dest of a training, which may still be running")
+    parser.add_argument("--patience", type=int, default=TrainingSettings.patience, help="of that training")
+
+
 def _watch_options(parser: ArgumentParser) -> None:
     parser.add_argument("view", choices=_VIEWS)
     parser.add_argument("--inbox", required=True, help="folder in which Parquet files of readings appear")
-    parser.add_argument("--every", help='such as "5 minutes"; default: catch up once and stop')
 
 
 def _query_options(parser: ArgumentParser) -> None:
@@ -133,13 +153,16 @@ def _from_archive(spark: SparkSession, args: Namespace) -> tuple:
         catalog = reader.csv(args.catalog, header=True, enforceSchema=False, mode="FAILFAST")
     else:
         catalog = reader.parquet(args.catalog)
-    tree = FileTree.in_public_bucket(spark, args.archive) if args.anonymous else FileTree(spark, args.archive)
-    return FolderArchive(tree), catalog, args.dest, args.cities, args.first_year, args.last_year
+    if args.anonymous:
+        archive = StoreArchive(FileSystemStore.public_bucket(args.archive))
+    else:
+        archive = FolderArchive(FileTree(spark, args.archive))
+    return archive, catalog, args.dest, args.cities, args.first_year, args.last_year
 
 
 def _download(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the listed sensors' archive files into <dest>/landing, or resume doing so."""
-    download.download(*_from_archive(spark, args))
+    download.download(*_from_archive(spark, args), args.only_failed)
     return download.download_report(Folder(spark, args.dest)).read().groupBy("status").count()
 
 
@@ -205,11 +228,32 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show each checkpoint's errors and drift on the readings since it was saved."""
-    saved = CheckpointStore(spark, args.checkpoints).load(args.cities)
+    """Show each run's errors and drift on the readings of its time in service."""
+    saved = CheckpointStore(spark, args.checkpoints).registered(args.cities)
     return serving.backfill_forecasts(_dataset(spark, args), saved, args.dest)
 
 
+def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the registered runs, replaced or not, with their periods of service."""
+    store = CheckpointStore(spark, args.checkpoints)
+    chosen = store.registered(args.cities, args.run_id, args.at)
+    return serving.describe_runs(store, chosen, _dataset_settings(args)).orderBy("city", "version")
+
+
+def _explain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the features and past steps that each checkpoint relies on."""
+    store = CheckpointStore(spark, args.checkpoints)
+    report = serving.report_input_importance(_dataset(spark, args), store, args.dest, args.cities)
+    return report.orderBy("city", report["mae_increase"].desc())
+
+
+def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a live table of how far each model of a training has come."""
+    table, epochs = training_progress_table(spark, args.dest), epochs_of_training(spark, args.training)
+    keep_training_progress(epochs, table, patience=args.patience, every=args.every).awaitTermination()
+    return filter_cities(table.read(), args.cities)
+
+
 def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fine-tune the checkpoints, and replace those whose validation error falls. Use a new --dest each time."""
     return serving.promote_retrained(_dataset(spark, args), CheckpointStore(spark, args.checkpoints), args.dest)
@@ -246,8 +290,9 @@ def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables. Training settings apply to those that train."""
     query = all_queries()[args.query]
-    settings = {"settings": _training_settings(args)} if "settings" in inspect.signature(query).parameters else {}
-    result = filter_cities(query(spark, args.tables, **settings), args.cities)
+    offered = {"settings": _training_settings(args), "cities": args.cities}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    result = filter_cities(query(spark, args.tables, **taken), args.cities)
     if args.output:
         result.write.parquet(args.output)
         return spark.read.parquet(args.output)
@@ -256,7 +301,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _ON_READINGS = (_readings_option, _dest_option, _dataset_options)
 _JOBS: dict[str, tuple[Job, tuple[Callable[[ArgumentParser], None], ...]]] = {
-    "download": (_download, (_archive_options, _dest_option)),
+    "download": (_download, (_archive_options, _dest_option, _retry_option)),
     "load": (_load, (_archive_options, _dest_option)),
     "consolidate": (_consolidate, (_root_option, _dest_option)),
     "baselines": (_baselines, (_archive_options, _dest_option, _dataset_options)),
@@ -268,6 +313,8 @@ _JOBS: dict[str, tuple[Job, tuple[Callable[[ArgumentParser], None], ...]]] = {
     "evaluate": (_evaluate, (_checkpoints_option, *_ON_READINGS)),
     "forecast": (_forecast, (_checkpoints_option, *_ON_READINGS)),
     "monitor": (_monitor, (_checkpoints_option, *_ON_READINGS)),
+    "explain": (_explain, (_checkpoints_option, *_ON_READINGS)),
+    "runs": (_runs, (_checkpoints_option, _run_options, _dataset_options)),
     "promote": (_promote, (_checkpoints_option, *_ON_READINGS)),
     "refresh-forecasts": (
         _refresh_forecasts,
@@ -275,7 +322,8 @@ _JOBS: dict[str, tuple[Job, tuple[Callable[[ArgumentParser], None], ...]]] = {
     ),
     "export": (_export, (_checkpoints_option, _dest_option, _format_option)),
     "lookup": (_lookup, (_checkpoints_option, _name_option)),
-    "watch": (_watch, (_watch_options, _dest_option)),
+    "watch": (_watch, (_watch_options, _every_option, _dest_option)),
+    "follow": (_follow, (_follow_options, _every_option, _dest_option)),
     "query": (_query, (_query_options, _training_options)),
 }
 

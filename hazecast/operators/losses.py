@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import finite, is_finite
-from hazecast.operators.skew import number_rows, running_min
+from hazecast.operators.skew import attach, number_rows, running_min
+from hazecast.session import materialize
 from hazecast.settings import CITY, DEFAULT_TRAINING, Keys
 
 
@@ -59,3 +60,30 @@ def early_stopping(epochs: DataFrame, keys: Keys = CITY, patience: int = DEFAULT
         "early IS NOT NULL AS stopped_early",
         "final.position - stop.position AS n_ignored",
     )
+
+
+def training_progress(
+    epochs: DataFrame, keys: Keys = CITY, keeps: Keys = (), patience: int = DEFAULT_TRAINING.patience
+) -> DataFrame:
+    """Where each training stands: its latest and best epoch, the patience used, and its ``status``.
+
+    Epochs also need their run's ``max_epochs``, ``train_samples`` and ``keeps``. Those after an early stop do
+    not count, and lost ones are not filled in.
+    """
+    epochs = materialize(epochs)
+    counted = attach(epochs, early_stopping(epochs, keys, patience), keys).where("epoch <= stop_epoch")
+    seconds = F.when(finite("seconds") > 0, F.col("seconds"))
+    speed = (F.col("train_samples") / seconds).alias("samples_per_second")
+    latest = F.struct("epoch", *[finite(name).alias(name) for name in ("train_loss", "val_loss")], speed)
+    runs = counted.groupBy(*keys, "best_epoch", "best_val_loss", "stopped_early").agg(
+        *[F.max(name).alias(name) for name in (*keeps, "max_epochs")],
+        F.count("*").alias("n_epochs"),
+        F.max(latest).alias("latest"),
+        F.expr("int(count_if(best_epoch IS NULL OR epoch > best_epoch)) AS patience_used"),
+        F.zeroifnull(F.sum(seconds)).alias("total_seconds"),
+    )
+    status = "CASE WHEN stopped_early THEN 'stopped_early' WHEN latest.epoch >= max_epochs THEN 'finished' END"
+    return runs.selectExpr(
+        *(*keys, *keeps, "max_epochs", "n_epochs", "latest.*", "best_epoch", "best_val_loss"),
+        *("patience_used", "total_seconds", f"coalesce({status}, 'running') AS status"),
+    )

@@ -15,7 +15,7 @@ from hazecast.plans.ingest import FILE_KEY, ReadingsStore
 from hazecast.session import scratch_path
 from hazecast.sources.store import Table
 from hazecast.sources.tables import read_table
-from hazecast.streaming import errors, files, readings
+from hazecast.streaming import errors, files, readings, training
 from hazecast.streaming.runner import replay
 
 _READINGS_PER_PARTITION = 100_000
@@ -69,3 +69,11 @@ def stream_error_metrics(spark: SparkSession, folder: str, deliveries: int = 3)
     table = errors.running_errors_table(spark, scratch_path(spark, "stream"))
     replay(spark, folder, "saved_forecasts", "ts", lambda new: errors.keep_running_errors(new, table), deliveries)
     return table.read()
+
+
+def stream_training_progress(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
+    """Each training's latest epoch, losses, speed and used patience, as its epochs are logged."""
+    table = training.training_progress_table(spark, scratch_path(spark, "stream"))
+    job = partial(training.keep_training_progress, table=table, runs=read_table(spark, folder, "saved_runs"))
+    replay(spark, folder, "saved_epochs", "epoch", job, deliveries)
+    return table.read()

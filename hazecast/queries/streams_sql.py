@@ -1,5 +1,6 @@
 """What the streaming jobs' tables hold in the end, in DuckDB SQL over the whole input."""
 
+from hazecast.queries.reports_sql import EARLY_STOPPING
 from hazecast.queries.series_sql import CLEAN
 
 STREAM_CITY_MEANS = f"""{CLEAN}
@@ -29,3 +30,20 @@ FROM (SELECT *, IF(isfinite(actual) AND isfinite(prediction), actual - predictio
       FROM saved_forecasts)
 GROUP BY ALL
 """
+
+STREAM_TRAINING_PROGRESS = f"""
+WITH stops AS ({EARLY_STOPPING}),
+counted AS (
+    SELECT *, IF(isfinite(seconds) AND seconds > 0, seconds, NULL) AS spent
+    FROM saved_epochs JOIN stops USING (run_id) LEFT JOIN saved_runs USING (run_id) WHERE epoch <= stop_epoch),
+totals AS (
+    SELECT run_id, count(*) AS n_epochs, count_if(best_epoch IS NULL OR epoch > best_epoch)::INT AS patience_used,
+           coalesce(sum(spent), 0) AS total_seconds
+    FROM counted GROUP BY run_id)
+SELECT run_id, city, max_epochs, n_epochs, epoch, IF(isfinite(train_loss), train_loss, NULL) AS train_loss,
+       IF(isfinite(val_loss), val_loss, NULL) AS val_loss, train_samples / spent AS samples_per_second,
+       best_epoch, best_val_loss, patience_used, total_seconds,
+       CASE WHEN patience_used = 15 THEN 'stopped_early' WHEN epoch >= max_epochs THEN 'finished'
+            ELSE 'running' END AS status
+FROM counted JOIN totals USING (run_id) WHERE epoch = stop_epoch
+"""

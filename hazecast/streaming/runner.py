@@ -42,13 +42,14 @@ def replay(
     deliveries: int = 3,
     columns: Sequence[str] = ("*",),
 ) -> None:
-    """Backfill a streaming job from a stored table, in order of its ``arrival`` column.
+    """Backfill a streaming job from a stored table, in order of its ``arrival`` column, a time or a number.
 
     One write cuts the table's ``columns`` into deliveries of about equal size. After each has appeared,
     the job is started from its saved progress, catches up and stops, as it would under a scheduler.
     """
     rows, home = read_table(spark, folder, table).select(*columns), Folder(spark, scratch_path(spark, "replay"))
-    day = F.coalesce(F.unix_date(F.col(arrival).cast("date")), F.lit(0))
+    is_time = dict(rows.dtypes)[arrival].startswith("timestamp")
+    day = F.zeroifnull(F.unix_date(F.col(arrival).cast("date")) if is_time else F.col(arrival))
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01) if shares else []
     delivery = sum(((day > cut).cast("int") for cut in cuts), F.lit(0))

@@ -47,7 +47,7 @@ def test_a_rerun_replaces_only_its_own_cities(hazecast, checkpointed, home):
     before = files_under(home / "out")
     assert len(hazecast(f"run --root @/data/landing --dest @/out {TINY} --cities A --seed 1")) == 2
     rewritten = before.keys() ^ files_under(home / "out").keys()
-    assert any("checkpoints/weights/city=A" in path for path in rewritten)
+    assert any("checkpoints/runs/city=A" in path for path in rewritten)
     assert not any("city=B" in path for path in rewritten)
 
 
@@ -65,6 +65,10 @@ def test_monitoring_refreshing_and_promoting_what_train_has_saved(hazecast, cons
     assert len(hazecast(f"train {READINGS} {TINY} --cities A --dest @/trained")) == 1
     store = "--checkpoints @/trained/checkpoints --cities A"
     assert hazecast(f"monitor {store} {READINGS} --dest @/monitored") == []
+    (followed,) = hazecast("follow --training @/trained --dest @/followed")
+    assert (followed.city, followed.epoch, followed.status) == ("A", 1, "finished") and followed.samples_per_second > 0
+    assert [(row.version, row.usable) for row in hazecast(f"runs {store} --at 2999-01-01")] == [(1, True)]
+    assert len(hazecast(f"explain {store} {READINGS} --dest @/explained")) == 29
     assert [row.city for row in hazecast(f"promote {store} {READINGS} --dest @/promoted")] == ["A"]
     (forecast,) = hazecast(f"refresh-forecasts {store} {ARCHIVE} --number 7 --dest @/recurring")
     assert (forecast.city, forecast.ts, forecast.last_pass) == ("A", START + 300 * HOUR, 7)
@@ -103,3 +107,8 @@ def test_watching_an_inbox(hazecast, tmp_path):
 def test_running_a_ready_made_query(spark, hazecast, odd_folder, tmp_path):
     rows = hazecast(f"query catalog_entries --tables {odd_folder} --output {tmp_path}/result")
     assert len(rows) == spark.read.parquet(f"{tmp_path}/result").count() == 7
+
+
+def test_a_training_query_trains_only_the_named_cities(hazecast, odd_folder):
+    (row,) = hazecast(f"query shared_lstm_train --tables {odd_folder} {TINY} --cities Gappy")
+    assert row.pooled_n_train == row.n_train

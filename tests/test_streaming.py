@@ -4,17 +4,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from hazecast import TrainingSettings
 from hazecast.folders import Folder
+from hazecast.operators.dataset import Dataset
 from hazecast.plans.ingest import ReadingsStore
+from hazecast.plans.training import lstm_train
 from hazecast.queries import streams_sql
 from hazecast.session import scratch_path
 from hazecast.sources.store import Table
 from hazecast.sources.tables import read_table
-from hazecast.streaming import errors, files, readings
+from hazecast.streaming import errors, files, readings, training
 from hazecast.streaming.runner import read_stream
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, files_under
-from tests.made_up import HOUR, START, frame, reading, regular
+from tests.made_up import HOUR, START, frame, reading, regular, run, wave
 
 JOBS = {
     "means": ("readings", readings.city_means_table, readings.keep_city_means, streams_sql.STREAM_CITY_MEANS),
@@ -96,3 +99,35 @@ def test_one_late_reading_rewrites_one_small_partition(spark, tmp_path):
     assert spark.read.parquet(f"{table.folder.path}/{rewritten}").count() == 24
     assert_same_rows(table.read().where("value != 1").select("city", "ts", "value"), [("A", START + 30 * HOUR, 2.0)])
     assert table.read().count() == 480
+
+
+def test_late_epochs_bring_about_and_undo_a_stop_and_a_replayed_batch_doubles_nothing(spark, tmp_path, monkeypatch):
+    inbox, table = str(tmp_path / "inbox"), training.training_progress_table(spark, str(tmp_path))
+    runs, upsert = frame(spark, "saved_runs", [run(1, "A")]), Table.upsert
+
+    def deliver(losses):
+        frame(spark, "saved_epochs", [(1, *loss, loss[1], 2.0) for loss in losses]).write.parquet(inbox, "append")
+        training.keep_training_progress(read_stream(spark, inbox, "saved_epochs"), table, runs).awaitTermination()
+        return table.read().select("n_epochs", "epoch", "best_epoch", "patience_used", "status").collect()
+
+    def stop_between_the_two_writes(target, *arguments):
+        if target is table:
+            raise OSError("stopped on purpose")
+        upsert(target, *arguments)
+
+    assert deliver([(epoch, 5.0) for epoch in range(1, 18) if epoch not in (3, 9)]) == [(15, 17, 1, 14, "running")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patch.setattr(Table, "upsert", stop_between_the_two_writes)
+        deliver([(3, 6.0)])
+    assert deliver([(18, 1.0)]) == [(16, 17, 1, 15, "stopped_early")]
+    assert deliver([(9, 4.0)]) == [(18, 18, 18, 0, "running")]
+
+
+def test_a_training_is_followed_from_save_to_save(spark, tmp_path):
+    dataset, dest = Dataset(frame(spark, "readings", regular("A", wave(300)))), str(tmp_path)
+    settings, table = TrainingSettings(hidden_size=2, max_epochs=3), training.training_progress_table(spark, dest)
+    for epoch, status in ((1, "running"), (3, "finished")):
+        losses = lstm_train(dataset, dest, settings, stop_after=epoch).models.first().val_loss
+        training.keep_training_progress(training.epochs_of_training(spark, dest), table).awaitTermination()
+        shown = table.read().select("city", "n_epochs", "val_loss", "status")
+        assert_same_rows(shown, [("A", epoch, losses[-1], status)])
