@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from hazecast.session import materialize, run_together
 from hazecast.settings import FIRST_YEAR, LAST_YEAR, Keys
 from hazecast.sources.archive import Archive
 from hazecast.sources.file_tree import FileTree
-from hazecast.sources.gzip_csv import TEXT_COLUMNS, ParsedFiles, inspect_files, parse_files
+from hazecast.sources.gzip_csv import TEXT_COLUMNS, Opener, ParsedFiles, inspect_files, parse_files
 from hazecast.sources.store import Table
 
 FILE_KEY: Keys = (*SENSOR_YEAR, "file_path")
@@ -31,14 +31,20 @@ class FileSet:
     """A ``listing`` of sensor files, and how to ``fetch`` the content of some of its rows.
 
     With the two kept apart, files are chosen by joins on narrow rows, and their bytes are not shuffled.
+    With an ``opener``, ``fetch`` gives the ``sha256`` itself and may leave out the content of large files.
     """
 
     listing: DataFrame
     fetch: Callable[[DataFrame], DataFrame]
+    opener: Opener | None = None
 
     def contents(self, rows: DataFrame | None = None) -> DataFrame:
         """The given rows of the listing, or all, with ``content`` and its ``sha256``."""
-        return self.fetch(self.listing if rows is None else rows).withColumn("sha256", F.sha2("content", 256))
+        fetched = self.fetch(self.listing if rows is None else rows)
+        return fetched if self.opener else fetched.withColumn("sha256", F.sha2("content", 256))
+
+    def parse(self, text_columns: Sequence[str] = TEXT_COLUMNS) -> ParsedFiles:
+        return parse_files(self.contents(), text_columns, self.opener)
 
 
 def landed_files(
@@ -49,7 +55,7 @@ def landed_files(
     data_files = with_path_fields(listing.select("file_path")).where("city IS NOT NULL")
     if years:
         data_files = data_files.where(F.col("year").between(*years))
-    return FileSet(data_files.withColumn("object_key", F.lit(None).cast("string")), tree.read)
+    return FileSet(data_files.withColumn("object_key", F.lit(None).cast("string")), tree.read_small, tree.opener)
 
 
 def archive_files(
@@ -88,7 +94,7 @@ class ReadingsStore:
 
     def load(self, files: FileSet) -> ParsedFiles:
         """Replace the sensor-years that ``files`` fall in, and leave all others alone."""
-        parsed = parse_files(files.contents())
+        parsed = files.parse()
         self._store(parsed, SENSOR_YEAR, lambda: self.readings.replace(parsed.records, parsed.files))
         return parsed
 
@@ -106,11 +112,11 @@ class ReadingsStore:
         listing = materialize(listing)
         same = files.contents(listing.where("held_sha256 IS NOT NULL")).where("sha256 = held_sha256")
         changed = listing.join(same.select("file_path"), "file_path", "anti").drop("held_sha256")
-        return self.replace_files(FileSet(changed, files.fetch))
+        return self.replace_files(replace(files, listing=changed))
 
     def replace_files(self, files: FileSet) -> ParsedFiles:
         """Put the records of ``files`` in place of whatever their paths had given before."""
-        parsed = parse_files(files.contents())
+        parsed = files.parse()
         if not parsed.files.isEmpty():
             self._store(parsed, FILE_KEY, lambda: self.readings.upsert(parsed.records, FILE_KEY, parsed.files))
         return parsed
@@ -139,7 +145,7 @@ def readings_scan(
 
     Unreadable files give no rows and are listed in ``<dest>/quarantine``.
     """
-    parsed = parse_files(landed_files(FileTree(spark, root), cities).contents().drop("sha256"), text_columns)
+    parsed = landed_files(FileTree(spark, root), cities).parse(text_columns)
     ReadingsStore(spark, dest).quarantine.replace(parsed.unreadable(), parsed.files)
     return parsed
 

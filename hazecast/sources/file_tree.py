@@ -10,11 +10,13 @@ Listings undo both, and all other names stay as they are.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ _FILLER, _OWN_FILE = "%-", "/%="
 _RESERVED_PART = re.compile(r"(?<![^/])(?:\.{0,2}|%=)(?:%-)*(?![^/])")
 # This much of a stored listing is a few thousand files, however large the tree.
 _LISTED_BYTES_PER_TASK = 64 * 1024
+_ROW_BYTES = 8 << 20
+_READ_BYTES = 1 << 16
 # These show a file only once it is complete, and have no folders to create.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
@@ -101,10 +105,22 @@ class FileTree:
         contents = expand_rows(spread, read, [path], files.columns, "content binary, error string")
         return contents if keep_errors else contents.drop("error")
 
+    def _measured(self, files: DataFrame, most_bytes: int) -> DataFrame:
+        measure, adds = partial(_measure, self.opener, most_bytes), "content binary, n_bytes bigint, sha256 string"
+        return expand_rows(spread_files(files, "file_path"), measure, ["file_path"], files.columns, adds)
+
+    def read_small(self, files: DataFrame) -> DataFrame:
+        """Add each file's ``sha256`` and its ``content``, which is null if it is better read by :attr:`opener`."""
+        return self._measured(files, _ROW_BYTES).drop("n_bytes")
+
     def digests(self, files: DataFrame) -> DataFrame:
         """``(file_path, n_bytes, sha256)`` of files as they stand."""
-        contents = self.read(files.select("file_path"))
-        return contents.selectExpr("file_path", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS sha256")
+        return self._measured(files.select("file_path"), 0).drop("content")
+
+    @property
+    def opener(self) -> Callable[[str], BinaryIO]:
+        """Opens a file by its path inside a task."""
+        return partial(_open, self.filesystem, self.root)
 
     def write(self, files: DataFrame) -> DataFrame:
         """Write each row's ``content`` now, and return the rows with an ``error`` text, null on success.
@@ -166,18 +182,29 @@ def files_below(filesystem: fs.FileSystem, root: str, folder: str | None) -> Ite
     return ((path, size, time) for path, _, size, time in _descend(filesystem, root, True, folder, True))
 
 
-def read_file(filesystem: fs.FileSystem, root: str, path: str) -> bytes:
-    return _get(filesystem, _stored_path(root, path))
-
-
-def _get(filesystem: fs.FileSystem, path: str) -> bytes:
+def _open(filesystem: fs.FileSystem, root: str, path: str) -> BinaryIO:
+    stored = _stored_path(root, path)
     try:
-        with filesystem.open_input_stream(path, compression=None) as stream:
-            return stream.read()
+        return filesystem.open_input_stream(stored, compression=None)
     except OSError:
-        if not filesystem.get_file_info(path + _OWN_FILE).is_file:
+        if not filesystem.get_file_info(stored + _OWN_FILE).is_file:
             raise
-    return _get(filesystem, path + _OWN_FILE)
+    return filesystem.open_input_stream(stored + _OWN_FILE, compression=None)
+
+
+def read_file(filesystem: fs.FileSystem, root: str, path: str) -> bytes:
+    with _open(filesystem, root, path) as stream:
+        return stream.read()
+
+
+def _measure(opener: Callable[[str], BinaryIO], most_bytes: int, path: str) -> Iterator[tuple]:
+    kept, size, digest = [], 0, hashlib.sha256()
+    with opener(path) as stream:
+        while piece := stream.read(_READ_BYTES):
+            digest.update(piece)
+            if (size := size + len(piece)) <= most_bytes:
+                kept.append(piece)
+    yield b"".join(kept) if size <= most_bytes else None, size, digest.hexdigest()
 
 
 def _read(filesystem: fs.FileSystem, root: str, keep_errors: bool, path: str) -> Iterator[tuple]:

@@ -14,8 +14,9 @@ import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +36,14 @@ REQUIRED_COLUMNS = ("datetime", "parameter", "value")
 
 _VERDICT = "status string, reason string, header array<string>, n_records bigint, n_short bigint"
 _NO_HEADER = "there is no header"
-_GZIP_ERRORS = (OSError, EOFError, zlib.error)
+_GZIP_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error)
 _TEXT_AT_ONCE = 4 << 20
 # Records leave their task in parts of at most this many.
 _PART_RECORDS = 10_000
 
 # A file's status, the reason if it is not "ok", and its text.
 Unpacked = tuple[str, str | None, bytes]
+Opener = Callable[[str], BinaryIO]
 
 
 def _checked(text: bytes) -> Unpacked:
@@ -63,11 +65,11 @@ def _unpack(content: bytes) -> Unpacked | None:
     return _checked(text) if len(text) < _TEXT_AT_ONCE else None
 
 
-def _groups(contents: Iterable[bytes]) -> Iterator[list[Unpacked] | bytes]:
-    """Consecutive small files together, and each large one as it came."""
+def _groups(contents: Iterable[bytes | str]) -> Iterator[list[Unpacked] | bytes | str]:
+    """Consecutive small files together, and each large one as it came: as its bytes or as its path."""
     group, size = [], 0
     for content in contents:
-        if file := _unpack(content):
+        if file := not isinstance(content, str) and _unpack(content):
             group.append(file)
             size += len(file[2])
         if group and (not file or size >= _TEXT_AT_ONCE):
@@ -130,11 +132,11 @@ def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
 
 
-def _streamed(content: bytes, columns: Sequence[str]) -> Iterator[dict]:
+def _streamed(packed: BinaryIO, columns: Sequence[str]) -> Iterator[dict]:
     """A large file's parts with their ``records``, and then one with the verdict."""
     verdict, header, counts = {"status": "bad_csv", "reason": _NO_HEADER}, b"", np.zeros(2, np.int64)
     try:
-        with gzip.open(io.BytesIO(content)) as stream:
+        with packed, gzip.open(packed) as stream:
             for text in whole_records(stream, _TEXT_AT_ONCE):
                 if verdict.get("reason") not in (None, _NO_HEADER):
                     continue
@@ -155,7 +157,7 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _read(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _read(files: DataFrame, columns: Sequence[str], opener: Opener | None = None) -> DataFrame:
     """``content`` replaced by the verdict and, if ``columns`` are wanted, by parts with their ``records``."""
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_VERDICT)])
     if columns:
@@ -171,15 +173,18 @@ def _read(files: DataFrame, columns: Sequence[str]) -> DataFrame:
             cells = [*(column.take(file) for column in cells), *part, pa.nulls(len(file))]
         yield cells
 
-    def read_large(others: pa.RecordBatch, content: bytes) -> Iterator[list]:
-        ticket, added = {"ticket": hashlib.sha256(content).digest()}, target.names[others.num_columns :]
-        for part in _streamed(content, columns):
+    def read_large(others: pa.RecordBatch, file: bytes | str) -> Iterator[list]:
+        packed, identity = (opener(file), file.encode()) if isinstance(file, str) else (io.BytesIO(file), file)
+        ticket, added = {"ticket": hashlib.sha256(identity).digest()}, target.names[others.num_columns :]
+        for part in _streamed(packed, columns):
             yield [*others.columns, *(pa.repeat((part | ticket).get(name), 1) for name in added)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.drop_columns("content")
-            for group in _groups(content.as_py() for content in batch["content"]):
+            others, contents = batch.drop_columns("content"), batch["content"]
+            if opener:
+                contents = (own if own.is_valid else path for own, path in zip(contents, batch["file_path"]))
+            for group in _groups(content.as_py() for content in contents):
                 reader, n_files = (read_small, len(group)) if isinstance(group, list) else (read_large, 1)
                 for cells in reader(others[:n_files], group):
                     yield pa.record_batch(cells, names=target.names).cast(target)
@@ -208,13 +213,16 @@ class ParsedFiles:
         return self.files.where("status != 'ok'")
 
 
-def parse_files(files: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> ParsedFiles:
+def parse_files(
+    files: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS, opener: Opener | None = None
+) -> ParsedFiles:
     """Unpack each file's ``content`` once. Its other columns are kept on both outputs.
 
     ``text_columns`` and the number ``value`` are matched by exact header name; of a repeated name the
-    first counts. An absent column, a field that a short record lacks and an empty field are null.
+    first counts. An absent column, a field that a short record lacks and an empty field are null. With an
+    ``opener``, a file without ``content`` is streamed from its ``file_path``, and never held whole.
     """
-    keeps, parts = files.drop("content").columns, materialize(_read(files, (*text_columns, "value")))
+    keeps, parts = files.drop("content").columns, materialize(_read(files, (*text_columns, "value"), opener))
     verdicts, record = parts.where("has_verdict"), F.col("record")
     if not (revoked := verdicts.where("ticket IS NOT NULL AND status != 'ok'").select("ticket")).isEmpty():
         parts = attach(parts, revoked, ["ticket"], "anti")

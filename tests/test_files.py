@@ -1,6 +1,7 @@
 """Reading sensor files and file trees. The damaged files are made up for these tests."""
 
 import tracemalloc
+from io import BytesIO
 from itertools import zip_longest
 from unittest.mock import patch
 
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazecast.sources import csv_text, gzip_csv
+from hazecast.sources import csv_text, file_tree, gzip_csv
 from hazecast.sources.file_tree import FileTree
 from tests import brute_force
 from tests.compare import assert_same_rows, files_under
@@ -37,7 +38,7 @@ def test_any_text_is_split_as_by_hand(texts, in_tiny_blocks):
 def test_any_text_is_read_piece_by_piece_as_by_hand(first_line, texts, piece_bytes):
     content = packed(first_line + "".join(texts))
     with patch.object(gzip_csv, "_TEXT_AT_ONCE", piece_bytes):
-        *parts, verdict = gzip_csv._streamed(content, "abc")
+        *parts, verdict = gzip_csv._streamed(BytesIO(content), "abc")
     status, header, expected = brute_force.read_file(content)
     assert verdict["status"] == status
     if status == "ok":
@@ -49,7 +50,7 @@ def test_any_text_is_read_piece_by_piece_as_by_hand(first_line, texts, piece_byt
 
 def test_memory_does_not_grow_with_the_text_of_a_file(monkeypatch):
     def peak(n_records):
-        content = packed("remark,value\n" + '"two\nlines",1\n' * n_records)
+        content = BytesIO(packed("remark,value\n" + '"two\nlines",1\n' * n_records))
         tracemalloc.start()
         assert sum(len(part.get("records", ())) for part in gzip_csv._streamed(content, ["value"])) == n_records
         _, most = tracemalloc.get_traced_memory()
@@ -91,18 +92,23 @@ def test_a_large_file_comes_through_whole_or_not_at_all(spark, n):
     assert sorted(row.value for row in parsed.records.collect()) == list(range(n))
 
 
-def test_records_that_left_a_streamed_file_are_taken_back_if_its_end_is_bad(spark, monkeypatch):
+def test_records_that_left_a_streamed_file_are_taken_back_if_its_end_is_bad(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(gzip_csv, "_TEXT_AT_ONCE", 10_000)
     content, wide = sensor_file(range(2_000)), packed("1,2,3,4\n")
     files = {"small": sensor_file([5]), "whole": content, "cut": content[:-3], "wide": content + wide}
     files = frame(spark, FILES, (files | {"wide and cut": (content + wide + content)[:-3], "empty": b""}).items())
     verdicts = [("small", "ok", 1), ("whole", "ok", 2_000), ("wide", "bad_csv", None)]
     verdicts += [(name, "bad_gzip", None) for name in ("cut", "wide and cut", "empty")]
-    parsed = gzip_csv.parse_files(files.coalesce(1))
-    for found in (parsed.files, gzip_csv.inspect_files(files)):
-        assert_same_rows(found.select("file_path", "status", "n_records"), verdicts)
+    assert_same_rows(gzip_csv.inspect_files(files).select("file_path", "status", "n_records"), verdicts)
+
+    monkeypatch.setattr(file_tree, "_ROW_BYTES", 1_000)
+    tree = FileTree(spark, str(tmp_path / "tree")).unpack(files)
+    rows = tree.read_small(tree.list())
+    assert_same_rows(rows.where("content IS NOT NULL").select("file_path"), [("small",), ("empty",)])
     expected = [("small", 5.0), *(("whole", float(value)) for value in range(2_000))]
-    assert_same_rows(parsed.records.select("file_path", "value"), expected)
+    for parsed in (gzip_csv.parse_files(files.coalesce(1)), gzip_csv.parse_files(rows, opener=tree.opener)):
+        assert_same_rows(parsed.files.select("file_path", "status", "n_records"), verdicts)
+        assert_same_rows(parsed.records.select("file_path", "value"), expected)
 
 
 def test_other_columns_can_be_kept(spark):
