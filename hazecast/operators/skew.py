@@ -97,11 +97,6 @@ def _has_large_group(rows: DataFrame, keys: Keys) -> bool:
     return measured[tuple(keys)] > _limit(rows, GROUP_ROWS)
 
 
-def _with_group(rows: DataFrame, keys: Keys) -> DataFrame:
-    """In a struct, null keys join like any other."""
-    return rows.withColumn("_group", F.struct(*keys))
-
-
 def _running(
     rows: DataFrame,
     keys: Keys,
@@ -124,15 +119,16 @@ def _running(
     # row per piece meets the others, to learn what the earlier pieces add up to.
     ranged = rows.repartitionByRange(*keys, *order, _row_hash(rows))
     pieces = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
-    pieces, group = _with_group(pieces, keys), Window.partitionBy("_group")
+    # In a struct, null keys join like any other.
+    pieces, group = pieces.withColumn("_key", F.struct(*keys)), Window.partitionBy("_key")
     earlier = group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        pieces.groupBy("_group", "_piece")
+        pieces.groupBy("_key", "_piece")
         .agg(aggregate(value).alias("_own"))
         .withColumns({"_carry": aggregate("_own").over(earlier), "_total": aggregate("_own").over(group)})
     )
-    running = combine(F.col("_carry"), so_far("_group", "_piece"))
-    return pieces.join(carried, ["_group", "_piece"]).select(*rows.columns, running.alias("_running"), "_total")
+    running = combine(F.col("_carry"), so_far("_key", "_piece"))
+    return pieces.join(carried, ["_key", "_piece"]).select(*rows.columns, running.alias("_running"), "_total")
 
 
 def _running_count(rows: DataFrame, keys: Keys, order: Order, weight: Column) -> DataFrame:
@@ -191,7 +187,7 @@ def _bracketed_quantiles(
     """
     edges = [min(max(p + side * 3 / _SKETCH_PARTS, 0.0), 1.0) for p in quantiles.values() for side in (-1, 1)]
     sketch = F.when(F.count("*") >= _SKETCH_PARTS, F.percentile_approx(column, edges, _SKETCH_PARTS))
-    grouped = _with_group(values, keys)
+    grouped = values.withColumn("_group", F.struct(*keys))
     sketched = materialize(grouped.groupBy("_group").agg(*beside, sketch.alias("_edges")))
 
     value, brackets = F.col(column), [(F.col("_edges")[at], F.col("_edges")[at + 1]) for at in range(0, len(edges), 2)]
