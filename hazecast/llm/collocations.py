@@ -36,6 +36,7 @@ _FOLDED = bytes.maketrans(
     (string.ascii_uppercase + _STOPS + _BLANKS).encode(),
     (string.ascii_lowercase + "\n" * len(_STOPS) + " " * len(_BLANKS)).encode(),
 )
+_BYTES_PER_WINDOW = 32
 _PROBES_PER_PARTITION = 64
 _PROBE_BYTES = 96
 # The most borders to broadcast, of about a probe's size each. Beyond that partitions grow; counts stay the same.
@@ -73,6 +74,11 @@ class _Subtree:
         self.trie, self._longest = HatTrie(longest, burst_keys), longest
         self._words = pa.array([b""], pa.large_binary())
 
+    @property
+    def size(self) -> int:
+        """The windows held, or what their words weigh in windows if they are very long."""
+        return self.trie.size and max(self.trie.size, self._words.nbytes // _BYTES_PER_WINDOW)
+
     def add(self, texts: pa.Array) -> None:
         data = np.frombuffer(b"\n".join([b"", *as_bytes(texts), b""]).translate(_FOLDED), np.uint8)
         is_stop = data == ord("\n")
@@ -161,8 +167,8 @@ def phrase_counts(
         subtrees, deal = defaultdict(lambda: _Subtree(longest, limits.burst_keys)), load().deal
 
         def spill_beyond(keys: int) -> Iterator[pa.RecordBatch]:
-            while sum(subtree.trie.size for subtree in subtrees.values()) > keys:
-                largest = max(subtrees, key=lambda name: subtrees[name].trie.size)
+            while sum(subtree.size for subtree in subtrees.values()) > keys:
+                largest = max(subtrees, key=lambda name: subtrees[name].size)
                 yield deal(largest, subtrees.pop(largest).spill(), strides[0])
 
         for batch in batches:

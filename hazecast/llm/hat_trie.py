@@ -14,6 +14,7 @@ import numpy as np
 BURST_KEYS = 1 << 15
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MOST_SLOTS_PER_KEY = 12
 _NO_ID = 1 << 32
 
 Entries = tuple[np.ndarray, np.ndarray]
@@ -30,12 +31,19 @@ class _Container:
         return self._keys.take(used, axis=1), self._counts.take(used)
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Make room as if all keys were new, and give it back if most of them were repeats."""
         if 2 * (self.size + len(counts)) > len(self._counts):
-            held_keys, held_counts = self.entries()
-            keys, counts = np.hstack([held_keys, keys]), np.r_[held_counts, counts]
-            slots = 1 << (3 * len(counts)).bit_length()
-            self.size, self._keys, self._counts = 0, np.zeros((len(keys), slots), np.uint32), np.zeros(slots, np.int64)
+            self._resize(self.size + len(counts))
+        self._insert(keys, counts)
+        if _MOST_SLOTS_PER_KEY * self.size < len(self._counts):
+            self._resize(self.size)
 
+    def _resize(self, n_keys: int) -> None:
+        (keys, counts), slots = self.entries(), 1 << (3 * n_keys + 1).bit_length()
+        self.size, self._keys, self._counts = 0, np.zeros((len(keys), slots), np.uint32), np.zeros(slots, np.int64)
+        self._insert(keys, counts)
+
+    def _insert(self, keys: np.ndarray, counts: np.ndarray) -> None:
         hashes, last = np.zeros(len(counts), np.uint64), len(self._counts) - 1
         for ids in keys:
             hashes = (hashes + ids) * _MULTIPLIER

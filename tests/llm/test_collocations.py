@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 from collections import Counter
@@ -57,6 +58,12 @@ def test_only_a_common_prefix_gets_nodes():
     assert (even.depth, skewed.depth) == (1, 3)
 
 
+def test_a_flood_of_one_key_leaves_no_large_table_behind():
+    trie = HatTrie(4)
+    trie.add(np.ones((4, 500_000), np.uint32), np.ones(500_000, np.int64))
+    assert trie.entries()[1].tolist() == [500_000] and len(pickle.dumps(trie)) < 2_000
+
+
 def test_runs_over_a_large_vocabulary_are_sorted_and_survive_packing_and_merging():
     words = pa.array([str(number).encode() for number in range(70_000)], pa.large_binary())
     ids = np.random.default_rng(0).choice([3, 20, 69_999, 100], (5, 3_000)).astype(np.uint32)
