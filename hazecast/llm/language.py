@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.batches import lists_by_row, ranges, records, scramble, shared, slices, text_function
-from hazecast.llm.columns import columns_except, content_hash, unused_name, whole_text, with_fields
+from hazecast.llm.columns import unused_name, whole_text, with_fields
 from hazecast.operators.skew import attach, salted_join
 from hazecast.session import materialize
 
@@ -226,16 +226,21 @@ def _stored_word_scores(words: DataFrame, by_feature: DataFrame, longest_gram: i
         feature = F.explode(text_function(lambda: features, "array<bigint>")("spelling"))
         return materialize(rows.select("word", feature.alias("feature")))
 
-    seen = spelled(words, [_WHOLE_WORD]).join(by_feature, "feature")
-    seen = materialize(seen.selectExpr("word", "gains", "repeated AS familiar"))
-    grams = spelled(words.join(seen, "word", "anti"), range(1, longest_gram + 1))
-    word = Window.partitionBy("word")
-    found = salted_join(grams, by_feature.where(F.col("order") != _WHOLE_WORD), ["feature"])
-    used = found.withColumn("longest", F.max("order").over(word)).where("order = longest")
-    gains = used.withColumn("n", F.count("*").over(word)).select("word", "n", F.inline("gains"))
-    means = gains.groupBy("word", "language").agg(F.expr("sum(gain / n) AS gain"))
-    unseen = means.groupBy("word").agg(F.collect_list(F.struct("language", "gain")).alias("gains"))
-    return materialize(unseen.withColumn("familiar", F.lit(False)).union(seen))
+    def by_grams(rows: DataFrame, orders: Sequence[int]) -> DataFrame:
+        word, grams = Window.partitionBy("word"), by_feature.where(F.col("order").isin(*orders))
+        found = salted_join(spelled(rows, orders), grams, ["feature"])
+        used = found.withColumn("longest", F.max("order").over(word)).where("order = longest")
+        gains = used.withColumn("n", F.count("*").over(word)).select("word", "n", F.inline("gains"))
+        means = gains.groupBy("word", "language").agg(F.expr("sum(gain / n) AS gain"))
+        scores = means.groupBy("word").agg(F.collect_list(F.struct("language", "gain")).alias("gains"))
+        return materialize(scores.withColumn("familiar", F.lit(False)))
+
+    seen = spelled(words, [_WHOLE_WORD]).join(by_feature.where(F.col("order") == _WHOLE_WORD), "feature")
+    scored = materialize(seen.selectExpr("word", "gains", "repeated AS familiar"))
+    # Nearly every unseen word has a known gram of the longest length, and is spared the shorter ones.
+    for orders in filter(None, ([longest_gram], range(1, longest_gram))):
+        scored = scored.union(by_grams(words.join(scored, "word", "anti"), orders))
+    return scored
 
 
 def _joined_results(evidence: DataFrame, by_feature: DataFrame, traits: pa.Table, longest_gram: int) -> DataFrame:
@@ -281,11 +286,12 @@ def _predictor_by_join(entries: DataFrame, traits: pa.Table, longest_gram: int,
     def predict(docs: DataFrame, text: str, name: str) -> DataFrame:
         evidence = docs.select(_digest(text), F.inline(F.array(weigh(text)))).where("has_letter")
         results = _joined_results(materialize(evidence.dropDuplicates(["digest"])), by_feature, traits, longest_gram)
-        row = F.struct(*columns_except(docs)).alias("row")
-        keyed = docs.select(_digest(text), content_hash(docs).alias("tie"), row)
+        # Under plain names no column can clash, and those that the caller drops stay out of the shuffle.
+        plain = {f"column_{number}": own for number, own in enumerate(docs.columns)}
+        keyed = docs.select(_digest(text), "*").toDF("digest", *plain)
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         found = attach(keyed, results, ["digest"], "left")
-        return found.select("row.*", F.coalesce("result", undetermined).alias(name))
+        return found.select(*plain, F.coalesce("result", undetermined)).toDF(*plain.values(), name)
 
     return predict
 
