@@ -26,7 +26,7 @@ from hazecast.llm.columns import ascii_lower, whole_text
 from hazecast.llm.hat_trie import BURST_KEYS, HatTrie
 from hazecast.llm.phrase_runs import PACKED_RUN, Run, Window
 from hazecast.llm.ranks import with_rank
-from hazecast.operators.skew import attach, first_rows
+from hazecast.operators.skew import attach, first_rows, salted_join
 from hazecast.session import materialize, shuffle_partitions
 
 UNDETERMINED = "und"
@@ -213,7 +213,7 @@ def score_phrases(counts: DataFrame, subsumed_percent: int = 80) -> DataFrame:
 
     def with_count(rows: DataFrame, phrase: str, name: str) -> DataFrame:
         parts = rows.selectExpr("* EXCEPT (phrase)", "phrase AS whole", f"{phrase} AS phrase")
-        found = attach(parts, counts, ["lang", "phrase"]).drop("phrase")
+        found = salted_join(materialize(parts), counts.hint("merge"), ["lang", "phrase"]).drop("phrase")
         return found.withColumnsRenamed({"whole": "phrase", "count": name})
 
     spans = candidates.selectExpr("*", "explode(sequence(2, size(words))) AS length").where("length < size(words)")
