@@ -104,7 +104,7 @@ def keep_bitmaps(
 
     n_lines = sizes.agg(F.sum("n_lines")).first()[0] or 0
     ranges = max(math.ceil(n_lines / lines_per_range), shuffle_partitions(docs.sparkSession))
-    dropped = _dropped(occurrences, ranges, lines_per_range, min_documents)
+    dropped = _dropped(occurrences, ranges, n_lines // ranges, min_documents)
     dropped = dropped.where("NOT is_first") if keep_first else dropped
     zeros = dropped.groupBy("document").agg(F.expr("sort_array(collect_list(position)) AS zeros"))
 
