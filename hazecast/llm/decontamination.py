@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import as_bytes, lists_by_row, ranges, records, scramble, shared, text_function
+from hazecast.llm.batches import as_bytes, lists_by_row, ranges, records, run_starts, scramble, shared, text_function
 from hazecast.llm.columns import columns_except, unused_name, whole_text
 from hazecast.session import materialize
 
 WINDOW_WORDS = 10
-PASS_BYTES = 4 << 20
+# The tables for this much benchmark text take about 150 MB.
+PASS_BYTES = 16 << 20
 
 # A-Z becomes a-z. Digits, small letters and all bytes outside ASCII stay, and the rest separates words.
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -50,21 +51,31 @@ def _hash(symbols: np.ndarray, last: np.ndarray, length: int, bits: int) -> np.n
     return (value >> np.uint64(64 - bits)).view(np.int64)
 
 
+def _distinct(symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start of one of each kind of window, and the number of every window's kind."""
+    kind, n_symbols = np.zeros(len(starts), np.int64), int(symbols.max()) + 1
+    for offset in range(length):
+        kind = np.unique(kind * n_symbols + symbols[starts + offset], return_inverse=True)[1]
+    examples = np.empty(kind.max() + 1, np.int32)
+    examples[kind] = starts
+    return examples, kind
+
+
 class PatternTable:
-    """Wu-Manber tables for the rows of ``patterns``, which are distinct and equally long."""
+    """Wu-Manber tables for distinct patterns: the ``length`` of ``symbols`` from each of ``starts``."""
 
-    def __init__(self, patterns: np.ndarray) -> None:
-        self.patterns, self.length = patterns, patterns.shape[1]
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> None:
+        self._symbols, self._starts, self.length = symbols, starts, length
         self._block = min(3, (self.length + 1) // 2)
-        self._bits = min(max(patterns.size.bit_length() + 2, 16), 26)
-        symbols, last = patterns.ravel(), np.arange(1, len(patterns) + 1) * self.length - 1
+        self._bits = min(max((len(starts) * length).bit_length() + 2, 16), 26)
+        last = starts + length - 1
 
         longest_shift = self.length - self._block + 1
         self._shifts = np.full(1 << self._bits, longest_shift, np.min_scalar_type(longest_shift))
         for shift in reversed(range(longest_shift)):
             self._shifts[_hash(symbols, last - shift, self._block, self._bits)] = shift
         keys = self._keys(symbols, last)
-        self._order = np.argsort(keys)
+        self._order = np.argsort(keys).astype(np.int32)
         self._buckets = keys[self._order]
 
     def _keys(self, symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -89,7 +100,7 @@ class PatternTable:
         stop, entry = ranges(np.searchsorted(self._buckets, keys), np.searchsorted(self._buckets, keys, "right"))
         first, pattern = last[stop] - self.length + 1, self._order[entry]
         for offset in range(self.length):
-            same = symbols[first + offset] == self.patterns[pattern, offset]
+            same = symbols[first + offset] == self._symbols[self._starts[pattern] + offset]
             first, pattern = first[same], pattern[same]
         return first, pattern
 
@@ -105,9 +116,10 @@ class _Index:
         for length in np.unique(lengths[lengths > 0]):
             items = np.flatnonzero(lengths == length)
             owner, first = ranges(bounds[items], bounds[items + 1] - length + 1)
-            patterns, pattern = np.unique(symbols[first[:, None] + np.arange(length)], axis=0, return_inverse=True)
-            owners = np.divmod(np.unique(pattern.ravel() * len(texts) + items[owner]), len(texts))
-            self._tables.append((PatternTable(patterns), *owners))
+            starts, pattern = _distinct(symbols, first, length)
+            pairs = np.sort(pattern * len(texts) + items[owner])
+            owners = np.divmod(pairs[run_starts(pairs)], len(texts))
+            self._tables.append((PatternTable(symbols, starts, int(length)), owners[0], owners[1].astype(np.int32)))
 
     def _symbols(self, words: pa.Array) -> np.ndarray:
         """Each word's number from 1, or 0 if no item has it."""

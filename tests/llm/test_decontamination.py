@@ -31,12 +31,13 @@ def test_the_search_finds_what_trying_every_position_finds(length, alphabet, siz
     windows = np.lib.stride_tricks.sliding_window_view(symbols, length)
     patterns = np.unique(windows[rng.integers(0, len(windows), 8)], axis=0)
     expected = np.argwhere((windows[:, None] == patterns).all(axis=2))
-    assert sorted(zip(*PatternTable(patterns).search(symbols))) == sorted(map(tuple, expected))
+    tables = PatternTable(patterns.ravel(), length * np.arange(len(patterns)), length)
+    assert sorted(zip(*tables.search(symbols))) == sorted(map(tuple, expected))
 
 
 def test_shifts_skip_positions_at_which_a_suffix_block_ends():
     symbols = np.tile(np.array([0] * 17 + [8, 9, 10], np.uint32), 1_000)
-    assert len(PatternTable(np.arange(1, 11, dtype=np.uint32)[None]).candidates(symbols)) < 500
+    assert len(PatternTable(np.arange(1, 11, dtype=np.uint32), np.array([0]), 10).candidates(symbols)) < 500
 
 
 @pytest.mark.parametrize("pass_bytes", [1 << 20, 40])
