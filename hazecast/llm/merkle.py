@@ -11,6 +11,7 @@ per leaf, no join has a hot key, and a source with most of the rows is spread li
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,13 +19,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.llm.ranks import with_rank
 from hazecast.operators.skew import attach, number_rows, salted_join
-from hazecast.session import materialize, scratch_path, write_parquet
+from hazecast.session import materialize, scratch_path, shuffle_partitions, write_parquet
 
 FAN_OUT = 3
 
 # Equal subtrees share a record, but only within this many neighbours, which bounds the requests for one record.
 _REGION_NODES = 1 << 16
+_LEAVES_PER_RUN = 500_000
+# The descent is stored after this many levels, so that plans stay small and a lost executor costs little.
+_LEVELS_AT_ONCE = 4
 _SEGMENTS = "array<struct<before: array<binary>, after: array<binary>>>"
 _RECORDS = "region bigint, digest binary, children array<binary>, tier string, level int"
 
@@ -122,10 +127,10 @@ class Manifest:
         spans = ", ".join(f"{self.fan_out**level}L" for level in range(max(height, 1)))
         passed = requests.selectExpr("*", f"posexplode(array({spans})) AS (level, span)")
         passed = passed.where("level > 0 AND level < height").selectExpr("tree", "index DIV span AS index", "level")
-        passed = materialize(passed.distinct(), ["level"])
+        passed, roots = materialize(passed.distinct(), ["level"]), materialize(roots.selectExpr("*", "0L AS index"))
 
         def entering(level: int) -> DataFrame:
-            return roots.where(f"height = {level}").selectExpr("tree", "0L AS index", "digest", "path")
+            return roots.where(f"height = {level}").select("tree", "index", "digest", "path")
 
         lone = requests.where("height = 0").join(entering(0), ["tree", "index"])
         reached = entering(height)
@@ -136,6 +141,7 @@ class Manifest:
             if level == 1:
                 return self._step(opened, requests).unionByName(lone)
             reached = self._step(opened, passed.where(f"level = {level - 1}").drop("level")).union(entering(level - 1))
+            reached = reached if level % _LEVELS_AT_ONCE else materialize(reached)
         return lone
 
     def prove(self, requests: DataFrame | None = None) -> DataFrame:
@@ -150,9 +156,9 @@ class Manifest:
         top = ["0L AS tree", f"{self.source_levels} AS height"]
         root = F.lit(self.root).cast("string")
         start = wanted.sparkSession.range(1).selectExpr(*top, f"CAST(array() AS {_SEGMENTS}) AS path")
-        trees = wanted.selectExpr(*top, "tree AS index", "height AS own_height").distinct()
+        trees = materialize(wanted.selectExpr(*top, "tree AS index", "height AS own_height").distinct())
         subroots = self._descend("sources", self.source_levels, start.withColumn("digest", F.unhex(root)), trees)
-        subroots = materialize(subroots.selectExpr("index AS tree", "own_height AS height", "digest", "path"))
+        subroots = subroots.selectExpr("index AS tree", "own_height AS height", "digest", "path")
 
         def readable(segment: Column) -> Column:
             return F.struct(*[F.transform(segment[side], _hex).alias(side) for side in ("before", "after")])
@@ -208,10 +214,13 @@ def build_manifest(
     sizes = materialize(hashed.groupBy("source").agg(F.count("*").alias("size")).withColumn("all", F.lit(0)))
     trees = number_rows(sizes, ["all"], ["source"], "tree", "n_trees")
     trees = materialize(trees.withColumns({"height": _height("size", fan_out), "top": _height("n_trees", fan_out)}))
-    row_levels, source_levels = (most or 0 for most in trees.agg(F.max("height"), F.max("top")).first())
+    n_rows, row_levels, source_levels = trees.agg(F.sum("size"), F.max("height"), F.max("top")).fillna(0).first()
 
     placed = attach(hashed, trees, ["source"]).select("tree", "height", "id", "digest", "serial")
-    leaves = materialize(number_rows(placed, ["tree"], ["id", "digest", "serial"], "index").drop("serial"))
+    runs = max(math.ceil(n_rows / _LEAVES_PER_RUN), shuffle_partitions(spark))
+    ranked = materialize(with_rank(placed, F.struct("tree", "id", "digest", "serial"), runs, "rank").drop("serial"))
+    leaves = attach(ranked, ranked.groupBy("tree").agg(F.min("rank").alias("first")), ["tree"])
+    leaves = leaves.withColumn("index", F.col("rank") - F.col("first"))
     below = _grow(leaves, row_levels, fan_out)
     sources = materialize(trees.join(_roots(below), "tree"))
     above = _grow(sources.selectExpr("0L AS tree", "top AS height", "tree AS index", "digest"), source_levels, fan_out)
