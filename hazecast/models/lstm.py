@@ -131,13 +131,14 @@ class _Layer:
     def __init__(self, steps: int, width: int, size: int, lanes: tuple[int, int], dtype: np.dtype, taped: bool):
         self._width, self._size, self._half = width, size, np.array(0.5, dtype)
         self._stacked = np.empty((steps + 1, width + size + 1, *lanes), dtype)
+        self._stacked[0, width:-1], self._stacked[:, -1] = 0, 1
         self.inputs, self._hidden = self._stacked[:-1, :width], self._stacked[1:, width:-1]
         # The gates o, i, f and g, then the last cell: the sigmoids adjoin, and i and f face what they multiply.
-        # Three terms follow. Without a tape, all steps use the same memory.
+        # Then come the terms i * g, f * last cell and tanh(cell). Without a tape, all steps use the same memory.
         states = np.empty((steps + 1 if taped else 1, 8 * size, *lanes), dtype)
         states = states if taped else as_strided(states, (steps + 1, *states.shape[1:]), (0, *states.strides[1:]))
         self._gates, self._terms = self._rows(states[:-1], (0, 5), (5, 8))
-        (self._cells,), self._stacked[0, width:-1], self._stacked[:, -1] = self._rows(states, (4, 5)), 0, 1
+        (self._cells,) = self._rows(states, (4, 5))
 
         z, sigmoids, factors, values, o = self._rows(self._gates, (0, 4), (0, 3), (1, 3), (3, 5), (0, 1))
         products = self._stacked.swapaxes(1, 2), z.swapaxes(1, 2)

@@ -59,19 +59,20 @@ def prepare_dataset(
     """
     folder = Folder(readings.sparkSession, dest)
     dataset = Dataset(readings, settings=settings).for_cities(cities)
+    series, members = run_together(folder.spark, lambda: dataset.series, lambda: dataset.members)
     by_city = {
-        "series": dataset.series.select("city", "ts", "idx", "value", "imputed", "split"),
+        "series": series.select("city", "ts", "idx", "value", "imputed", "split"),
         "scaler": scaler_rows(dataset.scaler),
         "rejected": history_status(dataset).where("status != 'ok'"),
     }
 
-    splits = dataset.members.withColumn("split", F.explode(F.lit(list(SPLITS))))
+    splits = members.withColumn("split", F.explode(F.lit(list(SPLITS))))
     chunks = _chunks_by_folder(dataset)
     name, samples = ("sequence_chunks", chunks) if packed else ("sequences", sliding_sequences(chunks))
     by_split = Table(folder / name, samples.schema, splits.columns)
     tables, _ = run_together(
         folder.spark,
-        lambda: write_tables(folder, by_city, dataset.members, bucketed=("scaler", "rejected")),
+        lambda: write_tables(folder, by_city, members, bucketed=("scaler", "rejected")),
         lambda: by_split.replace(samples, splits, arranged=True),
     )
     return tables | {name: by_split}

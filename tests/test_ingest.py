@@ -143,6 +143,15 @@ def test_a_stopped_merge_is_completed_and_spares_other_sensor_years(spark, tmp_p
     assert files_under(tmp_path / "readings/city=A/sensor_id=1/year=2023") == spared
 
 
+def test_a_merge_does_not_read_what_the_download_found_unchanged(spark, tmp_path):
+    catalog, store = sensor_catalog(spark, {"A": [1]}), ingest.ReadingsStore(spark, str(tmp_path))
+    done = download(table_archive(spark, {key(1, 2024, "a"): sensor_file([1])}), catalog, str(tmp_path))
+    assert store.merge(ingest.landed_files(done.tree), done.files).files.count() == 1
+    # Changed behind the download's back, which only a merge that reads the file can notice.
+    (tmp_path / "landing/A/Sensor_1/2024/a").write_bytes(sensor_file([2]))
+    assert store.merge(ingest.landed_files(done.tree), done.files).files.isEmpty()
+
+
 def test_streamed_files_end_up_as_downloaded_ones(spark, odd_folder):
     expected = []
     for path, (object_key, content) in brute_force.downloaded(odd_folder).items():
