@@ -9,6 +9,7 @@ its runs. Borders are quantiles of the windows, so the subtree of a very common
 from __future__ import annotations
 
 import math
+import re
 import string
 from bisect import bisect_right
 from collections import defaultdict
@@ -48,9 +49,9 @@ _RUNS = f"partition int, lang string, {PACKED_RUN}"
 class CountingLimits:
     """What bounds the memory of the counting tasks. None of these changes a count.
 
-    A trie takes ``slice_bytes`` of text at a time and spills beyond ``trie_keys`` windows. A partition merges
-    the windows of about ``partition_bytes`` of text. A run is cut into at most ``fan_out`` pieces at once, so
-    more partitions than that are reached through further rounds of merging and runs stay long.
+    A trie takes about ``slice_bytes`` at a time, also of one long text, and spills beyond ``trie_keys`` windows.
+    A partition merges the windows of about ``partition_bytes`` of text. A run is cut into at most ``fan_out`` pieces
+    at once, so more partitions than that are reached through further rounds of merging and runs stay long.
     """
 
     slice_bytes: int = 3 << 20
@@ -67,6 +68,20 @@ class CountingLimits:
 DEFAULT_LIMITS = CountingLimits()
 
 
+def _stretches(texts: pa.Array, size: int, longest: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The folded texts, cut between words about every ``size`` bytes, and how many bytes are each stretch's own.
+
+    The rest are the words that its last windows reach. A stretch begins and ends with a blank or a stop.
+    """
+    data = b"\n".join([b"", *as_bytes(texts), b""]).translate(_FOLDED)
+    cut_and_reach = re.compile(rb"([^ \n]*(?: +(?= ))?)(?: ++[^ \n]+){0,%d}" % (longest - 1))
+    start, last, step = 0, len(data) - 1, math.ceil(len(data) / max(round(len(data) / size), 1))
+    while start < last:
+        found = cut_and_reach.match(data, min(start + step, last))
+        yield np.frombuffer(data, np.uint8)[start : found.end() + 1], found.end(1) - start
+        start = found.end(1)
+
+
 class _Subtree:
     """The windows of one language. Words are numbered as they arrive, after the empty word."""
 
@@ -79,8 +94,8 @@ class _Subtree:
         """The windows held, or what their words weigh in windows if they are very long."""
         return self.trie.size and max(self.trie.size, self._words.nbytes // _BYTES_PER_WINDOW)
 
-    def add(self, texts: pa.Array) -> None:
-        data = np.frombuffer(b"\n".join([b"", *as_bytes(texts), b""]).translate(_FOLDED), np.uint8)
+    def add(self, data: np.ndarray, own_bytes: int) -> None:
+        """Count the windows that start in a stretch's own bytes."""
         is_stop = data == ord("\n")
         inside = ~is_stop & (data != ord(" "))
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -95,7 +110,8 @@ class _Subtree:
         follows[np.searchsorted(starts, np.flatnonzero(is_stop))] = False
         for earlier, later in zip(windows, windows[1:]):
             later[:-1] = earlier[1:] * follows[1:-1]
-        self.trie.add(windows, np.ones(n_words, np.int64))
+        n_own = np.searchsorted(starts, own_bytes)
+        self.trie.add(windows[:, :n_own], np.ones(n_own, np.int64))
 
     def spill(self) -> Run:
         return Run.of(self._words, *self.trie.entries())
@@ -174,8 +190,9 @@ def phrase_counts(
         for batch in batches:
             for name in batch["lang"].unique():
                 for some in slices(batch["text"].filter(pc.equal(batch["lang"], name)), limits.slice_bytes):
-                    subtrees[name.as_py()].add(some)
-                    yield from spill_beyond(limits.trie_keys)
+                    for stretch in _stretches(some, limits.slice_bytes, longest):
+                        subtrees[name.as_py()].add(*stretch)
+                        yield from spill_beyond(limits.trie_keys)
         yield from spill_beyond(0)
 
     def per_partition(runs: DataFrame, work, schema: str) -> DataFrame:

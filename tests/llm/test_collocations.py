@@ -1,6 +1,7 @@
 import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,28 @@ def test_counts_are_exact_through_bursts_spills_and_rounds_of_merging(spark, lon
     assert_same_rows(collocations.phrase_counts(docs, longest=longest, min_count=min_count, limits=limits), expected)
 
 
+@given(st.lists(st.text("aAbé  \t.\n", max_size=60), max_size=4), st.integers(1, 30), st.integers(1, 4))
+@settings(deadline=None, max_examples=300)
+def test_windows_across_the_cuts_of_a_text_count_once(texts, size, longest):
+    found = Counter()
+    for stretch in collocations._stretches(pa.array(texts, pa.string()), size, longest):
+        subtree = collocations._Subtree(longest, 20)
+        subtree.add(*stretch)
+        for batch in subtree.spill().prefix_counts(1) if subtree.size else ():
+            found.update({("aa", row["phrase"]): row["count"] for row in batch.to_pylist()})
+    assert found == plain_counts([(0, text, "aa") for text in texts], longest)
+
+
+def test_a_long_text_without_stops_takes_little_more_memory_than_its_bytes():
+    texts, subtree = pa.array(["a b c d e " * 1_000_000]), collocations._Subtree(4, 20)
+    tracemalloc.start()
+    for stretch in collocations._stretches(texts, 50_000, 4):
+        subtree.add(*stretch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert subtree.spill().counts.sum() == 5_000_000 and peak < 3 * texts.nbytes
+
+
 def test_a_common_prefix_is_shared_by_many_partitions(spark):
     texts = spark.range(4_000).selectExpr("'aa' AS lang", "concat('start of the ', id, ' end') AS text")
     borders = collocations._partitions(texts, 4, 2_000).borders["words"].to_pylist()
