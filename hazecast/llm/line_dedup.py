@@ -5,6 +5,7 @@ so that one pass over the stream sees a line's first occurrence, and its first i
 neighbours. What comes back is no text but a run-length compressed bitmap of the lines that each document keeps.
 
 A line that would crowd a range is cut by document over several. Only the counts of those parts meet again.
+A document that is repeated in very many rows sends its bitmap to several tasks, which share those rows.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from hazecast.session import materialize, shuffle_partitions
 
 MIN_DOCUMENTS = 10
 LINES_PER_RANGE = 2_000_000
+REPEATS_PER_TASK = 10_000
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _HASH = ("high", "low")
 _PROBES_PER_RANGE = 32
-# At most this many lines are cut over ranges, which bounds what is broadcast. Any other has a tiny share.
+# At most this many lines or documents are split, which bounds what is broadcast. Any other has a tiny share.
 _MOST_CROWDING = 100_000
 
 
@@ -86,7 +88,7 @@ def keep_bitmaps(
     keep_first: bool = False,
     lines_per_range: int = LINES_PER_RANGE,
 ) -> DataFrame:
-    """A row per ``document``, a struct of its ``id`` and a hash of its text: ``n_lines``, ``n_dropped`` and ``keep``.
+    """``n_rows``, ``n_lines``, ``n_dropped`` and ``keep`` per ``document``, a struct of its ``id`` and its text's hash.
 
     ``keep`` is the bitmap, as its runs of ones: ``(start, length)`` in lines from 0. Texts are split at line
     feeds, and lines compared without the white space around them and with A-Z lowered. Those of ``min_length``
@@ -97,8 +99,9 @@ def keep_bitmaps(
     and different texts under one id go by their hash. Texts of any length are read whole. No rows give none.
     """
     split = docs.select(_document(id_column, text).alias("document"), _lines(text).alias("lines"))
-    hashed = materialize(split.select("document", _line_hashes("lines", min_length).alias("hashes")).distinct())
-    sizes = hashed.select("document", F.size("hashes").alias("n_lines"))
+    hashed = split.select("document", _line_hashes("lines", min_length).alias("hashes"))
+    hashed = materialize(hashed.groupBy("document", "hashes").agg(F.count("*").alias("n_rows")))
+    sizes = hashed.select("document", "n_rows", F.size("hashes").alias("n_lines"))
     exploded = hashed.select("document", F.posexplode("hashes").alias("position", "hash"))
     occurrences = exploded.where("hash IS NOT NULL").select("hash.*", "document", "position")
 
@@ -113,6 +116,7 @@ def keep_bitmaps(
     listed = sizes.join(zeros, "document", "left").withColumn("zeros", F.expr("coalesce(zeros, array())"))
     return listed.selectExpr(
         "document",
+        "n_rows",
         "bigint(n_lines) AS n_lines",
         "bigint(size(zeros)) AS n_dropped",
         f"filter({between}, run -> run.length > 0) AS keep",
@@ -129,15 +133,39 @@ def kept_text(text: Column | str, keep: Column) -> Column:
     return F.array_join(F.transform(F.array(_lines(text)), chosen)[0], "\n")
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def _with_bitmap(docs: DataFrame, document: Column, bitmaps: DataFrame, name: str, repeats_per_task: int) -> DataFrame:
+    """Add each row's bitmap as the struct ``name``, beside working columns."""
+    key, share = unused_name(docs, "_document"), unused_name(docs, "_share")
+    rows = docs.withColumn(key, document)
+    wrapped = bitmaps.select(F.col("document").alias(key), F.struct("*").alias(name))
+    repeated = bitmaps.where(F.col("n_rows") > repeats_per_task).select(F.col("document").alias(key), "n_rows")
+    if repeated.isEmpty():
+        return rows.join(wrapped, key, "left")
+
+    wanted = F.least(F.ceil(F.col("n_rows") / repeats_per_task), F.lit(4 * shuffle_partitions(docs.sparkSession)))
+    repeated = repeated.orderBy(F.desc("n_rows"), key).limit(_MOST_CROWDING).select(key, wanted.alias(share))
+    repeated, shares = F.broadcast(materialize(repeated)), F.coalesce(share, F.lit(1))
+    # Nothing but its input partition tells one such row from another, and that stays the same when a task is retried.
+    rows = rows.join(repeated, key, "left").withColumn(share, F.spark_partition_id() % shares)
+    wrapped = wrapped.join(repeated, key, "left").withColumn(share, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return rows.join(wrapped, [key, share], "left")
+
+
+def apply_bitmaps(
+    docs: DataFrame,
+    bitmaps: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    repeats_per_task: int = REPEATS_PER_TASK,
+) -> DataFrame:
     """Every row with its kept ``text``, and with ``n_lines`` and ``n_dropped``, which replace columns so named.
 
     A text that loses all lines is empty. One that loses none stays as it is, also if it is null, and so does
-    one that has changed since the bitmaps were made; its counts are null.
+    one that has changed since the bitmaps were made; its counts are null. ``repeats_per_task`` decides only the plan.
     """
     name = unused_name(docs, "_bitmap")
-    wrapped, bitmap = materialize(bitmaps).select(F.struct("*").alias(name)), F.col(name)
-    joined = docs.join(wrapped, _document(id_column, text) == bitmap["document"], "left")
+    joined = _with_bitmap(docs, _document(id_column, text), materialize(bitmaps), name, repeats_per_task)
+    bitmap = F.col(name)
     kept = F.when(bitmap["n_dropped"] > 0, kept_text(text, bitmap["keep"])).otherwise(F.col(text))
     counts = {count: bitmap[count].alias(count) for count in ("n_lines", "n_dropped")}
     return joined.withColumn(text, kept).select(*columns_except(docs, counts), *counts.values())

@@ -49,6 +49,19 @@ def test_bitmaps_hold_runs_and_leave_a_changed_text_alone(spark):
     assert_same_rows(later.select("doc_id", "text", "n_dropped"), [(1, "", 1), (2, "x\nnew", None)])
 
 
+@pytest.mark.parametrize("doc_id", [7_000, None])
+def test_the_rows_of_a_much_repeated_document_are_shared_by_tasks(spark, every_key_is_large, doc_id):
+    rows = DOCS[:150] + [document(doc_id, "Notice\nrepeated")] * 3_000
+    docs = table(spark, "documents", rows).repartition(24)
+    docs = docs.withColumns({name: F.lit(7) for name in ("_document", "_Share", "n_rows", "a.b")})
+    cleaned = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs), repeats_per_task=100)
+    assert cleaned.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), plain_texts(rows, 10, 1, False))
+    tasks = cleaned.groupBy(F.spark_partition_id()).agg(F.count("n_dropped").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] < 1_500
+    assert "SortMergeJoin" in final_plan(cleaned) and not re.search("Python|Pandas", final_plan(cleaned))
+
+
 def test_the_query_matches_its_sql_on_odd_rows(spark, tmp_path):
     folder = write_tables(tmp_path, {"documents": DOCS})
     assert_same_rows(queries.common_line_removal(spark, folder), sql_rows(folder, queries_sql.COMMON_LINE_REMOVAL))
