@@ -30,6 +30,7 @@ _REGION_NODES = 1 << 16
 _LEAVES_PER_RUN = 500_000
 # The descent is stored after this many levels, so that plans stay small and a lost executor costs little.
 _LEVELS_AT_ONCE = 4
+_DIGEST_BYTES = 32
 _SEGMENTS = "array<struct<before: array<binary>, after: array<binary>>>"
 _RECORDS = "region bigint, digest binary, children array<binary>, tier string, level int"
 
@@ -118,9 +119,9 @@ class Manifest:
         unselected = f"slice(children, 1, {digit}) AS before, slice(children, {digit} + 2, {self.fan_out}) AS after"
         parents = opened.withColumnRenamed("index", "parent")
         below = wanted.selectExpr("*", f"index DIV {self.fan_out} AS parent").join(parents, ["tree", "parent"])
-        return below.selectExpr(
-            *wanted.columns, f"children[{digit}] AS digest", f"array_append(path, struct({unselected})) AS path"
-        )
+        # Below a lost record, a digest that is too short matches nothing. Unlike null, it is no hot key.
+        digest = f"coalesce(get(children, {digit}), unhex(hex(xxhash64(tree, index)))) AS digest"
+        return below.selectExpr(*wanted.columns, digest, f"array_append(path, struct({unselected})) AS path")
 
     def _descend(self, tier: str, height: int, roots: DataFrame, requests: DataFrame) -> DataFrame:
         """Lead ``(tree, height, index)`` requests from their tree's ``(digest, path)`` in ``roots`` to their leaves."""
@@ -136,8 +137,8 @@ class Manifest:
         reached = entering(height)
         for level in range(height, 0, -1):
             records = self.records.where(f"tier = '{tier}' AND level = {level}")
-            opened = reached.selectExpr("*", f"index DIV {_REGION_NODES} AS region").join(records, ["region", "digest"])
-            opened = opened.select("tree", "index", "path", "children")
+            placed = reached.selectExpr("*", f"index DIV {_REGION_NODES} AS region")
+            opened = placed.join(records, ["region", "digest"], "left").select("tree", "index", "path", "children")
             if level == 1:
                 return self._step(opened, requests).unionByName(lone)
             reached = self._step(opened, passed.where(f"level = {level - 1}").drop("level")).union(entering(level - 1))
@@ -148,6 +149,7 @@ class Manifest:
         """Add ``subroot``, ``root`` and ``proof`` to some rows of ``leaves``, by default to all.
 
         The proof lists the siblings ``before`` and ``after`` the way up, for each level from the leaf to the root.
+        It is null if the stored manifest has lost a record on that way.
         """
         requests = self.leaves if requests is None else requests
         wanted = requests.select("tree", "index", F.struct("*").alias("request"))
@@ -163,7 +165,7 @@ class Manifest:
         def readable(segment: Column) -> Column:
             return F.struct(*[F.transform(segment[side], _hex).alias(side) for side in ("before", "after")])
 
-        proof = F.transform(F.reverse("path"), readable).alias("proof")
+        proof = F.when(F.length("digest") == _DIGEST_BYTES, F.transform(F.reverse("path"), readable)).alias("proof")
         arrived = self._descend("rows", self.row_levels, subroots, wanted)
         return arrived.select("request.*", "subroot", root.alias("root"), proof)
 
@@ -172,6 +174,7 @@ class Manifest:
 
         Gives the proofs of those leaves, with ``folded_root``, which the received fields lead to, and ``verified``.
         Rows that were received twice count once. A digest that the manifest lacks has no proof and is not verified.
+        Damage to the stored records makes the rows that rest on them fail, and never leaves a row out.
         """
         claims = received.select(F.col(leaf).alias("leaf"), leaf_digest(self.fields).alias("received_leaf"))
         claims = materialize(claims.distinct())

@@ -1,4 +1,5 @@
 import hashlib
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,25 @@ def test_only_unchanged_rows_verify(spark, manifest):
     assert_same_rows(checked.select("doc_id", "root", "verified"), expected)
 
 
+@pytest.mark.parametrize(("tier", "level"), [("rows", 1), ("rows", 2), ("sources", 1)])
+def test_rows_below_a_lost_record_fail_and_are_not_left_out(spark, manifest, tier, level):
+    def ancestors(node, proof):
+        return {node := sha256(*before, node, *after) for before, after in proof}
+
+    lost = min(row.digest.hex() for row in manifest.records.where(f"tier = '{tier}' AND level = {level}").collect())
+    damaged = replace(manifest, records=manifest.records.where(F.col("digest") != bytes.fromhex(lost)))
+    checked = damaged.verify(table(spark, "documents", DOCS).withColumn("leaf", merkle.leaf_digest(FIELDS)))
+    expected = [(leaf, *[lost not in ancestors(leaf, proof)] * 2) for _, leaf, _, _, proof in plain_proofs(DOCS)]
+    assert {verified for *_, verified in expected} == {False, True}
+    assert_same_rows(checked.select("leaf", F.isnotnull("proof"), "verified"), expected)
+
+
+def test_records_that_were_cut_short_verify_nothing(spark, manifest):
+    damaged = replace(manifest, records=manifest.records.withColumn("children", F.slice("children", 1, 1)))
+    checked = damaged.verify(table(spark, "documents", DOCS).withColumn("leaf", merkle.leaf_digest(FIELDS)))
+    assert_same_rows(checked.groupBy("verified").count(), [(False, len(DOCS))])
+
+
 def test_large_sources_and_crowded_records_change_nothing(spark, every_key_is_large, monkeypatch):
     monkeypatch.setattr(merkle, "_REGION_NODES", 2)
     rows = DOCS[-24:]
