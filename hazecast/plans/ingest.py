@@ -14,8 +14,8 @@ from hazecast.operators.cleaning import city_frame, filter_cities
 from hazecast.session import materialize, run_together
 from hazecast.settings import FIRST_YEAR, LAST_YEAR, Keys
 from hazecast.sources.archive import Archive
-from hazecast.sources.file_tree import FileTree
-from hazecast.sources.gzip_csv import TEXT_COLUMNS, Opener, ParsedFiles, inspect_files, parse_files
+from hazecast.sources.file_tree import FileTree, Opener
+from hazecast.sources.gzip_csv import TEXT_COLUMNS, ParsedFiles, inspect_files, parse_files
 from hazecast.sources.store import Table
 
 FILE_KEY: Keys = (*SENSOR_YEAR, "file_path")
@@ -31,12 +31,14 @@ class FileSet:
     """A ``listing`` of sensor files, and how to ``fetch`` the content of some of its rows.
 
     With the two kept apart, files are chosen by joins on narrow rows, and their bytes are not shuffled.
-    With an ``opener``, ``fetch`` gives the ``sha256`` itself and may leave out the content of large files.
+    With an ``opener``, ``fetch`` gives the ``sha256`` itself and may leave out the content of large files,
+    which are then opened by the name in the column ``opened_by``.
     """
 
     listing: DataFrame
     fetch: Callable[[DataFrame], DataFrame]
     opener: Opener | None = None
+    opened_by: str = "file_path"
 
     def contents(self, rows: DataFrame | None = None) -> DataFrame:
         """The given rows of the listing, or all, with ``content`` and its ``sha256``."""
@@ -44,7 +46,7 @@ class FileSet:
         return fetched if self.opener else fetched.withColumn("sha256", F.sha2("content", 256))
 
     def parse(self, text_columns: Sequence[str] = TEXT_COLUMNS) -> ParsedFiles:
-        return parse_files(self.contents(), text_columns, self.opener)
+        return parse_files(self.contents(), text_columns, self.opener, self.opened_by)
 
 
 def landed_files(
@@ -68,7 +70,7 @@ def archive_files(
     """The files that a download would land, straight from the archive."""
     catalog = filter_cities(catalog, cities)
     listing = archive.listing(expected_partitions(catalog, first_year, last_year))
-    return FileSet(download_plan(listing, catalog, first_year, last_year), archive.fetch)
+    return FileSet(download_plan(listing, catalog, first_year, last_year), archive.fetch, archive.opener, "object_key")
 
 
 class ReadingsStore:

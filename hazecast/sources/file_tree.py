@@ -13,9 +13,12 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
+import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
+from itertools import chain, islice
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -33,10 +36,14 @@ _RESERVED_PART = re.compile(r"(?<![^/])(?:\.{0,2}|%=)(?:%-)*(?![^/])")
 # This much of a stored listing is a few thousand files, however large the tree.
 _LISTED_BYTES_PER_TASK = 64 * 1024
 _ROW_BYTES = 8 << 20
-_READ_BYTES = 1 << 16
+# An object store answers each read with a request of its own.
+_READ_BYTES = 4 << 20
 # These show a file only once it is complete, and have no folders to create.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
+# Opens a file by its name inside a task.
+Opener = Callable[[str], BinaryIO]
+
 
 def task_uri(spark: SparkSession, path: str) -> str:
     """One of the session's paths as a PyArrow URI."""
@@ -54,6 +61,21 @@ def spread_files(files: DataFrame, column: str) -> DataFrame:
     return files.repartition(parallelism(files.sparkSession, stored_bytes(files) / _LISTED_BYTES_PER_TASK), column)
 
 
+def _measured(files: DataFrame, column: str, opener: Opener, most_bytes: int, keep_errors: bool) -> DataFrame:
+    measure, adds = partial(_measure, opener, most_bytes, keep_errors), "content binary, n_bytes bigint, sha256 string"
+    return expand_rows(spread_files(files, column), measure, [column], files.columns, adds)
+
+
+def with_small_contents(files: DataFrame, column: str, opener: Opener) -> DataFrame:
+    """Add the ``sha256`` of the file that ``column`` names, and its ``content`` unless that is too large for a row."""
+    return _measured(files, column, opener, _ROW_BYTES, False).drop("n_bytes")
+
+
+def with_digests(files: DataFrame, column: str, opener: Opener, keep_errors: bool = False) -> DataFrame:
+    """Add ``n_bytes`` and ``sha256``. A failed read fails its task, or with ``keep_errors`` leaves both null."""
+    return _measured(files, column, opener, 0, keep_errors).drop("content")
+
+
 class FileTree:
     """The files below ``root``. Every ``file_path`` is relative to it.
 
@@ -95,32 +117,37 @@ class FileTree:
             entries = expand_rows(entries, descend, entries.columns, [], _ENTRY)
         return entries.drop("is_folder")
 
-    def read(self, files: DataFrame, path: str = "file_path", keep_errors: bool = False) -> DataFrame:
-        """Add the ``content`` of the file that column ``path`` names.
-
-        A failed read fails the task, so that Spark tries again. With ``keep_errors`` it gives a
-        null content and a text in the column ``error`` instead.
-        """
-        read, spread = partial(_read, self.filesystem, self.root, keep_errors), spread_files(files, path)
-        contents = expand_rows(spread, read, [path], files.columns, "content binary, error string")
-        return contents if keep_errors else contents.drop("error")
-
-    def _measured(self, files: DataFrame, most_bytes: int) -> DataFrame:
-        measure, adds = partial(_measure, self.opener, most_bytes), "content binary, n_bytes bigint, sha256 string"
-        return expand_rows(spread_files(files, "file_path"), measure, ["file_path"], files.columns, adds)
+    def read(self, files: DataFrame) -> DataFrame:
+        """Add each file's whole ``content``. A failed read fails the task, so that Spark tries again."""
+        return _measured(files, "file_path", self.opener, sys.maxsize, False).drop("n_bytes", "sha256")
 
     def read_small(self, files: DataFrame) -> DataFrame:
         """Add each file's ``sha256`` and its ``content``, which is null if it is better read by :attr:`opener`."""
-        return self._measured(files, _ROW_BYTES).drop("n_bytes")
+        return with_small_contents(files, "file_path", self.opener)
 
-    def digests(self, files: DataFrame) -> DataFrame:
+    def digests(self, files: DataFrame, keep_errors: bool = False) -> DataFrame:
         """``(file_path, n_bytes, sha256)`` of files as they stand."""
-        return self._measured(files.select("file_path"), 0).drop("content")
+        return with_digests(files.select("file_path"), "file_path", self.opener, keep_errors)
 
     @property
-    def opener(self) -> Callable[[str], BinaryIO]:
+    def opener(self) -> Opener:
         """Opens a file by its path inside a task."""
-        return partial(_open, self.filesystem, self.root)
+        return partial(open_file, self.filesystem, self.root)
+
+    def _create(self) -> None:
+        self.filesystem.create_dir(self.root)
+        if not _is_object_store(self.filesystem):
+            self.filesystem.create_dir(_drafts(self.filesystem, self.root))
+
+    def copy(self, files: DataFrame, column: str, opener: Opener) -> DataFrame:
+        """Copy what ``column`` names to each row's ``file_path`` now, and add its ``sha256`` or else an ``error``.
+
+        One task reads, hashes and writes a file piece by piece, so its bytes never become a row and its size does
+        not matter. A copy that breaks off leaves the tree as it was.
+        """
+        self._create()
+        copy, adds = partial(_copy, self.filesystem, self.root, opener), "sha256 string, error string"
+        return materialize(expand_rows(spread_files(files, column), copy, [column, "file_path"], files.columns, adds))
 
     def write(self, files: DataFrame) -> DataFrame:
         """Write each row's ``content`` now, and return the rows with an ``error`` text, null on success.
@@ -128,13 +155,11 @@ class FileTree:
         Where it could be seen half written, a file is written beside the tree and then moved in, so
         a lost task damages nothing. Rows that already carry an ``error`` are passed on unwritten.
         """
-        drafts = None if self.filesystem.type_name.endswith(_OBJECT_STORES) else f"{self.root}.partial"
-        for folder in filter(None, (self.root, drafts)):
-            self.filesystem.create_dir(folder)
+        self._create()
         absent = {"error": F.lit(None).cast("string"), "is_folder": F.lit(False)}
         filled = files.withColumns({name: value for name, value in absent.items() if name not in files.columns})
         keeps = [name for name in files.columns if name not in ("content", *absent)]
-        write = partial(_write, self.filesystem, self.root, drafts)
+        write = partial(_write, self.filesystem, self.root)
         return materialize(expand_rows(filled, write, ["file_path", "content", *absent], keeps, "error string"))
 
     def unpack(self, files: DataFrame) -> FileTree:
@@ -182,7 +207,7 @@ def files_below(filesystem: fs.FileSystem, root: str, folder: str | None) -> Ite
     return ((path, size, time) for path, _, size, time in _descend(filesystem, root, True, folder, True))
 
 
-def _open(filesystem: fs.FileSystem, root: str, path: str) -> BinaryIO:
+def open_file(filesystem: fs.FileSystem, root: str, path: str) -> BinaryIO:
     stored = _stored_path(root, path)
     try:
         return filesystem.open_input_stream(stored, compression=None)
@@ -192,54 +217,78 @@ def _open(filesystem: fs.FileSystem, root: str, path: str) -> BinaryIO:
     return filesystem.open_input_stream(stored + _OWN_FILE, compression=None)
 
 
-def read_file(filesystem: fs.FileSystem, root: str, path: str) -> bytes:
-    with _open(filesystem, root, path) as stream:
-        return stream.read()
-
-
-def _measure(opener: Callable[[str], BinaryIO], most_bytes: int, path: str) -> Iterator[tuple]:
+def _measure(opener: Opener, most_bytes: int, keep_errors: bool, path: str) -> Iterator[tuple]:
     kept, size, digest = [], 0, hashlib.sha256()
-    with opener(path) as stream:
-        while piece := stream.read(_READ_BYTES):
-            digest.update(piece)
-            if (size := size + len(piece)) <= most_bytes:
-                kept.append(piece)
-    yield b"".join(kept) if size <= most_bytes else None, size, digest.hexdigest()
-
-
-def _read(filesystem: fs.FileSystem, root: str, keep_errors: bool, path: str) -> Iterator[tuple]:
     try:
-        yield read_file(filesystem, root, path), None
-    except OSError as error:
+        with opener(path) as stream:
+            while piece := stream.read(_READ_BYTES):
+                digest.update(piece)
+                if (size := size + len(piece)) <= most_bytes:
+                    kept.append(piece)
+    except OSError:
         if not keep_errors:
             raise
-        yield None, str(error)
+        yield None, None, None
+    else:
+        yield b"".join(kept) if size <= most_bytes else None, size, digest.hexdigest()
+
+
+def _is_object_store(filesystem: fs.FileSystem) -> bool:
+    return filesystem.type_name.endswith(_OBJECT_STORES)
 
 
-def _put(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
+def _drafts(filesystem: fs.FileSystem, root: str) -> str:
+    if _is_object_store(filesystem) and "/" not in root:
+        raise OSError(f"large files need a folder beside the tree, but {root} is a whole bucket")
+    return f"{root}.partial"
+
+
+def _put(filesystem: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
     with filesystem.open_output_stream(path, compression=None) as stream:
-        stream.write(content)
+        for piece in pieces:
+            stream.write(piece)
+
+
+def _place(filesystem: fs.FileSystem, root: str, target: str, pieces: Iterator[bytes]) -> None:
+    """Store a file, all or nothing. Only a single piece for an object store needs no draft."""
+    first = list(islice(pieces, 2))
+    if len(first) < 2 and _is_object_store(filesystem):
+        _put(filesystem, target, first)
+        return
+    draft = f"{_drafts(filesystem, root)}/{uuid.uuid4().hex}"
+    try:
+        _put(filesystem, draft, chain(first, pieces))
+        filesystem.create_dir(posixpath.dirname(target))
+        filesystem.move(draft, target)
+    except (OSError, ValueError):
+        with suppress(OSError):
+            filesystem.delete_file(draft)
+        raise
+
+
+def _copy(filesystem: fs.FileSystem, root: str, opener: Opener, source: str, path: str) -> Iterator[tuple]:
+    digest = hashlib.sha256()
+
+    def pieces(stream: BinaryIO) -> Iterator[bytes]:
+        while piece := stream.read(_READ_BYTES):
+            digest.update(piece)
+            yield piece
+
+    try:
+        with opener(source) as stream:
+            _place(filesystem, root, _stored_path(root, path), pieces(stream))
+    except (OSError, ValueError) as failure:
+        yield None, str(failure)
+    else:
+        yield digest.hexdigest(), None
 
 
 def _write(
-    filesystem: fs.FileSystem,
-    root: str,
-    drafts: str | None,
-    path: str,
-    content: bytes,
-    error: str | None,
-    is_folder: bool | None,
+    filesystem: fs.FileSystem, root: str, path: str, content: bytes, error: str | None, is_folder: bool | None
 ) -> Iterator[tuple]:
     if error is None:
-        target = _stored_path(root, path) + (_OWN_FILE if is_folder else "")
         try:
-            if drafts is None:
-                _put(filesystem, target, content)
-            else:
-                draft = f"{drafts}/{uuid.uuid4().hex}"
-                _put(filesystem, draft, content)
-                filesystem.create_dir(posixpath.dirname(target))
-                filesystem.move(draft, target)
+            _place(filesystem, root, _stored_path(root, path) + (_OWN_FILE if is_folder else ""), iter([content]))
         except (OSError, ValueError) as failure:
             error = str(failure)
     yield (error,)

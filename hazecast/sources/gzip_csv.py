@@ -14,7 +14,7 @@ import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -30,6 +30,7 @@ from hazecast.functions.numbers import parse_decimal
 from hazecast.operators.skew import attach
 from hazecast.session import materialize
 from hazecast.sources.csv_text import split_records, well_formed, whole_records
+from hazecast.sources.file_tree import Opener
 
 TEXT_COLUMNS = ("site", "datetime", "parameter", "units", "remark")
 REQUIRED_COLUMNS = ("datetime", "parameter", "value")
@@ -43,7 +44,6 @@ _PART_RECORDS = 10_000
 
 # A file's status, the reason if it is not "ok", and its text.
 Unpacked = tuple[str, str | None, bytes]
-Opener = Callable[[str], BinaryIO]
 
 
 def _checked(text: bytes) -> Unpacked:
@@ -157,7 +157,7 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _read(files: DataFrame, columns: Sequence[str], opener: Opener | None = None) -> DataFrame:
+def _read(files: DataFrame, columns: Sequence[str], opener: Opener | None = None, path: str = "file_path") -> DataFrame:
     """``content`` replaced by the verdict and, if ``columns`` are wanted, by parts with their ``records``."""
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_VERDICT)])
     if columns:
@@ -183,7 +183,7 @@ def _read(files: DataFrame, columns: Sequence[str], opener: Opener | None = None
         for batch in batches:
             others, contents = batch.drop_columns("content"), batch["content"]
             if opener:
-                contents = (own if own.is_valid else path for own, path in zip(contents, batch["file_path"]))
+                contents = (own if own.is_valid else name for own, name in zip(contents, batch[path]))
             for group in _groups(content.as_py() for content in contents):
                 reader, n_files = (read_small, len(group)) if isinstance(group, list) else (read_large, 1)
                 for cells in reader(others[:n_files], group):
@@ -214,15 +214,15 @@ class ParsedFiles:
 
 
 def parse_files(
-    files: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS, opener: Opener | None = None
+    files: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS, opener: Opener | None = None, path: str = "file_path"
 ) -> ParsedFiles:
     """Unpack each file's ``content`` once. Its other columns are kept on both outputs.
 
     ``text_columns`` and the number ``value`` are matched by exact header name; of a repeated name the
     first counts. An absent column, a field that a short record lacks and an empty field are null. With an
-    ``opener``, a file without ``content`` is streamed from its ``file_path``, and never held whole.
+    ``opener``, a file without ``content`` is streamed from where the column ``path`` says, and never held whole.
     """
-    keeps, parts = files.drop("content").columns, materialize(_read(files, (*text_columns, "value"), opener))
+    keeps, parts = files.drop("content").columns, materialize(_read(files, (*text_columns, "value"), opener, path))
     verdicts, record = parts.where("has_verdict"), F.col("record")
     if not (revoked := verdicts.where("ticket IS NOT NULL AND status != 'ok'").select("ticket")).isEmpty():
         parts = attach(parts, revoked, ["ticket"], "anti")
