@@ -4,8 +4,8 @@ One variable-order Markov model is counted on accepted URLs and one on rejected
 Witten-Bell smoothing. A URL's log-likelihood difference per character is calibrated into the
 probability that it would be rejected. Characters are the UTF-8 bytes of the URL with A-Z lowered.
 
-The models are fitted on a bounded sample of the labelled URLs and keep every gram of it. So they can always be
-broadcast, and any number of URLs is scored where it lies.
+Spark counts every gram of every labelled URL. Models of a few million counts are broadcast, and URLs are scored
+where they lie. Larger ones stay a table to which the URLs' grams are joined, with the same results.
 """
 
 from __future__ import annotations
@@ -21,14 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import as_bytes, ranges, shared, text_function
+from hazecast.llm.batches import as_bytes, ranges, shared, slices, text_function
 from hazecast.llm.columns import unused_name, whole_text, with_fields
 from hazecast.llm.logistic import minimize_logistic_loss, sigmoid
-from hazecast.session import materialize
+from hazecast.operators.skew import attach
+from hazecast.session import materialize, parallelism, stored_bytes
 
 ALLOW, BLOCK = "allow", "block"
-# The bytes of distinct URLs that each model learns from. A byte adds at most one gram for each context length.
+# A ``sample_bytes`` for callers who want a quick trial. Unless they pass one, nothing is sampled.
 SAMPLE_BYTES = 2_000_000
+# The most counts that are broadcast. This chooses the plan, and changes no result.
+BROADCAST_COUNTS = 3_000_000
 
 # Two bytes that UTF-8 never uses: the padding before a URL, and its end.
 _START, _END = b"\xfe", b"\xff"
@@ -37,6 +40,9 @@ _LONGEST_CONTEXT = 6
 _CALIBRATION_FOLDS = 3
 # Towards the sample, a URL counts as at least this many bytes.
 _LEAST_BYTES = 16
+# Each stored byte of URLs gives some tens of grams.
+_STORED_BYTES_PER_TASK = 512 * 1024
+_SLICE_BYTES = 256 * 1024
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UNIFORM = 1 / 256
 
@@ -138,36 +144,115 @@ class MarkovModel:
         return np.bincount(owner, np.log(chance)) / np.bincount(owner)
 
 
+def _distinct(examples: DataFrame) -> DataFrame:
+    """Each side's distinct URLs, with their ``copies`` and ``fold``."""
+    labelled = examples.select(whole_text("url").alias("url"), "rejected").dropna()
+    distinct = labelled.groupBy("url", "rejected").agg(F.count("*").alias("copies"))
+    fold = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)).cast("tinyint")
+    return materialize(distinct.withColumn("fold", fold))
+
+
 def _sample(examples: DataFrame, sample_bytes: int) -> DataFrame:
-    """Each side's distinct URLs in the order of their hash, while they fit, with their ``copies`` and ``fold``."""
+    """The rows of :func:`_distinct` in the order of their hash, while they fit."""
     size = F.greatest(F.octet_length("url") + 1, F.lit(_LEAST_BYTES))
-    distinct = examples.where(size <= sample_bytes).groupBy("url", "rejected").agg(F.count("*").alias("copies"))
-    order, distinct = [F.xxhash64("url"), "url"], materialize(distinct)
+    order, distinct = [F.xxhash64("url"), "url"], _distinct(examples).where(size <= sample_bytes)
     sides = (distinct.where(F.col("rejected") == side) for side in (False, True))
     firsts = reduce(DataFrame.union, (side.orderBy(*order).limit(sample_bytes // _LEAST_BYTES) for side in sides))
     summed = firsts.withColumn("bytes", F.sum(size).over(Window.partitionBy("rejected").orderBy(*order)))
-    fold = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)).cast("tinyint").alias("fold")
-    sample = summed.where(F.col("bytes") <= sample_bytes).select(*distinct.columns, fold)
-    return materialize(sample.repartitionById(2 * _CALIBRATION_FOLDS, F.expr("2 * fold + int(rejected)")))
+    return materialize(summed.where(F.col("bytes") <= sample_bytes).drop("bytes"))
+
+
+def _spread(urls: DataFrame) -> DataFrame:
+    return urls.repartition(parallelism(urls.sparkSession, stored_bytes(urls) / _STORED_BYTES_PER_TASK), "url")
+
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        start = 0
+        for urls in slices(batch["url"], _SLICE_BYTES):
+            yield batch.slice(start, len(urls))
+            start += len(urls)
 
-def _gram_counts(sample: DataFrame, longest_context: int) -> pa.Table:
-    """``(rejected, fold, gram, n)`` of a sample, counted once for all folds."""
+
+def _gram_counts(urls: DataFrame, longest_context: int) -> DataFrame:
+    """``(rejected, fold, gram, n)`` of the rows of :func:`_distinct`, counted once for all folds."""
     if not 0 <= longest_context <= _LONGEST_CONTEXT:
         raise ValueError(f"longest_context must be between 0 and {_LONGEST_CONTEXT}")
 
-    def count(part: pa.Table) -> pa.Table:
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
         owner, by_length = _grams(part["url"], longest_context)
         copies, found = part["copies"].to_numpy()[owner], (np.unique(own, return_inverse=True) for own in by_length)
         grams, counts = map(np.concatenate, zip(*[(grams, np.bincount(gram, copies)) for grams, gram in found]))
         keys = {name: pa.repeat(part[name][0], len(grams)) for name in ("rejected", "fold")}
-        return pa.table({**keys, "gram": grams, "n": counts})
+        return pa.record_batch({**keys, "gram": grams, "n": counts})
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _in_slices(batches):
+            kinds = 2 * part["fold"].to_numpy() + np.asarray(part["rejected"])
+            yield from (count(part.filter(kinds == kind)) for kind in np.unique(kinds))
+
+    partial_counts = _spread(urls).mapInArrow(count_all, "rejected boolean, fold tinyint, gram bigint, n double")
+    return materialize(partial_counts.groupBy("rejected", "fold", "gram").agg(F.sum("n").alias("n")))
+
+
+def _gram_ratios(grams: DataFrame, counts: DataFrame, longest_context: int) -> DataFrame:
+    """``(gram, ratio)`` for distinct grams of full length: the arithmetic of :class:`MarkovModel` in joins.
+
+    At most 256 grams share a context or a shorter gram, so no key is hot.
+    """
+
+    def suffix(length: int) -> str:
+        return f"(gram & {(1 << 8 * length) - 1}L) | {1 << 8 * length}L"
+
+    sides, lengths = {"rejected": "rejected", "accepted": "NOT rejected"}, range(1, longest_context + 2)
+    wanted = grams.selectExpr(f"explode(array({', '.join(map(suffix, lengths))})) AS gram", "true AS wanted")
+    sums = [F.expr(f"sum(IF({is_own}, n, 0)) AS {side}") for side, is_own in sides.items()]
+    both = counts.unionByName(wanted, allowMissingColumns=True)
+    seen = both.groupBy("gram").agg(F.max("wanted").alias("wanted"), *sums)
+    context = Window.partitionBy(F.shiftright("gram", 8))
+
+    def terms(side: str) -> Column:
+        kinds, total = F.count_if(F.col(side) > 0).over(context), F.sum(side).over(context)
+        mass = F.greatest(total + kinds, F.lit(1))
+        return F.struct((F.col(side) / mass).alias("share"), (F.greatest(kinds, F.lit(1)) / mass).alias("escape"))
+
+    steps = materialize(seen.withColumns({side: terms(side) for side in sides}).where("wanted"))
+    chances = grams.sparkSession.range(1, 2).select(F.col("id").alias("gram"), *[F.lit(_UNIFORM) for _ in sides])
+    for length in lengths:
+        own = steps.where(F.shiftright("gram", 8 * length) == 1).withColumn("shorter", F.expr(suffix(length - 1)))
+        chances = own.join(chances.toDF("shorter", *[f"below_{side}" for side in sides]), "shorter").selectExpr(
+            "gram", *[f"{side}.share + {side}.escape * below_{side} AS as_{side}" for side in sides]
+        )
+    return chances.selectExpr("gram", "ln(as_rejected) - ln(as_accepted) AS ratio")
+
+
+def _joined_log_ratio(counts: DataFrame, longest_context: int) -> LogRatio:
+    def longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _in_slices(batches):
+            owner, (*_, grams) = _grams(part["url"], longest_context)
+            yield pa.record_batch({"id": part["id"].take(owner), "gram": grams})
+
+    def with_log_ratio(rows: DataFrame, url: str, name: str) -> DataFrame:
+        urls = rows.select(whole_text(url).alias("url")).distinct()
+        urls = materialize(urls.withColumn("id", F.monotonically_increasing_id()))
+        grams = _spread(urls).mapInArrow(longest_grams, "id bigint, gram bigint")
+        scored = attach(grams, _gram_ratios(grams.select("gram").distinct(), counts, longest_context), ["gram"])
+        ratios, key = scored.groupBy("id").agg(F.avg("ratio").alias("ratio")), unused_name(rows, f"{name}_url")
+        by_url = urls.join(ratios, "id").select(F.col("url").alias(key), F.col("ratio").alias(name))
+        return attach(rows.withColumn(key, whole_text(url)).drop(name), by_url, [key]).drop(key)
+
+    return with_log_ratio
+
 
-    schema = "rejected boolean, fold tinyint, gram bigint, n double"
-    return sample.groupBy("rejected", "fold").applyInArrow(count, schema).toArrow()
+def _log_ratios(counts: DataFrame, longest_context: int) -> Callable[..., LogRatio]:
+    """A function that gives the ratio under all ``counts``, or under those ``without`` one fold."""
+    if counts.count() > BROADCAST_COUNTS:
+        return lambda without=-1: _joined_log_ratio(counts.where(F.col("fold") != without), longest_context)
+    spark, held = counts.sparkSession, counts.toArrow()
+    return lambda without=-1: _broadcast_log_ratio(spark, held.filter(pc.field("fold") != without), longest_context)
 
 
-def _log_ratio(spark: SparkSession, counts: pa.Table, longest_context: int) -> LogRatio:
+def _broadcast_log_ratio(spark: SparkSession, counts: pa.Table, longest_context: int) -> LogRatio:
     load = shared(spark, [MarkovModel.of(counts.filter(pc.equal(counts["rejected"], side))) for side in (True, False)])
 
     def start_task() -> Callable[[pa.Array], pa.Array]:
@@ -179,13 +264,13 @@ def _log_ratio(spark: SparkSession, counts: pa.Table, longest_context: int) -> L
     return lambda rows, url, name: rows.withColumn(name, text_function(start_task, "double")(url))
 
 
-def fit_log_ratio(examples: DataFrame, longest_context: int, sample_bytes: int = SAMPLE_BYTES) -> LogRatio:
+def fit_log_ratio(examples: DataFrame, longest_context: int, sample_bytes: int | None = None) -> LogRatio:
     """A function that adds each URL's mean log-likelihood as rejected, minus that as accepted.
 
     It learns from ``(url, rejected)``. The order varies: a context never seen leaves its mass to shorter ones.
     """
-    counts = _gram_counts(_sample(examples, sample_bytes), longest_context)
-    return _log_ratio(examples.sparkSession, counts, longest_context)
+    urls = _distinct(examples) if sample_bytes is None else _sample(examples, sample_bytes)
+    return _log_ratios(_gram_counts(urls, longest_context), longest_context)()
 
 
 @dataclass(frozen=True)
@@ -215,22 +300,21 @@ def fit_url_model(
     url: str = "url",
     rejected: str = "rejected",
     longest_context: int = 5,
-    sample_bytes: int = SAMPLE_BYTES,
+    sample_bytes: int | None = None,
 ) -> UrlModel:
-    """Learn from the URLs whose ``rejected`` is not null, and calibrate by cross-validation (Platt, 1999).
+    """Learn from all URLs whose ``rejected`` is not null, and calibrate by cross-validation (Platt, 1999).
 
-    Each side learns from at most ``sample_bytes`` of distinct URLs, chosen by hash, with all their copies. For
-    calibration each is scored without its fold and stands for its share of its side, so that the chances
-    reflect how common the sides really are. Without any example, every chance is one half.
+    Every URL counts with all its copies, and for calibration is scored without its fold. Without any example, every
+    chance is one half. Only if ``sample_bytes`` is given does each side learn from just that much of its distinct
+    URLs, chosen by hash; each of them then stands for its share of its side.
     """
-    spark = examples.sparkSession
-    labelled = materialize(examples.select(whole_text(url).alias("url"), F.col(rejected).alias("rejected")).dropna())
-    sample = _sample(labelled, sample_bytes)
-    counts = _gram_counts(sample, longest_context)
+    labelled = examples.select(whole_text(url).alias("url"), F.col(rejected).alias("rejected"))
+    labelled = materialize(labelled.dropna())
+    urls = _distinct(labelled) if sample_bytes is None else _sample(labelled, sample_bytes)
+    log_ratio = _log_ratios(_gram_counts(urls, longest_context), longest_context)
 
     def held_out_ratios(fold: int) -> DataFrame:
-        with_log_ratio = _log_ratio(spark, counts.filter(pc.not_equal(counts["fold"], fold)), longest_context)
-        held_out = with_log_ratio(sample.where(F.col("fold") == fold), "url", "ratio")
+        held_out = log_ratio(without=fold)(urls.where(F.col("fold") == fold), "url", "ratio")
         return held_out.select(F.round("ratio", 3).alias("ratio"), "rejected", "copies")
 
     # A ratio per character lies within a few hundred of zero, so its thousandths make a bounded histogram.
@@ -240,7 +324,7 @@ def fit_url_model(
     side_sizes = np.array(labelled.selectExpr("count_if(NOT rejected)", "count_if(rejected)").first())
     stands_for = side_sizes / np.maximum(np.bincount(sides, copies, minlength=2), 1)
     line = _calibration(ratios, sides, copies * stands_for[sides.astype(int)])
-    return UrlModel(_log_ratio(spark, counts, longest_context), *line)
+    return UrlModel(log_ratio(), *line)
 
 
 def filter_urls(
@@ -254,7 +338,7 @@ def filter_urls(
 
     A fitting rule decides. Other URLs, null and malformed ones included, are blocked if their chance is
     above ``max_block_chance``. Without a ``model``, one is fitted on the URLs that the rules decide.
-    URLs of any length are scored whole and without a shuffle, repeated rows each stay, and no rows give none.
+    URLs of any length are scored whole, repeated rows each stay, and no rows give none.
     """
     match = rule_match(url, rules)
     if model is None:

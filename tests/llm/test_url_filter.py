@@ -111,3 +111,27 @@ def test_an_own_model_keeps_odd_urls_repeated_rows_and_clashing_columns(spark):
     judged = url_filter.filter_urls(pages, queries.URL_RULES, model=model).select("url", "_ratio", "block_chance")
     assert_same_rows(judged, [(url, 1, own / (1 + own)) for url, own in odds.items()] * 2)
     assert url_filter.filter_urls(pages.limit(0), queries.URL_RULES, model=model).isEmpty()
+
+
+def test_every_labelled_url_is_learned_from(spark):
+    accepted, rejected = [f"http://a.org/{n}/" + "abcdefg"[n % 7] * 5_000 for n in range(500)], ["http://b.com/"]
+    assert sum(map(len, accepted)) > url_filter.SAMPLE_BYTES
+    examples = frame(spark, "url string, rejected boolean", [(url, url in rejected) for url in accepted + rejected])
+    model = url_filter.fit_url_model(examples, longest_context=0)
+
+    def likelihood(training):
+        seen = Counter(b"".join(url.encode() + b"\xff" for url in training))
+        return np.mean([math.log((seen[byte] + len(seen) / 256) / (seen.total() + len(seen))) for byte in b"az\xff"])
+
+    found = model.with_log_ratio(frame(spark, "url string", [("az",)]), "url", "ratio")
+    assert_same_rows(found, [("az", likelihood(rejected) - likelihood(accepted))])
+
+
+@pytest.mark.parametrize("rejected", [["http://WIN.biz/é", ""], []])
+def test_a_model_too_large_to_broadcast_gives_the_same_ratios(spark, monkeypatch, rejected):
+    monkeypatch.setattr(url_filter, "BROADCAST_COUNTS", 0)
+    accepted, urls = ["http://a.org/x", "http://ab.org/y"] * 2, ["http://a.org/y", "http://win.org/É", "", None, "漢"] * 2
+    examples = frame(spark, "url string, rejected boolean", [(url, url in rejected) for url in accepted + rejected])
+    found = url_filter.fit_log_ratio(examples, 6)(frame(spark, "url string", [(url,) for url in urls]), "url", "ratio")
+    ratios = [witten_bell(rejected, url or "", 6) - witten_bell(accepted, url or "", 6) for url in urls]
+    assert_same_rows(found, zip(urls, ratios))
