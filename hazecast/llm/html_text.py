@@ -11,6 +11,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,20 +21,17 @@ from hazecast.llm.batches import text_function
 from hazecast.llm.columns import with_fields
 from hazecast.llm.html_tree import BLOCKS, HEADINGS, LISTS, PREFORMATTED, Element, parse
 
-LAYOUT_ROOM = 16_000_000
-
 _SPACED = HEADINGS | {"p", "pre", "blockquote", "dl", "figure", "hr", "table"}
 _OWN_LINE = BLOCKS | {"option", "caption", "tr"}
 _BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table", "table-row", "table-caption"}
 _ROLE_OF_NAME = {"table": "table", "tr": "row", "td": "cell", "th": "cell"}
 _ROLE_OF_DISPLAY = {"table": "table", "table-row": "row", "table-cell": "cell"}
 _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
+_BEFORE_A_LINE = re.compile(r"\n(?!\n)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 _BULLET = "- "
 _CELL_GAP = " | "
-_ROOM_PER_CHARACTER = 16
-_ROOM_PER_CELL = 32
 
 # Rendering a node yields the rendering of each node inside it, so that depth needs no recursion.
 Work = Iterator["Work"]
@@ -43,7 +41,7 @@ class _Flow:
     """Lines in the making. Breaks, gaps and markers are only written once text follows them."""
 
     def __init__(self) -> None:
-        self._parts: list[str] = []
+        self._parts: list[str | tuple[int, _Flow]] = []
         self._breaks, self._gap, self._after_cell, self.marker = 0, "", False, ""
 
     def separate(self, breaks: int) -> None:
@@ -70,21 +68,51 @@ class _Flow:
         self.verbatim(text.strip(" "))
         self._gap = self._gap or " " * text.endswith(" ")
 
+    def hang(self, marker: str, box: _Flow) -> None:
+        """Put a box behind a marker. It is indented only in :meth:`text`, so once however deep it lies."""
+        if box._parts:
+            self.verbatim(marker)
+            self._parts.append((len(marker), box))
+
     def text(self) -> str:
-        return "".join(self._parts)
+        pieces, waiting = [], [(0, self)]
+        while waiting:
+            indent, part = waiting.pop()
+            if isinstance(part, str):
+                pieces.append(("\n" + " " * indent).join(_BEFORE_A_LINE.split(part)) if indent else part)
+                continue
+            inner = []
+            for kind, run in groupby(part._parts, type):
+                inner += [(indent, "".join(run))] if kind is str else [(indent + more, box) for more, box in run]
+            waiting += reversed(inner)
+        return "".join(pieces)
+
+
+@dataclass(slots=True)
+class _Covered:
+    """The ``edges`` of adjoining cells that reach down from earlier rows, all of them to before row ``until``.
+
+    The rows below share it, so they do not each pass every one of those cells.
+    """
+
+    edges: list[int]
+    until: int
+    line: str = ""
+
+    def blanks(self, places: dict[int, int]) -> str:
+        widths = (places[stop] - places[start] for start, stop in pairwise(self.edges))
+        self.line = self.line or "".join(_CELL_GAP.rjust(width) for width in widths)
+        return self.line
 
 
 @dataclass(slots=True)
 class _Cell:
-    """The ``lines`` that stand in the columns from ``start`` to before ``stop``."""
+    """The ``text`` that stands in the columns from ``start`` to before ``stop``, unless they are ``covered``."""
 
     start: int
     stop: int
-    lines: list[str]
-
-
-class _OutOfRoom(Exception):
-    """Indenting and aligning a page takes more than it may."""
+    text: str = ""
+    covered: _Covered | None = None
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -117,15 +145,49 @@ def _extract(parent: Element, role: str) -> list[Element]:
     return found
 
 
+def _covered(column: int, row: int, spanning: dict[int, tuple[int, int]], known: dict[int, _Covered]) -> _Covered:
+    """The covered columns from ``column`` on. ``spanning`` gives the column and row at which each cell ends."""
+    if column not in known or known[column].until <= row:
+        known[column] = _Covered([column], spanning[column][1])
+    covered = known[column]
+    while (ends := spanning.get(covered.edges[-1])) and ends[1] > row:
+        covered.edges.append(ends[0])
+        covered.until = min(covered.until, ends[1])
+    return covered
+
+
 def _column_places(cells: list[_Cell]) -> dict[int, int]:
-    """Where each column that starts or ends a cell begins in a line."""
-    places, reached = {0: 0}, 0
-    for cell in sorted(cells, key=lambda cell: cell.stop):
-        needed = places[cell.start] + max(map(_width, cell.lines), default=0) + len(_CELL_GAP)
+    """Where each column that starts or ends a cell begins in a line, up to the last that starts one."""
+    places, reached, last = {0: 0}, 0, max((cell.start for cell in cells), default=0)
+    for cell in sorted((cell for cell in cells if cell.stop <= last), key=lambda cell: cell.stop):
+        needed = places[cell.start] + max(map(_width, cell.text.split("\n"))) + len(_CELL_GAP)
         places[cell.stop] = reached = max(reached, needed)
     return places
 
 
+def _padded(cell: _Cell, line: str, places: dict[int, int]) -> str:
+    width = places[cell.stop] - places[cell.start] - len(_CELL_GAP)
+    return cell.covered.blanks(places)[:width] if cell.covered else line + " " * (width - _width(line))
+
+
+def _row_lines(cells: list[_Cell], places: dict[int, int]) -> Iterator[str]:
+    # A lone cell has nothing to line up with, so its lines pass as one piece.
+    if len(cells) == 1 and " \n" not in cells[0].text:
+        if cells[0].text:
+            yield cells[0].text.removeprefix("\n").rstrip(" ")
+        return
+    columns = [cell.text.split("\n") for cell in cells]
+    for line in range(max(map(len, columns), default=0)):
+        while len(columns[-1]) <= line:
+            columns.pop()
+        texts = [lines[line] if line < len(lines) else "" for lines in columns]
+        while texts and not texts[-1]:
+            texts.pop()
+        if texts or line:
+            padded = [_padded(cell, text, places) for cell, text in zip(cells, texts[:-1])]
+            yield _CELL_GAP.join(padded + texts[-1:]).rstrip(" ")
+
+
 def _breaks_around(element: Element, in_item: bool) -> int:
     display = element.style.get("display", "")
     if display.startswith("inline") or display == "table-cell":
@@ -136,10 +198,10 @@ def _breaks_around(element: Element, in_item: bool) -> int:
 
 
 class _Layout:
-    """Renders with ``room`` for the characters of list items and tables or, given none, without padding them."""
+    """Renders a page. Only if it is ``padded`` are list items indented and table cells aligned."""
 
-    def __init__(self, room: int | None) -> None:
-        self._room = room
+    def __init__(self, padded: bool) -> None:
+        self._padded = padded
 
     def text(self, document: Element) -> str:
         flow = _Flow()
@@ -151,16 +213,6 @@ class _Layout:
                 unfinished.pop()
         return flow.text()
 
-    def _spend(self, characters: int) -> None:
-        self._room -= characters
-        if self._room < 0:
-            raise _OutOfRoom
-
-    def _boxed(self, box: _Flow) -> str:
-        text = box.text()
-        self._spend(len(text))
-        return text
-
     def _nodes(self, nodes: list[Element | str], flow: _Flow, verbatim: bool, in_item: bool) -> Work:
         for node in nodes:
             if isinstance(node, str):
@@ -184,7 +236,7 @@ class _Layout:
             yield self._item(node, _BULLET, flow, verbatim)
         elif node.name in LISTS:
             yield self._list(node, flow, verbatim)
-        elif role == "table" and self._room is not None:
+        elif role == "table" and self._padded:
             yield self._table(node, flow, verbatim)
         elif role == "cell":
             flow.cell_edge(is_end=False)
@@ -196,14 +248,13 @@ class _Layout:
 
     def _item(self, item: Element, marker: str, flow: _Flow, verbatim: bool) -> Work:
         flow.separate(1)
-        if self._room is None:
+        if not self._padded:
             flow.marker = marker
             yield self._nodes(item.children, flow, verbatim, True)
             flow.marker = ""
         else:
             yield self._nodes(item.children, box := _Flow(), verbatim, True)
-            if text := self._boxed(box):
-                flow.verbatim(marker + re.sub(r"\n(?!\n)", "\n" + " " * len(marker), text))
+            flow.hang(marker, box)
         flow.separate(1)
 
     def _list(self, element: Element, flow: _Flow, verbatim: bool) -> Work:
@@ -220,64 +271,49 @@ class _Layout:
 
     def _table(self, table: Element, flow: _Flow, verbatim: bool) -> Work:
         """The caption and whatever stands outside of cells, then the rows."""
-        rows, grid, spanning = _extract(table, "row"), [], {}
+        rows, grid, spanning, known = _extract(table, "row"), [], {}, {}
         for number, row in enumerate(rows):
             cells, column = [], 0
             for cell in _extract(row, "cell"):
-                while column in spanning and spanning[column][1] > number:
-                    self._spend(_ROOM_PER_CELL)
-                    cells.append(_Cell(column, column := spanning[column][0], []))
+                if column in spanning and spanning[column][1] > number:
+                    covered = _covered(column, number, spanning, known)
+                    cells.append(_Cell(column, column := covered.edges[-1], covered=covered))
                 yield self._nodes(cell.children, box := _Flow(), verbatim, False)
                 stop = column + max(_number(cell, "colspan", 1), 1)
                 spanning[column] = stop, number + _number(cell, "rowspan", 1)
-                cells.append(_Cell(column, column := stop, self._boxed(box).split("\n")))
+                cells.append(_Cell(column, column := stop, box.text()))
             grid.append(cells)
 
         strays = [*table.children, *(stray for row in rows for stray in row.children)]
         yield self._nodes(strays, box := _Flow(), verbatim, False)
         places = _column_places([cell for cells in grid for cell in cells])
-        lines = [line for cells in grid for line in self._row_lines(cells, places)]
-        flow.verbatim("\n".join([*filter(None, [self._boxed(box)]), *lines]))
-
-    def _row_lines(self, cells: list[_Cell], places: dict[int, int]) -> Iterator[str]:
-        for line in range(max((len(cell.lines) for cell in cells), default=0)):
-            texts = [cell.lines[line] if line < len(cell.lines) else "" for cell in cells]
-            while texts and not texts[-1]:
-                texts.pop()
-            widths = [places[cell.stop] - places[cell.start] - len(_CELL_GAP) for cell in cells[: len(texts)]]
-            self._spend(sum(widths[:-1]) + _ROOM_PER_CELL * len(cells))
-            if texts or line:
-                padded = [text + " " * (width - _width(text)) for text, width in zip(texts[:-1], widths)]
-                yield _CELL_GAP.join(padded + texts[-1:]).rstrip(" ")
-
-
-def render(html: str, room: int = LAYOUT_ROOM) -> str:
-    """The visible text of one page.
-
-    Padding can grow with the square of a page's size, as when thousands of lists are nested. A page for which
-    it needs over ``room`` characters beyond 16 times its own keeps all of its text, list markers, cell
-    separators and blocks, and goes without the blanks that indent and align them.
+        lines = [line for cells in grid for line in _row_lines(cells, places)]
+        flow.verbatim("\n".join([*filter(None, [box.text()]), *lines]))
+
+
+def render(html: str, padded: bool = True) -> str:
+    """The visible text of one page, by the same rules whatever its size.
+
+    Padding can grow with the square of a page's size, as when thousands of lists are nested. If not ``padded``,
+    a page keeps its text, list markers, cell separators and blocks, without the blanks that indent and align them.
     """
-    try:
-        return _Layout(room + _ROOM_PER_CHARACTER * len(html)).text(parse(html))
-    except _OutOfRoom:
-        return _Layout(None).text(parse(html))
+    return _Layout(padded).text(parse(html))
 
 
-def visible_text(html: Column | str, room: int = LAYOUT_ROOM) -> Column:
+def visible_text(html: Column | str, padded: bool = True) -> Column:
     """The visible text of each page; empty if the page is null or shows none."""
 
     def kernel(pages: pa.Array) -> pa.Array:
-        return pa.array([render(page, room) for page in pages.to_pylist()], pa.string())
+        return pa.array([render(page, padded) for page in pages.to_pylist()], pa.string())
 
     return text_function(lambda: kernel, "string")(html)
 
 
-def extract_text(pages: DataFrame, html: str = "html", room: int = LAYOUT_ROOM) -> DataFrame:
+def extract_text(pages: DataFrame, html: str = "html", padded: bool = True) -> DataFrame:
     """Replace the ``html`` column, and any named ``text``, by the ``text`` of :func:`render`.
 
     Pages of any length and depth are rendered whole where they lie, without a shuffle. Null and empty pages
     give an empty text, repeated rows are each rendered, and no rows give none.
     """
-    rendered = with_fields(pages, F.struct(visible_text(html, room).alias("text")))
+    rendered = with_fields(pages, F.struct(visible_text(html, padded).alias("text")))
     return rendered if html.lower() == "text" else rendered.drop(html)

@@ -103,8 +103,15 @@ def test_depth_changes_neither_text_nor_layout(depth):
 
 def test_without_room_only_padding_is_left_out():
     html = "<ul><li>a<ol><li>b</ol></ul><table><tr><td>" + "w" * 999 + "<tr><td>c<td>d" * 99
-    assert render(html, room=0) == "- a\n1. b\n\n" + "w" * 999 + "\nc | d" * 99
-    assert render(html).split() == render(html, room=0).split() and len(render(html)) > 99 * 999
+    assert render(html, padded=False) == "- a\n1. b\n\n" + "w" * 999 + "\nc | d" * 99
+    assert render(html).split() == render(html, padded=False).split() and len(render(html)) > 99 * 999
+
+
+@pytest.mark.parametrize("n", [3, 6_000])
+def test_large_pages_are_laid_out_like_small_ones(n):
+    assert render("<ul><li>w" * n).split("\n") == ["  " * depth + "- w" for depth in range(n)]
+    wide = render("<table><tr><td>" + "w" * n + "<tr><td>c<td>d" * n)
+    assert wide.split("\n") == ["w" * n] + ["c".ljust(n) + " | d"] * n
 
 
 def random_page(draw, depth, in_item=False):
@@ -175,8 +182,18 @@ def test_any_tag_soup_keeps_every_word_once(tags):
 )
 def test_deep_and_wide_pages_take_linear_time_and_space(unit):
     started = time.process_time()
-    text = render("<table>" + unit * 10_000 + "&#" + "9" * 5_000 + '<a b="' * 10_000)
-    assert text.count("w") == 10_000 and len(text) < 4_000_000 and time.process_time() - started < 20
+    html = "<table>" + unit * 10_000 + "&#" + "9" * 5_000 + '<a b="' * 10_000
+    text, unpadded = render(html), render(html, padded=False)
+    assert text.count("w") == unpadded.count("w") == 10_000 and time.process_time() - started < 20
+    assert len(unpadded) < 4_000_000
+    staircases = {
+        "<ul><li>w": ("  " * row + "- w" for row in range(10_000)),
+        "<tr><td rowspan=9999>w": ("   | " + "  | " * (row - 1) + "w" if row % 9_999 else "w" for row in range(10_000)),
+    }
+    if unit in staircases:
+        assert text.removesuffix("\ufffd").split("\n") == list(staircases[unit])
+    else:
+        assert len(text) < 4_000_000
 
 
 def test_null_empty_and_repeated_pages_and_a_clashing_column(spark):
