@@ -15,7 +15,7 @@ from hazecast.operators.filling import regular_series
 from hazecast.operators.grid import Timelines, min_history_gate, timelines
 from hazecast.operators.resampling import with_covariates
 from hazecast.operators.sequences import sequence_chunks
-from hazecast.session import materialize
+from hazecast.session import materialize, size_tasks
 from hazecast.settings import CITY, DEFAULT_DATASET, DatasetSettings, Keys
 
 
@@ -59,7 +59,9 @@ class Dataset:
     @cached_property
     def lines(self) -> Timelines:
         """The means per instant and each series' grid, behind the history gate."""
-        instants = sensor_mean(filter_parameter(self.readings, self.settings.parameter), self.keys)
+        readings = filter_parameter(self.readings, self.settings.parameter)
+        size_tasks(readings.sparkSession, readings.count())
+        instants = sensor_mean(readings, self.keys)
         return min_history_gate(timelines(instants, self.keys), self.settings.min_instants)
 
     def fresh_series(self) -> DataFrame:
