@@ -6,7 +6,8 @@ is relayed from shard to shard, so no task holds more than one, while all series
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import reduce
 from itertools import repeat
@@ -23,17 +24,22 @@ from hazecast.models.training import spec_column
 from hazecast.operators.dataset import Dataset
 from hazecast.session import materialize
 from hazecast.settings import CHUNK_SIZE, DEFAULT_TRAINING, TrainingSettings
-from hazecast.tasks import expand_rows
+from hazecast.tasks import expand_batches, expand_rows
 
 
-def _tune_shard(
-    settings: dict, train: Chunks, weights: np.ndarray, state: np.ndarray, n_updates: int, total_loss: float
-) -> Iterator[tuple]:
-    spec, weights = Spec(**settings), weights.copy()
-    state = state.copy() if len(state) else LSTM.optimizer(spec).initial_state(weights)
-    samples = Samples.of_chunks(train, spec.sequence_length, spec.n_inputs)
-    run_passes(LSTM, spec, [[made := Pass(spec, weights, state, samples, repeat(None))]])
-    yield weights, state, n_updates + len(made.losses), total_loss + sum(made.losses)
+def _tune_shards(rows: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
+    """One shard of each of several networks. Those of one shape are stepped together, each to its own bits."""
+    alike, made = defaultdict(list), []
+    for settings, train, weights, state, *totals in rows:
+        spec, weights = Spec(**settings), weights.copy()
+        state = state.copy() if len(state) else LSTM.optimizer(spec).initial_state(weights)
+        own = Pass(spec, weights, state, Samples.of_chunks(train, spec.sequence_length, spec.n_inputs), repeat(None))
+        alike[replace(spec, seed=0)].append(own)
+        made.append((own, *totals))
+    for spec, passes in alike.items():
+        run_passes(LSTM, spec, [[own] for own in sorted(passes, key=lambda own: -len(own.samples))])
+    for number, (own, n_updates, total_loss) in enumerate(made):
+        yield number, (own.weights, own.state, n_updates + len(own.losses), total_loss + sum(own.losses))
 
 
 def _validate_shard(settings: dict, val: Chunks, *weight_sets: np.ndarray) -> Iterator[tuple]:
@@ -48,12 +54,13 @@ def _relay(starts: DataFrame, shards: DataFrame, keys: list[str]) -> DataFrame:
     """Hand each model's weights and optimizer state through its training shards, in order."""
     state = starts.selectExpr("*", "CAST(array() AS array<double>) AS state", "0L AS n_updates", "0D AS total_loss")
     is_through, through = "n_updates * spec.batch_size >= n_train", []
-    sizes = dict(shards.where("n_train > 0").groupBy("shard").count().collect())
+    counted = shards.where("n_train > 0").groupBy("shard").agg(F.count("*"), F.sum("n_train"))
+    sizes = {shard: size for shard, *size in counted.collect()}
     for shard in range(max(sizes, default=0) + 1):
         work = state.join(shards.where(F.col("shard") == shard).select(*keys, "train"), keys)
-        passed = expand_rows(
-            longest_first(work, keys, sizes.get(shard, 0)),
-            _tune_shard,
+        passed = expand_batches(
+            longest_first(work, keys, *sizes.get(shard, (0, 0))),
+            _tune_shards,
             reads=["spec", "train", "weights", "state", "n_updates", "total_loss"],
             keeps=[*keys, "spec", "n_train"],
             adds="weights array<double>, state array<double>, n_updates bigint, total_loss double",
