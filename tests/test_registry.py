@@ -89,3 +89,9 @@ def test_loading_a_city_opens_nothing_but_its_own_runs_and_their_tensors(spark,
         (copy / table / "stray=1/part.parquet").write_bytes(b"damaged")
     store = CheckpointStore(spark, str(copy))
     assert len(store.load(["B"]).tensors.collect()) == 10 and store.model_lookup(["B"]).collect() == []
+
+
+def test_the_runs_in_service_are_found_without_listing_any_tensors(spark, home, monkeypatch):
+    store = CheckpointStore(spark, str(home))
+    monkeypatch.setattr(store, "tensors", None)
+    assert_same_rows(store.in_service().select("city", "run_id"), [("A", 4), ("B", 5), ("C", 6), ("D", 8)])
