@@ -14,7 +14,7 @@ from hazecast.operators.profiles import history_status
 from hazecast.operators.skew import attach
 from hazecast.plans.checkpoints import CheckpointStore
 from hazecast.plans.download import download, landing_tree
-from hazecast.plans.ingest import ReadingsStore, landed_files
+from hazecast.plans.ingest import FILE_KEY, ReadingsStore, landed_files
 from hazecast.plans.series_store import SERIES
 from hazecast.plans.serving import next_values, usable_networks, without_forecast
 from hazecast.session import materialize, run_together
@@ -73,7 +73,7 @@ class ForecastRun:
 
     def _update_series(self, cities: Collection[str] | None) -> None:
         self.built.recover()
-        files = filter_cities(self._readings.files.read(), cities)
+        files = materialize(filter_cities(self._readings.files.read(), cities).select(*FILE_KEY, "sha256"))
         digests = files.groupBy("city").agg(F.expr("bit_xor(xxhash64(file_path, sha256)) AS files_digest"))
         stale = materialize(digests.join(self.built.read(), digests.columns, "anti"))
         if stale.isEmpty():
