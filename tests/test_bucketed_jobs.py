@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows, configured
 # Each query with one of the tables that it stores.
 TABLES = {
     "report_export": "residual_series",
+    "archive_to_readings_table": "readings",
 }
 
 
