@@ -13,13 +13,14 @@ from hazecast.operators.cleaning import filter_parameter, merge_totals, reading_
 from hazecast.operators.filling import fill_gaps
 from hazecast.operators.grid import Timelines, axes_of_weeks, is_known, locate, week_summaries, with_gaps
 from hazecast.operators.skew import attach
-from hazecast.session import materialize, run_together
+from hazecast.session import materialize, run_together, size_tasks
 from hazecast.settings import CITY, DEFAULT_DATASET, DatasetSettings
 from hazecast.sources.store import Table
 
 SERIES = "city string, ts timestamp_ntz, idx bigint, value double, imputed boolean"
 
 _WEEK = ["city", "week"]
+_MEAN = [*_WEEK, "ts", "value"]
 _TOTALS = """delivery string, city string, week bigint, ts timestamp_ntz, n_readings bigint, n_values bigint,
              total double"""
 _KNOWN = "struct<ts: timestamp_ntz, idx: bigint, value: double>"
@@ -60,7 +61,9 @@ class SeriesStore:
         """
         for table in (self._unfinished, self.totals, self.series, self._weeks):
             table.recover()
-        sums = reading_totals(filter_parameter(readings, self.settings.parameter))
+        readings = filter_parameter(readings, self.settings.parameter)
+        size_tasks(readings.sparkSession, readings.count())
+        sums = reading_totals(readings)
         sums = materialize(sums.withColumns({"delivery": F.lit(delivery), "week": week_number(F.col("ts"))}))
         stopped, held = materialize(self._unfinished.read()), self._weeks.read()
         touched = _distinct(_WEEK, sums, stopped, held.where(F.array_contains("deliveries", delivery)))
@@ -76,7 +79,7 @@ class SeriesStore:
         if not stopped.isEmpty():
             written = attach(self.series.read(), stopped.select("city").distinct(), CITY, "semi")
             dirty = _distinct(dirty.columns, dirty, self._in_blocks(written))
-        changes = self._rebuild(dirty, weeks, lines)
+        changes = self._rebuild(dirty, weeks, lines, touched)
         self._weeks.upsert(weeks, CITY, touched)
         self._unfinished.replace(touched.limit(0), touched)
         return changes
@@ -87,13 +90,20 @@ class SeriesStore:
     def _sums(self, weeks: DataFrame) -> DataFrame:
         return attach(self.totals.read(weeks), weeks, _WEEK, "semi")
 
+    def _means(self, weeks: DataFrame, lines: Timelines, touched: DataFrame) -> DataFrame:
+        """The instants of the ``touched`` weeks, which ``lines`` has already, and those of any other ``weeks``."""
+        means = lines.instants.select(*_MEAN)
+        if (further := materialize(weeks.join(touched, _WEEK, "anti"))).isEmpty():
+            return means
+        return means.union(materialize(merge_totals(self._sums(further)).select(*_MEAN)))
+
     def _indexed(
         self, held: DataFrame, touched: DataFrame, stopped: DataFrame
     ) -> tuple[DataFrame, Timelines, DataFrame]:
         """The touched cities' new index and grids, and for each whether it ``moved`` and its most rows, old or new."""
-        sums = materialize(self._sums(touched))
-        deliveries = sums.groupBy(*_WEEK).agg(F.expr("sort_array(collect_set(delivery)) AS deliveries"))
-        instants = with_gaps(merge_totals(sums))
+        periods = self.totals.read(touched)
+        deliveries = periods.groupBy(*_WEEK).agg(F.expr("sort_array(collect_set(delivery)) AS deliveries"))
+        instants = materialize(with_gaps(merge_totals(attach(periods, touched, _WEEK, "semi")).select(*_MEAN)))
         fresh = week_summaries(instants).join(deliveries, _WEEK)
         weeks = materialize(held.join(touched, _WEEK, "anti").unionByName(fresh, allowMissingColumns=True))
         lines = Timelines(CITY, instants, materialize(axes_of_weeks(weeks)), self.settings.min_instants)
@@ -107,21 +117,21 @@ class SeriesStore:
         extents = materialize(extents)
 
         stale = _distinct(_WEEK, touched, weeks.join(extents.where("moved"), "city", "semi"))
-        further = self._sums(materialize(stale.join(touched, _WEEK, "anti")))
-        ends = locate(merge_totals(sums.unionByName(further)), lines).where(is_known()).groupBy(*_WEEK).agg(
-            F.expr("min(struct(ts, idx, value)) AS first_known"), F.expr("max(struct(ts, idx, value)) AS last_known")
+        ends = locate(self._means(stale, lines, touched), lines).where(is_known()).groupBy(*_WEEK).agg(
+            F.expr("struct(min(ts) AS ts, min(idx) AS idx, min_by(value, ts) AS value) AS first_known"),
+            F.expr("struct(max(ts) AS ts, max(idx) AS idx, max_by(value, ts) AS value) AS last_known"),
         )
         renewed = weeks.join(stale, _WEEK, "semi").drop("first_known", "last_known").join(ends, _WEEK, "left")
         return materialize(weeks.join(stale, _WEEK, "anti").unionByName(renewed)), lines, extents
 
-    def _rebuild(self, dirty: DataFrame, weeks: DataFrame, lines: Timelines) -> DataFrame:
+    def _rebuild(self, dirty: DataFrame, weeks: DataFrame, lines: Timelines, touched: DataFrame) -> DataFrame:
         """Fill the ``dirty`` blocks from their own sums and the index's known rows, and store those that differ."""
         size = self._block_rows
         ends = [week_number(F.expr(f"start + (block * {size} + {row}) * step")) for row in (0, size - 1)]
         spanned = dirty.join(lines.axes, "city").select("city", F.explode(F.sequence(*ends)).alias("week"))
-        inside = _distinct(_WEEK, weeks.join(spanned, _WEEK, "semi"))
+        inside = _distinct(_WEEK, weeks.join(spanned, _WEEK, "semi"), touched)
         anchors = weeks.join(inside, _WEEK, "anti").selectExpr("city", "inline(array(first_known, last_known))")
-        rows = _distinct(["city", "ts", "value"], merge_totals(self._sums(inside)), anchors)
+        rows = self._means(inside, lines, touched).drop("week").union(_distinct(["city", "ts", "value"], anchors))
 
         def first_rows(blocks: DataFrame) -> DataFrame:
             return blocks.selectExpr("city", f"block * {size} AS idx")

@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, configured
 TABLES = {
     "report_export": "residual_series",
     "archive_to_readings_table": "readings",
+    "incremental_series_refresh": "series",
 }
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from hazecast.plans import series_store
 from hazecast.plans.series_store import SeriesStore
 from hazecast.queries import series_sql
 from hazecast.sources.store import Table
@@ -57,3 +58,10 @@ def test_the_next_merge_completes_one_that_was_stopped(deliveries, monkeypatch):
         patch.setattr(Table, "upsert", stop_before_the_index)
         deliveries.merge("stopped", [reading("A", START - 3_000 * HOUR, 5.0)])
     deliveries.merge("stopped", regular("B", wave(300)))
+
+
+def test_a_deliverys_sums_are_added_up_once(spark, tmp_path, monkeypatch):
+    merged, merge_totals = [], series_store.merge_totals
+    monkeypatch.setattr(series_store, "merge_totals", lambda sums: merged.append(sums.count()) or merge_totals(sums))
+    Deliveries(spark, tmp_path).merge("first", regular("A", wave(300)))
+    assert sum(merged) == 300
