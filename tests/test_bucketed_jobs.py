@@ -11,6 +11,7 @@ TABLES = {
     "report_export": "residual_series",
     "archive_to_readings_table": "readings",
     "incremental_series_refresh": "series",
+    "checkpoint_save": "forecasts",
 }
 
 
