@@ -73,3 +73,11 @@ def test_a_table_keeps_the_folders_that_it_started_with(spark, rows, tmp_path):
         table.replace(rows(*MANY[1:4]))
     assert len(list(tmp_path.glob("city=*"))) == 4
     assert_same_rows(table.read(), MANY[:4])
+
+
+def test_an_upsert_reads_each_stored_row_once(table, rows, monkeypatch):
+    scanned, scan = [], Table._scan
+    monkeypatch.setattr(Table, "_scan", lambda own, scope: scanned.append(own) or scan(own, scope))
+    table.upsert(rows(("City 7", 9, "new"), ("New", 0, "new")), ["city"], scope=rows(*MANY[7:9]))
+    assert len(scanned) == 1
+    assert_same_rows(table.read(), [*MANY[:7], *MANY[9:], ("City 7", 9, "new"), ("New", 0, "new")])
