@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.folders import Folder
@@ -33,15 +33,16 @@ def audit_readings(readings: DataFrame, dest: str, parameter: str = FINE_DUST) -
     return report
 
 
-def _chunks_by_folder(dataset: Dataset) -> DataFrame:
+def _chunks_by_folder(dataset: Dataset, bucket: Column | None = None) -> DataFrame:
     """The chunks, shuffled and sorted into place before they grow 24-fold.
 
     A task gets few enough folders to write them side by side, so the samples are not sorted again.
     """
     n_series, n_rows = dataset.lines.axes.selectExpr("count(*)", "coalesce(sum(n_rows), 0)").first()
-    work = max(2 * n_series * len(SPLITS) / OPEN_FOLDERS, n_rows / (CHUNK_SIZE * _CHUNKS_PER_FILE))
+    folder, n_folders = (["city", "split"], n_series * len(SPLITS)) if bucket is None else ([bucket], 0)
+    work = max(2 * n_folders / OPEN_FOLDERS, n_rows / (CHUNK_SIZE * _CHUNKS_PER_FILE))
     tasks, part = parallelism(dataset.readings.sparkSession, work), F.expr(f"chunk DIV {_CHUNKS_PER_FILE}")
-    return dataset.chunks().repartition(tasks, "city", "split", part).sortWithinPartitions("city", "split", "chunk")
+    return dataset.chunks().repartition(tasks, *folder, part).sortWithinPartitions(*folder, "city", "split", "chunk")
 
 
 def prepare_dataset(
@@ -67,9 +68,9 @@ def prepare_dataset(
     }
 
     splits = members.withColumn("split", F.explode(F.lit(list(SPLITS))))
-    chunks = _chunks_by_folder(dataset)
-    name, samples = ("sequence_chunks", chunks) if packed else ("sequences", sliding_sequences(chunks))
-    by_split = Table(folder / name, samples.schema, splits.columns)
+    name, as_samples = ("sequence_chunks", lambda chunks: chunks) if packed else ("sequences", sliding_sequences)
+    by_split = Table(folder / name, as_samples(dataset.chunks()).schema, splits.columns)
+    samples = as_samples(_chunks_by_folder(dataset, by_split.bucket(splits)))
     tables, _ = run_together(
         folder.spark,
         lambda: write_tables(folder, by_city, members, bucketed=("scaler", "rejected")),

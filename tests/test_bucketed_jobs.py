@@ -12,6 +12,7 @@ TABLES = {
     "archive_to_readings_table": "readings",
     "incremental_series_refresh": "series",
     "checkpoint_save": "forecasts",
+    "prepare_dataset": "sequences",
 }
 
 
