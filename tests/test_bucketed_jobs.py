@@ -13,6 +13,7 @@ TABLES = {
     "incremental_series_refresh": "series",
     "checkpoint_save": "forecasts",
     "prepare_dataset": "sequences",
+    "checkpoint_forecast": "checkpoints/runs",
 }
 
 
