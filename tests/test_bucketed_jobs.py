@@ -14,6 +14,7 @@ TABLES = {
     "checkpoint_save": "forecasts",
     "prepare_dataset": "sequences",
     "checkpoint_forecast": "checkpoints/runs",
+    "checkpoint_monitor": "served_forecasts",
 }
 
 
