@@ -15,6 +15,7 @@ TABLES = {
     "prepare_dataset": "sequences",
     "checkpoint_forecast": "checkpoints/runs",
     "checkpoint_monitor": "served_forecasts",
+    "archive_to_baseline_metrics": "readings",
 }
 
 
