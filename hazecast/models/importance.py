@@ -10,24 +10,25 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import finite
 from hazecast.models.lstm import Lstm
-from hazecast.models.passes import Samples, predict
+from hazecast.models.passes import Samples
 from hazecast.models.scoring import as_forecasts, score_chunks
 from hazecast.session import materialize
 from hazecast.settings import CITY, Keys
 
+# With all their variants, this many samples still stay in the processor's cache.
+_SCORED_AT_ONCE = 32
+
 
 def _score_with_inputs_hidden(
     hidden_size: int, num_layers: int, weights: np.ndarray, n_inputs: int, length: int, rows: np.ndarray
 ) -> Iterator[tuple]:
     samples, lstm = Samples.of_chunks([rows], length, n_inputs), Lstm(n_inputs, hidden_size, num_layers)
-    inputs = {("nothing", 0): np.s_[:0]}
-    inputs |= {("feature", at + 1): np.s_[:, :length, at] for at in range(n_inputs)}
-    inputs |= {("lag", length - at): np.s_[:, at] for at in range(length)}
-    for name, cells in inputs.items():
-        windows = samples.windows[samples.chosen]
-        windows[cells] = 0
-        outputs = predict(lstm, weights.astype(np.float64), Samples(windows, np.arange(len(windows))))
-        yield *name, samples.targets, outputs
+    names = [("nothing", 0), *[("feature", at + 1) for at in range(n_inputs)]]
+    names += [("lag", length - at) for at in range(length)]
+    weights = weights.astype(np.float64)
+    outputs = np.hstack([lstm.forward_hiding(weights, inputs) for inputs, _ in samples.gathered(_SCORED_AT_ONCE)])
+    for name, output in zip(names, outputs, strict=True):
+        yield *name, samples.targets, output
 
 
 def input_importance(chunks: DataFrame, networks: DataFrame, keys: Keys = CITY) -> DataFrame:

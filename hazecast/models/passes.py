@@ -15,6 +15,7 @@ from hazecast.models.learners import Learner, Model, Spec
 # Enough samples to make NumPy's call overhead small, few enough to stay in the processor's cache.
 _SCORED_AT_ONCE = 128
 _SHUFFLED_AT_ONCE = 8_192
+_GATHERED_AT_ONCE = 1_024
 
 Chunks = Sequence[np.ndarray]
 
@@ -53,6 +54,13 @@ class Samples:
     def batches(self, size: int) -> list[Samples]:
         return [self[start : start + size] for start in range(0, len(self), size)]
 
+    def gathered(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The inputs and targets of each batch, copied out of the windows for many batches at a time."""
+        for many in self.batches(max(_GATHERED_AT_ONCE // size, 1) * size):
+            inputs, targets = many.inputs, many.targets
+            for start in range(0, len(targets), size):
+                yield inputs[start : start + size], targets[start : start + size]
+
     @property
     def inputs(self) -> np.ndarray:
         return self.windows[self.chosen, :-1]
@@ -84,5 +92,5 @@ def shuffled(n: int, seed: int, epoch: int) -> np.ndarray:
 def validation_pass(learner: Learner, spec: Spec, weights: np.ndarray, samples: Samples) -> list[float]:
     """The losses of batches in time order, in double precision and without dropout."""
     output = predict(learner.model(spec), weights.astype(np.float64), samples, scored_at_once(spec.batch_size))
-    cuts = range(spec.batch_size, len(samples), spec.batch_size)
-    return [learner.loss(*batch)[0] for batch in zip(np.split(output, cuts), np.split(samples.targets, cuts))]
+    targets, size = samples.targets, spec.batch_size
+    return [learner.loss(output[at : at + size], targets[at : at + size])[0] for at in range(0, len(samples), size)]
