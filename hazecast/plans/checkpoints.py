@@ -172,7 +172,7 @@ class CheckpointStore:
         return self.history, self.forecasts, self.metrics
 
     def _recover(self) -> None:
-        for table in (*self._parts, self.runs):
+        for table in (*self._parts, self.tensors.packs, self.runs):
             table.recover()
 
     def _scope(self, cities: Collection[str] | None) -> DataFrame | None:

@@ -16,6 +16,7 @@ TABLES = {
     "checkpoint_forecast": "checkpoints/runs",
     "checkpoint_monitor": "served_forecasts",
     "archive_to_baseline_metrics": "readings",
+    "checkpoint_registry": "tensors",
     "evaluate_saved_model": "forecasts",
 }
 
