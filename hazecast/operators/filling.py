@@ -14,6 +14,7 @@ from hazecast.session import parallelism
 from hazecast.settings import Keys
 
 _AXIS = ("start", "step", "n_rows")
+_ROWS_PER_TASK = 500_000
 
 
 def _anchors(known: DataFrame, keys: Keys, block_rows: int) -> DataFrame:
@@ -46,10 +47,11 @@ def _with_neighbours(
     """Pair each known row with the next one. A block needs only its own rows and two anchors."""
     rows = known.selectExpr(*keys, *_AXIS, "idx", "value", f"idx DIV {block_rows} AS block")
     is_long = f"n_rows > {block_rows}"
-    if not lines.axes.where(is_long).isEmpty():
+    n_long, n_rows = lines.axes.where(lines.passes_gate()).selectExpr(f"count_if({is_long})", "sum(n_rows)").first()
+    if n_long:
         rows = rows.unionByName(_anchors(rows.where(is_long), keys, block_rows))
         # Two anchors can stand for a whole block of rows, so partitions must not be merged by size.
-        rows = rows.repartition(parallelism(rows.sparkSession), *keys, "block")
+        rows = rows.repartition(parallelism(rows.sparkSession, n_rows / _ROWS_PER_TASK), *keys, "block")
     rows = rows if only is None else rows.join(only, [*keys, "block"], "semi")
     in_block = f"OVER (PARTITION BY {', '.join(keys)}, block ORDER BY idx)"
     return rows.selectExpr(

@@ -1,6 +1,7 @@
 """More readings mean more tasks, not larger ones."""
 
 from hazecast import session
+from hazecast.operators import filling
 from hazecast.operators.dataset import Dataset
 from tests.made_up import frame, regular, wave
 
@@ -17,3 +18,11 @@ def test_shuffles_grow_with_the_readings_unless_the_user_has_sized_them(spark, m
     own.conf.set(FIRST_PARTITIONS, "9")
     session.size_tasks(own, 10_000)
     assert own.conf.get(FIRST_PARTITIONS) == "9"
+
+
+def test_beside_a_long_series_gaps_are_filled_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(filling, "_ROWS_PER_TASK", 10)
+    for n in (300, 600):
+        series = filling.regular_series(Dataset(frame(spark, "readings", regular("A", wave(n)))).lines, block_rows=5)
+        assert series.rdd.getNumPartitions() == max(n // 10, session.parallelism(spark))
+        assert [row.value for row in series.orderBy("idx").collect()] == wave(n)
