@@ -31,7 +31,7 @@ def test_beside_a_long_series_gaps_are_filled_by_as_many_tasks_as_the_rows_need(
         assert [row.value for row in series.orderBy("idx").collect()] == wave(n)
 
 
-@pytest.mark.parametrize("name", ["baseline_backtest", "baseline_metrics_observed_only"])
+@pytest.mark.parametrize("name", ["baseline_backtest", "baseline_metrics_observed_only", "batch_assignment"])
 def test_queries_fill_a_long_series_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, name):
     rows = [*regular("A", wave(300)), reading("A", START + 69_999 * HOUR, 5.0)]
     tasks, parallelism = [], filling.parallelism
