@@ -18,10 +18,10 @@ _TENSORS_PER_TASK = 1_024
 
 
 class TensorStore:
-    """``tensors`` has a folder, a *pack*, for what each run was the first to bring. ``digests`` says what is where.
+    """``tensors`` has a partition, a *pack*, for what each run was the first to bring. ``digests`` says what is where.
 
     A pack is named after its content and never changes. It is complete before anything refers to it, and a
-    reader opens only the packs that its references name.
+    reader opens only the folders of the packs that its references name.
     """
 
     def __init__(self, folder: Folder):
@@ -48,6 +48,8 @@ class TensorStore:
 
     def get(self, references: DataFrame) -> DataFrame:
         """Replace each row's ``digest`` and ``pack`` by that tensor's ``shape`` and ``weights``."""
+        # A swap that was cut short can hide the packs that share its buckets.
+        self.packs.recover()
         address = ["pack", "digest"]
         found = salted_join(references, self.packs.read(references), address, rows_per_task=_TENSORS_PER_TASK)
         return found.drop(*address)

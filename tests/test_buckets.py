@@ -4,8 +4,9 @@ import pytest
 
 from hazecast.folders import Folder
 from hazecast.sources.store import MOST_FOLDERS, Table
+from hazecast.sources.tensor_store import TensorStore
 from tests.compare import assert_same_rows, configured, files_under
-from tests.made_up import frame
+from tests.made_up import frame, tensors
 
 SCHEMA = "city string, n int, note string"
 MANY = [(f"City {number}", number % 3, "old") for number in range(300)]
@@ -81,3 +82,17 @@ def test_an_upsert_reads_each_stored_row_once(table, rows, monkeypatch):
     table.upsert(rows(("City 7", 9, "new"), ("New", 0, "new")), ["city"], scope=rows(*MANY[7:9]))
     assert len(scanned) == 1
     assert_same_rows(table.read(), [*MANY[:7], *MANY[9:], ("City 7", 9, "new"), ("New", 0, "new")])
+
+
+def test_tensors_are_found_after_a_swap_of_their_bucket_was_cut_off(spark, tmp_path, monkeypatch):
+    def lose_the_bucket(buckets, content, arranged=False):
+        buckets._empty(buckets._partitions(content).first())
+        raise KeyboardInterrupt
+
+    store = TensorStore(Folder(spark, str(tmp_path)))
+    with configured(spark, {MOST_FOLDERS: "0"}):
+        references = store.put(frame(spark, "saved_weights", tensors(1, 2, 1))).selectExpr("inline(tensors)")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "_publish", lose_the_bucket)
+        store.packs.replace(store.packs.read())
+    assert store.get(references).count() == 6
