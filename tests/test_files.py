@@ -136,3 +136,23 @@ def test_paths_that_no_file_system_can_hold_come_back_and_stay_inside_the_tree(s
     tree = FileTree(spark, str(tmp_path / "tree")).unpack(frame(spark, FILES, files))
     assert_same_rows(tree.read(tree.list()).select("file_path", "content"), files)
     assert all(path.startswith("tree/") for path in files_under(tmp_path))
+
+
+def test_each_writing_process_keeps_its_drafts_in_a_folder_of_its_own(spark, tmp_path):
+    tree = FileTree(spark, str(tmp_path / "tree"))
+    for process in (1, 2):
+        with patch("os.getpid", return_value=process):
+            assert list(file_tree._write(tree.filesystem, tree.root, f"a/{process}", b"x", None, False)) == [(None,)]
+    assert sorted(path.name for path in (tmp_path / "tree.partial").iterdir()) == ["1", "2"]
+    assert files_under(tmp_path) == {"tree/a/1": b"x", "tree/a/2": b"x"}
+
+
+def test_a_new_tree_appears_whole_or_not_at_all_and_a_stored_one_is_added_to(spark, tmp_path):
+    tree = FileTree(spark, str(tmp_path / "tree"))
+    with pytest.raises(OSError, match="cannot write"):
+        tree.unpack(frame(spark, FILES, [("a/b", b"1"), ("n" * 300, b"2")]))
+    assert not list(tmp_path.iterdir())
+    tree.unpack(frame(spark, FILES, [("a/b", b"1")]))
+    assert [path.name for path in tmp_path.iterdir()] == ["tree"]
+    tree.unpack(frame(spark, FILES, [("a/c", b"3")]))
+    assert files_under(tmp_path) == {"tree/a/b": b"1", "tree/a/c": b"3"}
