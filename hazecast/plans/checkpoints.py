@@ -160,7 +160,7 @@ class CheckpointStore:
         references, *_ = run_together(
             self._spark,
             lambda: self.tensors.put(of_runs(saved.tensors, new)),
-            *[partial(table.upsert, rows, CITY_RUN, newer) for table, rows in parts.items()],
+            *[partial(table.extend, rows, CITY_RUN, newer) for table, rows in parts.items()],
         )
         replacing = newer.select("run_id", "replaced_run_id")
         owner = "tensors_of" if "tensors_of" in new.columns else "run_id"

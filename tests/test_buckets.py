@@ -96,3 +96,11 @@ def test_tensors_are_found_after_a_swap_of_their_bucket_was_cut_off(spark, tmp_p
         patch.setattr(Table, "_publish", lose_the_bucket)
         store.packs.replace(store.packs.read())
     assert store.get(references).count() == 6
+
+
+def test_new_rows_of_stored_cities_rewrite_no_file_and_are_not_doubled_by_a_repeat(table, rows, tmp_path):
+    before, new = files_under(tmp_path), [(city, 7, "new") for city, _, _ in MANY]
+    table.extend(rows(*new[:100]), ["city", "n"], rows(*new))
+    assert before.items() < files_under(tmp_path).items()
+    table.extend(rows(*new), ["city", "n"], rows(*new))
+    assert_same_rows(table.read(), MANY + new)
