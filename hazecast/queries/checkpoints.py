@@ -13,7 +13,7 @@ from hazecast.plans.checkpoints import CheckpointStore, Runs
 from hazecast.plans.forecast_run import ForecastRun
 from hazecast.queries.archive import unpack_landed_files
 from hazecast.queries.series import fine_dust
-from hazecast.session import scratch_path
+from hazecast.session import run_together, scratch_path
 from hazecast.sources.archive import TableArchive
 from hazecast.sources.tables import on_all_cores, read_table
 
@@ -31,8 +31,9 @@ def _stored(spark: SparkSession, folder: str, dest: str) -> CheckpointStore:
 
 def checkpoint_forecast(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Store each city's latest run as its checkpoint, and forecast the next value from there."""
-    dest = dest or scratch_path(spark, "forecasts")
-    return serving.forecast_from_checkpoints(fine_dust(spark, folder), _stored(spark, folder, dest), dest)
+    dataset, dest = fine_dust(spark, folder), dest or scratch_path(spark, "forecasts")
+    store, _ = run_together(spark, lambda: _stored(spark, folder, dest), dataset.prepare)
+    return serving.forecast_from_checkpoints(dataset, store, dest)
 
 
 def checkpoint_monitor(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from hazecast.operators.dataset import Dataset
 from hazecast.plans import training
+from hazecast.plans.checkpoints import CheckpointStore
 from hazecast.queries.index import all_queries
 
 
@@ -30,3 +31,10 @@ def test_the_series_to_forecast_are_prepared_during_training(spark, odd_folder,
     monkeypatch.setattr(Dataset, "series", property(meet))
     with pytest.raises(Met):
         all_queries()["train_save_and_forecast"](spark, odd_folder)
+
+
+def test_the_series_to_forecast_are_prepared_while_checkpoints_are_stored(spark, odd_folder, monkeypatch, meet):
+    monkeypatch.setattr(CheckpointStore, "model_save", meet)
+    monkeypatch.setattr(Dataset, "series", property(meet))
+    with pytest.raises(Met):
+        all_queries()["checkpoint_forecast"](spark, odd_folder)
