@@ -38,8 +38,9 @@ def checkpoint_forecast(spark: SparkSession, folder: str, dest: str | None = Non
 
 def checkpoint_monitor(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Each run's errors while it was its city's latest, and how far levels drifted from its training."""
-    dest = dest or scratch_path(spark, "monitor")
-    return serving.backfill_forecasts(fine_dust(spark, folder), _stored(spark, folder, dest).registered(), dest)
+    dataset, dest = fine_dust(spark, folder), dest or scratch_path(spark, "monitor")
+    saved, _ = run_together(spark, lambda: _stored(spark, folder, dest).registered(), dataset.prepare)
+    return serving.backfill_forecasts(dataset, saved, dest)
 
 
 def checkpoint_registry(

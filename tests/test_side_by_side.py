@@ -38,3 +38,10 @@ def test_the_series_to_forecast_are_prepared_while_checkpoints_are_stored(spark,
     monkeypatch.setattr(Dataset, "series", property(meet))
     with pytest.raises(Met):
         all_queries()["checkpoint_forecast"](spark, odd_folder)
+
+
+def test_the_series_to_backfill_are_prepared_while_runs_are_registered(spark, odd_folder, monkeypatch, meet):
+    monkeypatch.setattr(CheckpointStore, "model_save", meet)
+    monkeypatch.setattr(Dataset, "series", property(meet))
+    with pytest.raises(Met):
+        all_queries()["checkpoint_monitor"](spark, odd_folder)
