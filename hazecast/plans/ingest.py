@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazecast.folders import Folder
 from hazecast.operators.catalog import SENSOR_YEAR, download_plan, expected_partitions, with_path_fields
 from hazecast.operators.cleaning import city_frame, filter_cities
-from hazecast.session import materialize, run_together
+from hazecast.session import materialize, run_together, size_tasks
 from hazecast.settings import FIRST_YEAR, LAST_YEAR, Keys
 from hazecast.sources.archive import Archive
 from hazecast.sources.file_tree import FileTree, Opener
@@ -89,6 +89,7 @@ class ReadingsStore:
         self.quarantine = Table(self._folder / "quarantine", _QUARANTINE)
 
     def _store(self, parsed: ParsedFiles, on: Keys, write_readings: Callable[[], None]) -> None:
+        size_tasks(self._folder.spark, parsed.files.agg(F.sum("n_records")).first()[0] or 0)
         run_together(
             self._folder.spark, write_readings, lambda: self.quarantine.upsert(parsed.unreadable(), on, parsed.files)
         )

@@ -3,9 +3,12 @@
 import pytest
 
 from hazecast import session
-from hazecast.operators import filling, grid
+from hazecast.operators import catalog, filling, grid
 from hazecast.operators.dataset import Dataset
+from hazecast.plans.ingest import archive_land
 from hazecast.queries.index import all_queries
+from hazecast.sources.archive import TableArchive
+from tests import made_up
 from tests.made_up import HOUR, START, frame, reading, regular, wave, write_tables
 
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -54,3 +57,12 @@ def test_instants_are_merged_in_tasks_sized_by_rows_whatever_the_session_merges_
     for n in (300, 600):
         assert Dataset(frame(own, "readings", regular("A", wave(n)))).lines.instants.count() == n
     assert tasks == [max(n, session.parallelism(own)) for n in (30, 60)]
+
+
+def test_loaded_readings_are_sorted_into_their_table_by_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 10)
+    own, files = spark.newSession(), {made_up.key(1, 2024, "a"): made_up.sensor_file(range(300))}
+    archive = TableArchive(frame(own, "archive_objects", made_up.archive_rows(files)))
+    store = archive_land(archive, catalog.sensor_catalog(own, {"A": [1]}), str(tmp_path))
+    assert store.readings.read().count() == 300 and own.conf.get(FIRST_PARTITIONS) == "30"
+    assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
