@@ -15,7 +15,7 @@ from hazecast.operators.filling import regular_series
 from hazecast.operators.grid import Timelines, min_history_gate, timelines
 from hazecast.operators.resampling import with_covariates
 from hazecast.operators.sequences import sequence_chunks
-from hazecast.session import materialize, size_tasks, tasks_for_rows
+from hazecast.session import materialize, tasks_to_group
 from hazecast.settings import CITY, DEFAULT_DATASET, DatasetSettings, Keys
 
 
@@ -60,9 +60,7 @@ class Dataset:
     def lines(self) -> Timelines:
         """The means per instant and each series' grid, behind the history gate."""
         readings = filter_parameter(self.readings, self.settings.parameter)
-        spark, n_readings = readings.sparkSession, readings.count()
-        size_tasks(spark, n_readings)
-        instants = sensor_mean(readings, self.keys, tasks_for_rows(spark, n_readings))
+        instants = sensor_mean(readings, self.keys, tasks_to_group(readings))
         return min_history_gate(timelines(instants, self.keys), self.settings.min_instants)
 
     def fresh_series(self) -> DataFrame:

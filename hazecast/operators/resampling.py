@@ -12,7 +12,7 @@ from hazecast.functions.times import DAY, HOUR, start_of_day, start_of_hour
 from hazecast.operators.cleaning import filter_parameter, merge_totals, reading_totals, sensor_mean
 from hazecast.operators.filling import fill_gaps
 from hazecast.operators.grid import Timelines, locate, timelines
-from hazecast.session import materialize
+from hazecast.session import materialize, tasks_to_group
 from hazecast.settings import CITY, ERROR_CODE_CEILING, Keys
 
 COVARIATES = ("pm10", "no2", "o3", "temperature", "humidity", "wind_speed")
@@ -29,14 +29,16 @@ def without_error_codes(readings: DataFrame) -> DataFrame:
 
 def hourly_timelines(readings: DataFrame, keys: Keys = CITY) -> Timelines:
     """Hourly grids of the means of whole UTC hours, so that no reading falls between grid times."""
-    hours = reading_totals(readings, keys).withColumn("ts", start_of_hour(F.col("ts")))
-    return timelines(merge_totals(hours, keys), keys, HOUR)
+    tasks = tasks_to_group(readings)
+    hours = reading_totals(readings, keys, tasks).withColumn("ts", start_of_hour(F.col("ts")))
+    return timelines(merge_totals(hours, keys, tasks), keys, HOUR)
 
 
 def daily_timelines(readings: DataFrame, keys: Keys = CITY) -> Timelines:
     """Daily grids of the means of whole UTC days. One error code would spoil a day, so none enter."""
-    days = reading_totals(without_error_codes(readings), keys).withColumn("ts", start_of_day(F.col("ts")))
-    return timelines(merge_totals(days, keys), keys, DAY)
+    tasks = tasks_to_group(readings)
+    days = reading_totals(without_error_codes(readings), keys, tasks).withColumn("ts", start_of_day(F.col("ts")))
+    return timelines(merge_totals(days, keys, tasks), keys, DAY)
 
 
 def with_covariates(
@@ -48,7 +50,8 @@ def with_covariates(
     measured on that grid stays null.
     """
     keys, long_keys = list(lines.keys), [*lines.keys, "parameter"]
-    means = sensor_mean(without_error_codes(filter_parameter(readings, covariates)), long_keys)
+    measured = filter_parameter(readings, covariates)
+    means = sensor_mean(without_error_codes(measured), long_keys, tasks_to_group(measured))
     known = locate(materialize(means.select(*long_keys, "ts", "value")), lines).where("idx IS NOT NULL")
     columns = [F.max(F.when(F.col("parameter") == name, F.col("value"))).alias(name) for name in covariates]
     wide = (

@@ -13,7 +13,7 @@ from hazecast.operators.cleaning import filter_parameter, merge_totals, reading_
 from hazecast.operators.filling import fill_gaps
 from hazecast.operators.grid import Timelines, axes_of_weeks, is_known, locate, week_summaries, with_gaps
 from hazecast.operators.skew import attach
-from hazecast.session import materialize, run_together, size_tasks
+from hazecast.session import materialize, run_together, tasks_to_group
 from hazecast.settings import CITY, DEFAULT_DATASET, DatasetSettings
 from hazecast.sources.store import Table
 
@@ -62,8 +62,7 @@ class SeriesStore:
         for table in (self._unfinished, self.totals, self.series, self._weeks):
             table.recover()
         readings = filter_parameter(readings, self.settings.parameter)
-        size_tasks(readings.sparkSession, readings.count())
-        sums = reading_totals(readings)
+        sums = reading_totals(readings, tasks=tasks_to_group(readings))
         sums = materialize(sums.withColumns({"delivery": F.lit(delivery), "week": week_number(F.col("ts"))}))
         stopped, held = materialize(self._unfinished.read()), self._weeks.read()
         touched = _distinct(_WEEK, sums, stopped, held.where(F.array_contains("deliveries", delivery)))

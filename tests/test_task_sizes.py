@@ -1,14 +1,16 @@
 """More readings mean more tasks, not larger ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazecast import session
-from hazecast.operators import catalog, filling, grid
+from hazecast.operators import catalog, cleaning, filling, grid
 from hazecast.operators.dataset import Dataset
 from hazecast.plans.ingest import archive_land
 from hazecast.queries.index import all_queries
 from hazecast.sources.archive import TableArchive
 from tests import made_up
+from tests.compare import assert_same_rows, final_plan
 from tests.made_up import HOUR, START, frame, reading, regular, wave, write_tables
 
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -66,3 +68,35 @@ def test_loaded_readings_are_sorted_into_their_table_by_as_many_tasks_as_they_ne
     store = archive_land(archive, catalog.sensor_catalog(own, {"A": [1]}), str(tmp_path))
     assert store.readings.read().count() == 300 and own.conf.get(FIRST_PARTITIONS) == "30"
     assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "baseline_metrics_observed_only",
+        "compare_baselines_daily",
+        "covariate_series",
+        "hourly_bucket_series",
+    ],
+)
+def test_no_task_groups_a_whole_split_of_many_readings(spark, tmp_path, monkeypatch, name):
+    rows = [row for parameter in ("pm25", "o3") for row in regular("A", wave(300), step=24 * HOUR, parameter=parameter)]
+    own, folder = spark.newSession(), write_tables(tmp_path, {"readings": rows * 2})
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    expected = list(map(tuple, all_queries()[name](own, folder).collect()))
+
+    grouped, with_utc_time = [], cleaning.with_utc_time
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(cleaning, "with_utc_time", lambda sums, text: grouped.append(sums) or with_utc_time(sums, text))
+    assert_same_rows(all_queries()[name](own, folder), expected)
+    assert expected and grouped
+    for sums in grouped:
+        assert "Aggregate" not in final_plan(sums).rpartition("Exchange")[2]
+        assert sums.rdd.getNumPartitions() == max(12, session.parallelism(own))
+
+
+def test_the_readings_of_one_much_repeated_time_are_added_up_by_several_tasks(spark):
+    readings = frame(spark, "readings", [reading("A", START, float(value)) for value in range(400)]).repartition(20)
+    assert cleaning.reading_totals(readings, tasks=10).select(F.spark_partition_id()).distinct().count() > 5
+    assert_same_rows(cleaning.sensor_mean(readings, tasks=10).select("n_readings", "value"), [(400, 199.5)])
