@@ -74,6 +74,7 @@ def test_loaded_readings_are_sorted_into_their_table_by_as_many_tasks_as_they_ne
     "name",
     [
         "baseline_metrics_observed_only",
+        "batch_assignment",
         "compare_baselines_daily",
         "covariate_series",
         "hourly_bucket_series",
